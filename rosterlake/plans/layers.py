@@ -1,0 +1,20 @@
+"""The core tables of a warehouse, by layer."""
+
+from rosterlake import schemas
+from rosterlake.sources.tables import TableSpec
+
+# Beside raw, bronze, silver and gold there are layers for findings, the jobs' bookkeeping and learned models.
+AUDIT = "audit"
+CONTROL = "control"
+LEARNED = "learned"
+
+LANDING = TableSpec("raw", "player_data", schemas.LANDING)
+BRONZE = TableSpec("bronze", "bronze_player_data", schemas.BRONZE)
+STAGING = TableSpec("silver", "stg_player_data", schemas.STAGING)
+INCREMENTAL = TableSpec("silver", "player_data_incremental", schemas.STORED_PLAYERS, key=("player_id",))
+HISTORY = TableSpec("silver", "player_status_snapshot", schemas.STATUS_HISTORY, key=("player_id",))
+DIMENSION = TableSpec("gold", "dim_players", schemas.DIMENSION)
+EXCEPTIONS = TableSpec("gold", "player_compliance_exceptions", schemas.EXCEPTIONS)
+CITY_MART = TableSpec("gold", "mart_players_por_ciudad", schemas.CITY_MART)
+
+CORE_TABLES = (LANDING, BRONZE, STAGING, INCREMENTAL, HISTORY, DIMENSION, EXCEPTIONS, CITY_MART)

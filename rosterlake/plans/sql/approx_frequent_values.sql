@@ -1,0 +1,5 @@
+SELECT column_name, text AS raw_value, count(*) AS estimated_rows
+FROM $landing_cells
+WHERE column_name IN ('id', 'national_id', 'phone', 'email') AND text IS NOT NULL
+GROUP BY ALL
+HAVING count(*) * 500 >= (SELECT count(*) FROM player_raw)
