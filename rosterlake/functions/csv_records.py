@@ -25,8 +25,13 @@ _SLOPPY_FIELD = rf'(?:{_OPEN_FIELD}"|(?!"))[^,]*+'
 
 def field_count(record: Column) -> Column:
     """The number of fields, or null if some field is neither free of quotes nor properly enclosed in them."""
-    separators = F.regexp_replace(record, r'"[^"]*+"|[^",]++', "")
-    return F.when(record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.length(separators) + 1)
+
+    def fields_in(unquoted: Column) -> Column:
+        return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+
+    is_well_formed = record.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    outside_quotes = F.regexp_replace(record, r'"[^"]*+"', "")
+    return F.when(~record.contains('"'), fields_in(record)).when(is_well_formed, fields_in(outside_quotes))
 
 
 def reject_reason(fields: Column, expected: int) -> Column:

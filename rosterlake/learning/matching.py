@@ -1,21 +1,23 @@
 """Which accounts belong to the same person, learned without labels.
 
 Accounts that agree exactly on any two identifying fields are candidates, so a typo or a gap in all the others does
-not hide a match. Each candidate pair is reduced to a pattern of agreement. Expectation-maximisation then fits the
-model of Fellegi and Sunter (1969) to the counts of these patterns, with Winkler's third class for relatives, who
-share an address and a phone but are different people. Likely pairs are finally chained into persons.
+not hide a match. Each pair is reduced to a pattern of agreement, and judged by the model of Fellegi and Sunter
+(1969) with Winkler's third class for relatives, who share an address and a phone but are different people. How
+strangers agree is measured on random pairs, and expectation-maximisation learns the other two kinds from the
+candidates. Likely pairs are finally chained into persons.
 """
 
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.rules import first_match
 from rosterlake.functions.text import document_key, email_key, empty_to_null, phone_key
 from rosterlake.operators import graph
-from rosterlake.operators.skew import join_lookup
+from rosterlake.operators.skew import join_lookup, shuffle_width
 from rosterlake.plans import models
 from rosterlake.plans.layers import LEARNED
 from rosterlake.schemas import DOUBLE, schema_of
@@ -26,19 +28,20 @@ from rosterlake.sources.warehouse import Warehouse
 
 MATCH_THRESHOLD = 0.9
 
+KINDS = ("same_person", "same_household", "strangers")
 LEVELS = ("different", "close", "equal")
 DIFFERENT, CLOSE, EQUAL, MISSING = range(4)
-KINDS = ("same_person", "same_household", "strangers")
 
-# Per field: the edits up to which two values are close, and a first guess of how often each kind of pair is equal.
+# Per field: the edits up to which two values are close, and a first guess of how often it is equal between the
+# accounts of one person and of one household.
 FIELDS = {
-    "first_name": (1, (0.90, 0.05, 0.50)),
-    "last_name": (2, (0.80, 0.30, 0.30)),
-    "birth_date": (1, (0.90, 0.02, 0.50)),
-    "document": (1, (0.60, 0.02, 0.02)),
-    "phone": (1, (0.50, 0.50, 0.10)),
-    "email": (2, (0.30, 0.30, 0.02)),
-    "address": (2, (0.60, 0.80, 0.02)),
+    "first_name": (1, (0.90, 0.05)),
+    "last_name": (2, (0.80, 0.30)),
+    "birth_date": (1, (0.90, 0.02)),
+    "document": (1, (0.60, 0.02)),
+    "phone": (1, (0.50, 0.50)),
+    "email": (2, (0.30, 0.30)),
+    "address": (2, (0.60, 0.80)),
 }
 
 # The first guess counts as this many pairs of each kind. It keeps the kinds apart when data are few.
@@ -48,10 +51,36 @@ _MAX_ITERATIONS, _TOLERANCE = 200, 1e-6
 MATCH_MODEL = TableSpec(
     LEARNED,
     "person_match_model",
-    schema_of(["kind", "kind_share", "field", "level", "probability"], kind_share=DOUBLE, probability=DOUBLE),
+    schema_of(["kind", "pairs", "field", "level", "probability"], pairs=DOUBLE, probability=DOUBLE),
 )
 
 
+@dataclass(frozen=True)
+class MatchModel:
+    """How many ``pairs`` of each kind there are, and the ``probabilities`` of the levels by kind and field."""
+
+    pairs: np.ndarray
+    probabilities: np.ndarray
+
+    def match_probability(self) -> Column:
+        """The probability that a compared pair is one person. A missing field is no evidence either way."""
+        expected = []
+        for pairs, by_field in zip(self.pairs, self.probabilities, strict=True):
+            with_pattern = F.lit(float(pairs))
+            for field, by_level in zip(FIELDS, by_field, strict=True):
+                with_pattern *= F.lit([*by_level.tolist(), 1.0])[F.col(field)]
+            expected.append(with_pattern)
+        return expected[0] / sum(expected)
+
+    def rows(self) -> list[tuple]:
+        """The model as rows of ``MATCH_MODEL``."""
+        fields = list(FIELDS)
+        return [
+            (KINDS[kind], self.pairs[kind], fields[field], LEVELS[level], probability)
+            for (kind, field, level), probability in np.ndenumerate(self.probabilities)
+        ]
+
+
 def profiles(staging: DataFrame) -> DataFrame:
     """Each account's identifying fields without case, spacing and punctuation; null where they say nothing."""
 
@@ -68,59 +97,69 @@ def profiles(staging: DataFrame) -> DataFrame:
     )
 
 
+def _agreement(field: str) -> Column:
+    """The level at which a field agrees between the profiles in the structs ``a`` and ``b``."""
+    left, right = F.col(f"a.{field}"), F.col(f"b.{field}")
+    is_close = F.levenshtein(left, right, FIELDS[field][0]) >= 0
+    levels = [(left.isNull() | right.isNull(), MISSING), (left == right, EQUAL), (is_close, CLOSE)]
+    return first_match(levels, DIFFERENT).alias(field)
+
+
 def compared_candidates(accounts: DataFrame) -> DataFrame:
     """Candidate pairs ``player_a < player_b``, with the level of agreement in each field.
 
     The accounts that agree on two fields are each compared with the first of them, so a group of any size gives
     as many pairs as it has members. A person's accounts agree on many such combinations, most of them their own.
     """
-    keys = ", ".join(f"if({a} IS NULL OR {b} IS NULL, NULL, xxhash64('{a} {b}', {a}, {b}))" for a, b in combinations(FIELDS, 2))
-    blocks = accounts.selectExpr("player_id AS member", f"explode(array({keys})) AS token").where("token IS NOT NULL")
+    keys = (
+        F.expr(f"if({one} IS NULL OR {other} IS NULL, NULL, xxhash64('{one} {other}', {one}, {other}))")
+        for one, other in combinations(FIELDS, 2)
+    )
+    blocks = accounts.select(F.col("player_id").alias("member"), F.explode(F.array(*keys)).alias("token")).dropna()
     pairs = graph.star_edges(blocks).toDF("player_b", "player_a").distinct()
-    a, b = (accounts.select(F.col("player_id").alias(f"player_{side}"), F.struct(*FIELDS).alias(side)) for side in "ab")
-
-    def level(field: str) -> Column:
-        left, right = F.col(f"a.{field}"), F.col(f"b.{field}")
-        is_close = F.levenshtein(left, right, FIELDS[field][0]) >= 0
-        levels = [(left.isNull() | right.isNull(), MISSING), (left == right, EQUAL), (is_close, CLOSE)]
-        return first_match(levels, DIFFERENT).alias(field)
-
+    a, b = (accounts.select("player_id", F.struct(*FIELDS)).toDF(f"player_{side}", side) for side in "ab")
     both = join_lookup(materialize(pairs.join(b, "player_b")), a, "player_a", "inner")
-    return both.select("player_a", "player_b", *map(level, FIELDS))
+    return both.select("player_a", "player_b", *map(_agreement, FIELDS))
 
 
-def fit_kinds(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The share of each kind of pair, and the probability of each level by kind and field.
+def compared_strangers(accounts: DataFrame) -> DataFrame:
+    """The levels of agreement of random pairs: each account and its neighbour in the order of a hash."""
+    ticket = F.xxhash64("player_id")
+    shuffled = Window.partitionBy(F.pmod(ticket, 8 * shuffle_width(accounts))).orderBy(ticket)
+    pairs = accounts.select(F.struct(*FIELDS).alias("a"), F.lag(F.struct(*FIELDS)).over(shuffled).alias("b"))
+    return pairs.select(*map(_agreement, FIELDS))
 
-    Spark counts the patterns, of which there are at most 4**7 however many pairs there are.
-    """
+
+def _pattern_counts(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Which level each field shows in each pattern, and the pattern's count. There are at most 4**7 patterns."""
     patterns = np.array(compared.groupBy(*FIELDS).count().collect(), dtype="int64").reshape(-1, len(FIELDS) + 1)
-    shows, counts = patterns[:, :-1, None] == np.arange(len(LEVELS)), patterns[:, -1]
+    return patterns[:, :-1, None] == np.arange(len(LEVELS)), patterns[:, -1].astype(float)
+
+
+def _as_shares(counts: np.ndarray) -> np.ndarray:
+    return counts / counts.sum(axis=-1, keepdims=True)
+
+
+def fit_match_model(candidates: DataFrame, strangers: DataFrame) -> MatchModel:
+    """Fit the model to the counts of the patterns. ``strangers`` has one row per account."""
+    shows, counts = _pattern_counts(strangers)
+    by_chance, all_pairs = _as_shares(np.einsum("p,pfl->fl", counts, shows) + 1), counts.sum() ** 2 / 2
+
     equal = np.array([guess for _, guess in FIELDS.values()]).T
     close = equal * (1 - equal) / 2
     guess = np.stack([1 - equal - close, close, equal], axis=-1)
+    model = MatchModel(np.array([_GUESS_WEIGHT, _GUESS_WEIGHT, all_pairs]), np.array([*guess, by_chance]))
 
-    shares, probabilities = np.full(len(KINDS), 1 / len(KINDS)), guess
+    shows, counts = _pattern_counts(candidates)
     for _ in range(_MAX_ITERATIONS):
-        likelihood = shares * np.exp(np.einsum("pfl,kfl->pk", shows, np.log(probabilities)))
-        pairs = counts[:, None] * likelihood / likelihood.sum(axis=1, keepdims=True)
-        seen = np.einsum("pk,pfl->kfl", pairs, shows) + _GUESS_WEIGHT * guess
-        shares = (pairs.sum(axis=0) + _GUESS_WEIGHT) / (counts.sum() + _GUESS_WEIGHT * len(KINDS))
-        previous, probabilities = probabilities, seen / seen.sum(axis=-1, keepdims=True)
-        if np.abs(probabilities - previous).max() < _TOLERANCE:
+        expected = model.pairs * np.exp(np.einsum("pfl,kfl->pk", shows, np.log(model.probabilities)))
+        related = (counts[:, None] * _as_shares(expected))[:, :-1]
+        learned = _as_shares(np.einsum("pk,pfl->kfl", related, shows) + _GUESS_WEIGHT * guess)
+        change = np.abs(learned - model.probabilities[:-1]).max()
+        model = MatchModel(np.array([*related.sum(axis=0) + 1, all_pairs]), np.array([*learned, by_chance]))
+        if change < _TOLERANCE:
             break
-    return shares, probabilities
-
-
-def match_probability(shares: np.ndarray, probabilities: np.ndarray) -> Column:
-    """The probability that a compared pair is one person. A missing field is no evidence either way."""
-    likelihoods = []
-    for share, by_field in zip(shares, probabilities, strict=True):
-        likelihood = F.lit(float(share))
-        for field, by_level in zip(FIELDS, by_field, strict=True):
-            likelihood *= F.lit([*by_level.tolist(), 1.0])[F.col(field)]
-        likelihoods.append(likelihood)
-    return likelihoods[0] / sum(likelihoods)
+    return model
 
 
 def resolve_persons(warehouse: Warehouse, staging: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
@@ -130,15 +169,10 @@ def resolve_persons(warehouse: Warehouse, staging: DataFrame, threshold: float =
     are stored, so that a decision can be explained.
     """
     accounts = materialize(profiles(staging))
-    compared = materialize(compared_candidates(accounts))
-    shares, probabilities = fit_kinds(compared)
-    fields = list(FIELDS)
-    parameters = [
-        (KINDS[kind], shares[kind], fields[field], LEVELS[level], probability)
-        for (kind, field, level), probability in np.ndenumerate(probabilities)
-    ]
-    warehouse.table(MATCH_MODEL).replace(log_rows(warehouse.spark, parameters, MATCH_MODEL.schema))
-    scored = compared.withColumn("match_probability", match_probability(shares, probabilities))
+    candidates = materialize(compared_candidates(accounts))
+    model = fit_match_model(candidates, compared_strangers(accounts))
+    warehouse.table(MATCH_MODEL).replace(log_rows(warehouse.spark, model.rows(), MATCH_MODEL.schema))
+    scored = candidates.withColumn("match_probability", model.match_probability())
     pairs = warehouse.store(LEARNED, "person_match_pairs", scored)
 
     links = pairs.where(F.col("match_probability") >= threshold).selectExpr("player_b AS node", "player_a AS parent")

@@ -2,11 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.times import day_number, instant
 from rosterlake.operators.sequences import Following, Ordering, TotalBefore, scan
+from rosterlake.operators.skew import per_key
 
 
 def coverage_segments(windows: DataFrame, start: str, end: str, until: datetime) -> DataFrame:
@@ -43,7 +44,7 @@ def with_segment(points: DataFrame, time: str, segments: DataFrame) -> DataFrame
     return points.join(by_day, [day_number(moment) == F.col("_day"), moment >= start, moment < end], "left").drop("_day")
 
 
-def sum_points_in_intervals(intervals: DataFrame, points: DataFrame, key: str, hot: Column | None) -> DataFrame:
+def sum_points_in_intervals(intervals: DataFrame, points: DataFrame, key: str) -> DataFrame:
     """For each interval (``key``, ``start``, ``end``, ...), total the points (``key``, ``time``, ``weight``) in it.
 
     Both ends are inclusive. Returns the distinct intervals with ``weight``, 0 without points, and
@@ -58,20 +59,18 @@ def sum_points_in_intervals(intervals: DataFrame, points: DataFrame, key: str, h
     events = intervals.select(key, F.struct("*").alias("interval"), F.inline(edges)).unionByName(
         points.select(key, "time", F.lit(point).alias("side"), "weight"), allowMissingColumns=True
     )
-    side = F.col("side")
-    swept = scan(
-        events,
-        Ordering.by_time([key], "time", hot, ties=["side"]),
-        total=TotalBefore(F.col("weight")),
-        next_point=Following(F.when(side == point, F.col("time"))),
-    )
-    next_point = F.col("next_point")
-    return (
-        swept.where(side != point)
-        .groupBy("interval")
-        .agg(
-            (F.max("total") - F.min("total")).alias("weight"),
-            F.min(F.when(next_point <= F.col("interval.end"), next_point)).alias("first_time"),
+    is_point, next_point = F.col("side") == point, F.col("next_point")
+    looks = {"total": TotalBefore(F.col("weight")), "next_point": Following(F.when(is_point, F.col("time")))}
+
+    def sweep(events: DataFrame, is_hot: bool) -> DataFrame:
+        return (
+            scan(events, Ordering.by_time([key], "time", is_hot, ties=["side"]), **looks)
+            .where(~is_point)
+            .groupBy(key, "interval")
+            .agg(
+                (F.max("total") - F.min("total")).alias("weight"),
+                F.min(F.when(next_point <= F.col("interval.end"), next_point)).alias("first_time"),
+            )
         )
-        .select("interval.*", "weight", "first_time")
-    )
+
+    return per_key(events, key, sweep).select("interval.*", "weight", "first_time")

@@ -1,8 +1,8 @@
 """Lag, lead and running totals per key that do not put a hot key into one task.
 
-A plain window sorts each key in a single task. Here the rows of a hot key are cut into consecutive slices,
-such as hours, and the window runs within each slice. What a slice needs from its neighbours comes from one
-summary row per slice. Ordinary keys are one slice each, and without hot keys the plan is the plain window.
+A plain window sorts each key in a single task. Here the rows of a key can be cut into consecutive slices, such
+as hours, and the window runs within each slice. What a slice needs from its neighbours comes from one summary row
+per slice. Without slices the plan is the plain window; ``skew.per_key`` gives each key the kind that suits it.
 """
 
 from __future__ import annotations
@@ -21,19 +21,17 @@ from rosterlake.functions.times import time_slot
 class Ordering:
     """Sequences of rows: one per value of ``keys``, which are never null, ascending by ``order``.
 
-    ``hot`` tells from the keys which sequences to cut, and ``slices`` says where, from coarse to fine.
-    Sorting by ``order`` must also sort by ``slices``.
+    ``slices`` says where to cut them, from coarse to fine. Sorting by ``order`` must also sort by ``slices``.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
     slices: Sequence[Column] = ()
-    hot: Column | None = None
 
     @classmethod
-    def by_time(cls, keys: Sequence[str], time: str, hot: Column | None, ties: Sequence[str] = ()) -> Ordering:
-        """Sequences in order of ``time``, then ``ties``; a hot one is cut into hours."""
-        return cls(keys, [time, *ties], [time_slot(F.col(time), timedelta(hours=1))], hot)
+    def by_time(cls, keys: Sequence[str], time: str, sliced: bool, ties: Sequence[str] = ()) -> Ordering:
+        """Sequences in order of ``time``, then ``ties``, cut into hours if they are ``sliced``."""
+        return cls(keys, [time, *ties], [time_slot(F.col(time), timedelta(hours=1))] if sliced else [])
 
 
 @dataclass(frozen=True)
@@ -86,9 +84,8 @@ class TotalBefore:
 
 def scan(rows: DataFrame, ordering: Ordering, **looks: Previous | Following | TotalBefore) -> DataFrame:
     """Add one column per keyword: ``scan(rows, ordering, valid_to=Following(col("valid_from")))``."""
-    cuts = () if ordering.hot is None else ordering.slices
-    # The struct lets null slice values, which all ordinary keys have, take part in the join below.
-    slices = {f"_slice_{depth}": F.struct(F.when(ordering.hot, cut).alias("value")) for depth, cut in enumerate(cuts)}
+    # The struct lets a slice that is null take part in the join below.
+    slices = {f"_slice_{depth}": F.struct(cut.alias("value")) for depth, cut in enumerate(ordering.slices)}
     values = {f"_value_{name}": look.value for name, look in looks.items()}
     prepared = rows.withColumns(slices | values)
     groups = [*ordering.keys, *slices]
@@ -98,10 +95,8 @@ def scan(rows: DataFrame, ordering: Ordering, **looks: Previous | Following | To
         return local.drop(*values)
 
     position = F.struct(*ordering.order)
-    summaries = (
-        prepared.where(ordering.hot)
-        .groupBy(*ordering.keys, F.struct(*slices).alias("_summarised"))
-        .agg(*(look.of_slice(f"_value_{name}", position).alias(name) for name, look in looks.items()))
+    summaries = prepared.groupBy(*ordering.keys, F.struct(*slices).alias("_summarised")).agg(
+        *(look.of_slice(f"_value_{name}", position).alias(name) for name, look in looks.items())
     )
     coarser = [F.col(f"_summarised.{name}") for name in list(slices)[:-1]]
     carries = {f"_carried_{name}": replace(look, value=F.col(name)) for name, look in looks.items()}

@@ -2,61 +2,69 @@
 
 Two edits can damage at most two of a text's segments, so two close texts agree in what is left when those two are
 cut out (the pigeonhole filter of Li et al., "Pass-Join", 2011). Only texts that share such a remainder are compared.
+Where very many share one, those texts are joined again with finer segments, which leave longer remainders.
 """
 
 from collections.abc import Sequence
-from itertools import combinations, product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rosterlake.operators.skew import shuffle_width
+from rosterlake.sources.scratch import materialize
+
 MAX_EDITS = 2
 
-# With five segments, texts are compared only if three fifths of them agree.
-_SEGMENTS = 5
+# At first, texts are compared if half of them agrees. A remainder that more texts share than this is refined.
+FIRST_SEGMENTS = 4
+MAX_TEXTS_PER_REMAINDER = 100
+
+# The rows of one text are paired in tiles of this many by this many.
+_TILE_SIDE = 500
 
-# Each way to damage a text: two segments, and by how much each is longer than in a partner that is no longer.
-# Between neighbouring segments only the sum of the two matters.
-_DAMAGE = sorted(
-    {
-        (first, second, *((grown_first + grown_second, 0) if second == first + 1 else (grown_first, grown_second)))
-        for first, second in combinations(range(_SEGMENTS), 2)
-        for grown_first, grown_second in product((-1, 0, 1), repeat=2)
-        if grown_first + grown_second >= 0
-    }
-)
+# By how much each of the two damaged segments can be longer than in a partner that is not longer as a whole.
+_GROWTHS = ((0, 0), (1, 0), (1, 1), (0, 1), (1, -1), (-1, 1))
 
 
-def _remainder_signatures(texts: DataFrame, block: Sequence[str], damage: Sequence[tuple]) -> DataFrame:
-    """One row per text and damage, with a hash of the block, the partner's length and the undamaged segments."""
-    ways = ", ".join(f"({a} AS first, {b} AS second, {c} AS grown_first, {d} AS grown_second)" for a, b, c, d in damage)
+def _remainders(texts: DataFrame, block: Sequence[str], segments: int, growths: Sequence[tuple[int, int]]) -> DataFrame:
+    """One row per text and way to damage it, with a hash of the partner's length and the undamaged segments."""
     text, first, second = F.col("_text"), F.col("first"), F.col("second")
     growth = F.col("grown_first") + F.col("grown_second")
     length = F.col("_length") - growth
 
-    def segments(start: Column, end: Column, shift: Column) -> Column:
-        begin, stop = ((length * edge / _SEGMENTS).cast("int") for edge in (start, end))
+    def stretch(start: Column, end: Column, shift: Column) -> Column:
+        begin, stop = ((length * edge / segments).cast("int") for edge in (start, end))
         return F.substring(text, begin + shift + 1, stop - begin)
 
-    signature = F.xxhash64(
-        *block,
-        length,
-        first,
-        second,
-        segments(F.lit(0), first, F.lit(0)),
-        segments(first + 1, second, F.col("grown_first")),
-        segments(second + 1, F.lit(_SEGMENTS), growth),
+    undamaged = [
+        stretch(F.lit(0), first, F.lit(0)),
+        stretch(first + 1, second, F.col("grown_first")),
+        stretch(second + 1, F.lit(segments), growth),
+    ]
+    ways = ", ".join(map(str, growths))
+    damaged = (
+        texts.withColumn("_length", F.length(text))
+        .selectExpr("*", f"explode(sequence(1, {segments - 1})) AS second")
+        .selectExpr("*", "explode(sequence(0, second - 1)) AS first")
+        .selectExpr("*", f"inline(array({ways})) AS (grown_first, grown_second)")
+        # Between neighbouring segments only the sum of the growths matters.
+        .where("second > first + 1 OR grown_second BETWEEN 0 AND grown_first")
     )
-    damaged = texts.withColumn("_length", F.length(text)).selectExpr("*", f"inline(array({ways}))")
-    return damaged.select(*block, text, signature.alias("_signature"))
+    return damaged.select(*block, text, F.xxhash64(*block, length, first, second, *undamaged).alias("_remainder"))
 
 
-def close_texts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
-    """The pairs ``_text_a < _text_b`` of the distinct rows (block, ``_text``) within two edits of each other."""
-    as_shorter = _remainder_signatures(texts, block, [way for way in _DAMAGE if way[2:] == (0, 0)])
-    as_longer = _remainder_signatures(texts, block, _DAMAGE).withColumnRenamed("_text", "_other")
-    return (
-        as_shorter.join(as_longer, [*block, "_signature"])
+def close_texts(texts: DataFrame, block: Sequence[str], crowd: int, segments: int = FIRST_SEGMENTS) -> DataFrame:
+    """The pairs ``_text_a < _text_b`` of the distinct rows (block, ``_text``) within two edits, some more than once.
+
+    Refining ends when segments are single characters: texts that still share a remainder are then truly close.
+    """
+    as_shorter = _remainders(texts, block, segments, _GROWTHS[:1])
+    as_longer = _remainders(texts, block, segments, _GROWTHS)
+    refinable = as_shorter.where(F.length("_text") > segments)
+    crowded = materialize(refinable.groupBy("_remainder").count().where(F.col("count") > crowd))
+    pairs = (
+        as_shorter.join(crowded, "_remainder", "left_anti")
+        .join(as_longer.withColumnRenamed("_text", "_other"), ["_remainder", *block])
         .where("_text != _other")
         .select(
             *block,
@@ -65,22 +73,39 @@ def close_texts(texts: DataFrame, block: Sequence[str]) -> DataFrame:
             F.levenshtein("_text", "_other", MAX_EDITS).alias("edit_distance"),
         )
         .where("edit_distance > 0")
-        .distinct()
     )
+    if crowded.isEmpty():
+        return pairs
+    in_crowds = materialize(as_longer.join(crowded, "_remainder", "left_semi").drop("_remainder").distinct())
+    return pairs.union(close_texts(in_crowds, block, crowd, 2 * segments))
 
 
-def close_pairs(rows: DataFrame, key: str, text: str, block: Sequence[str]) -> DataFrame:
+def close_pairs(
+    rows: DataFrame, key: str, text: str, block: Sequence[str], crowd: int = MAX_TEXTS_PER_REMAINDER
+) -> DataFrame:
     """Every pair of rows of one block whose texts are at most two edits apart, once.
 
-    Returns ``key_a < key_b``, the block's columns and ``edit_distance``, counted in code points.
+    Returns ``key_a < key_b``, the block's columns and ``edit_distance``, counted in code points. Equal texts are
+    joined once, and the pairs of their rows are then written in tiles that are spread over all tasks.
     """
-    holders = rows.select(*block, F.col(text).alias("_text"), F.col(key).alias("_key")).dropna()
-    texts = holders.groupBy(*block, "_text").count()
-    repeated = texts.where("count > 1").selectExpr(*block, "_text AS _text_a", "_text AS _text_b", "0 AS edit_distance")
-    pairs = close_texts(texts, block).unionByName(repeated)
+    place = F.row_number().over(Window.partitionBy(*block, "_text").orderBy("_key")) - 1
+    holders = materialize(
+        rows.select(*block, F.col(text).alias("_text"), F.col(key).alias("_key"))
+        .dropna()
+        .withColumn("_part", F.floor(place / _TILE_SIDE))
+        .groupBy(*block, "_text", "_part")
+        .agg(F.collect_list("_key").alias("_keys"))
+    )
+    texts = holders.where("_part = 0")
+    repeated = texts.where("size(_keys) > 1").select(*block, "_text", "_text", F.lit(0))
+    tiles = close_texts(texts.select(*block, "_text"), block, crowd).distinct().union(repeated)
     for side in "ab":
-        renamed = holders.withColumnsRenamed({"_text": f"_text_{side}", "_key": f"_key_{side}"})
-        pairs = pairs.join(renamed, [*block, f"_text_{side}"])
-    return pairs.where("edit_distance > 0 OR _key_a < _key_b").select(
-        F.least("_key_a", "_key_b").alias("key_a"), F.greatest("_key_a", "_key_b").alias("key_b"), *block, "edit_distance"
+        parts = holders.selectExpr(*block, f"_text AS _text_{side}", f"_keys AS _keys_{side}")
+        tiles = tiles.join(parts, [*block, f"_text_{side}"])
+    return (
+        tiles.repartition(shuffle_width(rows), F.array_min("_keys_a"), F.array_min("_keys_b"))
+        .selectExpr(*block, "edit_distance", "_keys_b", "explode(_keys_a) AS a")
+        .withColumn("b", F.explode("_keys_b"))
+        .where("edit_distance > 0 OR a < b")
+        .selectExpr("least(a, b) AS key_a", "greatest(a, b) AS key_b", *block, "edit_distance")
     )

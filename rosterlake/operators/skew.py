@@ -1,10 +1,12 @@
 """Keys that hold a large share of a table: finding them, and joining without sending them to one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.sources.scratch import materialize
+
 # Session setting: a key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.rosterlake.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
@@ -37,6 +39,20 @@ def hot_key_filter(rows: DataFrame, key: str) -> Column | None:
     return column.isNull() | column.isin(known) if None in hot else column.isNotNull() & column.isin(known)
 
 
+def per_key(rows: DataFrame, key: str, compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
+    """Run ``compute(rows, is_hot)`` once for the ordinary keys and once for the hot ones, and unite the results.
+
+    The ordinary keys come partitioned by key, so all that ``compute`` groups or windows within a key shares that
+    one shuffle. The hot ones come as a stored table that is cheap to read again, and ``compute`` must split them,
+    as a sliced ``sequences.Ordering`` does. Pass only the columns that are needed.
+    """
+    hot = hot_key_filter(rows, key)
+    if hot is None:
+        return compute(rows.repartition(key), False)
+    ordinary = compute(rows.where(~hot).repartition(key), False)
+    return ordinary.unionByName(compute(materialize(rows.where(hot)), True))
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """An ``inner``, ``left`` or ``right`` join to a ``lookup`` that has at most one row per non-null key.
 

@@ -10,9 +10,10 @@ from rosterlake.functions.text import is_blank
 from rosterlake.functions.times import completed_years_between
 from rosterlake.operators.sampling import stratified_sample
 from rosterlake.operators.sequences import Ordering, collapse_runs
-from rosterlake.operators.skew import hot_key_filter
+from rosterlake.operators.skew import per_key
 from rosterlake.plans import layers, models
 from rosterlake.plans.clocks import AS_OF
+from rosterlake.schemas import PROVENANCE_COLUMNS
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.warehouse import Warehouse
 
@@ -66,15 +67,17 @@ def age_check_gaps(loads: DataFrame, clock: datetime) -> DataFrame:
 
 def episodes(loads: DataFrame) -> DataFrame:
     """Each stretch of a player's consecutive loads during which one reason for review held."""
-    flagged = models.with_compliance_flags(models.observations(loads))
+
+    def stretches(rows: DataFrame, is_hot: bool) -> DataFrame:
+        states = (F.expr(f"struct('{reason}' AS reason, {reason} AS holds)") for reason in models.EXCEPTION_FLAGS)
+        by_reason = models.observations(rows).select("player_id", "_loaded_at", F.inline(F.array(*states)))
+        timelines = Ordering.by_time(["player_id", "reason"], "_loaded_at", is_hot)
+        return collapse_runs(by_reason, timelines, "_loaded_at", ["holds"]).where("holds")
+
     holds = [is_true(F.col(flag)).alias(reason) for reason, flag in models.EXCEPTION_FLAGS.items()]
-    by_reason = flagged.select("player_id", "_loaded_at", *holds).unpivot(["player_id", "_loaded_at"], None, "reason", "holds")
-    hot = hot_key_filter(loads.selectExpr("id AS player_id"), "player_id")
-    timelines = Ordering.by_time(["player_id", "reason"], "_loaded_at", hot)
-    return (
-        collapse_runs(by_reason, timelines, "_loaded_at", ["holds"])
-        .where("holds")
-        .selectExpr("player_id", "reason", "_loaded_at AS opened_at", "run_end AS closed_at", "run_rows AS observations")
+    flagged = models.with_compliance_flags(models.timed_loads(loads)).select("player_id", *PROVENANCE_COLUMNS, *holds)
+    return per_key(flagged, "player_id", stretches).selectExpr(
+        "player_id", "reason", "_loaded_at AS opened_at", "run_end AS closed_at", "run_rows AS observations"
     )
 
 

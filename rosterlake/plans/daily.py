@@ -36,9 +36,10 @@ LOAD_LAG = timedelta(minutes=5)
 
 @dataclass(frozen=True)
 class Outcome:
-    """How far a run got. It has no test report if it stopped at the freshness gate."""
+    """How far a run got. It has no test report if it stopped at the gate, which is no failure on a day without data."""
 
     tests: CheckReport | None
+    failed: bool
 
     @property
     def snapshot_ran(self) -> bool:
@@ -66,11 +67,11 @@ def build_and_test(run: Run, landing: DataFrame) -> CheckReport:
 
 def transform(run: Run, landing: DataFrame) -> Outcome:
     """Build, test, and update the history only if no error-level test failed: history cannot be rebuilt later."""
-    outcome = Outcome(build_and_test(run, landing))
-    if outcome.snapshot_ran:
+    tests = build_and_test(run, landing)
+    if tests.passed:
         history, staging = run.warehouse.table(layers.HISTORY), run.warehouse.table(layers.STAGING)
         run.step("snapshot", lambda: take_snapshot(history, staging.read(), run.clock))
-    return outcome
+    return Outcome(tests, failed=not tests.passed)
 
 
 def run_day(run: Run, source: AccountSource, loaded_at: datetime | None = None) -> Outcome:
@@ -81,7 +82,7 @@ def run_day(run: Run, source: AccountSource, loaded_at: datetime | None = None)
         return transform(run, landing)
     if has_drop:
         run.report_failure("gate", f"a drop was written, but no row was loaded since {run.clock - LOOK_BACK}")
-    return Outcome(None)
+    return Outcome(None, failed=has_drop)
 
 
 def release(dev: Run, prod: Run, landing: DataFrame) -> bool:
@@ -97,13 +98,14 @@ def daily_run_end_to_end(
     clock: datetime = AS_OF,
     source: AccountSource | None = None,
 ) -> DataFrame:
-    """Take over the landing, incremental and history tables, run one whole day, and return the published mart."""
+    """Take over the landing, incremental and history tables, run one whole day, and return the mart it published."""
     warehouse = Warehouse(spark, root)
     seeds = {"player_raw": layers.LANDING, "player_stored": layers.INCREMENTAL, "status_history": layers.HISTORY}
     imports = (partial(warehouse.table(spec).seed, read_input(spark, data_dir, name)) for name, spec in seeds.items())
     side_by_side(spark, *imports)
     outcome = run_day(Run(warehouse, clock), source or ExportedAccounts(spark, data_dir), clock + LOAD_LAG)
-    return warehouse.table(layers.CITY_MART).read().withColumn("snapshot_ran", F.lit(outcome.snapshot_ran))
+    mart = warehouse.table(layers.CITY_MART).read().where(F.lit(outcome.tests is not None))
+    return mart.withColumn("snapshot_ran", F.lit(outcome.snapshot_ran))
 
 
 def daily_runs_with_restart(

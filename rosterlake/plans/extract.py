@@ -106,7 +106,7 @@ def backfill(source: AccountSource, warehouse: Warehouse, until: datetime) -> li
         accounts = wanted_accounts(source.created_between(datetime.combine(months[0], time.min), end_of(months[-1])))
         by_month = accounts.select("*", sign_up_month).where(F.col("month").isin(*months))
         written = warehouse.drops.unpublished()
-        drops.csv_writer(by_month.hint("rebalance", "month")).partitionBy("month").save(written.path)
+        drops.csv_writer(by_month).partitionBy("month").save(written.path)
         for month in months:
             drops.publish(written / f"month={month}", folder_of(month), warehouse.drops)
         finished.append(log_rows(warehouse.spark, [(m, end_of(m)) for m in months], BACKFILLED_MONTHS.schema))

@@ -3,16 +3,16 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.paths import stamp
 from rosterlake.operators import scd2
 from rosterlake.operators.sequences import Ordering, collapse_runs, with_next_greater
-from rosterlake.operators.skew import hot_key_filter
+from rosterlake.operators.skew import per_key
 from rosterlake.plans import layers, models
 from rosterlake.plans.clocks import AS_OF, PERIODIC_RUNS
-from rosterlake.schemas import TRACKED_COLUMNS
+from rosterlake.schemas import PROVENANCE_COLUMNS, TRACKED_COLUMNS
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.tables import Table
 from rosterlake.sources.warehouse import Warehouse
@@ -29,9 +29,13 @@ def take_snapshot(history: Table, staging: DataFrame, clock: datetime) -> None:
 
 def versions_on_change(loads: DataFrame) -> DataFrame:
     """A history of all loads in which a version starts only where a tracked value differs from the one before."""
-    hot = hot_key_filter(loads.selectExpr("id AS player_id"), "player_id")
-    seen = models.observations(loads).select("player_id", "_loaded_at", *TRACKED_COLUMNS)
-    return collapse_runs(seen, Ordering.by_time(["player_id"], "_loaded_at", hot), "_loaded_at", TRACKED_COLUMNS).select(
+
+    def stretches(rows: DataFrame, is_hot: bool) -> DataFrame:
+        timeline = Ordering.by_time(["player_id"], "_loaded_at", is_hot)
+        return collapse_runs(models.observations(rows), timeline, "_loaded_at", TRACKED_COLUMNS)
+
+    tracked = models.timed_loads(loads).select("player_id", *TRACKED_COLUMNS, *PROVENANCE_COLUMNS)
+    return per_key(tracked, "player_id", stretches).select(
         "player_id",
         F.col("run_no").cast("int").alias("version_no"),
         *TRACKED_COLUMNS,
@@ -48,14 +52,19 @@ def splice_loads(history: DataFrame, loads: DataFrame) -> DataFrame:
     """
     place = ["player_id", "valid_from"]
     columns = ["player_id", *TRACKED_COLUMNS, "valid_from"]
-    stored = history.dropna(subset=place).select(*columns)
-    seen = models.observations(loads).withColumnRenamed("_loaded_at", "valid_from")
-    added = seen.join(stored, place, "left_anti").select(*columns, F.lit("added").alias("origin"))
-    versions = stored.distinct().withColumn("origin", F.lit("stored")).unionByName(added)
-
-    hot = hot_key_filter(history.select("player_id").union(loads.select("id")), "player_id")
-    timeline = Ordering.by_time(["player_id"], "valid_from", hot, ties=TRACKED_COLUMNS)
-    return with_next_greater(versions, timeline, "valid_from", "valid_to").select(*columns, "valid_to", "origin")
+    stored = history.dropna(subset=place).select(*columns, F.lit("stored").alias("origin"))
+    loaded = models.timed_loads(loads).withColumnRenamed("_loaded_at", "valid_from")
+    offered = loaded.select(*columns, F.lit("added").alias("origin"), "_file_name", "_file_row")
+    # Stored versions have no file, so those of one start tie for first place, ahead of any load of that time.
+    rank = F.rank().over(Window.partitionBy(*place).orderBy(F.desc_nulls_first("_file_name"), F.desc("_file_row")))
+
+    def mend(rows: DataFrame, is_hot: bool) -> DataFrame:
+        versions = rows.distinct().withColumn("rank", rank).where("rank = 1").select(*columns, "origin")
+        timeline = Ordering.by_time(["player_id"], "valid_from", is_hot, ties=TRACKED_COLUMNS)
+        return with_next_greater(versions, timeline, "valid_from", "valid_to")
+
+    candidates = stored.unionByName(offered, allowMissingColumns=True)
+    return per_key(candidates, "player_id", mend).select(*columns, "valid_to", "origin")
 
 
 def snapshot_player_status(

@@ -11,7 +11,7 @@ from rosterlake.operators import checks, scd2
 from rosterlake.operators.latest import first_per_key
 from rosterlake.operators.quantiles import exact_medians
 from rosterlake.operators.sequences import Ordering, collapse_runs, with_next_greater
-from rosterlake.operators.skew import hot_key_filter, join_lookup
+from rosterlake.operators.skew import join_lookup, per_key
 from rosterlake.plans.model_checks import store_findings
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.scratch import materialize
@@ -37,26 +37,24 @@ def _greatest_first(*columns: str) -> list[Column]:
 def integrity_issues(history: DataFrame) -> DataFrame:
     """Per player, how many rows show each kind of damage. A sound history gives no rows."""
     start, end, next_start, rows = F.col("valid_from"), F.col("valid_to"), F.col("next_start"), F.col("count")
-    intervals = _placed(history).groupBy("player_id", start, end).count()
-    timeline = Ordering.by_time(["player_id"], "valid_from", hot_key_filter(history, "player_id"), ties=["valid_to"])
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, rows))
 
-    damage = (
-        with_next_greater(intervals, timeline, "valid_from", "next_start")
-        .groupBy("player_id")
-        .agg(
+    def count_damage(versions: DataFrame, is_hot: bool) -> DataFrame:
+        timeline = Ordering.by_time(["player_id"], "valid_from", is_hot, ties=["valid_to"])
+        intervals = with_next_greater(versions.groupBy(*versions.columns).count(), timeline, "valid_from", "next_start")
+        return intervals.groupBy("player_id").agg(
             rows_where(next_start.isNotNull() & (end.isNull() | (end > next_start))).alias("overlap"),
             rows_where(end < next_start).alias("gap"),
             rows_where(end <= start).alias("backwards"),
             (F.sum(rows) - F.count_distinct(start)).alias("repeated_start"),
             F.when(F.bool_and(end.isNotNull()), F.sum(rows)).alias("no_open_version"),
         )
-        .unpivot("player_id", None, "issue", "n_records")
-    )
+
+    damage = per_key(_placed(history).select("player_id", start, end), "player_id", count_damage)
     unplaced = history.where("player_id IS NULL OR valid_from IS NULL").groupBy("player_id", F.lit("null_key")).count()
-    return damage.where("n_records > 0").union(unplaced)
+    return damage.unpivot("player_id", None, "issue", "n_records").where("n_records > 0").union(unplaced)
 
 
 def status_as_of(history: DataFrame, moments: Sequence[datetime]) -> DataFrame:
@@ -132,9 +130,13 @@ def daily_population(history: DataFrame, first_day: date, last_day: date) -> Dat
 
 def transition_statistics(history: DataFrame) -> DataFrame:
     """For each move from one status to another: how often, by how many players, and after how many days."""
-    statuses = _placed(history).groupBy("player_id", "valid_from").agg(F.max("regulatory_status").alias("status"))
-    timeline = Ordering.by_time(["player_id"], "valid_from", hot_key_filter(history, "player_id"))
-    stays = collapse_runs(statuses, timeline, "valid_from", ["status"]).where("run_end IS NOT NULL")
+
+    def ended_stays(versions: DataFrame, is_hot: bool) -> DataFrame:
+        statuses = versions.groupBy("player_id", "valid_from").agg(F.max("regulatory_status").alias("status"))
+        timeline = Ordering.by_time(["player_id"], "valid_from", is_hot)
+        return collapse_runs(statuses, timeline, "valid_from", ["status"]).where("run_end IS NOT NULL")
+
+    stays = per_key(_placed(history).select("player_id", "valid_from", "regulatory_status"), "player_id", ended_stays)
     moves = materialize(
         stays.select(
             F.expr("struct(status AS from_status, next_values.status AS to_status) AS move"),

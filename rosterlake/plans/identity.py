@@ -7,7 +7,7 @@ from rosterlake.functions.text import document_key, email_key, folded, is_blank,
 from rosterlake.operators import graph
 from rosterlake.operators.sequences import Ordering, Previous, TotalBefore, scan
 from rosterlake.operators.similarity import close_pairs
-from rosterlake.operators.skew import hot_key_filter, with_group_totals
+from rosterlake.operators.skew import per_key, with_group_totals
 from rosterlake.plans import models
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.scratch import materialize
@@ -46,30 +46,34 @@ def sign_ups_after_block(loads: DataFrame) -> DataFrame:
         .groupBy(F.col("id").alias("player_id"))
         .agg(F.min("_loaded_at").alias("own_block"))
     )
-    players = _with_document(models.current_players(loads)).select("player_id", "document", "created_date", "regulatory_status")
+    columns = ["player_id", "document", "created_date", "regulatory_status"]
+    players = _with_document(models.current_players(loads)).select(*columns)
     accounts = materialize(players.join(first_blocks, "player_id", "left"))
     events = accounts.selectExpr("*", "stack(2, created_date, false, own_block, true) AS (time, is_block)")
+    is_block, block = F.col("is_block"), F.expr("struct(player_id AS blocked_player_id, time AS blocked_at)")
 
-    # At equal times the sign-up comes first. Where a player's own block is the earliest, the second one is named.
-    timelines = Ordering.by_time(["document"], "time", hot_key_filter(accounts, "document"), ["is_block", "player_id"])
-    is_block, blocks_before = F.col("is_block"), F.col("blocks_before")
-    block = F.expr("struct(player_id AS blocked_player_id, time AS blocked_at)")
-    counted = scan(events.where("time IS NOT NULL"), timelines, blocks_before=TotalBefore(is_block.cast("int")))
-    first, second = (Previous(F.when(is_block & (blocks_before == place), block)) for place in (0, 1))
+    def sweep(events: DataFrame, is_hot: bool) -> DataFrame:
+        # At equal times the sign-up comes first, since a block must lie strictly before it.
+        timelines = Ordering.by_time(["document"], "time", is_hot, ties=["is_block", "player_id"])
+        counted = scan(events, timelines, blocks_before=TotalBefore(is_block.cast("int")))
+        first, second = (Previous(F.when(is_block & (F.col("blocks_before") == place), block)) for place in (0, 1))
+        return scan(counted, timelines, first=first, second=second)
+
+    # A player's own block does not count; where it is the earliest, the second one is named.
     return (
-        scan(counted, timelines, first=first, second=second)
+        per_key(events.where("time IS NOT NULL"), "document", sweep)
         .withColumn("blocked_accounts", F.expr("blocks_before - int((own_block < created_date) IS TRUE)"))
         .where(~is_block & (F.col("blocked_accounts") > 0))
         .withColumn("earliest", F.expr("if(first.blocked_player_id = player_id, second, first)"))
-        .select(*players.columns, "blocked_accounts", "earliest.*")
+        .select(*columns, "blocked_accounts", "earliest.*")
     )
 
 
 def similar_names(staging: DataFrame) -> DataFrame:
     """Every pair of players born on the same day whose full names are at most two edits apart."""
     named = models.identified(staging).where(~is_blank("first_name") & ~is_blank("last_name"))
-    full_name = F.concat_ws(" ", folded("first_name"), folded("last_name")).alias("name")
-    pairs = close_pairs(materialize(named.select("player_id", "birth_date", full_name)), "player_id", "name", ["birth_date"])
+    full_name = F.concat_ws(" ", folded("first_name"), folded("last_name"))
+    pairs = close_pairs(named.withColumn("name", full_name), "player_id", "name", ["birth_date"])
     return pairs.withColumnsRenamed({"key_a": "player_a", "key_b": "player_b"})
 
 

@@ -76,12 +76,14 @@ def has_id_and_time() -> Column:
     return F.expr("id IS NOT NULL AND _loaded_at IS NOT NULL")
 
 
-def observations(loads: DataFrame) -> DataFrame:
-    """What was known of each player at each load time: the last row of that time, typed, under ``player_id``."""
-    last_rows = first_per_key(
-        loads.where(has_id_and_time()), ["id", "_loaded_at"], [F.desc("_file_name"), F.desc("_file_row")]
-    )
-    return typed(last_rows).withColumnRenamed("id", "player_id")
+def timed_loads(loads: DataFrame) -> DataFrame:
+    """The rows that have an id and a load time, typed, under ``player_id``."""
+    return typed(loads.where(has_id_and_time())).withColumnRenamed("id", "player_id")
+
+
+def observations(timed: DataFrame) -> DataFrame:
+    """What was known of each player at each load time: the last of the ``timed_loads`` of that time."""
+    return first_per_key(timed, ["player_id", "_loaded_at"], [F.desc("_file_name"), F.desc("_file_row")])
 
 
 def loaded_before(loads: DataFrame, clock: datetime, *, untimed: bool) -> DataFrame:

@@ -11,7 +11,7 @@ from rosterlake.functions.paths import extraction_stamp, parent_folder
 from rosterlake.functions.text import fingerprint
 from rosterlake.functions.times import time_slot
 from rosterlake.operators.sequences import Following, Ordering, Previous, scan
-from rosterlake.operators.skew import hot_key_filter
+from rosterlake.operators.skew import per_key
 from rosterlake.plans import models
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.tables import TableSpec
@@ -25,12 +25,12 @@ COMPACTED_LANDING = TableSpec("raw", "player_data_compacted", schemas.LANDING)
 _ROW_BLOCK_BITS = 16
 
 
-def _load_sequences(loads: DataFrame) -> Ordering:
+def _in_load_order(is_hot: bool) -> Ordering:
     """Each id's rows in load order. A hot id is cut by hour, and within the hour by load, file and block of rows."""
     loaded_at = F.col("_loaded_at")
     hour = F.struct(loaded_at.isNull().alias("by_hand"), time_slot(loaded_at, timedelta(hours=1)).alias("hour"))
     block = F.struct(loaded_at, "_file_name", F.shiftright("_file_row", _ROW_BLOCK_BITS).alias("block"))
-    return Ordering(["id"], [models.load_order()], [hour, block], hot_key_filter(loads, "id"))
+    return Ordering(["id"], [models.load_order()], [hour, block] if is_hot else [])
 
 
 def redundancy_by_drop(loads: DataFrame) -> DataFrame:
@@ -38,11 +38,13 @@ def redundancy_by_drop(loads: DataFrame) -> DataFrame:
 
     Typed values are compared, so respelling a date is no change. Only a digest of each row is shuffled.
     """
-    keyed = loads.where("id IS NOT NULL")
     content, before = F.col("content"), F.col("before")
-    digests = models.typed(keyed).withColumn("content", fingerprint(schemas.BUSINESS_COLUMNS))
-    distinct_loads = digests.groupBy("id", *schemas.PROVENANCE_COLUMNS, content).count()
-    compared = scan(distinct_loads, _load_sequences(keyed), before=Previous(content))
+
+    def compare(rows: DataFrame, is_hot: bool) -> DataFrame:
+        return scan(rows.groupBy(*rows.columns).count(), _in_load_order(is_hot), before=Previous(content))
+
+    digests = models.typed(loads.where("id IS NOT NULL")).withColumn("content", fingerprint(schemas.BUSINESS_COLUMNS))
+    compared = per_key(digests.select("id", *schemas.PROVENANCE_COLUMNS, content), "id", compare)
     keyless = loads.where("id IS NULL").groupBy("_file_name").count()
     return (
         compared.unionByName(keyless, allowMissingColumns=True)
@@ -63,11 +65,14 @@ def without_reloads(loads: DataFrame) -> DataFrame:
 
     Copies are reduced to one. The result stages exactly as the input does.
     """
-    keyed = loads.where("id IS NOT NULL")
-    content = F.struct(*schemas.BUSINESS_COLUMNS)
-    compared = scan(keyed.distinct(), _load_sequences(keyed), before=Previous(content), after=Following(F.col("_file_row")))
-    needed = compared.where(~content.eqNullSafe(F.col("before")) | F.col("after").isNull()).drop("before", "after")
-    return needed.unionByName(loads.where("id IS NULL").distinct())
+    content = F.col("content")
+
+    def needed(rows: DataFrame, is_hot: bool) -> DataFrame:
+        digests = rows.distinct().withColumn("content", fingerprint(schemas.BUSINESS_COLUMNS))
+        compared = scan(digests, _in_load_order(is_hot), before=Previous(content), after=Following(F.col("_file_row")))
+        return compared.where(~content.eqNullSafe(F.col("before")) | F.col("after").isNull()).select(*rows.columns)
+
+    return per_key(loads.where("id IS NOT NULL"), "id", needed).unionByName(loads.where("id IS NULL").distinct())
 
 
 def stale_winners(loads: DataFrame) -> DataFrame:

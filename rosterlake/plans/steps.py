@@ -36,7 +36,7 @@ class FailurePolicy:
     """How often and how soon a failed step is tried again, and whom else to tell when it has failed for good."""
 
     retries: int = 2
-    delay: timedelta = timedelta(minutes=2)
+    delay: timedelta = timedelta(seconds=10)
     notify: Callable[[FailureNotice], None] | None = None
 
 

@@ -9,7 +9,7 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake import schemas
@@ -51,8 +51,8 @@ def join_lines(lines: DataFrame) -> DataFrame:
     state, keeps it or flips it, and the state before a line is the last fixed one, flipped as often as the lines
     in between say. These are running totals, so a large file needs no single task to read it from the top.
     """
-    hot = None if lines.where("is_split").isEmpty() else F.col("is_split")
-    in_file_order = Ordering(["file_name"], ["block", "place"], [F.col("block")], hot)
+    has_large_file = lines.agg(F.bool_or("is_split")).first()[0]
+    in_file_order = Ordering(["file_name"], ["block", "place"], [F.col("block")] if has_large_file else [])
     line = F.col("line")
     from_outside, from_inside = (ends_inside_quotes(line, starts_inside=inside) for inside in (False, True))
     judged = lines.withColumns({"place": F.monotonically_increasing_id(), "opens": from_outside, "stays": from_inside})
@@ -78,6 +78,11 @@ def judge_records(records: DataFrame) -> DataFrame:
     return counted.select("file_name", "line_no", reason.alias("reason"), "field_count", "line_text")
 
 
+def is_accepted() -> Column:
+    """Whether a judged record is loaded. Never null."""
+    return F.col("field_count").eqNullSafe(len(schemas.CSV_RECORD))
+
+
 def parse_records(records: DataFrame) -> DataFrame:
     """Split well-formed records into the declared text columns, with ``_file_name`` and ``_file_row``.
 

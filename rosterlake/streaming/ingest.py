@@ -39,13 +39,13 @@ def follow_landing_area(
 
     def load(lines: DataFrame, label: str) -> None:
         records = landing.judge_records(landing.join_lines(lines).where("line_no > 1")).persist()
-        rows = landing.parse_records(records.where("reason IS NULL"))
+        rows = landing.parse_records(records.where(landing.is_accepted()))
         stamped = rows.withColumn("_loaded_at", instant(loaded_at or utc_now()))
         try:
             side_by_side(
                 warehouse.spark,
                 lambda: warehouse.table(layers.LANDING).append(stamped, label),
-                lambda: warehouse.table(REJECTED_RECORDS).append(records.where("reason IS NOT NULL"), label),
+                lambda: warehouse.table(REJECTED_RECORDS).append(records.where(~landing.is_accepted()), label),
             )
         finally:
             records.unpersist()
@@ -62,7 +62,8 @@ def unloadable_records(lines: DataFrame) -> DataFrame:
     """The archived records (``schemas.LANDING_LINES``) that the ingest will reject, with the reason."""
     waiting = lines.where(is_loadable(F.col("file_name")))
     headers = waiting.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    return landing.judge_records(waiting).where("reason IS NOT NULL").join(headers, ["file_name", "line_no"], "left_anti")
+    rejected = landing.judge_records(waiting).where(~landing.is_accepted())
+    return rejected.join(headers, ["file_name", "line_no"], "left_anti")
 
 
 def ingest_csv_to_raw(spark: SparkSession, data_dir: str, *, root: str | None = None, deliveries: int = 2) -> DataFrame:

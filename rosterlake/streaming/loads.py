@@ -15,7 +15,6 @@ from rosterlake.functions.text import fingerprint, is_blank, lacks_at_sign
 from rosterlake.functions.times import interval, time_slot
 from rosterlake.operators.intervals import sum_points_in_intervals
 from rosterlake.operators.merge import unseen_rows, with_keys_in
-from rosterlake.operators.skew import hot_key_filter
 from rosterlake.plans import models
 from rosterlake.plans.arrivals import announces_drop_file
 from rosterlake.plans.layers import AUDIT
@@ -120,8 +119,7 @@ def follow_notices(
             "object_key", "notice_id", start.alias("start"), (start + interval(LOAD_DEADLINE)).alias("end")
         )
         points = with_keys_in(file_loads.read(), files, ["object_key"])
-        hot = hot_key_filter(points.select("object_key").union(deadlines.select("object_key")), "object_key")
-        judged = sum_points_in_intervals(deadlines, points, "object_key", hot).withColumn("overdue", F.col("weight") == 0)
+        judged = sum_points_in_intervals(deadlines, points, "object_key").withColumn("overdue", F.col("weight") == 0)
         names = {"start": "event_time", "weight": "rows_in_time", "first_time": "first_loaded_at"}
         outcomes.upsert(judged.withColumnsRenamed(names), label)
 

@@ -17,7 +17,7 @@ from rosterlake.functions.rules import names_that_hold
 from rosterlake.operators.latest import first_per_key
 from rosterlake.operators.merge import unseen_rows, with_keys_in
 from rosterlake.operators.sequences import Following, Ordering, scan
-from rosterlake.operators.skew import hot_key_filter
+from rosterlake.operators.skew import per_key
 from rosterlake.plans import layers, models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.live_mart import LIVE_MART, refresh_mart
@@ -77,17 +77,17 @@ def follow_staging(
 
 def _add_versions(history: Table, loads: DataFrame, label: str) -> None:
     """Fit a batch's versions among the stored ones of its players; write only those that are new or end anew."""
-    seen = models.observations(loads).withColumnRenamed("_loaded_at", "valid_from").withColumn("is_new", F.lit(True))
-    stored, players = history.read(), loads.selectExpr("id AS player_id")
-    neighbours = with_keys_in(stored, players.distinct(), ["player_id"]).withColumn("is_new", F.lit(False))
-    versions = first_per_key(
-        neighbours.unionByName(seen, allowMissingColumns=True),
-        history.spec.key,
-        [F.desc("_file_name"), F.desc("_file_row"), F.asc("is_new")],
-    )
-    hot = hot_key_filter(stored.select("player_id").union(players), "player_id")
-    linked = scan(versions, Ordering.by_time(["player_id"], "valid_from", hot), end=Following(F.col("valid_from")))
-    history.upsert(linked.where("is_new OR valid_to IS DISTINCT FROM end").withColumn("valid_to", F.col("end")), label)
+    arrived = models.typed(loads).withColumnsRenamed({"id": "player_id", "_loaded_at": "valid_from"})
+    neighbours = with_keys_in(history.read(), arrived.select("player_id").distinct(), ["player_id"])
+    candidates = neighbours.unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+
+    def link(rows: DataFrame, is_hot: bool) -> DataFrame:
+        last_row_first = [F.desc("_file_name"), F.desc("_file_row"), F.asc_nulls_first("is_new")]
+        versions = first_per_key(rows, history.spec.key, last_row_first)
+        return scan(versions, Ordering.by_time(["player_id"], "valid_from", is_hot), end=Following(F.col("valid_from")))
+
+    changed = per_key(candidates, "player_id", link).where("is_new OR valid_to IS DISTINCT FROM end")
+    history.upsert(changed.withColumn("valid_to", F.col("end")), label)
 
 
 def follow_history(warehouse: Warehouse, loads: DataFrame, every: timedelta | None = None) -> StreamingQuery:
