@@ -16,7 +16,7 @@ from rosterlake.plans.history import take_snapshot
 from rosterlake.plans.model_checks import check_models
 from rosterlake.plans.steps import FailurePolicy, Run
 from rosterlake.session import session_builder
-from rosterlake.sources.accounts import PASSWORD_VARIABLE, USER_VARIABLE, AccountSource, DatabaseAccounts, ExportedAccounts
+from rosterlake.sources import accounts
 from rosterlake.sources.warehouse import Warehouse
 from rosterlake.streaming import ingest, loads, players
 
@@ -39,14 +39,14 @@ def _spark() -> SparkSession:
 
 
 def _run(options: Namespace, root: str | None = None) -> Run:
-    policy = FailurePolicy(delay=timedelta(seconds=options.retry_delay)) if "retry_delay" in options else FailurePolicy()
+    policy = FailurePolicy(delay=options.retry_delay) if "retry_delay" in options else FailurePolicy()
     return Run(Warehouse(_spark(), root or options.root), options.clock, policy)
 
 
-def _source(options: Namespace) -> AccountSource:
+def _source(options: Namespace) -> accounts.AccountSource:
     if options.jdbc_url:
-        return DatabaseAccounts(_spark(), options.jdbc_url, options.table, options.connections)
-    return ExportedAccounts(_spark(), options.data)
+        return accounts.DatabaseAccounts(_spark(), options.jdbc_url, options.table, options.connections)
+    return accounts.ExportedAccounts(_spark(), options.data)
 
 
 def _takes(function: Callable, parameter: str) -> bool:
@@ -92,7 +92,7 @@ def _snapshot(options: Namespace) -> None:
 
 def _daily(options: Namespace) -> bool:
     """Extract, load, build, test and snapshot. Give a stopped run's clock again to resume it."""
-    return not daily.run_day(_run(options), _source(options)).failed
+    return not daily.run_day(_run(options), _source(options), catch_up=options.catch_up).failed
 
 
 def _release(options: Namespace) -> bool:
@@ -149,11 +149,12 @@ def _parser() -> ArgumentParser:
     now = utc_now().replace(microsecond=0)
     clock.add_argument("--clock", type=_clock, default=now, help="the run's UTC time (default: now)")
     origin = source.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--jdbc-url", help=f"the database; its login is read from {USER_VARIABLE} and {PASSWORD_VARIABLE}")
+    login = f"{accounts.USER_VARIABLE} and {accounts.PASSWORD_VARIABLE}"
+    origin.add_argument("--jdbc-url", help=f"the database; its login is read from {login}")
     origin.add_argument("--data", help="a folder with source_users.parquet, in place of a database")
     source.add_argument("--table", default="users", help="the account table or view (default: users)")
     source.add_argument("--connections", type=int, default=8, help="parallel queries (default: 8)")
-    retries.add_argument("--retry-delay", type=float, default=120, metavar="SECONDS", help="pause before each retry")
+    retries.add_argument("--retry-delay", type=_seconds, default="120", metavar="SECONDS", help="pause before a retry")
     every.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, and look for input this often")
 
     parser = ArgumentParser(prog="rosterlake", description=__doc__)
@@ -165,7 +166,9 @@ def _parser() -> ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command(_daily, root, clock, source, retries)
+    command(_daily, root, clock, source, retries).add_argument(
+        "--catch-up", action="store_true", help="extract since the last success instead of the last 24 hours"
+    )
     spans = ["last-day", "since-last-success", "everything"]
     command(_extract, root, clock, source).add_argument("--span", choices=spans, default=spans[0])
     command(_load, root, every)

@@ -1,4 +1,4 @@
-"""Judging the text of a CSV record.
+"""Splitting CSV text into records, and judging those.
 
 Spark's CSV reader repairs bad quoting silently, which would load a cut-off record as a shorter value. These
 tests tell well-formed records from the rest before they are parsed. Their quantifiers are possessive, so they
@@ -20,7 +20,17 @@ DIALECT = {
 
 _OPEN_FIELD = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPEN_FIELD}"|[^",]*+)'
-_SLOPPY_FIELD = rf'(?:{_OPEN_FIELD}"|(?!"))[^,]*+'
+_SLOPPY_FIELD = rf'(?:{_OPEN_FIELD}"|(?!"))[^,\n]*+'
+
+
+def split_records(text: Column) -> Column:
+    """The records of a whole file as an array, each with its line end.
+
+    Only a quote at the start of a field opens one, so a stray quote spoils its own record and no other. A field
+    that is never closed takes the rest of the file.
+    """
+    record = rf"(?!\z)(?:{_SLOPPY_FIELD},)*+(?:{_SLOPPY_FIELD}|{_OPEN_FIELD})\n?"
+    return F.regexp_extract_all(text, F.lit(record), 0)
 
 
 def field_count(record: Column) -> Column:
@@ -46,9 +56,6 @@ def reject_reason(fields: Column, expected: int) -> Column:
 
 
 def ends_inside_quotes(line: Column, *, starts_inside: bool) -> Column:
-    """Whether the line break after this line belongs to a quoted field.
-
-    Only a quote at the start of a field opens one, so a stray quote spoils its own record and no other.
-    """
+    """Whether the line break after this line belongs to a quoted field, by the rules of ``split_records``."""
     text = F.concat(F.lit('"'), line) if starts_inside else line
     return F.when(line.contains('"'), text.rlike(rf"\A(?:{_SLOPPY_FIELD},)*+{_OPEN_FIELD}\z")).otherwise(starts_inside)

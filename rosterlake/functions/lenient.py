@@ -14,8 +14,8 @@ MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "o
 
 _YEAR = r"(?!0000)\d{4}"
 _TIME_OF_DAY = r"\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
-_ISO_WITHOUT_ZONE = rf"\A{_YEAR}-\d\d-\d\d(?:\z|[ T]{_TIME_OF_DAY}(?={_ZONE}?\z))"
+_ISO = rf"\A{_YEAR}-\d\d-\d\d(?:[ T]{_TIME_OF_DAY}Z?)?\z"
+_ISO_WITH_OFFSET = rf"\A({_YEAR}-\d\d-\d\d[ T]{_TIME_OF_DAY})[+-]\d\d:\d\d\z"
 _MONTH_FIRST = rf"\A(\d\d)/(\d\d)/({_YEAR})\z"
 _NAMED_MONTH = rf"\A\d\d-[A-Za-z]{{3}}-{_YEAR}\z"
 
@@ -27,10 +27,11 @@ def lenient_timestamp(column: Column | str) -> Column:
     """
     text = F.trim(column)
     month = F.find_in_set(F.lower(F.substring(text, 4, 3)), F.lit(",".join(MONTH_NAMES))).cast("string")
-    iso_text = F.coalesce(
-        F.regexp_substr(text, F.lit(_ISO_WITHOUT_ZONE)),
-        F.when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2")),
-        F.when(text.rlike(_NAMED_MONTH), F.concat_ws("-", F.substring(text, 8, 4), month, F.substring(text, 1, 2))),
+    iso_text = (
+        F.when(text.rlike(_ISO), F.substring_index(text, "Z", 1))
+        .when(text.rlike(_ISO_WITH_OFFSET), F.regexp_extract(text, _ISO_WITH_OFFSET, 1))
+        .when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2"))
+        .when(text.rlike(_NAMED_MONTH), F.concat_ws("-", F.substring(text, 8, 4), month, F.substring(text, 1, 2)))
     )
     return iso_text.try_cast("timestamp_ntz")
 

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rosterlake.functions.lenient import lenient_timestamp
+
 # Only objects with this prefix and suffix are loaded; case matters.
 LANDING_PREFIX = "landing/players/"
 LANDING_SUFFIX = ".csv"
@@ -37,3 +39,9 @@ def parent_folder(path: Column | str) -> Column:
 def extraction_stamp(path: Column | str) -> Column:
     """The first drop name inside a path, null if there is none."""
     return F.regexp_substr(path, F.lit(DROP_PREFIX + r"\d{8}_\d{6}"))
+
+
+def extraction_time(path: Column | str) -> Column:
+    """The time in a path's ``extraction_stamp``, null if there is none or it is impossible."""
+    digits = DROP_PREFIX + r"(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)"
+    return lenient_timestamp(F.regexp_replace(extraction_stamp(path), digits, "$1-$2-$3 $4:$5:$6"))

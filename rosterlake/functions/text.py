@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+FINGERPRINT_FIELDS = ("_hash_high", "_hash_low")
+
 
 def is_blank(column: Column | str) -> Column:
     """Null, empty or only spaces. Never null itself."""
@@ -37,9 +39,12 @@ def whole_text_pattern(pattern: str) -> str:
 
 
 def fingerprint(columns: Iterable[str]) -> Column:
-    """A 32-byte SHA-256 digest that stands in for the columns' values; null and empty text differ."""
-    values = F.expr(f"array({', '.join(f'string(`{name}`)' for name in columns)})")
-    return F.unhex(F.sha2(F.to_json(values), 256))
+    """A 128-bit hash that stands in for the columns' values, as a struct of the two ``FINGERPRINT_FIELDS``.
+
+    Spark's hashes pass over nulls, so whether a value is null is hashed as well.
+    """
+    values = ", ".join(f"`{name}`, `{name}` IS NULL" for name in columns)
+    return F.struct(*(F.expr(f"xxhash64('{half}', {values}) AS {half}") for half in FINGERPRINT_FIELDS))
 
 
 def _unless_placeholder(code: Column) -> Column:

@@ -21,7 +21,6 @@ from rosterlake.operators.skew import join_lookup, shuffle_width
 from rosterlake.plans import models
 from rosterlake.plans.layers import LEARNED
 from rosterlake.schemas import DOUBLE, schema_of
-from rosterlake.sources.inputs import log_rows
 from rosterlake.sources.scratch import materialize
 from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
@@ -171,7 +170,7 @@ def resolve_persons(warehouse: Warehouse, staging: DataFrame, threshold: float =
     accounts = materialize(profiles(staging))
     candidates = materialize(compared_candidates(accounts))
     model = fit_match_model(candidates, compared_strangers(accounts))
-    warehouse.table(MATCH_MODEL).replace(log_rows(warehouse.spark, model.rows(), MATCH_MODEL.schema))
+    warehouse.table(MATCH_MODEL).replace_with_records(model.rows())
     scored = candidates.withColumn("match_probability", model.match_probability())
     pairs = warehouse.store(LEARNED, "person_match_pairs", scored)
 

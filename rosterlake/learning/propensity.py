@@ -56,7 +56,8 @@ def train(examples: DataFrame, size: int) -> PipelineModel:
     """
     features = list(sign_up_details())
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(weightCol="count", regParam=_PRIOR_PRECISION / size, standardization=False, tol=1e-5)
+    penalty = _PRIOR_PRECISION / size
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5)
     weighted = examples.groupBy(*features, F.col("label").cast("double").alias("label")).count()
     return Pipeline(stages=[hasher, regression]).fit(weighted)
 
@@ -88,18 +89,20 @@ def learn_and_score(
     """
     created, held_out = F.col("created_date"), F.col("held_out")
     training = Observation()
+    counts = [F.count_if(~held_out).alias("size"), F.count_if(~held_out & F.col("label")).alias("positive")]
     players = materialize(
         models.identified(staging)
         .where(created < instant(clock))
         .withColumns({"held_out": created >= instant(held_out_from), "label": label} | sign_up_details())
         .select("player_id", "held_out", "label", *sign_up_details())
-        .observe(training, F.count_if(~held_out).alias("size"), F.count_if(~held_out & F.col("label")).alias("positive"))
+        .observe(training, *counts)
     )
     size, positive = training.get["size"], training.get["positive"]
     if 0 < positive < size:
         model_path = (warehouse.root / LEARNED / f"{name}_model" / uuid.uuid4().hex).path
         train(players.where(~held_out), size).save(model_path)
-        scored = PipelineModel.load(model_path).transform(players).withColumn("score", vector_to_array("probability")[1])
+        stored_model = PipelineModel.load(model_path)
+        scored = stored_model.transform(players).withColumn("score", vector_to_array("probability")[1])
     else:
         model_path, scored = None, players.withColumn("score", F.lit(positive / size if size else 0.5))
 

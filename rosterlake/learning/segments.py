@@ -4,14 +4,14 @@ from datetime import datetime
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.plans import models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.layers import LEARNED
 from rosterlake.schemas import DOUBLE, INT, schema_of
-from rosterlake.sources.inputs import log_rows
+from rosterlake.sources.inputs import from_records
 from rosterlake.sources.scratch import materialize
 from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
@@ -48,20 +48,20 @@ def learn_centres(players: DataFrame, segments: int, seed: int) -> DataFrame:
         learned = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(grid)
         centres = sorted((centre * spreads).tolist() for centre in learned.clusterCenters())
     rows = [(segment, *centre, *scales) for segment, centre in enumerate(centres)]
-    return log_rows(players.sparkSession, rows, SEGMENT_CENTRES.schema)
+    return from_records(players.sparkSession, rows, SEGMENT_CENTRES.schema)
 
 
 def assign_segments(players: DataFrame, centres: DataFrame) -> DataFrame:
     """Give each player, also one who came after the learning, the ``segment`` with the nearest centre."""
     age, tenure = map(F.col, TRAITS)
-    choices = [
-        F.struct(
-            F.hypot((age - centre.age) * centre.age_scale, (tenure - centre.tenure) * centre.tenure_scale).alias("distance"),
-            F.lit(centre.segment).alias("segment"),
-        )
-        for centre in centres.collect()
-    ]
-    return players.withColumn("segment", F.array_min(F.array(*choices))["segment"] if choices else F.lit(None).cast("int"))
+
+    def choice(centre: Row) -> Column:
+        distance = F.hypot((age - centre.age) * centre.age_scale, (tenure - centre.tenure) * centre.tenure_scale)
+        return F.struct(distance.alias("distance"), F.lit(centre.segment).alias("segment"))
+
+    choices = [choice(centre) for centre in centres.collect()]
+    nearest = F.array_min(F.array(*choices))["segment"] if choices else F.lit(None).cast("int")
+    return players.withColumn("segment", nearest)
 
 
 def segment_players(

@@ -1,7 +1,8 @@
-"""Declarative data checks. A check can list what fails it, and a suite of any size is counted in two scans."""
+"""Declarative data checks. A check can list what fails it, and a suite of any size is counted in one scan."""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import Enum
@@ -42,6 +43,10 @@ class Check:
         """The same check, on the rows that meet ``condition``."""
         return replace(self, scope=condition)
 
+    def status(self, failures: int) -> str:
+        """``pass`` without failures, else the check's severity."""
+        return self.severity if failures else PASS
+
     @property
     def fails(self) -> Column:
         """True for a violating row within the scope."""
@@ -85,22 +90,29 @@ def failing_rows(rows: DataFrame, check: Check) -> DataFrame:
     return rows.where(check.fails)
 
 
-def failing_values(rows: DataFrame, checks: Mapping[int | str, Check]) -> DataFrame:
-    """The values that fail each check, in one scan: ``check`` (its key here), ``value`` as text, ``n_records``."""
+def _violations(rows: DataFrame, checks: Mapping[int | str, Check]) -> DataFrame:
     findings = (
         F.when(
             check.fails,
             F.struct(
                 F.lit(name).alias("check"),
-                F.col(check.column).cast("string").alias("value"),
+                (F.lit(None) if check.counts is Counts.ROWS else F.col(check.column)).cast("string").alias("value"),
                 F.lit(check.min_records).alias("min_records"),
             ),
         )
         for name, check in checks.items()
     )
+    return rows.select(F.inline(F.array(*findings))).where(F.col("check").isNotNull())
+
+
+def failing_values(*suites: tuple[DataFrame, Mapping[int | str, Check]]) -> DataFrame:
+    """Run named checks on their tables, in one scan of each table and one shuffle for all.
+
+    Returns ``check``, the failing ``value`` as text, and its ``n_records``. A check that counts rows gives one row
+    with a null value.
+    """
     return (
-        rows.select(F.inline(F.array(*findings)))
-        .where(F.col("check").isNotNull())
+        reduce(DataFrame.union, (_violations(rows, checks) for rows, checks in suites))
         .groupBy("check", "value", "min_records")
         .agg(F.count("*").alias("n_records"))
         .where(F.col("n_records") >= F.col("min_records"))
@@ -108,34 +120,15 @@ def failing_values(rows: DataFrame, checks: Mapping[int | str, Check]) -> DataFr
     )
 
 
-def count_failures(*suites: tuple[DataFrame, Mapping[int, Check]]) -> DataFrame:
-    """Run numbered checks on their tables: one row of ``check``, ``rows_checked`` and ``failures`` for each.
+def count_failures[Name: (int, str)](*suites: tuple[DataFrame, Mapping[Name, Check]]) -> Counter[Name]:
+    """How often each check fails, by what it counts."""
+    failures = F.when(F.col("value").isNull(), F.col("n_records")).otherwise(1)
+    return Counter(dict(failing_values(*suites).groupBy("check").agg(F.sum(failures)).collect()))
 
-    Per table, all checks that count rows share one aggregation, and all that count values share one shuffle.
-    """
-    parts = []
-    for rows, checks in suites:
-        totals = (
-            F.struct(
-                F.lit(number).alias("check"),
-                F.count_if(check.scope).alias("rows_checked"),
-                (F.count_if(check.fails) if check.counts is Counts.ROWS else F.lit(0)).alias("failures"),
-            )
-            for number, check in checks.items()
-        )
-        parts.append(rows.agg(F.array(*totals).alias("totals")).select(F.inline("totals")))
-        if by_value := {number: check for number, check in checks.items() if check.counts is not Counts.ROWS}:
-            parts.append(failing_values(rows, by_value).selectExpr("check", "0 AS rows_checked", "1 AS failures"))
-    return (
-        reduce(DataFrame.unionByName, parts)
-        .groupBy("check")
-        .agg(F.sum("rows_checked").alias("rows_checked"), F.sum("failures").alias("failures"))
-    )
 
-
-def status(failures: Column, severity: Column) -> Column:
-    """``pass`` without failures, else the check's severity."""
-    return F.when(failures == 0, PASS).when(failures > 0, severity)
+def count_checked_rows[Name](rows: DataFrame, checks: Mapping[Name, Check]) -> dict[Name, int]:
+    """How many rows are within the scope of each check. Reads only the columns that the scopes name."""
+    return dict(zip(checks, rows.agg(*(F.count_if(check.scope) for check in checks.values())).first(), strict=True))
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -146,18 +139,20 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class CheckReport:
-    """A finished suite: its report, with one row per check, and the names of the checks that did not pass."""
+    """A finished suite: its stored report, and the status of each check by name."""
 
     rows: DataFrame
-    errors: list[str]
-    warnings: list[str]
-
-    @classmethod
-    def of(cls, rows: DataFrame, name: Column) -> CheckReport:
-        """Read the verdict from a stored report that has a ``status`` column."""
-        results = sorted(rows.select(name, "status").collect())
-        errors, warnings = ([check for check, found in results if found == wanted] for wanted in (ERROR, WARN))
-        return cls(rows, errors, warnings)
+    statuses: Mapping[str, str]
+
+    @property
+    def errors(self) -> list[str]:
+        """The checks of error severity that failed."""
+        return [name for name, status in self.statuses.items() if status == ERROR]
+
+    @property
+    def warnings(self) -> list[str]:
+        """The checks of warning severity that failed."""
+        return [name for name, status in self.statuses.items() if status == WARN]
 
     @property
     def passed(self) -> bool:

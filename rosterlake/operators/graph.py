@@ -141,10 +141,10 @@ def _search_by_joins(linked: DataFrame) -> Iterator[DataFrame]:
     """Yield the members one hop from the sources, then two hops, and so on until none is new."""
     links = linked.select("member", "token")
     frontier = linked.where(F.col("source").isNotNull()).select("member", "source").distinct()
-    behind = frontier
+    behind, nearest = frontier, F.min("source").alias("source")
     for hop in count(1):
-        offers = links.join(frontier, "member").groupBy("token").agg(F.min("source").alias("source"))
-        neighbours = links.join(offers.hint("rebalance"), "token").groupBy("member").agg(F.min("source").alias("source"))
+        offers = links.join(frontier, "member").groupBy("token").agg(nearest)
+        neighbours = links.join(offers.hint("rebalance"), "token").groupBy("member").agg(nearest)
         # Links run both ways, so a neighbour of the frontier that is not new lies in the last two levels.
         behind, frontier = frontier, materialize(neighbours.join(frontier.union(behind), "member", "left_anti"))
         if frontier.isEmpty():

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.times import day_number, instant
-from rosterlake.operators.sequences import Following, Ordering, TotalBefore, scan
-from rosterlake.operators.skew import per_key
+from rosterlake.operators.sequences import Following, Ordering, TotalBefore, per_sequence, scan
 
 
 def coverage_segments(windows: DataFrame, start: str, end: str, until: datetime) -> DataFrame:
@@ -41,7 +40,8 @@ def with_segment(points: DataFrame, time: str, segments: DataFrame) -> DataFrame
     """Attach to each row the disjoint segment that holds its ``time``, or nulls, by an equi-join on the day."""
     start, end, moment = F.col("segment_start"), F.col("segment_end"), F.col(time)
     by_day = segments.withColumn("_day", F.explode(F.sequence(day_number(start), day_number(end))))
-    return points.join(by_day, [day_number(moment) == F.col("_day"), moment >= start, moment < end], "left").drop("_day")
+    holds_point = [day_number(moment) == F.col("_day"), moment >= start, moment < end]
+    return points.join(by_day, holds_point, "left").drop("_day")
 
 
 def sum_points_in_intervals(intervals: DataFrame, points: DataFrame, key: str) -> DataFrame:
@@ -62,9 +62,9 @@ def sum_points_in_intervals(intervals: DataFrame, points: DataFrame, key: str) -
     is_point, next_point = F.col("side") == point, F.col("next_point")
     looks = {"total": TotalBefore(F.col("weight")), "next_point": Following(F.when(is_point, F.col("time")))}
 
-    def sweep(events: DataFrame, is_hot: bool) -> DataFrame:
+    def sweep(events: DataFrame, timeline: Ordering) -> DataFrame:
         return (
-            scan(events, Ordering.by_time([key], "time", is_hot, ties=["side"]), **looks)
+            scan(events, timeline, **looks)
             .where(~is_point)
             .groupBy(key, "interval")
             .agg(
@@ -73,4 +73,4 @@ def sum_points_in_intervals(intervals: DataFrame, points: DataFrame, key: str) -
             )
         )
 
-    return per_key(events, key, sweep).select("interval.*", "weight", "first_time")
+    return per_sequence(events, key, ["time", "side"], sweep).select("interval.*", "weight", "first_time")

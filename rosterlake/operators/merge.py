@@ -39,13 +39,12 @@ def overwrite_older(target: DataFrame, batch: DataFrame, key: str, version: Sequ
     return paired.select(key, row.alias("row"), outcome.alias(action)).select(key, "row.*", action)
 
 
-def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], *, negate: bool = False) -> DataFrame:
-    """The rows whose keys occur in ``others``, or with ``negate`` those whose keys do not. Null equals null."""
-    same_keys = [F.col(f"rows.{key}").eqNullSafe(F.col(f"others.{key}")) for key in keys]
-    how = "left_anti" if negate else "left_semi"
-    return rows.alias("rows").join(others.select(*keys).alias("others"), same_keys, how)
+def with_key_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``others``. Null equals null."""
+    wanted = others.select(F.col(key).alias("_wanted")).distinct()
+    return rows.join(wanted, F.col(key).eqNullSafe(F.col("_wanted")), "left_semi")
 
 
 def unseen_rows(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An insert-only merge: one row of the batch, any one, for each key that is not stored yet."""
-    return with_keys_in(batch.dropDuplicates(list(keys)), stored, keys, negate=True)
+    """An insert-only merge: one row of the batch, any one, for each key that is not stored yet. Keys are never null."""
+    return batch.dropDuplicates(list(keys)).join(stored.select(*keys), list(keys), "left_anti")

@@ -1,11 +1,13 @@
 """Statistics about the values of text columns."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.text import is_blank
+from rosterlake.operators.skew import shuffle_width
 
 
 def _cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -38,13 +40,20 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
-    """The non-null values that fill at least ``min_share`` of a column: ``column_name``, ``value``, ``count``.
+    """The non-null values that fill a column's ``min_share``: ``column_name``, ``value`` and an estimated ``count``.
 
-    A Misra-Gries sketch, which misses no such value, names the candidates, and a second scan counts only those.
-    The many rare values are never shuffled. The broadcast holds at most ``2 / min_share`` values per column.
+    No such value is missed, none with less than half that share appears, and a count is off by less than a quarter
+    of that share of the rows. One scan feeds Misra-Gries sketches, so the many rare values are never shuffled.
+    The sketches of the tasks are merged in two steps, so that no task receives them all.
     """
-    sketches = rows.freqItems(list(columns), min_share / 2).toDF(*columns)
-    candidates = _cells(sketches, columns).withColumn("value", F.explode("value"))
-    counted = _cells(rows, columns).join(F.broadcast(candidates), ["column_name", "value"], "left_semi")
-    # Half a row of slack keeps a value that sits exactly on the threshold from being lost to floating point.
-    return counted.groupBy("column_name", "value").count().where(F.col("count") >= min_share * (rows.count() - 0.5))
+    capacity = math.ceil(16 / min_share)
+    sketches = (
+        _cells(rows, columns)
+        .groupBy("column_name", F.spark_partition_id() % shuffle_width(rows))
+        .agg(F.expr(f"approx_top_k_accumulate(value, {capacity}) AS sketch"), F.count("*").alias("rows"))
+        .groupBy("column_name")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"), F.sum("rows").alias("rows"))
+    )
+    items = f"inline(approx_top_k_estimate(sketch, {capacity})) AS (value, count)"
+    is_frequent = F.col("value").isNotNull() & (F.col("count") >= 0.75 * min_share * F.col("rows"))
+    return sketches.selectExpr("column_name", "rows", items).where(is_frequent).drop("rows")

@@ -1,12 +1,16 @@
 """Type-2 histories: one row per version, from ``valid_from`` (inclusive) to ``valid_to`` (null while open)."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.functions.rules import is_true
 from rosterlake.functions.times import instant
+from rosterlake.operators.sequences import Ordering, Previous, TotalBefore, per_sequence, scan
 from rosterlake.operators.skew import join_lookup
+from rosterlake.sources.scratch import materialize
 
 
 def is_open() -> Column:
@@ -14,6 +18,11 @@ def is_open() -> Column:
     return F.col("valid_to").isNull()
 
 
+def is_placed(key: str) -> Column:
+    """Whether a version has a key and a start, without which it lies on no timeline."""
+    return F.col(key).isNotNull() & F.col("valid_from").isNotNull()
+
+
 def in_force_at(moment: Column) -> Column:
     """Whether a version covers ``moment``. One without a start never does."""
     return (F.col("valid_from") <= moment) & (is_open() | (F.col("valid_to") > moment))
@@ -24,31 +33,59 @@ def version_id(key: Column, valid_from: Column) -> Column:
     return F.md5(F.to_json(F.array(key.cast("string"), valid_from.cast("string"))))
 
 
-def snapshot_changes(history: DataFrame, current: DataFrame, key: str, updated_at: str) -> DataFrame:
-    """Apply ``current``, one row per key, to a history; return all versions of the keys that get a new one.
+def new_versions(current: DataFrame, key: str, updated_at: str) -> DataFrame:
+    """Each row as an open version that starts at its ``updated_at``."""
+    time = F.col(updated_at)
+    return current.withColumns(
+        {"scd_id": version_id(F.col(key), time), "updated_at": time, "valid_from": time, "valid_to": instant(None)}
+    )
+
+
+def snapshot_changes(open_versions: DataFrame, current: DataFrame, key: str, updated_at: str) -> DataFrame:
+    """Apply ``current``, one row per key; return what takes the place of the open versions of the keys that change.
 
     A key gets a new version if it has no open one, or an open one that started before ``updated_at``, which is
     then closed. Values are not compared. Keys missing from ``current`` stay open, and a null key is always new.
+    Closed versions never change, so the bulk of a history is neither read nor written.
     """
-    open_versions = history.where(is_open()).groupBy(key).agg(F.struct(F.min("valid_from").alias("since")).alias("_open"))
-    time = F.col(updated_at)
-    due = current.join(open_versions, key, "left").where(F.col("_open").isNull() | (F.col("_open.since") < time))
-    opened = due.drop("_open").withColumns(
-        {"scd_id": version_id(F.col(key), time), "updated_at": time, "valid_from": time, "valid_to": instant(None)}
-    )
-    earlier = join_lookup(history, due.select(key, time.alias("_closing")), key, "inner")
-    closing = F.when(F.col("valid_from") < F.col("_closing"), F.col("_closing"))
-    return earlier.withColumn("valid_to", F.coalesce("valid_to", closing)).drop("_closing").unionByName(opened)
+    earliest = open_versions.groupBy(key).agg(F.struct(F.min("valid_from").alias("since")).alias("_open"))
+    is_due = F.col("_open").isNull() | (F.col("_open.since") < F.col(updated_at))
+    due = materialize(current.join(earliest, key, "left").where(is_due).drop("_open"))
+    earlier = join_lookup(open_versions, due.select(key, F.col(updated_at).alias("_closing")), key, "inner")
+    closed = earlier.withColumn("valid_to", F.when(F.col("valid_from") < F.col("_closing"), F.col("_closing")))
+    return closed.drop("_closing").unionByName(new_versions(due, key, updated_at))
+
+
+def merge_unchanged(history: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """Join each version to the one before it if it starts exactly where that ends and has the same ``values``.
+
+    Returns the key, the values, the interval and ``versions``, the number of distinct versions joined. What is in
+    force at any moment stays the same, so gaps, overlaps and backward intervals stay too. All rows must be placed.
+    """
+    state, start, end = F.struct(*values), F.col("valid_from"), F.col("valid_to")
+
+    def join_chains(versions: DataFrame, timeline: Ordering) -> DataFrame:
+        seen = scan(versions, timeline, _before=Previous(F.struct(state.alias("state"), end.alias("end"))))
+        continues = (F.col("_before.state") == state) & (F.col("_before.end") == start) & (is_open() | (end >= start))
+        starts_chain = (~is_true(continues)).cast("int")
+        numbered = scan(seen, timeline, _earlier_chains=TotalBefore(starts_chain))
+        return numbered.groupBy(key, *values, (F.col("_earlier_chains") + starts_chain).alias("_chain")).agg(
+            F.min(start).alias("valid_from"),
+            F.when(~F.bool_or(is_open()), F.max(end)).alias("valid_to"),
+            F.count("*").alias("versions"),
+        )
+
+    order = ["valid_from", "valid_to", *values]
+    chains = per_sequence(history.select(key, *order), key, order, join_chains, lambda rows: rows.distinct())
+    return chains.drop("_chain")
 
 
-def close_missing(history: DataFrame, existing: DataFrame, key: str, clock: datetime) -> DataFrame:
-    """End, at ``clock``, the open versions whose key is not among the distinct ``existing`` keys.
+def close_missing(open_versions: DataFrame, existing: DataFrame, key: str, clock: datetime) -> DataFrame:
+    """The open versions of the keys that are not among the distinct ``existing`` ones, ended at ``clock``.
 
-    Returns the whole history with a flag ``closed_now``. Null keys, and versions that start at or after the
-    clock, are left alone.
+    A version that starts at or after the clock stays open. A null key is never missing.
     """
-    marked = join_lookup(history, existing.select(key, F.lit(True).alias("_exists")), key, "left")
+    keyed = open_versions.where(F.col(key).isNotNull())
+    marked = join_lookup(keyed, existing.select(key, F.lit(True).alias("_exists")), key, "left")
     has_started = F.col("valid_from").isNull() | (F.col("valid_from") < instant(clock))
-    closes = is_open() & F.col(key).isNotNull() & F.col("_exists").isNull() & has_started
-    valid_to = F.when(closes, instant(clock)).otherwise(F.col("valid_to"))
-    return marked.withColumns({"valid_to": valid_to, "closed_now": closes}).drop("_exists")
+    return marked.where("_exists IS NULL").drop("_exists").withColumn("valid_to", F.when(has_started, instant(clock)))

@@ -1,37 +1,36 @@
 """Lag, lead and running totals per key that do not put a hot key into one task.
 
-A plain window sorts each key in a single task. Here the rows of a key can be cut into consecutive slices, such
-as hours, and the window runs within each slice. What a slice needs from its neighbours comes from one summary row
-per slice. Without slices the plan is the plain window; ``skew.per_key`` gives each key the kind that suits it.
+A plain window sorts each key in a single task. Here the rows of a hot key are cut into consecutive slices of equal
+size, and the window runs within each slice. What a slice needs from its neighbours comes from one summary row per
+slice. All other keys get the plain window.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterlake.functions.times import time_slot
+from rosterlake.operators.skew import hot_key_filter
+from rosterlake.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
 class Ordering:
     """Sequences of rows: one per value of ``keys``, which are never null, ascending by ``order``.
 
-    ``slices`` says where to cut them, from coarse to fine. Sorting by ``order`` must also sort by ``slices``.
+    ``sliced_by`` names a column by which sequences are cut. It is never null and never falls along a sequence.
     """
 
     keys: Sequence[str]
     order: Sequence[Column | str]
-    slices: Sequence[Column] = ()
+    sliced_by: str | None = None
 
-    @classmethod
-    def by_time(cls, keys: Sequence[str], time: str, sliced: bool, ties: Sequence[str] = ()) -> Ordering:
-        """Sequences in order of ``time``, then ``ties``, cut into hours if they are ``sliced``."""
-        return cls(keys, [time, *ties], [time_slot(F.col(time), timedelta(hours=1))] if sliced else [])
+    def split_by(self, key: str) -> Ordering:
+        """The same order, with a sequence of its own for each value of one more key."""
+        return replace(self, keys=[*self.keys, key])
 
 
 @dataclass(frozen=True)
@@ -82,27 +81,53 @@ class TotalBefore:
         return within_slice + F.zeroifnull(from_other_slices)
 
 
+def per_sequence(
+    rows: DataFrame,
+    key: str,
+    order: Sequence[Column | str],
+    compute: Callable[[DataFrame, Ordering], DataFrame],
+    settle_ties: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """Run ``compute(rows, ordering)`` once for the ordinary keys and once, sliced, for the hot ones.
+
+    ``settle_ties`` first reduces the rows that share a key and a place in the order, since no slice can separate
+    those. The ordinary keys are shuffled once, and all that the two functions group or window within a key reuses
+    that shuffle. Pass only the columns that are needed, and no null keys.
+    """
+    hot = hot_key_filter(rows, key)
+    ordinary = rows if hot is None else rows.where(~hot)
+    result = compute(settle_ties(ordinary.repartition(key)), Ordering([key], order))
+    if hot is None:
+        return result
+    # The slices are stored, so that they stay the same however often they are read.
+    ranges = settle_ties(rows.where(hot)).repartitionByRange(key, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    return result.unionByName(compute(sliced, Ordering([key], order, "_slice")).drop("_slice"))
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """A way to settle ties that loses nothing: each distinct row once, with its ``count``."""
+    return rows.groupBy(*rows.columns).count()
+
+
 def scan(rows: DataFrame, ordering: Ordering, **looks: Previous | Following | TotalBefore) -> DataFrame:
     """Add one column per keyword: ``scan(rows, ordering, valid_to=Following(col("valid_from")))``."""
-    # The struct lets a slice that is null take part in the join below.
-    slices = {f"_slice_{depth}": F.struct(cut.alias("value")) for depth, cut in enumerate(ordering.slices)}
     values = {f"_value_{name}": look.value for name, look in looks.items()}
-    prepared = rows.withColumns(slices | values)
-    groups = [*ordering.keys, *slices]
+    prepared = rows.withColumns(values)
+    groups = [*ordering.keys, ordering.sliced_by] if ordering.sliced_by else list(ordering.keys)
     window = Window.partitionBy(*groups).orderBy(*ordering.order)
     local = prepared.withColumns({name: look.within_slice(f"_value_{name}", window) for name, look in looks.items()})
-    if not slices:
+    if not ordering.sliced_by:
         return local.drop(*values)
 
     position = F.struct(*ordering.order)
-    summaries = prepared.groupBy(*ordering.keys, F.struct(*slices).alias("_summarised")).agg(
+    summaries = prepared.groupBy(*groups).agg(
         *(look.of_slice(f"_value_{name}", position).alias(name) for name, look in looks.items())
     )
-    coarser = [F.col(f"_summarised.{name}") for name in list(slices)[:-1]]
     carries = {f"_carried_{name}": replace(look, value=F.col(name)) for name, look in looks.items()}
-    carried = scan(summaries, replace(ordering, order=["_summarised"], slices=coarser), **carries)
+    carried = scan(summaries, Ordering(ordering.keys, [ordering.sliced_by]), **carries)
     return (
-        local.join(carried.select(*ordering.keys, "_summarised.*", *carries), groups, "left")
+        local.join(carried.select(*groups, *carries), groups, "left")
         .withColumns({name: look.combine(F.col(name), F.col(f"_carried_{name}")) for name, look in looks.items()})
         .select(*dict.fromkeys([*rows.columns, *looks]))
     )

@@ -1,12 +1,10 @@
 """Keys that hold a large share of a table: finding them, and joining without sending them to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.sources.scratch import materialize
-
 # Session setting: a key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.rosterlake.minHotKeyRows"
 DEFAULT_MIN_HOT_ROWS = 20_000
@@ -14,6 +12,9 @@ DEFAULT_MIN_HOT_ROWS = 20_000
 # Any key beyond the largest thousand holds under a thousandth of the rows, and takes the ordinary path.
 MAX_HOT_KEYS = 1_000
 
+# Key sizes are estimated from so large a share of the rows that the smallest hot key is seen about this often.
+_SIGHTINGS = 200
+
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of ``rows`` starts with."""
@@ -21,38 +22,23 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def hot_key_filter(rows: DataFrame, key: str) -> Column | None:
-    """A never-null test for the values of ``key`` that alone fill half an average shuffle partition.
+    """A never-null test for the values of ``key`` that alone fill half an average shuffle partition, or None.
 
-    Returns None if there are none. Costs one pre-aggregated pass over the key column.
+    Costs one scan of the key column. The sizes are estimates, which is enough: they choose the path that a key's
+    rows take, and either path processes all rows and gives the same result.
     """
     minimum = int(rows.sparkSession.conf.get(MIN_HOT_ROWS_SETTING, str(DEFAULT_MIN_HOT_ROWS)))
-    sizes = rows.groupBy(key).count().where(F.col("count") >= minimum)
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-    if not largest:
-        return None
-    threshold = rows.count() / shuffle_width(rows) / 2
-    hot = [value for value, size in largest if size >= threshold]
+    sightings = min(minimum, _SIGHTINGS)
+    seen = rows.select(key).sample(sightings / minimum, seed=0)
+    sizes = seen.rollup(key).agg(F.count("*").alias("size"), F.grouping(key).alias("is_total"))
+    largest = sizes.where(F.col("size") >= sightings).orderBy(F.desc("is_total"), F.desc("size")).take(MAX_HOT_KEYS + 1)
+    hot = [row[key] for row in largest[1:] if row.size >= largest[0].size / shuffle_width(rows) / 2]
     if not hot:
         return None
-    known = [value for value in hot if value is not None]
-    column = F.col(key)
+    column, known = F.col(key), [value for value in hot if value is not None]
     return column.isNull() | column.isin(known) if None in hot else column.isNotNull() & column.isin(known)
 
 
-def per_key(rows: DataFrame, key: str, compute: Callable[[DataFrame, bool], DataFrame]) -> DataFrame:
-    """Run ``compute(rows, is_hot)`` once for the ordinary keys and once for the hot ones, and unite the results.
-
-    The ordinary keys come partitioned by key, so all that ``compute`` groups or windows within a key shares that
-    one shuffle. The hot ones come as a stored table that is cheap to read again, and ``compute`` must split them,
-    as a sliced ``sequences.Ordering`` does. Pass only the columns that are needed.
-    """
-    hot = hot_key_filter(rows, key)
-    if hot is None:
-        return compute(rows.repartition(key), False)
-    ordinary = compute(rows.where(~hot).repartition(key), False)
-    return ordinary.unionByName(compute(materialize(rows.where(hot)), True))
-
-
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """An ``inner``, ``left`` or ``right`` join to a ``lookup`` that has at most one row per non-null key.
 

@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.functions.paths import is_loadable, parent_folder
+from rosterlake.functions.paths import LANDING_PREFIX, drop_name, extraction_time, is_loadable, parent_folder
 from rosterlake.functions.rules import first_match
-from rosterlake.functions.times import instant, interval, time_slot
+from rosterlake.functions.times import instant, interval, seconds_between, time_slot
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.extract import successful
 from rosterlake.sources.inputs import read_input
@@ -27,6 +27,11 @@ def gate_is_open(loads: DataFrame, clock: datetime, look_back: timedelta = LOOK_
     return not loads.where(_is_recent(clock, look_back)).isEmpty()
 
 
+def drop_is_loaded(loads: DataFrame, clock: datetime) -> bool:
+    """Whether rows of the very drop that was extracted at ``clock`` are visible. Other loads cannot answer for it."""
+    return not loads.where(F.col("_file_name").startswith(f"{LANDING_PREFIX}{drop_name(clock)}/")).isEmpty()
+
+
 def freshness(loads: DataFrame, clock: datetime, look_back: timedelta = LOOK_BACK) -> DataFrame:
     """The gate's state with its evidence, as one row."""
     recent_rows = F.count_if(_is_recent(clock, look_back))
@@ -133,6 +138,28 @@ def reconcile_files(notices: DataFrame, loads: DataFrame) -> DataFrame:
     return files.withColumn("outcome", first_match(outcomes, "ok"))
 
 
+def latency_by_day(loads: DataFrame) -> DataFrame:
+    """Per day of extraction, how long files took from their extraction to their first load.
+
+    A file is late if it took longer than the gate waits. Files without a stamp or a load time cannot be timed.
+    """
+    extracted_at, seconds = F.col("extracted_at"), F.col("seconds")
+    files = _loaded_files(loads).withColumn("extracted_at", extraction_time("_file_name"))
+    timed = files.withColumn("seconds", seconds_between(extracted_at, F.col("first_loaded_at")).cast("double"))
+    is_late = seconds > POLL_FOR.total_seconds()
+    return (
+        timed.where(seconds.isNotNull())
+        .groupBy(extracted_at.cast("date").alias("extract_date"))
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(is_late).alias("late_files"),
+            F.sum(F.when(is_late, F.col("rows_loaded")).otherwise(0)).alias("late_rows"),
+            F.avg(seconds).alias("mean_seconds"),
+            F.max(seconds).alias("max_seconds"),
+        )
+    )
+
+
 def load_freshness_gate(
     spark: SparkSession, data_dir: str, *, clock: datetime = AS_OF, look_back: timedelta = LOOK_BACK
 ) -> DataFrame:
@@ -153,3 +180,8 @@ def freshness_gate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the files that were announced but lost, loaded twice, or loaded unannounced."""
     return reconcile_files(read_input(spark, data_dir, "file_notices"), read_input(spark, data_dir, "player_raw"))
+
+
+def load_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how long each day's files took to be loaded, which shows how long the gate ought to wait."""
+    return latency_by_day(read_input(spark, data_dir, "player_raw"))

@@ -104,7 +104,9 @@ def model_summary(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, map(summarise, MODELS))
 
 
-def run_all_models(spark: SparkSession, data_dir: str, *, root: str | None = None, clock: datetime = AS_OF) -> DataFrame:
+def run_all_models(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, clock: datetime = AS_OF
+) -> DataFrame:
     """Build all six models from the landing table into one environment, and report their sizes."""
     warehouse = Warehouse(spark, root)
     build_models(warehouse, read_input(spark, data_dir, "player_raw"), clock)
@@ -138,7 +140,9 @@ def build_compliance_exceptions(spark: SparkSession, data_dir: str, *, root: str
     return Warehouse(spark, root).table(layers.EXCEPTIONS).replace(exceptions)
 
 
-def build_city_mart(spark: SparkSession, data_dir: str, *, root: str | None = None, clock: datetime = AS_OF) -> DataFrame:
+def build_city_mart(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, clock: datetime = AS_OF
+) -> DataFrame:
     """Rebuild the city mart alone, straight from the landing table, and return it with the largest group first."""
     mart = models.city_mart(models.read_dimension(spark, data_dir, clock))
     return Warehouse(spark, root).table(layers.CITY_MART).replace(mart).orderBy(F.desc("total_jugadores"))

@@ -9,8 +9,7 @@ from rosterlake.functions.rules import is_true, names_that_hold
 from rosterlake.functions.text import is_blank
 from rosterlake.functions.times import completed_years_between
 from rosterlake.operators.sampling import stratified_sample
-from rosterlake.operators.sequences import Ordering, collapse_runs
-from rosterlake.operators.skew import per_key
+from rosterlake.operators.sequences import Ordering, collapse_runs, per_sequence
 from rosterlake.plans import layers, models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.schemas import PROVENANCE_COLUMNS
@@ -68,15 +67,14 @@ def age_check_gaps(loads: DataFrame, clock: datetime) -> DataFrame:
 def episodes(loads: DataFrame) -> DataFrame:
     """Each stretch of a player's consecutive loads during which one reason for review held."""
 
-    def stretches(rows: DataFrame, is_hot: bool) -> DataFrame:
+    def stretches(observed: DataFrame, timeline: Ordering) -> DataFrame:
         states = (F.expr(f"struct('{reason}' AS reason, {reason} AS holds)") for reason in models.EXCEPTION_FLAGS)
-        by_reason = models.observations(rows).select("player_id", "_loaded_at", F.inline(F.array(*states)))
-        timelines = Ordering.by_time(["player_id", "reason"], "_loaded_at", is_hot)
-        return collapse_runs(by_reason, timelines, "_loaded_at", ["holds"]).where("holds")
+        by_reason = observed.select("*", F.inline(F.array(*states)))
+        return collapse_runs(by_reason, timeline.split_by("reason"), "_loaded_at", ["holds"]).where("holds")
 
     holds = [is_true(F.col(flag)).alias(reason) for reason, flag in models.EXCEPTION_FLAGS.items()]
     flagged = models.with_compliance_flags(models.timed_loads(loads)).select("player_id", *PROVENANCE_COLUMNS, *holds)
-    return per_key(flagged, "player_id", stretches).selectExpr(
+    return per_sequence(flagged, "player_id", ["_loaded_at"], stretches, models.observations).selectExpr(
         "player_id", "reason", "_loaded_at AS opened_at", "run_end AS closed_at", "run_rows AS observations"
     )
 
@@ -87,7 +85,8 @@ def draw_for_review(staging: DataFrame, seed: int) -> DataFrame:
     def quota(size: Column) -> Column:
         return F.ceil(size / F.when(F.col("is_exception"), EXCEPTIONS_PER_DRAW).otherwise(OTHERS_PER_DRAW))
 
-    players = models.identified(staging).select("player_id", "status_code", models.in_exceptions().alias("is_exception"))
+    is_exception = models.in_exceptions().alias("is_exception")
+    players = models.identified(staging).select("player_id", "status_code", is_exception)
     drawn = stratified_sample(players, "player_id", ["status_code", "is_exception"], quota, seed)
     return drawn.withColumnRenamed("stratum_size", "stratum_players")
 

@@ -17,10 +17,10 @@ from rosterlake.functions.times import instant
 from rosterlake.operators import scd2
 from rosterlake.operators.checks import CheckReport
 from rosterlake.plans import layers, models
-from rosterlake.plans.arrivals import LOOK_BACK, gate_is_open
+from rosterlake.plans.arrivals import drop_is_loaded, gate_is_open
 from rosterlake.plans.build import build_models
 from rosterlake.plans.clocks import AS_OF, DAILY_RUNS, PERIODIC_RUNS, RELEASES
-from rosterlake.plans.extract import extract_last_day
+from rosterlake.plans.extract import extract_from_last_success, extract_last_day
 from rosterlake.plans.history import take_snapshot
 from rosterlake.plans.model_checks import check_models
 from rosterlake.plans.steps import Run, side_by_side
@@ -47,10 +47,14 @@ class Outcome:
         return self.tests is not None and self.tests.passed
 
 
-def extract_and_load(run: Run, source: AccountSource, loaded_at: datetime | None = None) -> bool:
+def extract_and_load(
+    run: Run, source: AccountSource, loaded_at: datetime | None = None, *, catch_up: bool = False
+) -> bool:
     """Land the run's drop unless it is there already, load all new files, and tell whether the run has a drop."""
     folder = run.warehouse.drops / drop_name(run.clock)
-    if not folder.exists():
+    if catch_up:
+        run.step("extract", lambda: extract_from_last_success(source, run.warehouse, run.clock))
+    elif not folder.exists():
         run.step("extract", lambda: extract_last_day(source, run.warehouse.drops, run.clock))
     run.step("load", lambda: load_new_files(run.warehouse, loaded_at))
     return folder.exists()
@@ -74,14 +78,18 @@ def transform(run: Run, landing: DataFrame) -> Outcome:
     return Outcome(tests, failed=not tests.passed)
 
 
-def run_day(run: Run, source: AccountSource, loaded_at: datetime | None = None) -> Outcome:
-    """The whole job. Rows are stamped with the real time of their load unless ``loaded_at`` is given."""
-    has_drop = extract_and_load(run, source, loaded_at)
-    landing = run.warehouse.table(layers.LANDING).read()
-    if run.step("gate", lambda: gate_is_open(landing, run.clock)):
+def run_day(run: Run, source: AccountSource, loaded_at: datetime | None = None, *, catch_up: bool = False) -> Outcome:
+    """The whole job. Rows are stamped with the real time of their load unless ``loaded_at`` is given.
+
+    It extracts the last 24 hours, or with ``catch_up`` all since the last successful extract. A run with a drop goes
+    on once that drop is visible; one without goes on only if something else was loaded just now.
+    """
+    has_drop = extract_and_load(run, source, loaded_at, catch_up=catch_up)
+    landing, gate = run.warehouse.table(layers.LANDING).read(), drop_is_loaded if has_drop else gate_is_open
+    if run.step("gate", lambda: gate(landing, run.clock)):
         return transform(run, landing)
     if has_drop:
-        run.report_failure("gate", f"a drop was written, but no row was loaded since {run.clock - LOOK_BACK}")
+        run.report_failure("gate", f"{drop_name(run.clock)} was written, but no row of it was loaded")
     return Outcome(None, failed=has_drop)
 
 

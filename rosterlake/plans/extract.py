@@ -17,7 +17,7 @@ from rosterlake.sources import drops
 from rosterlake.sources.accounts import AccountSource, ExportedAccounts
 from rosterlake.sources.drops import Drop
 from rosterlake.sources.files import Folder
-from rosterlake.sources.inputs import log_rows, read_input
+from rosterlake.sources.inputs import read_input
 from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
 
@@ -76,7 +76,7 @@ def extract_from_last_success(source: AccountSource, warehouse: Warehouse, clock
     def record(status: str, output_path: str | None) -> None:
         finished = clock + (utc_now() - began)
         run = (last_id + 1, "scheduled", clock, finished, start or datetime.min, clock, status, output_path)
-        control.append(log_rows(warehouse.spark, [run], schemas.EXTRACT_RUNS))
+        control.append_records([run])
 
     try:
         drop = extract_window(source, warehouse.drops, start, clock)
@@ -109,7 +109,7 @@ def backfill(source: AccountSource, warehouse: Warehouse, until: datetime) -> li
         drops.csv_writer(by_month).partitionBy("month").save(written.path)
         for month in months:
             drops.publish(written / f"month={month}", folder_of(month), warehouse.drops)
-        finished.append(log_rows(warehouse.spark, [(m, end_of(m)) for m in months], BACKFILLED_MONTHS.schema))
+        finished.append_records((month, end_of(month)) for month in months)
 
     # Both lists hold one row per calendar month.
     occupied = wanted_accounts(source.created_between(None, until)).select(sign_up_month).distinct()

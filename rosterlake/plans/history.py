@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.paths import stamp
 from rosterlake.operators import scd2
-from rosterlake.operators.sequences import Ordering, collapse_runs, with_next_greater
-from rosterlake.operators.skew import per_key
+from rosterlake.operators.sequences import collapse_runs, per_sequence, with_next_greater
 from rosterlake.plans import layers, models
 from rosterlake.plans.clocks import AS_OF, PERIODIC_RUNS
 from rosterlake.schemas import PROVENANCE_COLUMNS, TRACKED_COLUMNS
@@ -24,18 +24,29 @@ def take_snapshot(history: Table, staging: DataFrame, clock: datetime) -> None:
     Closing and opening are one write. A run is known by its clock, so repeating it changes nothing.
     """
     current = staging.select("player_id", *TRACKED_COLUMNS, "_loaded_at")
-    history.upsert(scd2.snapshot_changes(history.read(), current, "player_id", "_loaded_at"), label=stamp(clock))
+    if history.written_as(stamp(clock)) is not None:
+        return
+    if history.exists():
+        changes = scd2.snapshot_changes(history.read_replaceable(), current, "player_id", "_loaded_at")
+    else:
+        changes = scd2.new_versions(current, "player_id", "_loaded_at")
+    history.upsert(changes, label=stamp(clock))
 
 
-def versions_on_change(loads: DataFrame) -> DataFrame:
-    """A history of all loads in which a version starts only where a tracked value differs from the one before."""
+def close_deleted(history: Table, user_ids: DataFrame, clock: datetime) -> DataFrame:
+    """End the open versions of the players who are not among ``user_ids``, and return the versions that were ended.
+
+    A snapshot never does this, because a player who is missing from a load may merely not have been extracted.
+    """
+    changes = scd2.close_missing(history.read_replaceable(), user_ids.toDF("player_id"), "player_id", clock)
+    return history.upsert(changes).where(~scd2.is_open())
 
-    def stretches(rows: DataFrame, is_hot: bool) -> DataFrame:
-        timeline = Ordering.by_time(["player_id"], "_loaded_at", is_hot)
-        return collapse_runs(models.observations(rows), timeline, "_loaded_at", TRACKED_COLUMNS)
 
+def versions_on_change(loads: DataFrame) -> DataFrame:
+    """A history of all loads in which a version starts only where a tracked value differs from the one before."""
+    stretches = partial(collapse_runs, time="_loaded_at", values=TRACKED_COLUMNS)
     tracked = models.timed_loads(loads).select("player_id", *TRACKED_COLUMNS, *PROVENANCE_COLUMNS)
-    return per_key(tracked, "player_id", stretches).select(
+    return per_sequence(tracked, "player_id", ["_loaded_at"], stretches, models.observations).select(
         "player_id",
         F.col("run_no").cast("int").alias("version_no"),
         *TRACKED_COLUMNS,
@@ -52,19 +63,19 @@ def splice_loads(history: DataFrame, loads: DataFrame) -> DataFrame:
     """
     place = ["player_id", "valid_from"]
     columns = ["player_id", *TRACKED_COLUMNS, "valid_from"]
-    stored = history.dropna(subset=place).select(*columns, F.lit("stored").alias("origin"))
+    stored = history.where(scd2.is_placed("player_id")).select(*columns, F.lit("stored").alias("origin"))
     loaded = models.timed_loads(loads).withColumnRenamed("_loaded_at", "valid_from")
     offered = loaded.select(*columns, F.lit("added").alias("origin"), "_file_name", "_file_row")
     # Stored versions have no file, so those of one start tie for first place, ahead of any load of that time.
     rank = F.rank().over(Window.partitionBy(*place).orderBy(F.desc_nulls_first("_file_name"), F.desc("_file_row")))
 
-    def mend(rows: DataFrame, is_hot: bool) -> DataFrame:
-        versions = rows.distinct().withColumn("rank", rank).where("rank = 1").select(*columns, "origin")
-        timeline = Ordering.by_time(["player_id"], "valid_from", is_hot, ties=TRACKED_COLUMNS)
-        return with_next_greater(versions, timeline, "valid_from", "valid_to")
+    def one_of_each(rows: DataFrame) -> DataFrame:
+        return rows.distinct().withColumn("rank", rank).where("rank = 1").select(*columns, "origin")
 
     candidates = stored.unionByName(offered, allowMissingColumns=True)
-    return per_key(candidates, "player_id", mend).select(*columns, "valid_to", "origin")
+    link = partial(with_next_greater, column="valid_from", name="valid_to")
+    mended = per_sequence(candidates, "player_id", ["valid_from", *TRACKED_COLUMNS], link, one_of_each)
+    return mended.select(*columns, "valid_to", "origin")
 
 
 def snapshot_player_status(
@@ -105,7 +116,21 @@ def history_splice_late_rows(spark: SparkSession, data_dir: str, *, root: str |
 def history_close_deleted(
     spark: SparkSession, data_dir: str, *, root: str | None = None, clock: datetime = AS_OF
 ) -> DataFrame:
-    """Publish ``status_history`` with the open versions closed whose account is gone from the source."""
-    accounts = read_input(spark, data_dir, "source_users").selectExpr("user_id AS player_id")
-    closed = scd2.close_missing(read_input(spark, data_dir, "status_history"), accounts, "player_id", clock)
-    return Warehouse(spark, root).store("silver", "player_status_with_deletions", closed)
+    """Take over ``status_history``, close the versions of deleted accounts, and return it with those marked."""
+    history = Warehouse(spark, root).table(layers.HISTORY).seed(read_input(spark, data_dir, "status_history"))
+    closed_before = history.read().where(~scd2.is_open())
+    closed_now = close_deleted(history, read_input(spark, data_dir, "source_users").select("user_id"), clock)
+    untouched = closed_before.union(history.read_replaceable())
+    return untouched.withColumn("closed_now", F.lit(False)).union(closed_now.withColumn("closed_now", F.lit(True)))
+
+
+def history_without_idle_versions(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """Publish a smaller ``status_history`` in which versions that changed nothing are joined to the one before.
+
+    A snapshot makes a version for every reload, so most versions are of this kind. Rows without a player or a start
+    are passed on as they are.
+    """
+    history, is_placed = read_input(spark, data_dir, "status_history"), scd2.is_placed("player_id")
+    merged = scd2.merge_unchanged(history.where(is_placed), "player_id", TRACKED_COLUMNS)
+    unplaced = history.where(~is_placed).withColumn("versions", F.lit(1)).select(*merged.columns)
+    return Warehouse(spark, root).store("silver", "player_status_compacted", merged.union(unplaced))

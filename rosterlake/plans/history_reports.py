@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from rosterlake.functions.times import instant, seconds_between
 from rosterlake.operators import checks, scd2
 from rosterlake.operators.latest import first_per_key
 from rosterlake.operators.quantiles import exact_medians
-from rosterlake.operators.sequences import Ordering, collapse_runs, with_next_greater
-from rosterlake.operators.skew import join_lookup, per_key
+from rosterlake.operators.sequences import Ordering, collapse_runs, count_copies, per_sequence, with_next_greater
+from rosterlake.operators.skew import join_lookup
 from rosterlake.plans.model_checks import store_findings
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.scratch import materialize
@@ -27,7 +28,7 @@ _SECONDS_PER_DAY = timedelta(days=1).total_seconds()
 
 
 def _placed(history: DataFrame) -> DataFrame:
-    return history.where("player_id IS NOT NULL AND valid_from IS NOT NULL")
+    return history.where(scd2.is_placed("player_id"))
 
 
 def _greatest_first(*columns: str) -> list[Column]:
@@ -41,9 +42,8 @@ def integrity_issues(history: DataFrame) -> DataFrame:
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, rows))
 
-    def count_damage(versions: DataFrame, is_hot: bool) -> DataFrame:
-        timeline = Ordering.by_time(["player_id"], "valid_from", is_hot, ties=["valid_to"])
-        intervals = with_next_greater(versions.groupBy(*versions.columns).count(), timeline, "valid_from", "next_start")
+    def count_damage(versions: DataFrame, timeline: Ordering) -> DataFrame:
+        intervals = with_next_greater(versions, timeline, "valid_from", "next_start")
         return intervals.groupBy("player_id").agg(
             rows_where(next_start.isNotNull() & (end.isNull() | (end > next_start))).alias("overlap"),
             rows_where(end < next_start).alias("gap"),
@@ -52,8 +52,9 @@ def integrity_issues(history: DataFrame) -> DataFrame:
             F.when(F.bool_and(end.isNotNull()), F.sum(rows)).alias("no_open_version"),
         )
 
-    damage = per_key(_placed(history).select("player_id", start, end), "player_id", count_damage)
-    unplaced = history.where("player_id IS NULL OR valid_from IS NULL").groupBy("player_id", F.lit("null_key")).count()
+    placed = _placed(history).select("player_id", start, end)
+    damage = per_sequence(placed, "player_id", [start, end], count_damage, count_copies)
+    unplaced = history.where(~scd2.is_placed("player_id")).groupBy("player_id", F.lit("null_key")).count()
     return damage.unpivot("player_id", None, "issue", "n_records").where("n_records > 0").union(unplaced)
 
 
@@ -69,7 +70,8 @@ def status_at_account_age(players: DataFrame, history: DataFrame, ages: Sequence
     """The version in force ``ages`` days after each account's own sign-up, or nulls if there was none."""
     values = ["regulatory_status", "verified"]
     accounts = players.groupBy("player_id").agg(F.min("created_date").alias("signed_up")).dropna()
-    versions = join_lookup(_placed(history).select("player_id", *values, "valid_from", "valid_to"), accounts, "player_id", "right")
+    intervals = _placed(history).select("player_id", *values, "valid_from", "valid_to")
+    versions = join_lookup(intervals, accounts, "player_id", "right")
     at_ages = versions.withColumn("age_days", F.explode(F.lit(list(ages)))).withColumn(
         "as_of", F.col("signed_up") + F.make_dt_interval("age_days")
     )
@@ -119,7 +121,8 @@ def daily_population(history: DataFrame, first_day: date, last_day: date) -> Dat
     )
 
     calendar = Window.partitionBy("regulatory_status").orderBy("day")
-    levels = changes.withColumns({name: F.sum(name).over(calendar) for name in figures} | {"next": F.lead("day").over(calendar)})
+    running = {name: F.sum(name).over(calendar) for name in figures}
+    levels = changes.withColumns(running | {"next": F.lead("day").over(calendar)})
     days = F.explode(F.sequence(F.unix_date("day"), F.unix_date("next") - 1))
     return (
         levels.where("players > 0")
@@ -131,14 +134,14 @@ def daily_population(history: DataFrame, first_day: date, last_day: date) -> Dat
 def transition_statistics(history: DataFrame) -> DataFrame:
     """For each move from one status to another: how often, by how many players, and after how many days."""
 
-    def ended_stays(versions: DataFrame, is_hot: bool) -> DataFrame:
-        statuses = versions.groupBy("player_id", "valid_from").agg(F.max("regulatory_status").alias("status"))
-        timeline = Ordering.by_time(["player_id"], "valid_from", is_hot)
-        return collapse_runs(statuses, timeline, "valid_from", ["status"]).where("run_end IS NOT NULL")
+    def greatest_status(versions: DataFrame) -> DataFrame:
+        return versions.groupBy("player_id", "valid_from").agg(F.max("regulatory_status").alias("status"))
 
-    stays = per_key(_placed(history).select("player_id", "valid_from", "regulatory_status"), "player_id", ended_stays)
+    versions = _placed(history).select("player_id", "valid_from", "regulatory_status")
+    stretches = partial(collapse_runs, time="valid_from", values=["status"])
+    stays = per_sequence(versions, "player_id", ["valid_from"], stretches, greatest_status)
     moves = materialize(
-        stays.select(
+        stays.where("run_end IS NOT NULL").select(
             F.expr("struct(status AS from_status, next_values.status AS to_status) AS move"),
             "player_id",
             (seconds_between(F.col("valid_from"), F.col("run_end")).cast("double") / _SECONDS_PER_DAY).alias("days"),
@@ -158,7 +161,9 @@ def history_integrity_audit(spark: SparkSession, data_dir: str, *, root: str | N
     return store_findings(Warehouse(spark, root), "history_issues", issues, checks.WARN)
 
 
-def history_point_in_time(spark: SparkSession, data_dir: str, *, moments: Sequence[datetime] = MONTH_STARTS) -> DataFrame:
+def history_point_in_time(
+    spark: SparkSession, data_dir: str, *, moments: Sequence[datetime] = MONTH_STARTS
+) -> DataFrame:
     """Reconstruct every player's recorded status at the start of each month, for regulatory reporting."""
     return status_as_of(read_input(spark, data_dir, "status_history"), moments)
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.text import document_key, email_key, folded, is_blank, phone_key
 from rosterlake.operators import graph
-from rosterlake.operators.sequences import Ordering, Previous, TotalBefore, scan
+from rosterlake.operators.sequences import Ordering, Previous, TotalBefore, per_sequence, scan
 from rosterlake.operators.similarity import close_pairs
-from rosterlake.operators.skew import per_key, with_group_totals
+from rosterlake.operators.skew import with_group_totals
 from rosterlake.plans import models
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.scratch import materialize
@@ -52,16 +52,15 @@ def sign_ups_after_block(loads: DataFrame) -> DataFrame:
     events = accounts.selectExpr("*", "stack(2, created_date, false, own_block, true) AS (time, is_block)")
     is_block, block = F.col("is_block"), F.expr("struct(player_id AS blocked_player_id, time AS blocked_at)")
 
-    def sweep(events: DataFrame, is_hot: bool) -> DataFrame:
-        # At equal times the sign-up comes first, since a block must lie strictly before it.
-        timelines = Ordering.by_time(["document"], "time", is_hot, ties=["is_block", "player_id"])
+    def sweep(events: DataFrame, timelines: Ordering) -> DataFrame:
         counted = scan(events, timelines, blocks_before=TotalBefore(is_block.cast("int")))
         first, second = (Previous(F.when(is_block & (F.col("blocks_before") == place), block)) for place in (0, 1))
         return scan(counted, timelines, first=first, second=second)
 
+    # At equal times the sign-up comes first, since a block must lie strictly before it.
     # A player's own block does not count; where it is the earliest, the second one is named.
     return (
-        per_key(events.where("time IS NOT NULL"), "document", sweep)
+        per_sequence(events.where("time IS NOT NULL"), "document", ["time", "is_block", "player_id"], sweep)
         .withColumn("blocked_accounts", F.expr("blocks_before - int((own_block < created_date) IS TRUE)"))
         .where(~is_block & (F.col("blocked_accounts") > 0))
         .withColumn("earliest", F.expr("if(first.blocked_player_id = player_id, second, first)"))
@@ -78,7 +77,7 @@ def similar_names(staging: DataFrame) -> DataFrame:
 
 
 def _identity_tokens(staging: DataFrame) -> DataFrame:
-    """Each player as ``member``, with ``status_code`` and one ``tokens`` entry per kind of value that links accounts."""
+    """Each player as ``member``, with ``status_code`` and the ``tokens`` by which accounts are linked."""
     keys = {"d": document_key("national_id"), "p": phone_key("phone"), "e": email_key(F.col("email"))}
     tokens = F.array(*(F.concat(F.lit(kind), key) for kind, key in keys.items())).alias("tokens")
     return materialize(models.identified(staging).select(F.col("player_id").alias("member"), "status_code", tokens))

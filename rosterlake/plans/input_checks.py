@@ -15,6 +15,7 @@ from rosterlake.operators.checks import Check, CheckReport
 from rosterlake.plans import layers, models
 from rosterlake.plans.model_checks import store_findings
 from rosterlake.sources.inputs import read_input
+from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,15 @@ INVALID = "invalid"
 # Rules are configuration and become expressions of one query, so their number is limited.
 MAX_RULES = 2_000
 
+RULE_RESULTS = TableSpec(
+    layers.AUDIT,
+    "declared_checks",
+    schemas.schema_of(
+        ["rule_id", "severity", "rows_checked", "failures", "status"],
+        **dict.fromkeys(["rule_id", "rows_checked", "failures"], schemas.BIGINT),
+    ),
+)
+
 KEY_COLUMNS = {"player_raw": "id", "player_stored": "player_id", "status_history": "scd_id"}
 
 # Each table's column that names a player, and the table in which that player must exist.
@@ -81,22 +91,24 @@ def check_by_rules(warehouse: Warehouse, rows: DataFrame, rules: DataFrame) -> C
     if len(declared) > MAX_RULES:
         raise ValueError(f"a suite holds at most {MAX_RULES} rules; run the rule table in parts")
     runnable = {rule.rule_id: check for rule in declared if (check := _check_of(rule, rows))}
-    severity = F.when(F.col("severity") == checks.WARN, checks.WARN).otherwise(checks.ERROR)
-    results = rules.select("rule_id", severity.alias("severity"))
-    if runnable:
-        counts = checks.count_failures((rows, runnable)).withColumnRenamed("check", "rule_id")
-        results = results.join(counts, "rule_id", "left")
-    else:
-        results = results.withColumns(dict.fromkeys(["rows_checked", "failures"], F.lit(None).cast("long")))
-    status = F.coalesce(checks.status(F.col("failures"), F.col("severity")), F.lit(INVALID))
-    stored = warehouse.store(layers.AUDIT, "declared_checks", results.withColumn("status", status))
-    return CheckReport.of(stored, F.format_string("rule %d", "rule_id"))
+    checked = checks.count_checked_rows(rows, runnable) if runnable else {}
+    failures = checks.count_failures((rows, runnable)) if runnable else {}
+
+    def result(rule: Row) -> tuple:
+        number, severity = rule.rule_id, checks.WARN if rule.severity == checks.WARN else checks.ERROR
+        if number not in runnable:
+            return number, severity, None, None, INVALID
+        return number, severity, checked[number], failures[number], severity if failures[number] else checks.PASS
+
+    results = [result(rule) for rule in declared]
+    statuses = {f"rule {number}": status for number, *_, status in results}
+    return CheckReport(warehouse.table(RULE_RESULTS).replace_with_records(results), statuses)
 
 
 def key_violations(rows: DataFrame, column: str) -> DataFrame:
     """The repeated values and the nulls of a key column: ``test_kind``, ``key_value`` and ``n_records``."""
     suite = {check.kind: check for check in (checks.unique(column), checks.not_null(column))}
-    return checks.failing_values(rows, suite).toDF("test_kind", "key_value", "n_records")
+    return checks.failing_values((rows, suite)).toDF("test_kind", "key_value", "n_records")
 
 
 def unmapped_categories(loads: DataFrame) -> DataFrame:
@@ -111,7 +123,7 @@ def unmapped_categories(loads: DataFrame) -> DataFrame:
     known["regulatory_status"].append(models.OPEN)
     suite = {column: checks.accepted_values(column, values) for column, values in known.items()}
     default = code_map(F.col("check"), {column: table.default for column, table in tables.items()}, None)
-    return checks.failing_values(models.latest_loads(loads), suite).select(
+    return checks.failing_values((models.latest_loads(loads), suite)).select(
         F.col("check").alias("column_name"),
         F.col("value").alias("raw_value"),
         default.alias("default_code"),
@@ -122,7 +134,9 @@ def unmapped_categories(loads: DataFrame) -> DataFrame:
 def unreadable_values(loads: DataFrame) -> DataFrame:
     """The text that lenient typing turns into null, with the row and column it stands in. Blanks lose nothing."""
     failures = (
-        F.when(~is_blank(name) & parse(name).isNull(), F.expr(f"struct('{name}' AS column_name, id, {name} AS raw_value)"))
+        F.when(
+            ~is_blank(name) & parse(name).isNull(), F.expr(f"struct('{name}' AS column_name, id, {name} AS raw_value)")
+        )
         for name, parse in models.PARSERS.items()
     )
     cells = loads.select(*schemas.PROVENANCE_COLUMNS, F.inline(F.array(*failures)))

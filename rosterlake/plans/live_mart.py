@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rosterlake import schemas
 from rosterlake.functions.paths import stamp
 from rosterlake.functions.times import day_number, instant, within
-from rosterlake.operators.merge import with_keys_in
+from rosterlake.operators.merge import with_key_in
 from rosterlake.plans import models
 from rosterlake.plans.clocks import PERIODIC_RUNS
 from rosterlake.sources.inputs import read_input
@@ -48,7 +48,7 @@ def _share_changes(shares: DataFrame, loads: DataFrame, clock: datetime) -> Data
     offered = models.with_staging_columns(models.typed(models.latest_loads(loads)), clock).select(
         "id", *schemas.PROVENANCE_COLUMNS, F.when(models.in_dimension(), share).alias("share")
     )
-    stored = with_keys_in(shares, loads.select("id").distinct(), ["id"]).select(
+    stored = with_key_in(shares, loads, "id").select(
         F.col("id").alias("stored_id"), models.load_order().alias("stored_order"), F.col("share").alias("withdrawn")
     )
     paired = offered.join(stored, F.col("id").eqNullSafe(F.col("stored_id")), "left")

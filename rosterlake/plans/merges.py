@@ -41,10 +41,9 @@ def merge_since_watermark(target: Table, loads: DataFrame) -> None:
     if not target.exists():
         target.replace(_one_row_per_player(loads))
         return
-    stored = target.read()
-    watermark = high_watermark(stored, "_loaded_at") or EARLIEST_WATERMARK
+    watermark = high_watermark(target.read_with_replaced(), "_loaded_at") or EARLIEST_WATERMARK
     batch = _one_row_per_player(loads.where(F.col("_loaded_at") > instant(watermark)))
-    target.upsert(overwrite_matches(stored, batch, "player_id"))
+    target.upsert(overwrite_matches(target.read(), batch, "player_id"))
 
 
 def merge_if_newer(warehouse: Warehouse, loads: DataFrame) -> None:
@@ -55,7 +54,8 @@ def merge_if_newer(warehouse: Warehouse, loads: DataFrame) -> None:
     """
     target, quarantine = warehouse.table(NEWEST_PLAYERS), warehouse.table(UNMERGEABLE_LOADS)
     batch = _one_row_per_player(loads.where(models.has_id_and_time()))
-    unmergeable = unseen_rows(loads.where(~models.has_id_and_time()), quarantine.read(), schemas.PROVENANCE_COLUMNS)
+    unranked = loads.where(~models.has_id_and_time()).withColumn("load", models.load_order())
+    unmergeable = unseen_rows(unranked, quarantine.read().withColumn("load", models.load_order()), ["load"])
     version = ["_loaded_at", "_file_name"]
     side_by_side(
         warehouse.spark,

@@ -11,8 +11,9 @@ from rosterlake.operators.checks import Check, CheckReport
 from rosterlake.plans import layers, models
 from rosterlake.plans.build import MODELS, build_models
 from rosterlake.plans.clocks import AS_OF, PREVIOUS_BUILD
-from rosterlake.schemas import INT, schema_of
-from rosterlake.sources.inputs import log_rows, read_input
+from rosterlake.schemas import BIGINT, schema_of
+from rosterlake.sources.inputs import read_input
+from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,7 +21,11 @@ log = logging.getLogger(__name__)
 # The form of an email address.
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
 
-_DECLARATION = schema_of(["check", "model", "column_name", "test_kind", "severity"], check=INT)
+TEST_RESULTS = TableSpec(
+    layers.AUDIT,
+    "data_tests",
+    schema_of(["model", "column_name", "test_kind", "severity", "failures", "status"], failures=BIGINT),
+)
 
 
 def email_check() -> Check:
@@ -59,19 +64,18 @@ def _declared_tests(warehouse: Warehouse) -> list[tuple[str, DataFrame, list[Che
 
 def check_models(warehouse: Warehouse) -> CheckReport:
     """Run all twelve tests on the published tables as one Spark query, store the report, and give the verdict."""
-    suites, declarations = [], []
+    suites, tests = [], {}
     for model, rows, suite in _declared_tests(warehouse):
-        numbered = dict(enumerate(suite, start=len(declarations)))
-        suites.append((rows, numbered))
-        declarations += [(number, model, test.column, test.kind, test.severity) for number, test in numbered.items()]
-    results = (
-        log_rows(warehouse.spark, declarations, _DECLARATION)
-        .join(checks.count_failures(*suites), "check")
-        .withColumn("status", checks.status(F.col("failures"), F.col("severity")))
-        .drop("check", "rows_checked")
-    )
-    stored = warehouse.store(layers.AUDIT, "data_tests", results)
-    return CheckReport.of(stored, F.format_string("%s(%s.%s)", "test_kind", "model", "column_name"))
+        named = {f"{test.kind}({model}.{test.column})": test for test in suite}
+        suites.append((rows, named))
+        tests |= {name: (model, test) for name, test in named.items()}
+    failures = checks.count_failures(*suites)
+    statuses = {name: test.status(failures[name]) for name, (_, test) in tests.items()}
+    results = [
+        (model, test.column, test.kind, test.severity, failures[name], statuses[name])
+        for name, (model, test) in tests.items()
+    ]
+    return CheckReport(warehouse.table(TEST_RESULTS).replace_with_records(results), statuses)
 
 
 def store_findings(warehouse: Warehouse, name: str, findings: DataFrame, severity: str) -> DataFrame:
@@ -82,7 +86,9 @@ def store_findings(warehouse: Warehouse, name: str, findings: DataFrame, severit
     return stored
 
 
-def run_data_tests(spark: SparkSession, data_dir: str, *, root: str | None = None, clock: datetime = AS_OF) -> DataFrame:
+def run_data_tests(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, clock: datetime = AS_OF
+) -> DataFrame:
     """Publish staging and the gold tables, test them, and return the report whether they pass or not."""
     warehouse, loads = Warehouse(spark, root), read_input(spark, data_dir, "player_raw")
     warehouse.table(layers.STAGING).replace(models.current_players(loads, clock))

@@ -4,7 +4,7 @@ Every job, batch or streaming, takes its idea of "latest row", "minor" or "repor
 """
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import MAXYEAR, datetime
 from functools import cache
 from typing import NamedTuple
 
@@ -61,9 +61,14 @@ def typed(loads: DataFrame) -> DataFrame:
     return loads.withColumns({name: value for name, value in _typed_columns().items() if name in text_columns})
 
 
+def load_order_columns() -> list[Column]:
+    """What to sort by to get landing rows in load order. A load without a time was made by hand and comes last."""
+    return [F.expr("_loaded_at IS NULL"), *map(F.col, ["_loaded_at", "_file_name", "_file_row"])]
+
+
 def load_order() -> Column:
-    """A value that is greater for a later load. A load without a time was made by hand and ranks last of all."""
-    return F.expr("struct(_loaded_at IS NULL AS by_hand, _loaded_at, _file_name, _file_row)")
+    """One value that is greater for a later load."""
+    return F.struct(*load_order_columns())
 
 
 def latest_loads(loads: DataFrame) -> DataFrame:
@@ -109,11 +114,12 @@ def _codes() -> dict[str, Column]:
 
 @cache
 def _compliance_columns() -> dict[str, Column]:
-    birth_date = F.col("birth_date")
-    age = calendar_years_between(birth_date, F.col("created_date"))
+    birth_date, created = F.col("birth_date"), F.col("created_date")
+    # An unknown sign-up counts as long after any birth. Naming each date once keeps a filter from typing it twice.
+    sign_up_year = F.coalesce(F.year(created), F.lit(MAXYEAR + ADULT_AGE))
     return {
-        "edad_al_registro": age,
-        "flag_menor_de_edad": F.when(birth_date.isNotNull(), is_true(age < ADULT_AGE)),
+        "edad_al_registro": calendar_years_between(birth_date, created),
+        "flag_menor_de_edad": sign_up_year - F.year(birth_date) < ADULT_AGE,
         "flag_sin_documento_identidad": is_blank("national_id"),
     }
 

@@ -27,7 +27,10 @@ DAILY_SKETCHES = TableSpec(
     layers.AUDIT,
     "daily_player_sketches",
     schemas.schema_of(
-        ["load_date", "loaded_rows", "players"], load_date=schemas.DATE, loaded_rows=schemas.BIGINT, players=BinaryType()
+        ["load_date", "loaded_rows", "players"],
+        load_date=schemas.DATE,
+        loaded_rows=schemas.BIGINT,
+        players=BinaryType(),
     ),
     key=("load_date",),
 )

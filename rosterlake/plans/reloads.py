@@ -1,18 +1,15 @@
 """Overlapping extracts and replayed files load the same player again and again: measuring that, and undoing it."""
 
 import logging
-from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake import schemas
 from rosterlake.functions.paths import extraction_stamp, parent_folder
-from rosterlake.functions.text import fingerprint
-from rosterlake.functions.times import time_slot
-from rosterlake.operators.sequences import Following, Ordering, Previous, scan
-from rosterlake.operators.skew import per_key
-from rosterlake.plans import models
+from rosterlake.functions.text import fingerprint, is_blank, lacks_at_sign
+from rosterlake.operators.sequences import Following, Ordering, Previous, count_copies, per_sequence, scan
+from rosterlake.plans import layers, models
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
@@ -21,30 +18,20 @@ log = logging.getLogger(__name__)
 
 COMPACTED_LANDING = TableSpec("raw", "player_data_compacted", schemas.LANDING)
 
-# A hot id's rows in one file are cut into slices of 2**16.
-_ROW_BLOCK_BITS = 16
-
-
-def _in_load_order(is_hot: bool) -> Ordering:
-    """Each id's rows in load order. A hot id is cut by hour, and within the hour by load, file and block of rows."""
-    loaded_at = F.col("_loaded_at")
-    hour = F.struct(loaded_at.isNull().alias("by_hand"), time_slot(loaded_at, timedelta(hours=1)).alias("hour"))
-    block = F.struct(loaded_at, "_file_name", F.shiftright("_file_row", _ROW_BLOCK_BITS).alias("block"))
-    return Ordering(["id"], [models.load_order()], [hour, block] if is_hot else [])
-
 
 def redundancy_by_drop(loads: DataFrame) -> DataFrame:
     """Count each drop's rows as new, changed or unchanged against the player's previous load, or as keyless.
 
-    Typed values are compared, so respelling a date is no change. Only a digest of each row is shuffled.
+    Typed values are compared, so respelling a date is no change. Only a fingerprint of each row is shuffled.
     """
     content, before = F.col("content"), F.col("before")
 
-    def compare(rows: DataFrame, is_hot: bool) -> DataFrame:
-        return scan(rows.groupBy(*rows.columns).count(), _in_load_order(is_hot), before=Previous(content))
+    def compare(rows: DataFrame, in_load_order: Ordering) -> DataFrame:
+        return scan(rows, in_load_order, before=Previous(content))
 
-    digests = models.typed(loads.where("id IS NOT NULL")).withColumn("content", fingerprint(schemas.BUSINESS_COLUMNS))
-    compared = per_key(digests.select("id", *schemas.PROVENANCE_COLUMNS, content), "id", compare)
+    keyed = models.typed(loads.where("id IS NOT NULL"))
+    contents = keyed.select("id", *schemas.PROVENANCE_COLUMNS, fingerprint(schemas.BUSINESS_COLUMNS).alias("content"))
+    compared = per_sequence(contents, "id", models.load_order_columns(), compare, count_copies)
     keyless = loads.where("id IS NULL").groupBy("_file_name").count()
     return (
         compared.unionByName(keyless, allowMissingColumns=True)
@@ -65,14 +52,15 @@ def without_reloads(loads: DataFrame) -> DataFrame:
 
     Copies are reduced to one. The result stages exactly as the input does.
     """
-    content = F.col("content")
+    content = F.struct(*schemas.BUSINESS_COLUMNS)
 
-    def needed(rows: DataFrame, is_hot: bool) -> DataFrame:
-        digests = rows.distinct().withColumn("content", fingerprint(schemas.BUSINESS_COLUMNS))
-        compared = scan(digests, _in_load_order(is_hot), before=Previous(content), after=Following(F.col("_file_row")))
-        return compared.where(~content.eqNullSafe(F.col("before")) | F.col("after").isNull()).select(*rows.columns)
+    def needed(rows: DataFrame, in_load_order: Ordering) -> DataFrame:
+        compared = scan(rows, in_load_order, before=Previous(content), after=Following(F.col("_file_row")))
+        return compared.where(~content.eqNullSafe(F.col("before")) | F.col("after").isNull()).select(*loads.columns)
 
-    return per_key(loads.where("id IS NOT NULL"), "id", needed).unionByName(loads.where("id IS NULL").distinct())
+    keyed = loads.where("id IS NOT NULL")
+    kept = per_sequence(keyed, "id", models.load_order_columns(), needed, lambda rows: rows.distinct())
+    return kept.unionByName(loads.where("id IS NULL").distinct())
 
 
 def stale_winners(loads: DataFrame) -> DataFrame:
@@ -95,6 +83,36 @@ def stale_winners(loads: DataFrame) -> DataFrame:
     )
 
 
+def lost_values(loads: DataFrame) -> DataFrame:
+    """The values behind the flags that are unusable in a player's latest row, though an earlier row had a usable one.
+
+    One row per player and column, with the latest text, the last usable text and the load that brought it.
+    """
+    is_usable = {name: models.PARSERS[name](name).isNotNull() for name in ("birth_date", "created_date")}
+    is_usable |= {"email": ~lacks_at_sign(F.col("email")), "national_id": ~is_blank("national_id")}
+
+    def last(name: str, condition: Column) -> Column:
+        return F.max(F.when(condition, F.struct(models.load_order().alias("load"), F.col(name).alias("text"))))
+
+    cells = (
+        F.struct(F.lit(name).alias("column_name"), last(name, F.lit(True)).alias("now"), last(name, ok).alias("good"))
+        for name, ok in is_usable.items()
+    )
+    players = loads.where("id IS NOT NULL").groupBy("id").agg(F.array(*cells).alias("cells"))
+    return (
+        players.select("id", F.inline("cells"))
+        .where("good.load < now.load")
+        .selectExpr(
+            "id AS player_id",
+            "column_name",
+            "now.text AS current_value",
+            "good.text AS good_value",
+            "good.load._file_name AS good_file",
+            "good.load._loaded_at AS good_loaded_at",
+        )
+    )
+
+
 def redundant_rows_by_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how many rows of each drop were new, changed or mere repeats."""
     return redundancy_by_drop(read_input(spark, data_dir, "player_raw"))
@@ -105,6 +123,12 @@ def stale_replay_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return stale_winners(read_input(spark, data_dir, "player_raw"))
 
 
+def values_lost_by_reload(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+    """List the dates, emails and documents that a later load blanked or garbled, with the value to restore."""
+    findings = lost_values(read_input(spark, data_dir, "player_raw"))
+    return Warehouse(spark, root).store(layers.AUDIT, "values_lost_by_reload", findings)
+
+
 def compact_raw_reloads(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Write a copy of the landing table without needless reloads, and return it. The input is left as it is."""
     loads = read_input(spark, data_dir, "player_raw")

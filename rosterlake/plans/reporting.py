@@ -33,11 +33,12 @@ def places_rollup(dimension: DataFrame) -> DataFrame:
         F.sum("dias_como_jugador").alias("tenure_sum"),
         F.count("dias_como_jugador").alias("tenure_count"),
     )
-    return cities.rollup(*places).agg(
+    levels = cities.rollup(*places).agg(
         first_match([(F.grouping(place) == 0, place) for place in reversed(places)], "total").alias("geo_level"),
         *(F.sum(name).alias(name) for name in ("players", "verified_players", "usd_players")),
         F.try_divide(F.sum("tenure_sum"), F.sum("tenure_count")).alias("mean_tenure_days"),
-    ).select("geo_level", *places, "players", "verified_players", "usd_players", "mean_tenure_days")
+    )
+    return levels.select("geo_level", *places, "players", "verified_players", "usd_players", "mean_tenure_days")
 
 
 def largest_cities(dimension: DataFrame, top: int) -> DataFrame:
@@ -72,7 +73,7 @@ def affiliate_figures(staging: DataFrame) -> DataFrame:
 
 
 def verification_by_cohort(loads: DataFrame, history: DataFrame, clock: datetime) -> DataFrame:
-    """Per week of sign-up, how many players were first seen verified, in a load or the history, within each deadline."""
+    """Per week of sign-up, how many players a load or the history showed verified within each deadline."""
     created, verified_at = F.col("created_date"), F.col("verified_at")
     in_loads = loads.where(lenient_boolean("verified")).selectExpr("id AS player_id", "_loaded_at AS verified_at")
     in_history = history.where("verified").select("player_id", "valid_from")
@@ -145,6 +146,6 @@ def dimension_change_feed(
     published_at: datetime = PREVIOUS_BUILD,
 ) -> DataFrame:
     """Publish what changed between an earlier build of the player dimension and the current one."""
-    loads = read_input(spark, data_dir, "player_raw")
-    changes = dimension_changes(models.earlier_dimension(loads, published_at), models.read_dimension(spark, data_dir, clock))
+    published = models.earlier_dimension(read_input(spark, data_dir, "player_raw"), published_at)
+    changes = dimension_changes(published, models.read_dimension(spark, data_dir, clock))
     return Warehouse(spark, root).store("gold", "dim_players_changes", changes)

@@ -4,7 +4,8 @@ WITH spellings AS (
     FROM (SELECT unnest([birth_date, created_date]) AS raw FROM player_raw)
 ), readings AS (
     SELECT raw, CASE
-        WHEN regexp_full_match(text, '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?')
+        WHEN regexp_full_match(text,
+            '\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)?)?')
             THEN try_cast(regexp_extract(text, '.{10}(.{9}(\.\d+)?)?') AS TIMESTAMP)
         WHEN regexp_full_match(text, '\d\d/\d\d/\d{4}') THEN try_strptime(text, '%m/%d/%Y')
         WHEN regexp_full_match(text, '\d\d-[A-Za-z]{3}-\d{4}') THEN try_strptime(text, '%d-%b-%Y')

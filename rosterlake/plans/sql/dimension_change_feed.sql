@@ -22,7 +22,8 @@ WITH sides AS (
     GROUP BY player_id
 )
 SELECT players.player_id,
-    CASE WHEN old_status_code IS NULL THEN 'insert' WHEN new_status_code IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+    CASE WHEN old_status_code IS NULL THEN 'insert'
+        WHEN new_status_code IS NULL THEN 'delete' ELSE 'update' END AS change_type,
     ifnull(updates.changed_columns, []) AS changed_columns, old_status_code, new_status_code
 FROM players LEFT JOIN updates ON updates.player_id IS NOT DISTINCT FROM players.player_id
 WHERE change_type != 'update' OR updates.changed_columns IS NOT NULL

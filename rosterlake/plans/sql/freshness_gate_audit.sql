@@ -12,7 +12,8 @@ WITH runs AS (
 )
 SELECT run_id, opened_at, count(DISTINCT _file_name) AS own_files,
     count(DISTINCT _file_name) FILTER (_loaded_at <= opened_at) AS files_ready,
-    CASE WHEN opened_at IS NULL THEN 'timeout' WHEN files_ready = own_files AND own_files > 0 THEN 'complete' ELSE 'early' END
+    CASE WHEN opened_at IS NULL THEN 'timeout'
+        WHEN files_ready = own_files AND own_files > 0 THEN 'complete' ELSE 'early' END
         AS verdict
 FROM runs LEFT JOIN openings USING (run_id) LEFT JOIN loads ON drop_path = output_path
 GROUP BY run_id, opened_at

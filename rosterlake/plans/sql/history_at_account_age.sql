@@ -8,5 +8,6 @@ WITH accounts AS (
 )
 SELECT DISTINCT ON (m.player_id, age_days) m.*, regulatory_status, verified, valid_from
 FROM moments AS m
-LEFT JOIN status_history AS h ON h.player_id = m.player_id AND valid_from <= as_of AND as_of < ifnull(valid_to, 'infinity')
+LEFT JOIN status_history AS h
+    ON h.player_id = m.player_id AND valid_from <= as_of AND as_of < ifnull(valid_to, 'infinity')
 ORDER BY valid_from DESC, regulatory_status DESC NULLS LAST, verified DESC NULLS LAST

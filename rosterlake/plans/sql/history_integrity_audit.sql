@@ -1,5 +1,6 @@
 WITH placed AS (FROM $placed_versions), versions AS (
-    SELECT *, (SELECT min(valid_from) FROM placed WHERE player_id = v.player_id AND valid_from > v.valid_from) AS next_start,
+    SELECT *, (SELECT min(valid_from) FROM placed WHERE player_id = v.player_id AND valid_from > v.valid_from)
+        AS next_start,
         row_number() OVER (PARTITION BY player_id, valid_from) AS copy_no,
         bool_or(valid_to IS NULL) OVER (PARTITION BY player_id) AS has_open
     FROM placed AS v

@@ -4,7 +4,8 @@ WITH offered AS (
     QUALIFY recency = min(recency) OVER (PARTITION BY player_id)
 ), judged AS (
     SELECT s.*, o.player_id IS NOT NULL AND (
-        s._loaded_at IS NULL OR s._loaded_at < o._loaded_at OR s._loaded_at = o._loaded_at AND s._file_name < o._file_name
+        s._loaded_at IS NULL OR s._loaded_at < o._loaded_at
+            OR s._loaded_at = o._loaded_at AND s._file_name < o._file_name
     ) AS is_older
     FROM player_stored AS s LEFT JOIN offered AS o USING (player_id)
 )

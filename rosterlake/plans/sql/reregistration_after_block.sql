@@ -1,5 +1,6 @@
 WITH accounts AS (
-    SELECT *, (SELECT min(_loaded_at) FROM player_raw WHERE id = player_id AND regulatory_status = 'BLOQUEADO') AS blocked_at
+    SELECT *, (SELECT min(_loaded_at) FROM player_raw WHERE id = player_id AND regulatory_status = 'BLOQUEADO')
+        AS blocked_at
     FROM $player_identities
 )
 SELECT own.player_id, own.document, own.created_date, own.regulatory_status, count(*) AS blocked_accounts,

@@ -8,7 +8,8 @@ results (model, column_name, test_kind, severity, failures) AS (
     UNION ALL SELECT 'dimension', 'player_id', 'not_null', 'error', count(*) FROM dimension WHERE player_id IS NULL
     UNION ALL SELECT 'exceptions', 'player_id', 'not_null', 'error', count(*)
         FROM staging WHERE in_exceptions AND player_id IS NULL
-    UNION ALL SELECT 'staging', 'national_id_type_code', 'accepted_values', 'error', count(DISTINCT national_id_type_code)
+    UNION ALL SELECT 'staging', 'national_id_type_code', 'accepted_values', 'error',
+        count(DISTINCT national_id_type_code)
         FROM staging WHERE national_id_type_code NOT IN (1, 2, 3)
     UNION ALL SELECT 'staging', 'currency_code', 'accepted_values', 'error', count(DISTINCT currency_code)
         FROM staging WHERE currency_code NOT IN (4, 14)

@@ -1,6 +1,7 @@
 -- DuckDB counts edits in bytes, so each pair is first respelled with one ASCII character per distinct code point.
 WITH named AS (
-    SELECT player_id, birth_date, string_split(lower(trim(first_name, ' ') || ' ' || trim(last_name, ' ')), '') AS letters
+    SELECT player_id, birth_date,
+        string_split(lower(trim(first_name, ' ') || ' ' || trim(last_name, ' ')), '') AS letters
     FROM $current_players
     WHERE trim(first_name, ' ') != '' AND trim(last_name, ' ') != ''
 ), pairs AS (

@@ -13,7 +13,6 @@ from pyspark.sql import SparkSession
 
 from rosterlake.plans.layers import CONTROL
 from rosterlake.schemas import TIME, schema_of
-from rosterlake.sources.inputs import log_rows
 from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
 
@@ -70,7 +69,7 @@ class Run:
             if self.policy.notify:
                 self.policy.notify(notice)
         finally:
-            self.warehouse.table(FAILURE_NOTICES).append(log_rows(self.warehouse.spark, [notice], FAILURE_NOTICES.schema))
+            self.warehouse.table(FAILURE_NOTICES).append_records([notice])
 
 
 def submit[Result](pool: ThreadPoolExecutor, spark: SparkSession, action: Callable[[], Result]) -> Future[Result]:

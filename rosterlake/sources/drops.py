@@ -10,8 +10,8 @@ from rosterlake import schemas
 from rosterlake.functions.csv_records import DIALECT
 from rosterlake.sources.files import Folder
 
-# Few readers can split a CSV file with line breaks in its fields, so files are kept to about 100 MB.
-MAX_RECORDS_PER_FILE = 400_000
+# Few readers can split a CSV file with line breaks in its fields, so files are kept to about 25 MB.
+MAX_RECORDS_PER_FILE = 100_000
 
 _FORMAT = DIALECT | {
     "header": "true",

@@ -61,7 +61,7 @@ class Folder:
         return self
 
     def unpublished(self) -> Folder:
-        """A new path inside to write to before a move. Spark's readers skip it, as its name starts with an underscore."""
+        """A new path inside to write to before a move. Spark's readers skip names that start with an underscore."""
         return self / f"_unpublished_{uuid.uuid4().hex}"
 
     def move_to(self, target: Folder) -> None:

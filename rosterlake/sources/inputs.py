@@ -26,7 +26,7 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def log_rows(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
+def from_records(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
     """A few rows of bookkeeping, such as the record of a run, as a DataFrame that needs no Python worker."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)

@@ -8,67 +8,84 @@ from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake import schemas
-from rosterlake.functions.csv_records import DIALECT, ends_inside_quotes, field_count, reject_reason
+from rosterlake.functions.csv_records import DIALECT, ends_inside_quotes, field_count, reject_reason, split_records
 from rosterlake.functions.paths import LANDING_PREFIX, LANDING_SUFFIX
 from rosterlake.operators.sequences import Ordering, Previous, TotalBefore, scan
 from rosterlake.sources.files import Folder
+from rosterlake.sources.scratch import materialize
 
+# Session setting: a file of up to this many bytes is split into records inside one task, without a shuffle.
+WHOLE_FILE_BYTES_SETTING = "spark.rosterlake.wholeFileBytes"
+DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
 
-def stream_lines(root: Folder, max_files_per_batch: int) -> DataFrame:
-    """The physical lines of every loadable file below ``root``, as a stream that hands out each file once.
 
-    Columns: ``file_name``, relative to the root; ``line``; ``block``, the offset of the part of the file that
-    one task reads; and ``is_split``, true for a file so large that it has several such parts.
+def stream_text(root: Folder, max_files_per_batch: int) -> DataFrame:
+    """The text of every loadable file below ``root``, as a stream that hands out each file once and whole.
+
+    Columns: ``file_name``, relative to the root; ``line_no``, from 1; ``line_text``; and ``block``. A file of usual
+    size comes as records. A larger one is read by many tasks and comes as physical lines, with no ``line_no`` but
+    the offset of the ``block`` that they stand in. ``records_of`` evens this out.
     """
+    folder = (root / LANDING_PREFIX).create().path
     options = {
-        "lineSep": "\n",
         "recursiveFileLookup": True,
         "pathGlobFilter": "*" + LANDING_SUFFIX,
         "maxFilesPerTrigger": max_files_per_batch,
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         "maxFileAge": "36500d",
     }
-    lines = root.spark.readStream.options(**options).text((root / LANDING_PREFIX).create().path)
     encoded_path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    return lines.select(
-        F.substr(path, F.lit(len(root.absolute_path().rstrip("/")) + 2)).alias("file_name"),
-        F.col("value").alias("line"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.expr("_metadata.file_block_length < _metadata.file_size").alias("is_split"),
+    file_name = F.substr(path, F.lit(len(root.absolute_path().rstrip("/")) + 2)).alias("file_name")
+
+    # Spark applies a condition on a file's metadata before it opens the file, so each file is read by one branch.
+    limit = int(root.spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
+    is_large = F.col("_metadata.file_size") > limit
+    files = root.spark.readStream.options(**options).text(folder, wholetext=True).where(~is_large)
+    lines = root.spark.readStream.options(**options).text(folder, lineSep="\n").where(is_large)
+    records = (
+        files.select(file_name, split_records(F.col("value")).alias("records"))
+        .selectExpr("file_name", "posexplode_outer(records) AS (place, line_text)")
+        .selectExpr("file_name", "bigint(place + 1) AS line_no", "line_text")
     )
+    pieces = lines.select(file_name, F.expr("value AS line_text"), F.expr("_metadata.file_block_start AS block"))
+    return records.unionByName(pieces, allowMissingColumns=True)
+
 
+def records_of(batch: DataFrame) -> DataFrame:
+    """The records in a batch of ``stream_text``, without line ends and without each file's header."""
+    records, lines = batch.where("block IS NULL").drop("block"), batch.where("block IS NOT NULL")
+    if lines.count():
+        records = records.unionByName(materialize(_join_lines(lines)))
+    return records.where("line_no > 1").withColumn("line_text", F.rtrim("line_text", F.lit("\r\n")))
 
-def join_lines(lines: DataFrame) -> DataFrame:
-    """Put a batch of ``stream_lines`` together into records: ``file_name``, ``line_no`` (from 1), ``line_text``.
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    """Put physical lines together into numbered records.
 
     Whether a line ends inside quotes may depend on whether it starts inside them. So each line either fixes that
     state, keeps it or flips it, and the state before a line is the last fixed one, flipped as often as the lines
     in between say. These are running totals, so a large file needs no single task to read it from the top.
     """
-    has_large_file = lines.agg(F.bool_or("is_split")).first()[0]
-    in_file_order = Ordering(["file_name"], ["block", "place"], [F.col("block")] if has_large_file else [])
-    line = F.col("line")
+    in_file_order = Ordering(["file_name"], ["block", "place"], sliced_by="block")
+    line = F.col("line_text")
     from_outside, from_inside = (ends_inside_quotes(line, starts_inside=inside) for inside in (False, True))
     judged = lines.withColumns({"place": F.monotonically_increasing_id(), "opens": from_outside, "stays": from_inside})
     opens, stays, flips = F.col("opens"), F.col("stays"), F.col("flips")
 
-    counted = scan(judged, in_file_order, flips=TotalBefore((opens & ~stays).cast("int")))
+    counted = scan(materialize(judged), in_file_order, flips=TotalBefore((opens & ~stays).cast("int")))
     anchored = scan(counted, in_file_order, anchor=Previous(F.when(opens == stays, opens.cast("int") + flips)))
     ends_inside = F.when((F.zeroifnull("anchor") + flips) % 2 == 1, stays).otherwise(opens)
     numbered = scan(anchored, in_file_order, records_before=TotalBefore((~ends_inside).cast("int")))
 
-    pieces = F.array_sort(F.collect_list(F.struct("block", "place", "line")))
-    return (
-        numbered.groupBy("file_name", "records_before")
-        .agg(F.regexp_replace(F.array_join(pieces["line"], "\n"), r"\r\z", "").alias("line_text"))
-        .selectExpr("file_name", "records_before + 1 AS line_no", "line_text")
-    )
+    pieces = F.sort_array(F.collect_list(F.struct("block", "place", line)))
+    by_record = numbered.groupBy("file_name", (F.col("records_before") + 1).alias("line_no"))
+    return by_record.agg(F.array_join(pieces["line_text"], "\n").alias("line_text"))
 
 
 def judge_records(records: DataFrame) -> DataFrame:
@@ -97,7 +114,8 @@ def restore_files(records: DataFrame, root: Folder) -> None:
     """Write archived records (``file_name``, ``line_no``, ``line_text``) back as the files they came from.
 
     Spark's writers choose their own file names, so the tasks write through Arrow's file systems. Each streams its
-    files under a hidden name and renames them when complete, which makes a retried task harmless.
+    files under a hidden name and renames them when complete, which makes a retried task harmless. A file that
+    exists already is left as it is.
     """
     address = urlsplit(root.qualified_path())
     storage, top = f"{address.scheme.replace('s3a', 's3')}://{address.netloc}/", root.absolute_path()
@@ -115,6 +133,8 @@ def restore_files(records: DataFrame, root: Folder) -> None:
             if name.startswith("/") or ".." in name.split("/"):
                 raise ValueError(f"the file name {name!r} points outside the landing area")
             target = f"{base.rstrip('/')}{top}/{name}"
+            if file_system.get_file_info(target).type != FileType.NotFound:
+                continue
             hidden = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")
             file_system.create_dir(posixpath.dirname(target))
             with file_system.open_output_stream(hidden, compression=None) as output:
@@ -124,5 +144,6 @@ def restore_files(records: DataFrame, root: Folder) -> None:
             yield pa.record_batch({"file_name": [name]})
 
     content = F.concat("line_text", F.lit("\n")).cast("binary").alias("content")
-    in_order = records.repartition("file_name").sortWithinPartitions("file_name", "line_no").select("file_name", content)
-    in_order.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+    in_order = records.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    written = in_order.select("file_name", content).mapInArrow(write, "file_name string")
+    written.write.format("noop").mode("append").save()

@@ -14,6 +14,7 @@ it changes. A table takes one writer at a time, and no version is ever deleted b
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterlake.sources.files import Folder
+from rosterlake.sources.inputs import from_records
 
 # After this many upserts the table is written whole again, which keeps reading it cheap.
 MAX_CHANGE_VERSIONS = 12
@@ -34,6 +36,7 @@ class TableSpec:
     """Where a table lives and what it holds.
 
     ``key`` is needed for upserts only. As in SQL, a null key matches nothing unless ``nulls_match`` is set.
+    If ``replaceable`` is given, an upsert replaces only stored rows that meet this SQL condition, which is never null.
     Without a ``schema`` the table takes that of the rows written to it.
     """
 
@@ -42,6 +45,7 @@ class TableSpec:
     schema: StructType | None = None
     key: tuple[str, ...] = ()
     nulls_match: bool = False
+    replaceable: str | None = None
 
 
 @dataclass(frozen=True)
@@ -55,6 +59,10 @@ class _Version:
         return (self.folder / "_SUCCESS").exists()
 
 
+def _changes_among(versions: list[_Version]) -> list[_Version]:
+    return [version for version in versions if version.kind == "changes"]
+
+
 class Table:
     """A stored table. All its state is in its folder, so a new process carries on where another stopped.
 
@@ -74,14 +82,18 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not affect the result. Empty before the first write."""
-        versions = self._current_versions()
-        if not versions:
-            return self._no_rows()
-        rows = self._scan(versions)
-        changes = [version for version in versions if version.kind == "changes"]
-        if changes:
-            rows = self._without_replaced(rows, self._scan(changes))
-        return rows.drop(_VERSION)
+        versions, replaceable = self._current_versions(), self.spec.replaceable
+        if not replaceable or not _changes_among(versions):
+            return self._merged(versions)
+        return self._merged(versions).where(replaceable).union(self._rows_of(versions).where(f"NOT ({replaceable})"))
+
+    def read_replaceable(self) -> DataFrame:
+        """The current rows that an upsert may still replace."""
+        return self._merged(self._current_versions()).where(self.spec.replaceable or "true")
+
+    def read_with_replaced(self) -> DataFrame:
+        """The current rows and some that they replaced. This needs no join, so it is the cheaper way to a maximum."""
+        return self._rows_of(self._current_versions())
 
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
@@ -92,7 +104,7 @@ class Table:
         """The rows that were written with this label, or None if no such write has finished."""
         for version in reversed(self._versions()):
             if version.label == label and version.is_complete():
-                return self._scan([version]).drop(_VERSION)
+                return self._rows_of([version])
         return None
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -103,12 +115,20 @@ class Table:
         """Add ``rows`` to the table."""
         return self._write(rows, "added", label)
 
+    def replace_with_records(self, records: Iterable[tuple]) -> DataFrame:
+        """``replace`` for a few rows of bookkeeping, given as tuples in the order of the table's schema."""
+        return self.replace(from_records(self.spark, records, self.spec.schema))
+
+    def append_records(self, records: Iterable[tuple]) -> DataFrame:
+        """``append`` for a few rows of bookkeeping, given as tuples in the order of the table's schema."""
+        return self.append(from_records(self.spark, records, self.spec.schema))
+
     def upsert(self, rows: DataFrame, label: str | None = None) -> DataFrame:
-        """Put ``rows`` in place of all stored rows that have one of their keys; new keys are added."""
+        """Put ``rows`` in place of all replaceable rows that have one of their keys; new keys are added."""
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key to upsert on")
         versions = self._current_versions()
-        if sum(version.kind == "changes" for version in versions) >= MAX_CHANGE_VERSIONS:
+        if len(_changes_among(versions)) >= MAX_CHANGE_VERSIONS:
             self.replace(self.read())
         return self._write(rows, "changes" if versions else "full", label)
 
@@ -154,16 +174,23 @@ class Table:
             reader = reader.schema(StructType([*self.spec.schema, StructField(_VERSION, StringType())]))
         return reader.parquet(*(version.folder.path for version in versions))
 
-    def _without_replaced(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        number = F.substring_index(_VERSION, "-", 1).cast("int")
-        newest = changes.groupBy(*self.spec.key).agg(F.max(number).alias("replaced_in"))
-        if not self.spec.nulls_match:
-            newest = newest.dropna()
-        same_key = [F.col(f"stored.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in self.spec.key]
-        replaced = [*same_key, number < F.col("replaced_in")]
-        return rows.alias("stored").join(newest.alias("newest"), replaced, "left_anti")
-
-    def _no_rows(self) -> DataFrame:
+    def _rows_of(self, versions: list[_Version]) -> DataFrame:
+        if versions:
+            return self._scan(versions).drop(_VERSION)
         if not self.spec.schema:
             raise FileNotFoundError(f"no table at {self.folder.path}")
-        return self.spark.read.schema(self.spec.schema).parquet()
+        return self.spark.read.schema(self.spec.schema).parquet().where("false")
+
+    def _merged(self, versions: list[_Version]) -> DataFrame:
+        """The rows of the versions without those whose key a later upsert wrote again."""
+        changes = _changes_among(versions)
+        if not changes:
+            return self._rows_of(versions)
+        number, last_change = F.substring_index(_VERSION, "-", 1).cast("int"), versions.index(changes[-1])
+        newest = self._scan(changes).groupBy(*self.spec.key).agg(F.max(number).alias("replaced_in"))
+        if not self.spec.nulls_match:
+            newest = newest.dropna()
+        same_key = [F.col(f"older.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in self.spec.key]
+        older = self._scan(versions[:last_change]).alias("older")
+        kept = older.join(newest.alias("newest"), [*same_key, number < F.col("replaced_in")], "left_anti")
+        return kept.drop(_VERSION).union(self._rows_of(versions[last_change:]))

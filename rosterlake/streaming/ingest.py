@@ -37,20 +37,20 @@ def follow_landing_area(
     rejected records and stops nothing. ``loaded_at`` stands in for the real time when past days are replayed.
     """
 
-    def load(lines: DataFrame, label: str) -> None:
-        records = landing.judge_records(landing.join_lines(lines).where("line_no > 1")).persist()
-        rows = landing.parse_records(records.where(landing.is_accepted()))
-        stamped = rows.withColumn("_loaded_at", instant(loaded_at or utc_now()))
+    def load(batch: DataFrame, label: str) -> None:
         try:
+            records = landing.judge_records(landing.records_of(batch.persist()))
+            rows = landing.parse_records(records.where(landing.is_accepted()))
+            stamped = rows.withColumn("_loaded_at", instant(loaded_at or utc_now()))
             side_by_side(
                 warehouse.spark,
                 lambda: warehouse.table(layers.LANDING).append(stamped, label),
                 lambda: warehouse.table(REJECTED_RECORDS).append(records.where(~landing.is_accepted()), label),
             )
         finally:
-            records.unpersist()
+            batch.unpersist()
 
-    return start_stream(landing.stream_lines(warehouse.root, MAX_FILES_PER_BATCH), warehouse, "ingest", load, every)
+    return start_stream(landing.stream_text(warehouse.root, MAX_FILES_PER_BATCH), warehouse, "ingest", load, every)
 
 
 def load_new_files(warehouse: Warehouse, loaded_at: datetime | None = None) -> None:

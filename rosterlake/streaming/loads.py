@@ -8,13 +8,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from rosterlake import schemas
-from rosterlake.functions.text import fingerprint, is_blank, lacks_at_sign
+from rosterlake.functions.text import FINGERPRINT_FIELDS, fingerprint, is_blank, lacks_at_sign
 from rosterlake.functions.times import interval, time_slot
 from rosterlake.operators.intervals import sum_points_in_intervals
-from rosterlake.operators.merge import unseen_rows, with_keys_in
+from rosterlake.operators.merge import unseen_rows, with_key_in
 from rosterlake.plans import models
 from rosterlake.plans.arrivals import announces_drop_file
 from rosterlake.plans.layers import AUDIT
@@ -56,10 +56,17 @@ NOTICE_OUTCOMES = _table(
     overdue=BOOLEAN,
 )
 LOAD_BURSTS = _table(
-    "load_bursts", key=("player_id",), player_id=schemas.TEXT, first_loaded_at=TIME, last_loaded_at=TIME, loaded_rows=BIGINT
+    "load_bursts",
+    key=("player_id",),
+    player_id=schemas.TEXT,
+    first_loaded_at=TIME,
+    last_loaded_at=TIME,
+    loaded_rows=BIGINT,
 )
 DISTINCT_RECORDS = TableSpec(
-    "raw", "player_data_distinct", StructType([*schemas.LANDING, StructField("_record", BinaryType())])
+    "raw",
+    "player_data_distinct",
+    StructType([*schemas.LANDING, *(StructField(name, BIGINT) for name in FINGERPRINT_FIELDS)]),
 )
 
 _WINDOW_INPUT = ["id", "email", "national_id", "_loaded_at"]
@@ -82,9 +89,9 @@ def follow_load_windows(warehouse: Warehouse, loads: DataFrame, every: timedelta
 def follow_distinct_records(warehouse: Warehouse, loads: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Pass on each record once: rows that differ only in their load time are one record, however far apart.
 
-    What was passed on is remembered by a digest in the output table, not in a state store that would hold every
-    record for ever. A record can recur only in its own file, and file names start with the time of their extract,
-    so the batch's range of names lets Parquet statistics skip nearly all of that table.
+    What was passed on is remembered by a fingerprint in the output table, not in a state store that would hold
+    every record for ever. A record can recur only in its own file, and file names start with the time of their
+    extract, so the batch's range of names lets Parquet statistics skip nearly all of that table.
     """
     passed_on = warehouse.table(DISTINCT_RECORDS)
     record = fingerprint(name for name in schemas.LANDING.names if name != "_loaded_at")
@@ -92,7 +99,8 @@ def follow_distinct_records(warehouse: Warehouse, loads: DataFrame, every: timed
     def pass_on(batch: DataFrame, label: str) -> None:
         first_file, last_file = batch.agg(F.min("_file_name"), F.max("_file_name")).first()
         comparable = passed_on.read().where(F.col("_file_name").between(first_file, last_file))
-        passed_on.append(unseen_rows(batch.withColumn("_record", record), comparable, ["_record"]), label)
+        marked = batch.withColumn("record", record).select(*batch.columns, "record.*")
+        passed_on.append(unseen_rows(marked, comparable, FINGERPRINT_FIELDS), label)
 
     return start_stream(loads, warehouse, DISTINCT_RECORDS.name, pass_on, every)
 
@@ -113,12 +121,12 @@ def follow_notices(
         counts = batch.where("notice_id IS NULL").groupBy("object_key", "time").agg(F.count("*").alias("weight"))
         arrived = batch.where("notice_id IS NOT NULL")
         files = file_loads.append(counts, label).select("object_key").union(arrived.select("object_key"))
-        known = with_keys_in(outcomes.read(), files, ["object_key"]).select("object_key", "event_time", "notice_id")
+        known = with_key_in(outcomes.read(), files, "object_key").select("object_key", "event_time", "notice_id")
         start = F.col("time")
         deadlines = arrived.union(known).distinct().select(
             "object_key", "notice_id", start.alias("start"), (start + interval(LOAD_DEADLINE)).alias("end")
         )
-        points = with_keys_in(file_loads.read(), files, ["object_key"])
+        points = with_key_in(file_loads.read(), files, "object_key")
         judged = sum_points_in_intervals(deadlines, points, "object_key").withColumn("overdue", F.col("weight") == 0)
         names = {"start": "event_time", "weight": "rows_in_time", "first_time": "first_loaded_at"}
         outcomes.upsert(judged.withColumnsRenamed(names), label)
@@ -135,13 +143,17 @@ def follow_bursts(warehouse: Warehouse, loads: DataFrame, every: timedelta | Non
     """
     bursts = warehouse.table(LOAD_BURSTS)
     first, last = F.col("first_loaded_at"), F.col("last_loaded_at")
-    span = [F.min(first).alias("first_loaded_at"), F.max(last).alias("last_loaded_at"), F.sum("loaded_rows").alias("loaded_rows")]
+    span = [
+        F.min(first).alias("first_loaded_at"),
+        F.max(last).alias("last_loaded_at"),
+        F.sum("loaded_rows").alias("loaded_rows"),
+    ]
     timeline = Window.partitionBy("player_id").orderBy(first)
     after_pause = first > F.max(last).over(timeline.rowsBetween(Window.unboundedPreceding, -1)) + interval(BURST_GAP)
 
     def extend(batch: DataFrame, label: str) -> None:
         arrived = batch.groupBy("player_id", time_slot(first, BURST_GAP).alias("slot")).agg(*span).drop("slot")
-        spans = arrived.unionByName(with_keys_in(bursts.read(), batch.select("player_id").distinct(), ["player_id"]))
+        spans = arrived.unionByName(with_key_in(bursts.read(), batch, "player_id"))
         numbered = spans.withColumn("starts", after_pause).withColumn("burst", F.count_if("starts").over(timeline))
         bursts.upsert(numbered.groupBy("player_id", "burst").agg(*span), label)
 
@@ -162,7 +174,7 @@ def stream_drop_reloads(spark: SparkSession, data_dir: str, *, root: str | None
     """Stream the landing table, pass each CSV record on once, and return all that was passed on."""
     warehouse = Warehouse(spark, root)
     replay(warehouse, follow_distinct_records, read_input(spark, data_dir, "player_raw"))
-    return warehouse.table(DISTINCT_RECORDS).read().drop("_record")
+    return warehouse.table(DISTINCT_RECORDS).read().drop(*FINGERPRINT_FIELDS)
 
 
 def stream_notice_load_match(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
@@ -176,5 +188,6 @@ def stream_notice_load_match(spark: SparkSession, data_dir: str, *, root: str |
 def stream_load_bursts(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table, and return the bursts in which a player was loaded at several times within hours."""
     warehouse = Warehouse(spark, root)
-    replay(warehouse, follow_bursts, read_input(spark, data_dir, "player_raw").select("id", *schemas.PROVENANCE_COLUMNS))
+    loads = read_input(spark, data_dir, "player_raw").select("id", *schemas.PROVENANCE_COLUMNS)
+    replay(warehouse, follow_bursts, loads)
     return warehouse.table(LOAD_BURSTS).read().where("first_loaded_at < last_loaded_at")

@@ -15,14 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 from rosterlake import schemas
 from rosterlake.functions.rules import names_that_hold
 from rosterlake.operators.latest import first_per_key
-from rosterlake.operators.merge import unseen_rows, with_keys_in
-from rosterlake.operators.sequences import Following, Ordering, scan
-from rosterlake.operators.skew import per_key
+from rosterlake.operators.merge import unseen_rows
+from rosterlake.operators.sequences import Following, per_sequence, scan
+from rosterlake.operators.skew import join_lookup
 from rosterlake.plans import layers, models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.live_mart import LIVE_MART, refresh_mart
 from rosterlake.schemas import PROVENANCE_COLUMNS, TRACKED_COLUMNS
 from rosterlake.sources.inputs import read_input
+from rosterlake.sources.scratch import materialize
 from rosterlake.sources.tables import Table, TableSpec
 from rosterlake.sources.warehouse import Warehouse
 from rosterlake.streaming.runner import replay, start_stream
@@ -41,7 +42,7 @@ ALERTS = TableSpec(
 # The landing columns that each stream needs. A micro-batch is not pruned by what is later done with it.
 _HISTORY_INPUT = ["id", *TRACKED_COLUMNS, *PROVENANCE_COLUMNS]
 _ALERT_INPUT = ["id", "birth_date", "created_date", "national_id", *PROVENANCE_COLUMNS]
-_MART_INPUT = [*_ALERT_INPUT, "email", "city", "currency", "verified", "gender", "regulatory_status", "national_id_type"]
+_MART_INPUT = _ALERT_INPUT + "email city currency verified gender regulatory_status national_id_type".split()
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -78,15 +79,17 @@ def follow_staging(
 def _add_versions(history: Table, loads: DataFrame, label: str) -> None:
     """Fit a batch's versions among the stored ones of its players; write only those that are new or end anew."""
     arrived = models.typed(loads).withColumnsRenamed({"id": "player_id", "_loaded_at": "valid_from"})
-    neighbours = with_keys_in(history.read(), arrived.select("player_id").distinct(), ["player_id"])
-    candidates = neighbours.unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    earliest = arrived.groupBy("player_id").agg(F.min("valid_from").alias("earliest"))
+    stored = join_lookup(history.read(), earliest, "player_id", "inner")
+    affected = stored.where("valid_to IS NULL OR valid_to > earliest").drop("earliest")
+    candidates = materialize(affected.unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True))
 
-    def link(rows: DataFrame, is_hot: bool) -> DataFrame:
-        last_row_first = [F.desc("_file_name"), F.desc("_file_row"), F.asc_nulls_first("is_new")]
-        versions = first_per_key(rows, history.spec.key, last_row_first)
-        return scan(versions, Ordering.by_time(["player_id"], "valid_from", is_hot), end=Following(F.col("valid_from")))
+    def last_of_each_time(rows: DataFrame) -> DataFrame:
+        return first_per_key(rows, history.spec.key, [F.desc("_file_name"), F.desc("_file_row"), F.asc("is_new")])
 
-    changed = per_key(candidates, "player_id", link).where("is_new OR valid_to IS DISTINCT FROM end")
+    link = partial(scan, end=Following(F.col("valid_from")))
+    linked = per_sequence(candidates, "player_id", ["valid_from"], link, last_of_each_time)
+    changed = linked.where("is_new OR valid_to IS DISTINCT FROM end")
     history.upsert(changed.withColumn("valid_to", F.col("end")), label)
 
 

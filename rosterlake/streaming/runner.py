@@ -46,7 +46,8 @@ def replay(
     after each delivery and restarted from its checkpoint for the next, and so can the replay itself be.
     """
     feeds = [warehouse.root / "replay" / follow.__name__ / str(number) for number in range(len(tables))]
-    side_by_side(warehouse.spark, *(partial(_deal, rows, feed, deliveries) for rows, feed in zip(tables, feeds, strict=True)))
+    deals = (partial(_deal, rows, feed, deliveries) for rows, feed in zip(tables, feeds, strict=True))
+    side_by_side(warehouse.spark, *deals)
     streams = [
         warehouse.spark.readStream.schema(rows.schema).parquet((feed / "inbox").create().path, recursiveFileLookup=True)
         for rows, feed in zip(tables, feeds, strict=True)
@@ -60,6 +61,6 @@ def replay(
 
 def _deal(rows: DataFrame, feed: Folder, deliveries: int) -> None:
     if not (feed / "waiting").exists():
-        dealt = feed.unpublished()
-        rows.withColumn("delivery", F.pmod(F.xxhash64("*"), deliveries)).write.partitionBy("delivery").parquet(dealt.path)
+        dealt, delivery = feed.unpublished(), F.pmod(F.xxhash64("*"), deliveries)
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(dealt.path)
         dealt.move_to(feed / "waiting")

@@ -7,7 +7,8 @@ WITH load_times AS (
 ), numbered AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY id ORDER BY _loaded_at) AS burst FROM load_times
 )
-SELECT id AS player_id, min(_loaded_at) AS first_loaded_at, max(_loaded_at) AS last_loaded_at, sum(n)::BIGINT AS loaded_rows
+SELECT id AS player_id, min(_loaded_at) AS first_loaded_at, max(_loaded_at) AS last_loaded_at,
+    sum(n)::BIGINT AS loaded_rows
 FROM numbered
 GROUP BY id, burst
 HAVING count(*) > 1
