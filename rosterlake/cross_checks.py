@@ -20,6 +20,11 @@ def statement_names() -> set[str]:
 
 
 def statement(name: str) -> str:
-    """A statement over views named like the input tables, with the statements it uses filled in as subqueries."""
-    template = Template(_files()[name].read_text(encoding="utf-8"))
+    """The statement of that name, ready to run on views named like the input tables."""
+    return expand(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """Fill in the statements that ``sql`` names, as subqueries."""
+    template = Template(sql)
     return template.substitute({used: f"(\n{statement(used)})" for used in template.get_identifiers()})

@@ -39,10 +39,11 @@ def learn_centres(players: DataFrame, segments: int, seed: int) -> DataFrame:
 
     Ages and tenures are whole numbers, so the iterations run on a weighted grid that does not grow with the players.
     """
-    size, *spreads = players.agg(F.count("*"), *map(F.stddev_pop, TRAITS)).first()
-    centres = []
+    means, spreads = players.agg(F.array(*map(F.avg, TRAITS)), F.array(*map(F.stddev_pop, TRAITS))).first()
     scales = [1 / spread if spread else 0.0 for spread in spreads]
-    if size:
+    # Spark's k-means needs at least two different points.
+    centres = [] if None in means else [means]
+    if any(spreads):
         point = array_to_vector(F.array(*(F.col(name) * scale for name, scale in zip(TRAITS, scales, strict=True))))
         grid = players.groupBy(*TRAITS).count().orderBy(*TRAITS).withColumn("features", point)
         learned = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=1e-3).fit(grid)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake import schemas
@@ -39,9 +39,14 @@ BACKFILLED_MONTHS = TableSpec(
 )
 
 
+def _is_exactly(column: str, values: Sequence[str]) -> Column:
+    """The first test is handed to the source. The second stays in Spark, since a database may ignore case."""
+    return F.col(column).isin(*values) & F.array_contains(F.lit(list(values)), F.col(column))
+
+
 def wanted_accounts(users: DataFrame) -> DataFrame:
     """The accounts of this warehouse's tenant and currencies, under the warehouse's column names."""
-    ours = users.where((F.col("company") == TENANT) & F.col("currency").isin(*CURRENCIES))
+    ours = users.where(_is_exactly("company", [TENANT]) & _is_exactly("currency", CURRENCIES))
     return ours.withColumnsRenamed({theirs: name for name, theirs in schemas.SOURCE_NAMES.items()}).to(schemas.EXTRACT)
 
 

@@ -1,7 +1,9 @@
 WITH landing AS (
     FROM $build_bronze_players
     UNION ALL BY NAME
-    SELECT *, TIMESTAMP '2025-07-01 00:05:00' AS _loaded_at FROM $extract_users_to_csv
+    SELECT *, TIMESTAMP '2025-07-01 00:05:00' AS _loaded_at,
+        'landing/players/dwh_player_20250701_000000/part-00000.csv' AS _file_name
+    FROM $extract_users_to_csv
 ), latest AS (
     SELECT DISTINCT ON (id) * FROM landing ORDER BY _loaded_at DESC NULLS FIRST, _file_name DESC, _file_row DESC
 )

@@ -61,7 +61,10 @@ class DatabaseAccounts:
     def created_between(self, start: datetime | None, end: datetime) -> DataFrame:
         shares = self._shares(start or self._first_sign_up() or end, end)
         table = self.spark.read.jdbc(self.url, self.table, predicates=shares, properties=self._properties())
-        typed = table.select([F.col(c.name).cast(c.dataType).alias(c.name) for c in schemas.SOURCE_USERS])
+        named = table.select(*schemas.SOURCE_USERS.names)
+        # Any cast keeps a filter from reaching the database, so only columns of another type get one.
+        others = (column for column in schemas.SOURCE_USERS if named.schema[column.name].dataType != column.dataType)
+        typed = named.withColumns({column.name: F.col(column.name).cast(column.dataType) for column in others})
         return typed.where(within(F.col("created_date"), start, end))
 
     def _shares(self, start: datetime, end: datetime) -> list[str]:

@@ -3,8 +3,10 @@
 All names, documents, phones and addresses in the tests are made up.
 """
 
+import io
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -12,12 +14,19 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from rosterlake import cross_checks
+from rosterlake import schemas
+from rosterlake.sources.files import Folder
 from rosterlake.sources.inputs import INPUT_SCHEMAS
+from rosterlake.sources.tables import Table, TableSpec
+
+# In the tests' session, a key with this many rows can be hot.
+MIN_HOT_ROWS = 30
 
 _file_rows = count(1)
 
@@ -65,6 +74,54 @@ def frame(spark: SparkSession, schema: StructType, rows: Iterable[dict]) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
+def landing_rows(spark: SparkSession, *rows: dict) -> DataFrame:
+    """A landing table of rows made with ``load``."""
+    return frame(spark, schemas.LANDING, rows)
+
+
+def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of tuples, with columns like ``"key string, time int"``."""
+    schema = StructType.fromDDL(columns)
+    return frame(spark, schema, (dict(zip(schema.names, row, strict=True)) for row in rows))
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Iterable, kind: str = "string") -> dict:
+    """What a column function makes of each value."""
+    inputs = table(spark, f"value {kind}", [(value,) for value in values]).repartition(1)
+    return dict(inputs.select("value", function(F.col("value"))).collect())
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def files_below(folder: Folder) -> set[tuple[Path, int]]:
+    """Every file with the time of its last change."""
+    return {(path, path.stat().st_mtime_ns) for path in Path(folder.path).rglob("*") if path.is_file()}
+
+
+@contextmanager
+def failing_after_write(spec: TableSpec) -> Iterator[None]:
+    """Within, the first append or upsert to that table succeeds and then raises, and the error must come out."""
+
+    def crashing(write):
+        def write_and_crash(self, *arguments):
+            written = write(self, *arguments)
+            if self.spec == spec:
+                raise RuntimeError("made to crash")
+            return written
+
+        return write_and_crash
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="made to crash"):
+        patch.setattr(Table, "append", crashing(Table.append))
+        patch.setattr(Table, "upsert", crashing(Table.upsert))
+        yield
+
+
 def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a folder of input tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -93,7 +150,7 @@ def _is_same(left, right) -> bool:
     return type(left) is type(right) and left == right
 
 
-def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> None:
+def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Iterable[tuple]) -> None:
     """Both hold the same rows equally often, in any order."""
     found, wanted = (
         sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=_sort_key)
@@ -102,10 +159,3 @@ def assert_rows(actual: DataFrame, expected: DataFrame | Iterable[tuple]) -> Non
     for left, right in zip(found, wanted):
         assert len(left) == len(right) and all(map(_is_same, left, right)), f"found {left}, expected {right}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
-
-
-def assert_matches_sql(actual: DataFrame, data_dir: str, statement: str) -> None:
-    """The result has the columns and rows of the cross-check statement of that name."""
-    columns, rows = run_sql(data_dir, cross_checks.statement(statement))
-    assert actual.columns == columns
-    assert_rows(actual, rows)
