@@ -8,7 +8,9 @@ candidates. Likely pairs are finally chained into persons.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
+from operator import and_
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.rules import first_match
 from rosterlake.functions.text import document_key, email_key, empty_to_null, phone_key
 from rosterlake.operators import graph
-from rosterlake.operators.skew import join_lookup, shuffle_width
+from rosterlake.operators.skew import join_lookup, shuffle_width, with_group_totals
 from rosterlake.plans import models
 from rosterlake.plans.layers import LEARNED
 from rosterlake.schemas import DOUBLE, schema_of
@@ -32,15 +34,15 @@ LEVELS = ("different", "close", "equal")
 DIFFERENT, CLOSE, EQUAL, MISSING = range(4)
 
 # Per field: the edits up to which two values are close, and a first guess of how often it is equal between the
-# accounts of one person and of one household.
+# accounts of one person and of one household. The fields that many people share come last.
 FIELDS = {
-    "first_name": (1, (0.90, 0.05)),
-    "last_name": (2, (0.80, 0.30)),
-    "birth_date": (1, (0.90, 0.02)),
     "document": (1, (0.60, 0.02)),
-    "phone": (1, (0.50, 0.50)),
     "email": (2, (0.30, 0.30)),
+    "phone": (1, (0.50, 0.50)),
     "address": (2, (0.60, 0.80)),
+    "last_name": (2, (0.80, 0.30)),
+    "birth_date": (1, (0.90, 0.02)),
+    "first_name": (1, (0.90, 0.05)),
 }
 
 # The first guess counts as this many pairs of each kind. It keeps the kinds apart when data are few.
@@ -104,20 +106,39 @@ def _agreement(field: str) -> Column:
     return first_match(levels, DIFFERENT).alias(field)
 
 
-def compared_candidates(accounts: DataFrame) -> DataFrame:
-    """Candidate pairs ``player_a < player_b``, with the level of agreement in each field.
+def _blocks(accounts: DataFrame) -> DataFrame:
+    """A ``token`` for an account's values in ``fields``, a bit set. Accounts that lack one of them are left out."""
+    is_chosen = {field: F.bit_get("fields", F.lit(bit)) == 1 for bit, field in enumerate(FIELDS)}
+    complete = accounts.where(reduce(and_, (F.col(field).isNotNull() | ~is_chosen[field] for field in FIELDS)))
+    token = F.xxhash64("fields", *(F.when(is_chosen[field], F.col(field)) for field in FIELDS))
+    return complete.select(F.col("player_id").alias("member"), "fields", token.alias("token"))
+
 
-    The accounts that agree on two fields are each compared with the first of them, so a group of any size gives
-    as many pairs as it has members. A person's accounts agree on many such combinations, most of them their own.
+def candidate_pairs(accounts: DataFrame) -> DataFrame:
+    """The pairs ``player_a < player_b`` that are worth comparing.
+
+    The accounts that agree on some fields form a block, and each is paired with the block's first, so a block of any
+    size gives as many pairs as it has members. Blocks start from every two fields, and one with more than two members
+    is divided by every choice of the later fields. Hence two accounts that agree on two or more fields are either
+    paired, or are both paired with a third that agrees with them on all those fields.
     """
-    keys = (
-        F.expr(f"if({one} IS NULL OR {other} IS NULL, NULL, xxhash64('{one} {other}', {one}, {other}))")
-        for one, other in combinations(FIELDS, 2)
-    )
-    blocks = accounts.select(F.col("player_id").alias("member"), F.explode(F.array(*keys)).alias("token")).dropna()
-    pairs = graph.star_edges(blocks).toDF("player_b", "player_a").distinct()
+    two_fields = [2**low + 2**high for low, high in combinations(range(len(FIELDS)), 2)]
+    coarse = _blocks(accounts.withColumn("fields", F.explode(F.lit(two_fields))))
+    sized = with_group_totals(coarse, "token", parent=F.min("member"), size=F.count("*"))
+    shared = materialize(sized.where("size > 1"))
+
+    fields, all_fields = F.col("fields"), F.lit(2 ** len(FIELDS) - 1)
+    with_later_fields = F.sequence(fields, all_fields, F.expr("shiftleft(1, length(bin(fields)))"))
+    crowded = shared.where("size > 2").join(accounts, F.col("member") == F.col("player_id"))
+    fine = materialize(_blocks(crowded.withColumn("fields", F.explode(F.array_remove(with_later_fields, fields)))))
+    edges = shared.where("member != parent").select("member", "parent").union(graph.star_edges(fine))
+    return edges.toDF("player_b", "player_a").distinct()
+
+
+def compared_candidates(accounts: DataFrame) -> DataFrame:
+    """The ``candidate_pairs`` with the level of agreement in each field."""
     a, b = (accounts.select("player_id", F.struct(*FIELDS)).toDF(f"player_{side}", side) for side in "ab")
-    both = join_lookup(materialize(pairs.join(b, "player_b")), a, "player_a", "inner")
+    both = join_lookup(materialize(candidate_pairs(accounts).join(b, "player_b")), a, "player_a", "inner")
     return both.select("player_a", "player_b", *map(_agreement, FIELDS))
 
 

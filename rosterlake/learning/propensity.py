@@ -26,6 +26,9 @@ HELD_OUT_FROM = datetime(2025, 5, 1)
 
 _HASHED_FEATURES = 2**14
 
+# Each iteration is a Spark job, and the ranking stops improving after about twenty.
+_ITERATIONS = 30
+
 # The ridge penalty as a prior, so that it fades as the training set grows: weights have a variance of 1/10.
 _PRIOR_PRECISION = 10.0
 
@@ -57,7 +60,7 @@ def train(examples: DataFrame, size: int) -> PipelineModel:
     features = list(sign_up_details())
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
     penalty = _PRIOR_PRECISION / size
-    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, tol=1e-5)
+    regression = LogisticRegression(weightCol="count", regParam=penalty, standardization=False, maxIter=_ITERATIONS)
     weighted = examples.groupBy(*features, F.col("label").cast("double").alias("label")).count()
     return Pipeline(stages=[hasher, regression]).fit(weighted)
 
@@ -102,7 +105,8 @@ def learn_and_score(
         model_path = (warehouse.root / LEARNED / f"{name}_model" / uuid.uuid4().hex).path
         train(players.where(~held_out), size).save(model_path)
         stored_model = PipelineModel.load(model_path)
-        scored = stored_model.transform(players).withColumn("score", vector_to_array("probability")[1])
+        # Digits beyond these depend on the order in which Spark happened to add up the gradients.
+        scored = stored_model.transform(players).withColumn("score", F.round(vector_to_array("probability")[1], 6))
     else:
         model_path, scored = None, players.withColumn("score", F.lit(positive / size if size else 0.5))
 

@@ -29,8 +29,7 @@ MAX_MEMBERS_PER_TASK = 50_000
 
 def star_edges(memberships: DataFrame) -> DataFrame:
     """Edges (``node``, ``parent``) that connect the same members as the rows (``member``, ``token``) do."""
-    smallest, largest = F.min("member").alias("parent"), F.max("member").alias("_largest")
-    shared = with_group_totals(memberships, ["token"], [smallest, largest], "member", F.expr("parent < _largest"))
+    shared = with_group_totals(memberships, "token", parent=F.min("member"))
     return shared.where("member != parent").select(F.col("member").alias("node"), "parent")
 
 
@@ -44,9 +43,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     forest = materialize(_contract_partitions(edges))
     while not _is_star_forest(forest):
         forest = materialize(_contract_partitions(_large_star(forest)))
-    leaves = forest.withColumnRenamed("parent", "component")
-    roots = leaves.groupBy("component").agg((F.count("*") + 1).alias("size")).withColumn("node", F.col("component"))
-    return with_group_totals(leaves, ["component"], [(F.count("*") + 1).alias("size")], "node").unionByName(roots)
+    roots = forest.select("parent").distinct().select("parent", "parent")
+    return with_group_totals(forest.union(roots).toDF("node", "component"), "component", size=F.count("*"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 """Keys that hold a large share of a table: finding them, and joining without sending them to one task."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Session setting: a key with fewer rows than this is never worth splitting.
@@ -53,17 +51,15 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
     return ordinary.unionByName(crowded)
 
 
-def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Sequence[Column], spread_by: str, having: Column | None = None
-) -> DataFrame:
-    """Attach aggregates of its group to every row, like ``total.over(Window.partitionBy(keys))``.
+def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Attach aggregates of its group to every row, one column per keyword. The key is never null.
 
-    Unlike that window, this spreads a large group over all tasks, by a hash of the column ``spread_by``.
-    A group's totals are copied only to the salts that its rows have. Rows with a null key are left out, and so
-    are the groups whose totals fail ``having``.
+    Ordinary groups get a window. Hot groups are aggregated instead, and their totals, at most ``MAX_HOT_KEYS`` rows,
+    are broadcast. ``rows`` is read more than once and should be cheap to read.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_width(rows)))
-    groups = salted.groupBy(*keys).agg(*totals, F.collect_set("_salt").alias("_salt"))
-    if having is not None:
-        groups = groups.where(having)
-    return salted.join(groups.withColumn("_salt", F.explode("_salt")), [*keys, "_salt"]).drop("_salt")
+    windowed = {name: total.over(Window.partitionBy(key)) for name, total in totals.items()}
+    hot = hot_key_filter(rows, key)
+    if hot is None:
+        return rows.withColumns(windowed)
+    hot_totals = rows.where(hot).groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
+    return rows.where(~hot).withColumns(windowed).unionByName(rows.where(hot).join(F.broadcast(hot_totals), key))

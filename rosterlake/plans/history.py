@@ -14,10 +14,12 @@ from rosterlake.plans import layers, models
 from rosterlake.plans.clocks import AS_OF, PERIODIC_RUNS
 from rosterlake.schemas import PROVENANCE_COLUMNS, TRACKED_COLUMNS
 from rosterlake.sources.inputs import read_input
+from rosterlake.sources.scratch import scratch_scope
 from rosterlake.sources.tables import Table
 from rosterlake.sources.warehouse import Warehouse
 
 
+@scratch_scope()
 def take_snapshot(history: Table, staging: DataFrame, clock: datetime) -> None:
     """Open a version for every staged player who was loaded after their open version began, and close that one.
 

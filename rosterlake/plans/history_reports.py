@@ -158,7 +158,7 @@ def transition_statistics(history: DataFrame) -> DataFrame:
 def history_integrity_audit(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Check the history for overlaps, gaps, repeated starts, backward intervals and players left without a version."""
     issues = integrity_issues(read_input(spark, data_dir, "status_history"))
-    return store_findings(Warehouse(spark, root), "history_issues", issues, checks.WARN)
+    return store_findings(Warehouse(spark, root), "history_issues", issues, checks.WARN).rows
 
 
 def history_point_in_time(

@@ -17,8 +17,8 @@ def _with_document(staging: DataFrame) -> DataFrame:
     return models.identified(staging).withColumn("document", document_key("national_id")).where("document IS NOT NULL")
 
 
-def _document_counts() -> list[Column]:
-    return [F.count("*").alias("players"), F.count_if(F.col("regulatory_status") == models.OPEN).alias("open_players")]
+def _document_counts() -> dict[str, Column]:
+    return {"players": F.count("*"), "open_players": F.count_if(F.col("regulatory_status") == models.OPEN)}
 
 
 def shared_documents(staging: DataFrame) -> DataFrame:
@@ -27,13 +27,14 @@ def shared_documents(staging: DataFrame) -> DataFrame:
     The array must fit into one row; ``document_holders`` gives the same facts without that limit.
     """
     ids = F.sort_array(F.collect_list("player_id")).alias("player_ids")
-    return _with_document(staging).groupBy("document").agg(*_document_counts(), ids).where("players > 1")
+    counts = (count.alias(name) for name, count in _document_counts().items())
+    return _with_document(staging).groupBy("document").agg(*counts, ids).where("players > 1")
 
 
 def document_holders(staging: DataFrame) -> DataFrame:
     """One row per player whose document another player holds too, however many do."""
-    holders = _with_document(staging).select("document", "player_id", "regulatory_status")
-    return with_group_totals(holders, ["document"], _document_counts(), "player_id", having=F.col("players") > 1)
+    holders = materialize(_with_document(staging).select("document", "player_id", "regulatory_status"))
+    return with_group_totals(holders, "document", **_document_counts()).where("players > 1")
 
 
 def sign_ups_after_block(loads: DataFrame) -> DataFrame:

@@ -159,7 +159,7 @@ def check_key_columns(spark: SparkSession, data_dir: str, *, root: str | None =
         )
         for table, column in KEY_COLUMNS.items()
     )
-    return store_findings(Warehouse(spark, root), "key_violations", reduce(DataFrame.union, findings), checks.WARN)
+    return store_findings(Warehouse(spark, root), "key_violations", reduce(DataFrame.union, findings), checks.WARN).rows
 
 
 def check_referential_integrity(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
@@ -174,16 +174,16 @@ def check_referential_integrity(spark: SparkSession, data_dir: str, *, root: str
         )
         for child, parent in PARENT_TABLES.items()
     )
-    return store_findings(Warehouse(spark, root), "orphan_players", reduce(DataFrame.union, findings), checks.WARN)
+    return store_findings(Warehouse(spark, root), "orphan_players", reduce(DataFrame.union, findings), checks.WARN).rows
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """List the category values that the code tables silently turn into default codes."""
     findings = unmapped_categories(read_input(spark, data_dir, "player_raw"))
-    return store_findings(Warehouse(spark, root), "unmapped_categories", findings, checks.WARN)
+    return store_findings(Warehouse(spark, root), "unmapped_categories", findings, checks.WARN).rows
 
 
 def cast_failure_quarantine(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Keep the dates, times and booleans that cannot be read, so that they can be repaired."""
     findings = unreadable_values(read_input(spark, data_dir, "player_raw"))
-    return store_findings(Warehouse(spark, root), "unreadable_values", findings, checks.WARN)
+    return store_findings(Warehouse(spark, root), "unreadable_values", findings, checks.WARN).rows

@@ -78,12 +78,12 @@ def check_models(warehouse: Warehouse) -> CheckReport:
     return CheckReport(warehouse.table(TEST_RESULTS).replace_with_records(results), statuses)
 
 
-def store_findings(warehouse: Warehouse, name: str, findings: DataFrame, severity: str) -> DataFrame:
-    """Store the rows that fail a check for review, log their number at the check's severity, and return them."""
+def store_findings(warehouse: Warehouse, name: str, findings: DataFrame, severity: str) -> CheckReport:
+    """Store the rows that fail a check for review. Any row gives the check its severity, in the report and the log."""
     stored = warehouse.store(layers.AUDIT, name, findings)
     if count := stored.count():
         log.log(logging.WARNING if severity == checks.WARN else logging.ERROR, "%s: %d rows to review", name, count)
-    return stored
+    return CheckReport(stored, {name: severity if count else checks.PASS})
 
 
 def run_data_tests(
@@ -104,14 +104,14 @@ def check_age_range(spark: SparkSession, data_dir: str, *, root: str | None = No
     bound = F.when(F.col(check.column) < 0, "min").otherwise("max").alias("broken_bound")
     failing = checks.failing_rows(models.read_players(spark, data_dir), check)
     findings = failing.select("player_id", "birth_date", "created_date", check.column, bound)
-    return store_findings(Warehouse(spark, root), "implausible_ages", findings, check.severity)
+    return store_findings(Warehouse(spark, root), "implausible_ages", findings, check.severity).rows
 
 
 def check_email_pattern(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """List the players whose email has an at sign but not the form of an address."""
     check = email_check()
     findings = checks.failing_rows(models.read_players(spark, data_dir), check).select("player_id", "email")
-    return store_findings(Warehouse(spark, root), "malformed_emails", findings, check.severity)
+    return store_findings(Warehouse(spark, root), "malformed_emails", findings, check.severity).rows
 
 
 def check_no_minor_in_dimension(
@@ -120,4 +120,4 @@ def check_no_minor_in_dimension(
     """List the players of an earlier dimension whom later loads show to have been minors."""
     loads = read_input(spark, data_dir, "player_raw")
     findings = minors_in_dimension(models.earlier_dimension(loads, published_at), models.current_players(loads))
-    return store_findings(Warehouse(spark, root), "minors_in_dimension", findings, checks.ERROR)
+    return store_findings(Warehouse(spark, root), "minors_in_dimension", findings, checks.ERROR).rows

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 class Folder:
@@ -52,14 +52,6 @@ class Folder:
         self._file_system.mkdirs(self._location)
         return self
 
-    def create_temporary(self) -> Folder:
-        """Make this folder, which must be new, and have it removed when the Spark application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.create()
-        self._file_system.deleteOnExit(self._location)
-        return self
-
     def unpublished(self) -> Folder:
         """A new path inside to write to before a move. Spark's readers skip names that start with an underscore."""
         return self / f"_unpublished_{uuid.uuid4().hex}"
@@ -71,3 +63,27 @@ class Folder:
         self._file_system.mkdirs(target._location.getParent())
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
+
+
+class TemporaryFolder(Folder):
+    """A folder that is made on the spot under a random name, and removed at the latest when the application ends."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent.spark, f"{parent.path}/scratch_{uuid.uuid4().hex}")
+        self.create()
+        self._file_system.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that marks its success.
+
+    Most columns of an account are nearly unique. A small limit makes them give up their dictionaries early, which
+    makes writing much faster and files only slightly larger.
+    """
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "parquet.dictionary.page.size": 64 * 2**10}
+    return rows.write.format("parquet").options(**options)

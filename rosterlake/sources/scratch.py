@@ -1,11 +1,15 @@
 """Working space on storage that all executors share, so that losing an executor loses no result."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rosterlake.sources.files import Folder
+from rosterlake.sources.files import Folder, TemporaryFolder, parquet_writer
+
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -20,13 +24,24 @@ def shared_folder(spark: SparkSession) -> Folder:
     return Folder(spark, context.getCheckpointDir())
 
 
-def scratch_folder(spark: SparkSession) -> Folder:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty folder that lasts as long as the Spark application."""
-    return (shared_folder(spark) / f"scratch_{uuid.uuid4().hex}").create_temporary()
+    return TemporaryFolder(shared_folder(spark))
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return it, with its lineage cut and its size known."""
-    path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path)
+    folder = scratch_folder(rows.sparkSession)
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    path = (folder / "rows").path
+    parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """For work that stores its result: the tables that this thread materializes within are removed at the end."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield

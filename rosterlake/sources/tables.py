@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rosterlake.sources.files import Folder
+from rosterlake.sources.files import Folder, parquet_writer
 from rosterlake.sources.inputs import from_records
 
 # After this many upserts the table is written whole again, which keeps reading it cheap.
@@ -165,7 +165,7 @@ class Table:
         if self.spec.schema:
             rows = rows.to(self.spec.schema)
         path = (self.folder / name).path
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        parquet_writer(rows).save(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _scan(self, versions: list[_Version]) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake.plans.steps import side_by_side
-from rosterlake.sources.files import Folder
+from rosterlake.sources.files import Folder, parquet_writer
+from rosterlake.sources.scratch import scratch_scope
 from rosterlake.sources.warehouse import Warehouse
 
 DELIVERIES = 3
@@ -30,7 +31,8 @@ def start_stream(
 
     def labelled(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or name
-        apply_batch(batch, f"{stream_id.partition('-')[0]}_{number}")
+        with scratch_scope():
+            apply_batch(batch, f"{stream_id.partition('-')[0]}_{number}")
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     writer = stream.writeStream.outputMode("update").foreachBatch(labelled).trigger(**trigger)
@@ -62,5 +64,5 @@ def replay(
 def _deal(rows: DataFrame, feed: Folder, deliveries: int) -> None:
     if not (feed / "waiting").exists():
         dealt, delivery = feed.unpublished(), F.pmod(F.xxhash64("*"), deliveries)
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(dealt.path)
+        parquet_writer(rows.withColumn("delivery", delivery)).partitionBy("delivery").save(dealt.path)
         dealt.move_to(feed / "waiting")

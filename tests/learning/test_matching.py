@@ -7,7 +7,7 @@ from random import Random
 
 from rosterlake.learning import matching
 from rosterlake.plans import models
-from tests.support import landing_rows, load
+from tests.support import landing_rows, load, table
 
 
 def population(size: int) -> list[dict]:
@@ -53,3 +53,20 @@ def test_second_accounts_are_found_despite_typos_and_relatives_are_kept_apart(sp
     true = pairs_within([(account["id"], account["id"].partition("-")[0]) for account in accounts])
     assert len(found & true) / len(found) >= 0.97
     assert len(found & true) / len(true) >= 0.95
+
+
+def test_accounts_that_agree_on_two_fields_always_meet_directly_or_through_one_that_agrees_as_much(spark):
+    random = Random(11)
+    values = {str(number): [random.choice(["a", "a", "b", "c", None]) for _ in matching.FIELDS] for number in range(70)}
+    columns = ", ".join(f"{name} string" for name in ["player_id", *matching.FIELDS])
+    accounts = table(spark, columns, [(id, *row) for id, row in values.items()])
+    partners = {id: {id} for id in values}
+    for pair in matching.candidate_pairs(accounts).collect():
+        partners[pair.player_b].add(pair.player_a)
+
+    def agreement(one: str, other: str) -> set[int]:
+        return {field for field, value in enumerate(values[one]) if value and value == values[other][field]}
+
+    for one, other in combinations(values, 2):
+        if len(common := agreement(one, other)) >= 2:
+            assert any(common <= agreement(one, third) for third in partners[one] & partners[other])

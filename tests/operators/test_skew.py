@@ -34,11 +34,10 @@ def test_a_lookup_equals_the_plain_join(spark, rows, how):
     assert_rows(skew.join_lookup(rows, lookup, "key", how), rows.join(lookup, "key", how))
 
 
-def test_group_totals_reach_every_row_and_leave_the_group_spread_out(rows, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    totals = skew.with_group_totals(rows, ["key"], [F.count("*").alias("size")], "number", having=F.col("size") > 1)
-    placed = totals.groupBy("key", "size", F.spark_partition_id()).count().collect()
+def test_group_totals_reach_every_row_and_leave_a_hot_group_spread_out(rows):
+    totals = skew.with_group_totals(rows.dropna().repartition(8, "number"), "key", size=F.count("*"))
+    assert totals.where("size = 1").count() == 300
+    placed = totals.where("size > 1").groupBy("key", "size", F.spark_partition_id()).count().collect()
     assert {row[:2] for row in placed} == {("hot", 300), ("hot and unmatched", 200)}
     assert sum(row["count"] for row in placed) == 500
     assert all(row["count"] < 0.6 * row.size for row in placed)
