@@ -8,7 +8,7 @@ that run in Python workers are nested so that they travel with the job, and exec
 import math
 from collections.abc import Iterator
 from functools import reduce
-from itertools import batched, count
+from itertools import batched, count, islice
 
 import numpy as np
 import pandas as pd
@@ -17,14 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rosterlake.operators.skew import with_group_totals
+from rosterlake.operators.skew import join_lookup, with_group_totals
 from rosterlake.sources.scratch import materialize
 
 # How many Arrow batches (10,000 edges each by default) a task contracts at a time.
 _BATCHES_PER_CONTRACTION = 200
 
-# A component with more members than this is searched by joins instead of inside one task.
+# A component with more members than this is searched by joins instead of inside one task, for so many hops at a time.
 MAX_MEMBERS_PER_TASK = 50_000
+HOPS_PER_SPLIT = 4
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:
@@ -49,9 +50,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node from the smallest neighbour of its parent. Edges point from larger to smaller nodes."""
-    smallest = edges.groupBy(F.col("node").alias("_parent")).agg(F.min("parent").alias("_grandparent"))
-    # Rebalancing gives the aggregate a shuffle of its own, without which Spark cannot split a skewed join.
-    hung = edges.join(smallest.hint("rebalance"), F.col("parent") == F.col("_parent"), "left")
+    smallest = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "_grandparent")
+    hung = join_lookup(edges, smallest, "parent", "left")
     return hung.select("node", F.coalesce("_grandparent", "parent").alias("parent"))
 
 
@@ -87,36 +87,45 @@ def nearest_sources(
 ) -> DataFrame:
     """For each ``member`` that reaches one of ``sources``: the least ``hops`` and the smallest ``source`` that near.
 
-    A breadth-first search by joins needs a Spark job per hop. So the graph is first split into components, and
-    the small ones, of any diameter, are searched together in one pass. Only the large ones go hop by hop.
+    A breadth-first search by joins needs Spark jobs for every hop. So the graph is first split into components, and
+    the small ones, of any diameter, are searched together in one pass. Only the large ones go hop by hop, and after a
+    few hops what is left of them is split again, which disposes of their long tails.
     Both inputs are read several times and should be stored tables.
     """
-    components = connected_components(star_edges(memberships)).withColumnRenamed("node", "member")
-    is_small = F.col("size") <= max_members_per_task
-    sizes = Observation()
-    linked = materialize(
-        memberships.join(components, "member")
-        .join(sources.select("member", F.col("member").alias("source")), "member", "left")
-        .observe(sizes, F.count_if(is_small).alias("small"), F.count_if(~is_small).alias("large"))
-    )
-    found = [sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))]
-    if sizes.get["small"]:
-        found.append(_search_in_tasks(linked.where(is_small), math.ceil(sizes.get["small"] / max_members_per_task)))
-    if sizes.get["large"]:
-        found.extend(_search_by_joins(linked.where(~is_small)))
-    return reduce(DataFrame.unionByName, found)
+    frontier = sources.select("member", F.col("member").alias("source"))
+    found = [frontier.withColumn("hops", F.lit(0))]
+    for hops in count(0, HOPS_PER_SPLIT):
+        components = connected_components(star_edges(memberships)).withColumnRenamed("node", "member")
+        is_small, sizes = F.col("size") <= max_members_per_task, Observation()
+        linked = materialize(
+            memberships.join(components, "member")
+            .join(frontier, "member", "left")
+            .observe(sizes, F.count_if(is_small).alias("small"), F.count_if(~is_small).alias("large"))
+        )
+        if sizes.get["small"]:
+            near = _search_in_tasks(linked.where(is_small), math.ceil(sizes.get["small"] / max_members_per_task))
+            found.append(near.withColumn("hops", F.col("hops") + hops))
+
+        large = linked.where(~is_small)
+        levels = list(islice(_search_by_joins(large), HOPS_PER_SPLIT)) if sizes.get["large"] else []
+        found += [level.withColumn("hops", F.lit(distance)) for distance, level in enumerate(levels, start=hops + 1)]
+        if len(levels) < HOPS_PER_SPLIT:
+            return reduce(DataFrame.unionByName, found).select("member", "hops", "source")
+        *passed, frontier = levels
+        remaining = large.where("source IS NULL").join(reduce(DataFrame.union, passed), "member", "left_anti")
+        memberships = materialize(remaining.select("member", "token"))
 
 
 def _search_in_tasks(linked: DataFrame, buckets: int) -> DataFrame:
-    """Search whole components in memory, many at a time. Leaves the sources themselves out."""
+    """Search whole components in memory, many at a time, from the members that have a ``source``. Leaves those out."""
 
     def search(links: pd.DataFrame) -> pd.DataFrame:
-        member, members = pd.factorize(links["member"], sort=True)
+        member, members = pd.factorize(links["member"])
         token, tokens = pd.factorize(links["token"])
-        nobody = len(members)
-        source, hops = np.full(nobody, nobody), np.zeros(nobody, dtype="int32")
-        starts = member[links["source"].notna()]
-        source[starts] = starts
+        given, sources = pd.factorize(links["source"], sort=True)
+        nobody = len(sources)
+        source, hops = np.full(len(members), nobody), np.zeros(len(members), dtype="int32")
+        source[member[given >= 0]] = given[given >= 0]
         for hop in count(1):
             offered = np.full(len(tokens), nobody)
             np.minimum.at(offered, token, source[member])
@@ -128,7 +137,7 @@ def _search_in_tasks(linked: DataFrame, buckets: int) -> DataFrame:
             np.minimum.at(source, member[reached], offered[token[reached]])
             hops[member[reached]] = hop
         found = np.flatnonzero(hops)
-        return pd.DataFrame({"member": members[found], "hops": hops[found], "source": members[source[found]]})
+        return pd.DataFrame({"member": members[found], "hops": hops[found], "source": sources[source[found]]})
 
     schema = linked.select("member", F.lit(0).alias("hops"), "source").schema
     bucketed = linked.select("member", "token", "source", F.pmod(F.xxhash64("component"), buckets).alias("bucket"))
@@ -136,15 +145,15 @@ def _search_in_tasks(linked: DataFrame, buckets: int) -> DataFrame:
 
 
 def _search_by_joins(linked: DataFrame) -> Iterator[DataFrame]:
-    """Yield the members one hop from the sources, then two hops, and so on until none is new."""
+    """Yield the members one hop from those that have a ``source``, then two hops, and so on until none is new."""
     links = linked.select("member", "token")
-    frontier = linked.where(F.col("source").isNotNull()).select("member", "source").distinct()
+    frontier = linked.where("source IS NOT NULL").select("member", "source").distinct()
     behind, nearest = frontier, F.min("source").alias("source")
-    for hop in count(1):
-        offers = links.join(frontier, "member").groupBy("token").agg(nearest)
-        neighbours = links.join(offers.hint("rebalance"), "token").groupBy("member").agg(nearest)
+    while True:
+        offers = materialize(links.join(frontier, "member").groupBy("token").agg(nearest))
+        neighbours = join_lookup(links, offers, "token", "inner").groupBy("member").agg(nearest)
         # Links run both ways, so a neighbour of the frontier that is not new lies in the last two levels.
         behind, frontier = frontier, materialize(neighbours.join(frontier.union(behind), "member", "left_anti"))
         if frontier.isEmpty():
             return
-        yield frontier.withColumn("hops", F.lit(hop))
+        yield frontier

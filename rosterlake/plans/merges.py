@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rosterlake import schemas
 from rosterlake.functions.times import instant
 from rosterlake.operators.merge import high_watermark, overwrite_matches, overwrite_older, unseen_rows
+from rosterlake.operators.skew import join_lookup
 from rosterlake.plans import layers, models
 from rosterlake.plans.clocks import PERIODIC_RUNS
 from rosterlake.plans.steps import side_by_side
@@ -71,27 +72,22 @@ def watermark_losses(loads: DataFrame, stored: DataFrame) -> DataFrame:
     a load after the watermark will bring the player up to date anyway.
     """
     watermark, loaded_at = instant(high_watermark(stored, "_loaded_at")), F.col("_loaded_at")
-    # Loads after the watermark matter only by their existence, so they are counted together under a null time.
-    load_times = (
-        loads.where(models.has_id_and_time())
-        .groupBy(F.col("id").alias("player_id"), F.when(loaded_at <= watermark, loaded_at).alias("_loaded_at"))
-        .count()
-    )
+    timed = loads.where(models.has_id_and_time()).select(F.col("id").alias("player_id"), loaded_at)
     newest_stored = stored.groupBy("player_id").agg(
         F.max(loaded_at).alias("stored_loaded_at"), F.lit("stale").alias("loss_kind")
     )
-    is_lost = loaded_at.isNotNull() & F.coalesce(loaded_at > F.col("stored_loaded_at"), F.lit(True))
-    return (
-        load_times.join(newest_stored.hint("rebalance"), "player_id", "left")
+    losses = (
+        join_lookup(timed.where(loaded_at <= watermark), newest_stored, "player_id", "left")
+        .where("stored_loaded_at IS NULL OR _loaded_at > stored_loaded_at")
         .groupBy("player_id", F.coalesce("loss_kind", F.lit("missing")).alias("loss_kind"))
         .agg(
-            F.sum(F.when(is_lost, F.col("count"))).alias("lost_rows"),
-            F.max(F.when(is_lost, loaded_at)).alias("newest_lost_at"),
+            F.count("*").alias("lost_rows"),
+            F.max(loaded_at).alias("newest_lost_at"),
             F.max("stored_loaded_at").alias("stored_loaded_at"),
-            F.bool_or(loaded_at.isNull()).alias("healed_later"),
         )
-        .where("lost_rows > 0")
     )
+    healed = timed.where(loaded_at > watermark).select("player_id", F.lit(True).alias("healed_later")).distinct()
+    return losses.join(healed, "player_id", "left").fillna(False, "healed_later")
 
 
 def merge_players_incremental(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:

@@ -48,7 +48,7 @@ def test_a_shared_token_gives_fewer_edges_than_members(spark):
 
 @pytest.mark.parametrize("max_members_per_task", [graph.MAX_MEMBERS_PER_TASK, 50], ids=["in tasks", "by joins too"])
 def test_the_nearest_source_is_the_smallest_among_ties(spark, max_members_per_task):
-    links, sources = memberships(chain=6), ["c0", "c3", "r1", "r2", "r30", "alone", "unknown"]
+    links, sources = memberships(chain=40), ["c0", "c3", "h7", "h20", "r1", "r2", "r30", "alone", "unknown"]
     nearest = defaultdict(list)
     for source in sources:
         for member, hops in distances(links, source).items():
