@@ -45,7 +45,8 @@ def _run(options: Namespace, root: str | None = None) -> Run:
 
 def _source(options: Namespace) -> accounts.AccountSource:
     if options.jdbc_url:
-        return accounts.DatabaseAccounts(_spark(), options.jdbc_url, options.table, options.connections)
+        layout = (options.table, options.connections, options.id_column)
+        return accounts.DatabaseAccounts(_spark(), options.jdbc_url, *layout)
     return accounts.ExportedAccounts(_spark(), options.data)
 
 
@@ -153,6 +154,7 @@ def _parser() -> ArgumentParser:
     origin.add_argument("--jdbc-url", help=f"the database; its login is read from {login}")
     origin.add_argument("--data", help="a folder with source_users.parquet, in place of a database")
     source.add_argument("--table", default="users", help="the account table or view (default: users)")
+    source.add_argument("--id-column", default="user_id", help="its account number column (default: user_id)")
     source.add_argument("--connections", type=int, default=8, help="parallel queries (default: 8)")
     retries.add_argument("--retry-delay", type=_seconds, default="120", metavar="SECONDS", help="pause before a retry")
     every.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, and look for input this often")

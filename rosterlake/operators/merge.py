@@ -17,9 +17,12 @@ def high_watermark(rows: DataFrame, time: str) -> datetime | None:
 def overwrite_matches(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """SQL MERGE with update-all and insert-all, for a batch with one row per key.
 
-    A key that the target holds several times is overwritten as many times. A null key is always inserted.
+    A null key is always inserted. A key that the target holds several times is overwritten as many times, and only
+    such a target makes the batch go through a join.
     """
-    return join_lookup(target.select(key), batch, key, "right")
+    keys = target.select(key).dropna()
+    has_repeats = keys.groupBy(key).count().where("count > 1").count() > 0
+    return join_lookup(keys, batch, key, "right") if has_repeats else batch
 
 
 def overwrite_older(target: DataFrame, batch: DataFrame, key: str, version: Sequence[str], action: str) -> DataFrame:

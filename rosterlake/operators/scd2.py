@@ -48,12 +48,19 @@ def snapshot_changes(open_versions: DataFrame, current: DataFrame, key: str, upd
     then closed. Values are not compared. Keys missing from ``current`` stay open, and a null key is always new.
     Closed versions never change, so the bulk of a history is neither read nor written.
     """
-    earliest = open_versions.groupBy(key).agg(F.struct(F.min("valid_from").alias("since")).alias("_open"))
-    is_due = F.col("_open").isNull() | (F.col("_open.since") < F.col(updated_at))
-    due = materialize(current.join(earliest, key, "left").where(is_due).drop("_open"))
-    earlier = join_lookup(open_versions, due.select(key, F.col(updated_at).alias("_closing")), key, "inner")
+    by_key = open_versions.groupBy(key).agg(
+        F.count("*").alias("_open"), F.min("valid_from").alias("_since"), F.first(F.struct("*")).alias("_version")
+    )
+    is_due, is_repeated = F.col("_open").isNull() | (F.col("_since") < F.col(updated_at)), F.col("_open") > 1
+    due = materialize(current.join(by_key, key, "left").where(is_due).withColumn("_closing", F.col(updated_at)))
+
+    # In a sound history a key has one open version, which came along above. Only the others are looked up again.
+    earlier = due.where("_open = 1").select("_version.*", "_closing")
+    if due.where(is_repeated).count():
+        closings = due.where(is_repeated).select(key, "_closing")
+        earlier = earlier.unionByName(join_lookup(open_versions, closings, key, "inner"))
     closed = earlier.withColumn("valid_to", F.when(F.col("valid_from") < F.col("_closing"), F.col("_closing")))
-    return closed.drop("_closing").unionByName(new_versions(due, key, updated_at))
+    return closed.drop("_closing").unionByName(new_versions(due.select(*current.columns), key, updated_at))
 
 
 def merge_unchanged(history: DataFrame, key: str, values: Sequence[str]) -> DataFrame:

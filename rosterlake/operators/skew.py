@@ -20,7 +20,7 @@ def shuffle_width(rows: DataFrame) -> int:
 
 
 def hot_key_filter(rows: DataFrame, key: str) -> Column | None:
-    """A never-null test for the values of ``key`` that alone fill half an average shuffle partition, or None.
+    """A never-null test for the values of ``key`` that alone fill an average shuffle partition, or None.
 
     Costs one scan of the key column. The sizes are estimates, which is enough: they choose the path that a key's
     rows take, and either path processes all rows and gives the same result.
@@ -30,7 +30,7 @@ def hot_key_filter(rows: DataFrame, key: str) -> Column | None:
     seen = rows.select(key).sample(sightings / minimum, seed=0)
     sizes = seen.rollup(key).agg(F.count("*").alias("size"), F.grouping(key).alias("is_total"))
     largest = sizes.where(F.col("size") >= sightings).orderBy(F.desc("is_total"), F.desc("size")).take(MAX_HOT_KEYS + 1)
-    hot = [row[key] for row in largest[1:] if row.size >= largest[0].size / shuffle_width(rows) / 2]
+    hot = [row[key] for row in largest[1:] if row.size >= largest[0].size / shuffle_width(rows)]
     if not hot:
         return None
     column, known = F.col(key), [value for value in hot if value is not None]

@@ -42,7 +42,7 @@ class ExportedAccounts:
 
 @dataclass(frozen=True)
 class DatabaseAccounts:
-    """A table or view with the columns of ``schemas.SOURCE_USERS``, read over JDBC.
+    """A table or view with the columns of ``schemas.SOURCE_USERS``, read over JDBC. Its id may have another name.
 
     The span is divided among ``connections`` parallel queries, and later filters and projections are pushed into
     them. The login comes from the environment, so it shows in no argument, plan or log line.
@@ -52,6 +52,7 @@ class DatabaseAccounts:
     url: str
     table: str = "users"
     connections: int = 8
+    id_column: str = "user_id"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __post_init__(self):
@@ -61,7 +62,7 @@ class DatabaseAccounts:
     def created_between(self, start: datetime | None, end: datetime) -> DataFrame:
         shares = self._shares(start or self._first_sign_up() or end, end)
         table = self.spark.read.jdbc(self.url, self.table, predicates=shares, properties=self._properties())
-        named = table.select(*schemas.SOURCE_USERS.names)
+        named = table.withColumn("user_id", F.col(self.id_column)).select(*schemas.SOURCE_USERS.names)
         # Any cast keeps a filter from reaching the database, so only columns of another type get one.
         others = (column for column in schemas.SOURCE_USERS if named.schema[column.name].dataType != column.dataType)
         typed = named.withColumns({column.name: F.col(column.name).cast(column.dataType) for column in others})

@@ -1,10 +1,12 @@
 """Starting streams, and feeding a stored table through one."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +17,30 @@ from rosterlake.sources.warehouse import Warehouse
 
 DELIVERIES = 3
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_starting = Lock()
+
+
+@contextmanager
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings when it starts. Within, those that the session leaves open are these."""
+    defaults = {
+        # State grows with the players, so it is kept on disk instead of the heap.
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+        # Spark would otherwise start one task for each file of a batch, just to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    with _starting:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 def start_stream(
     stream: DataFrame,
@@ -36,7 +62,8 @@ def start_stream(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     writer = stream.writeStream.outputMode("update").foreachBatch(labelled).trigger(**trigger)
-    return writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).start()
+    with _stream_defaults(stream.sparkSession):
+        return writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).start()
 
 
 def replay(

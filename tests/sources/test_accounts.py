@@ -1,5 +1,6 @@
 """Reading over JDBC, from the embedded database that comes with Spark. The login is made up for the tests."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -60,3 +61,8 @@ def test_the_login_stays_out_of_arguments_and_plans(spark, database, monkeypatch
         with pytest.raises(ValueError, match=PASSWORD_VARIABLE) as refusal:
             DatabaseAccounts(spark, url)
         assert PASSWORD not in str(refusal.value)
+
+
+def test_the_id_can_come_from_a_column_of_another_name(database):
+    renamed = replace(database, id_column="pin").created_between(None, AS_OF)
+    assert_rows(renamed.select("user_id").distinct(), [("0000",)])
