@@ -8,13 +8,14 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import SparkSession
 
+from rosterlake import layers
 from rosterlake.functions.times import utc_now
 from rosterlake.jobs import JOBS
-from rosterlake.plans import daily, extract, layers
+from rosterlake.plans import daily, extract
 from rosterlake.plans.build import build_models
 from rosterlake.plans.history import take_snapshot
-from rosterlake.plans.model_checks import check_models
-from rosterlake.plans.steps import FailurePolicy, Run
+from rosterlake.plans.model_checks import TEST_RESULTS, check_models
+from rosterlake.plans.steps import FAILURE_NOTICES, FailurePolicy, Run
 from rosterlake.session import session_builder
 from rosterlake.sources import accounts
 from rosterlake.sources.warehouse import Warehouse
@@ -22,6 +23,11 @@ from rosterlake.streaming import ingest, loads, players
 
 log = logging.getLogger(__name__)
 
+SPANS = {
+    "last-day": extract.extract_last_day,
+    "since-last-success": extract.extract_from_last_success,
+    "everything": extract.backfill,
+}
 STREAMS = {
     "staging": players.follow_staging,
     "history": players.follow_history,
@@ -31,7 +37,7 @@ STREAMS = {
     "distinct-records": loads.follow_distinct_records,
     "bursts": loads.follow_bursts,
 }
-TABLES = {spec.name: spec for spec in layers.CORE_TABLES}
+TABLES = {spec.name: spec for spec in (*layers.CORE_TABLES, TEST_RESULTS, FAILURE_NOTICES, ingest.REJECTED_RECORDS)}
 
 
 def _spark() -> SparkSession:
@@ -56,14 +62,8 @@ def _takes(function: Callable, parameter: str) -> bool:
 
 def _extract(options: Namespace) -> None:
     """Land accounts from the operational table as CSV files."""
-    run, source = _run(options), _source(options)
-    match options.span:
-        case "last-day":
-            extract.extract_last_day(source, run.warehouse.drops, run.clock)
-        case "since-last-success":
-            extract.extract_from_last_success(source, run.warehouse, run.clock)
-        case "everything":
-            extract.backfill(source, run.warehouse, run.clock)
+    run = _run(options)
+    SPANS[options.span](_source(options), run.warehouse, run.clock)
 
 
 def _load(options: Namespace) -> None:
@@ -123,7 +123,7 @@ def _jobs(options: Namespace) -> None:
 
 
 def _job(options: Namespace) -> None:
-    """Run one job on a folder of input tables, and print or write its result."""
+    """Run one job on a folder of input tables or on a warehouse, and print or write its result."""
     job = JOBS[options.name]
     given = {name: value for name in ("root", "clock") if (value := getattr(options, name))}
     if unknown := [f"--{name}" for name in given if not _takes(job, name)]:
@@ -171,8 +171,7 @@ def _parser() -> ArgumentParser:
     command(_daily, root, clock, source, retries).add_argument(
         "--catch-up", action="store_true", help="extract since the last success instead of the last 24 hours"
     )
-    spans = ["last-day", "since-last-success", "everything"]
-    command(_extract, root, clock, source).add_argument("--span", choices=spans, default=spans[0])
+    command(_extract, root, clock, source).add_argument("--span", choices=SPANS, default="last-day")
     command(_load, root, every)
     command(_build, root, clock)
     command(_test, root)
@@ -183,7 +182,7 @@ def _parser() -> ArgumentParser:
     command(_jobs)
     job = command(_job)
     job.add_argument("name", choices=JOBS, metavar="NAME")
-    job.add_argument("--data", required=True, help="the folder of input tables")
+    job.add_argument("--data", required=True, help="a folder of input tables, or the root of a warehouse")
     job.add_argument("--root", help="the warehouse to write to (default: a scratch folder)")
     job.add_argument("--clock", type=_clock, help="the time as of which to report")
     job.add_argument("--output", help="a new folder to write the result to, as Parquet")

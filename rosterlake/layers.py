@@ -8,6 +8,7 @@ AUDIT = "audit"
 CONTROL = "control"
 LEARNED = "learned"
 
+EXTRACT_RUNS = TableSpec(CONTROL, "extract_runs", schemas.EXTRACT_RUNS)
 LANDING = TableSpec("raw", "player_data", schemas.LANDING)
 BRONZE = TableSpec("bronze", "bronze_player_data", schemas.BRONZE)
 STAGING = TableSpec("silver", "stg_player_data", schemas.STAGING)
@@ -19,4 +20,4 @@ DIMENSION = TableSpec("gold", "dim_players", schemas.DIMENSION)
 EXCEPTIONS = TableSpec("gold", "player_compliance_exceptions", schemas.EXCEPTIONS)
 CITY_MART = TableSpec("gold", "mart_players_por_ciudad", schemas.CITY_MART)
 
-CORE_TABLES = (LANDING, BRONZE, STAGING, INCREMENTAL, HISTORY, DIMENSION, EXCEPTIONS, CITY_MART)
+CORE_TABLES = (EXTRACT_RUNS, LANDING, BRONZE, STAGING, INCREMENTAL, HISTORY, DIMENSION, EXCEPTIONS, CITY_MART)

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.rules import first_match
 from rosterlake.functions.text import document_key, email_key, empty_to_null, phone_key
+from rosterlake.layers import LEARNED
 from rosterlake.operators import graph
 from rosterlake.operators.skew import join_lookup, shuffle_width, with_group_totals
 from rosterlake.plans import models
-from rosterlake.plans.layers import LEARNED
 from rosterlake.schemas import DOUBLE, schema_of
 from rosterlake.sources.scratch import materialize
 from rosterlake.sources.tables import TableSpec

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from rosterlake.functions.rules import is_true
 from rosterlake.functions.text import folded
 from rosterlake.functions.times import instant
+from rosterlake.layers import LEARNED
 from rosterlake.plans import models
 from rosterlake.plans.clocks import AS_OF
-from rosterlake.plans.layers import LEARNED
 from rosterlake.sources.scratch import materialize
 from rosterlake.sources.warehouse import Warehouse
 

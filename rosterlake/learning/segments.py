@@ -7,13 +7,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake.layers import LEARNED
 from rosterlake.plans import models
 from rosterlake.plans.clocks import AS_OF
-from rosterlake.plans.layers import LEARNED
 from rosterlake.schemas import DOUBLE, INT, schema_of
-from rosterlake.sources.inputs import from_records
 from rosterlake.sources.scratch import materialize
-from rosterlake.sources.tables import TableSpec
+from rosterlake.sources.tables import TableSpec, from_records
 from rosterlake.sources.warehouse import Warehouse
 
 SEGMENTS = 6

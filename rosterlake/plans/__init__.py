@@ -1,7 +1,8 @@
 """The batch jobs of the player warehouse.
 
 Each module holds the logic of one area as functions of DataFrames or of a warehouse, and the entry
-points that run this logic on a folder of input tables. An entry point takes ``(spark, data_dir)``.
-One that writes also takes ``root``, the warehouse to write to; without it, the job works in a
-scratch warehouse that lasts as long as the Spark application.
+points that run this logic on stored tables. An entry point takes ``(spark, data_dir)``, where the
+folder holds Parquet input tables or is the root of a warehouse. One that writes also takes ``root``,
+the warehouse to write to; without it, the job works in a scratch warehouse that lasts as long as the
+Spark application.
 """

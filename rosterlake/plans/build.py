@@ -9,7 +9,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake.plans import layers, models
+from rosterlake import layers
+from rosterlake.plans import models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.merges import merge_since_watermark
 from rosterlake.plans.steps import submit

@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake import layers
 from rosterlake.functions.rules import is_true, names_that_hold
 from rosterlake.functions.text import is_blank
 from rosterlake.functions.times import completed_years_between
 from rosterlake.operators.sampling import stratified_sample
 from rosterlake.operators.sequences import Ordering, collapse_runs, per_sequence
-from rosterlake.plans import layers, models
+from rosterlake.plans import models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.schemas import PROVENANCE_COLUMNS
 from rosterlake.sources.inputs import read_input

@@ -12,11 +12,12 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake import layers
 from rosterlake.functions.paths import drop_name
 from rosterlake.functions.times import instant
 from rosterlake.operators import scd2
 from rosterlake.operators.checks import CheckReport
-from rosterlake.plans import layers, models
+from rosterlake.plans import models
 from rosterlake.plans.arrivals import drop_is_loaded, gate_is_open
 from rosterlake.plans.build import build_models
 from rosterlake.plans.clocks import AS_OF, DAILY_RUNS, PERIODIC_RUNS, RELEASES
@@ -52,10 +53,9 @@ def extract_and_load(
 ) -> bool:
     """Land the run's drop unless it is there already, load all new files, and tell whether the run has a drop."""
     folder = run.warehouse.drops / drop_name(run.clock)
-    if catch_up:
-        run.step("extract", lambda: extract_from_last_success(source, run.warehouse, run.clock))
-    elif not folder.exists():
-        run.step("extract", lambda: extract_last_day(source, run.warehouse.drops, run.clock))
+    if not folder.exists():
+        extract = extract_from_last_success if catch_up else extract_last_day
+        run.step("extract", lambda: extract(source, run.warehouse, run.clock))
     run.step("load", lambda: load_new_files(run.warehouse, loaded_at))
     return folder.exists()
 

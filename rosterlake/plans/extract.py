@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from rosterlake import schemas
 from rosterlake.functions.paths import LANDING_PREFIX, drop_name
 from rosterlake.functions.times import utc_now
+from rosterlake.layers import CONTROL, EXTRACT_RUNS
+from rosterlake.operators.merge import high_watermark
 from rosterlake.plans.clocks import AS_OF
-from rosterlake.plans.layers import CONTROL
 from rosterlake.sources import drops
 from rosterlake.sources.accounts import AccountSource, ExportedAccounts
 from rosterlake.sources.drops import Drop
@@ -33,7 +34,6 @@ SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
 # A backfill reads the source once per pass, and a stop costs at most the pass under way.
 MONTHS_PER_PASS = 36
 
-EXTRACT_RUNS = TableSpec(CONTROL, "extract_runs", schemas.EXTRACT_RUNS)
 BACKFILLED_MONTHS = TableSpec(
     CONTROL, "backfilled_months", schemas.schema_of(["month", "until"], month=schemas.DATE, until=schemas.TIME)
 )
@@ -62,26 +62,14 @@ def extract_window(source: AccountSource, landing_root: Folder, start: datetime
     return drop
 
 
-def extract_last_day(source: AccountSource, landing_root: Folder, clock: datetime) -> Drop:
-    """Land the accounts created in the 24 hours before ``clock``."""
-    return extract_window(source, landing_root, clock - WINDOW, clock)
-
-
-def extract_from_last_success(source: AccountSource, warehouse: Warehouse, clock: datetime) -> Drop:
-    """Land the accounts created since the furthest successful window ended, so that an outage leaves no hole.
-
-    The run is added to the control table when it is over, and moves the next start only if it succeeded.
-    """
-    control, began = warehouse.table(EXTRACT_RUNS), utc_now()
-    furthest_end = F.max(F.when(F.col("run_status") == SUCCEEDED, F.col("window_end")))
-    start, last_id = control.read().agg(furthest_end, F.zeroifnull(F.max("run_id"))).first()
-    if start is not None and start >= clock:
-        return Drop(warehouse.drops / drop_name(clock), 0)
+def _extract_on_record(source: AccountSource, warehouse: Warehouse, start: datetime | None, clock: datetime) -> Drop:
+    """Extract a window, and add the run to the control table when it is over, whether it succeeded or failed."""
+    began = utc_now()
 
     def record(status: str, output_path: str | None) -> None:
-        finished = clock + (utc_now() - began)
-        run = (last_id + 1, "scheduled", clock, finished, start or datetime.min, clock, status, output_path)
-        control.append_records([run])
+        run_id, finished = int(f"{began:%y%m%d%H%M%S%f}"), clock + (utc_now() - began)
+        run = (run_id, "scheduled", clock, finished, start or datetime.min, clock, status, output_path)
+        warehouse.table(EXTRACT_RUNS).append_records([run])
 
     try:
         drop = extract_window(source, warehouse.drops, start, clock)
@@ -92,6 +80,22 @@ def extract_from_last_success(source: AccountSource, warehouse: Warehouse, clock
     return drop
 
 
+def extract_last_day(source: AccountSource, warehouse: Warehouse, clock: datetime) -> Drop:
+    """Land the accounts created in the 24 hours before ``clock``, and record the run."""
+    return _extract_on_record(source, warehouse, clock - WINDOW, clock)
+
+
+def extract_from_last_success(source: AccountSource, warehouse: Warehouse, clock: datetime) -> Drop:
+    """Land the accounts created since the furthest successful window ended, so that an outage leaves no hole.
+
+    The run is recorded only when it is over, and moves the next start only if it succeeded.
+    """
+    start = high_watermark(successful(warehouse.table(EXTRACT_RUNS).read()), "window_end")
+    if start is not None and start >= clock:
+        return Drop(warehouse.drops / drop_name(clock), 0)
+    return _extract_on_record(source, warehouse, start, clock)
+
+
 def backfill(source: AccountSource, warehouse: Warehouse, until: datetime) -> list[Folder]:
     """Land all accounts created before ``until``, one folder per month of sign-up, and return those folders.
 
@@ -134,7 +138,8 @@ def extract_users_to_csv(
     source: AccountSource | None = None,
 ) -> DataFrame:
     """Extract the accounts created in the last 24 hours as a timestamped CSV drop, and return the drop's rows."""
-    return extract_last_day(source or ExportedAccounts(spark, data_dir), Warehouse(spark, root).drops, clock).read()
+    source, landing_root = source or ExportedAccounts(spark, data_dir), Warehouse(spark, root).drops
+    return extract_window(source, landing_root, clock - WINDOW, clock).read()
 
 
 def extract_since_last_success(

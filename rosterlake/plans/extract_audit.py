@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake import schemas
+from rosterlake import layers, schemas
 from rosterlake.functions.paths import drop_name
 from rosterlake.functions.text import empty_to_null
 from rosterlake.operators.intervals import coverage_segments, with_segment
-from rosterlake.plans import layers, models
+from rosterlake.plans import models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.extract import successful, wanted_accounts
 from rosterlake.sources.accounts import ExportedAccounts

@@ -7,10 +7,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rosterlake import layers
 from rosterlake.functions.paths import stamp
 from rosterlake.operators import scd2
 from rosterlake.operators.sequences import collapse_runs, per_sequence, with_next_greater
-from rosterlake.plans import layers, models
+from rosterlake.plans import models
 from rosterlake.plans.clocks import AS_OF, PERIODIC_RUNS
 from rosterlake.schemas import PROVENANCE_COLUMNS, TRACKED_COLUMNS
 from rosterlake.sources.inputs import read_input

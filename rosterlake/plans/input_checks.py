@@ -7,12 +7,12 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake import schemas
+from rosterlake import layers, schemas
 from rosterlake.functions.rules import code_map
 from rosterlake.functions.text import is_blank, whole_text_pattern
 from rosterlake.operators import checks
 from rosterlake.operators.checks import Check, CheckReport
-from rosterlake.plans import layers, models
+from rosterlake.plans import models
 from rosterlake.plans.model_checks import store_findings
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.tables import TableSpec

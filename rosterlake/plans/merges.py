@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake import schemas
+from rosterlake import layers, schemas
 from rosterlake.functions.times import instant
 from rosterlake.operators.merge import high_watermark, overwrite_matches, overwrite_older, unseen_rows
 from rosterlake.operators.skew import join_lookup
-from rosterlake.plans import layers, models
+from rosterlake.plans import models
 from rosterlake.plans.clocks import PERIODIC_RUNS
 from rosterlake.plans.steps import side_by_side
 from rosterlake.sources.inputs import read_input

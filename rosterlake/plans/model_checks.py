@@ -6,9 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterlake import layers
 from rosterlake.operators import checks
 from rosterlake.operators.checks import Check, CheckReport
-from rosterlake.plans import layers, models
+from rosterlake.plans import models
 from rosterlake.plans.build import MODELS, build_models
 from rosterlake.plans.clocks import AS_OF, PREVIOUS_BUILD
 from rosterlake.schemas import BIGINT, schema_of

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from rosterlake import schemas
+from rosterlake import layers, schemas
 from rosterlake.functions.lenient import lenient_date
 from rosterlake.functions.text import is_blank, lacks_at_sign
 from rosterlake.operators.profiling import frequent_values, profile_columns
-from rosterlake.plans import layers, models
+from rosterlake.plans import models
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse

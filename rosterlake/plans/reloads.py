@@ -5,11 +5,11 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlake import schemas
+from rosterlake import layers, schemas
 from rosterlake.functions.paths import extraction_stamp, parent_folder
 from rosterlake.functions.text import fingerprint, is_blank, lacks_at_sign
 from rosterlake.operators.sequences import Following, Ordering, Previous, count_copies, per_sequence, scan
-from rosterlake.plans import layers, models
+from rosterlake.plans import models
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse

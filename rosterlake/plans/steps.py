@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from rosterlake.plans.layers import CONTROL
+from rosterlake.layers import CONTROL
 from rosterlake.schemas import TIME, schema_of
 from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse

@@ -1,13 +1,9 @@
 """The input tables of the jobs, read with their declared schemas."""
 
-from collections.abc import Iterable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from rosterlake import schemas
+from rosterlake import layers, schemas
+from rosterlake.sources.warehouse import Warehouse
 
 INPUT_SCHEMAS = {
     "source_users": schemas.SOURCE_USERS,
@@ -20,13 +16,20 @@ INPUT_SCHEMAS = {
     "check_rules": schemas.CHECK_RULES,
 }
 
+# The inputs that a warehouse keeps itself.
+_IN_WAREHOUSE = {
+    "extract_runs": layers.EXTRACT_RUNS,
+    "player_raw": layers.LANDING,
+    "player_stored": layers.INCREMENTAL,
+    "status_history": layers.HISTORY,
+}
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder of files."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder of files.
 
-def from_records(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
-    """A few rows of bookkeeping, such as the record of a run, as a DataFrame that needs no Python worker."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema).coalesce(1)
+    If ``data_dir`` is the root of a warehouse that keeps this table, the warehouse's current rows are read instead.
+    """
+    if name in _IN_WAREHOUSE and (kept := Warehouse(spark, data_dir).table(_IN_WAREHOUSE[name])).exists():
+        return kept.read()
+    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")

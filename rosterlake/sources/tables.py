@@ -17,12 +17,13 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rosterlake.sources.files import Folder, parquet_writer
-from rosterlake.sources.inputs import from_records
 
 # After this many upserts the table is written whole again, which keeps reading it cheap.
 MAX_CHANGE_VERSIONS = 12
@@ -63,6 +64,12 @@ def _changes_among(versions: list[_Version]) -> list[_Version]:
     return [version for version in versions if version.kind == "changes"]
 
 
+def from_records(spark: SparkSession, records: Iterable[tuple], schema: StructType) -> DataFrame:
+    """A few rows of bookkeeping, such as the record of a run, as a DataFrame that needs no Python worker."""
+    rows = [dict(zip(schema.names, record, strict=True)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema).coalesce(1)
+
+
 class Table:
     """A stored table. All its state is in its folder, so a new process carries on where another stopped.
 

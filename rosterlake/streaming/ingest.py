@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake import schemas
+from rosterlake import layers, schemas
 from rosterlake.functions.paths import is_loadable
 from rosterlake.functions.times import instant, utc_now
-from rosterlake.plans import layers
 from rosterlake.plans.steps import side_by_side
 from rosterlake.sources import landing
 from rosterlake.sources.inputs import read_input

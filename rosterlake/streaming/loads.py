@@ -13,11 +13,11 @@ from pyspark.sql.types import StructField, StructType
 from rosterlake import schemas
 from rosterlake.functions.text import FINGERPRINT_FIELDS, fingerprint, is_blank, lacks_at_sign
 from rosterlake.functions.times import interval, time_slot
+from rosterlake.layers import AUDIT
 from rosterlake.operators.intervals import sum_points_in_intervals
 from rosterlake.operators.merge import unseen_rows, with_key_in
 from rosterlake.plans import models
 from rosterlake.plans.arrivals import announces_drop_file
-from rosterlake.plans.layers import AUDIT
 from rosterlake.schemas import BIGINT, BOOLEAN, TIME, schema_of
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.tables import TableSpec

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake import schemas
+from rosterlake import layers, schemas
 from rosterlake.functions.rules import names_that_hold
 from rosterlake.operators.latest import first_per_key
 from rosterlake.operators.merge import unseen_rows
 from rosterlake.operators.sequences import Following, per_sequence, scan
 from rosterlake.operators.skew import join_lookup
-from rosterlake.plans import layers, models
+from rosterlake.plans import models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.live_mart import LIVE_MART, refresh_mart
 from rosterlake.schemas import PROVENANCE_COLUMNS, TRACKED_COLUMNS

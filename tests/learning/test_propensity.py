@@ -3,8 +3,9 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from rosterlake import layers
 from rosterlake.learning import propensity
-from rosterlake.plans import layers, models
+from rosterlake.plans import models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.sources.tables import TableSpec
 from tests.support import landing_rows, load

@@ -3,8 +3,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake import schemas
-from rosterlake.plans import layers
+from rosterlake import layers, schemas
 from rosterlake.plans.build import MODELS, BuildError, build_models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.input_checks import check_by_rules

@@ -2,7 +2,8 @@ from datetime import timedelta
 
 import pytest
 
-from rosterlake.plans import daily, layers
+from rosterlake import layers
+from rosterlake.plans import daily
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.steps import FAILURE_NOTICES, FailurePolicy, Run
 from rosterlake.sources.accounts import ExportedAccounts
@@ -43,7 +44,7 @@ def test_a_run_that_crashed_before_its_snapshot_is_resumed_without_loading_twice
 def test_a_day_without_accounts_builds_nothing_and_is_no_failure(warehouse, source):
     outcome = daily.run_day(Run(warehouse, at("2025-01-01")), source)
     assert outcome == daily.Outcome(None, failed=False)
-    assert warehouse.root.names() == ["checkpoints", "landing"] and not warehouse.drops.names()
+    assert warehouse.root.names() == ["checkpoints", "control", "landing"] and not warehouse.drops.names()
 
 
 def test_other_recent_loads_do_not_answer_for_a_drop_that_was_not_loaded(spark, warehouse, source, monkeypatch):
@@ -55,8 +56,9 @@ def test_other_recent_loads_do_not_answer_for_a_drop_that_was_not_loaded(spark,
 
 
 def test_catching_up_after_an_outage_loads_every_account_once(warehouse, source):
-    for clock in (at("2025-06-21"), AS_OF, AS_OF):
-        daily.extract_and_load(Run(warehouse, clock), source, catch_up=True)
+    daily.extract_and_load(Run(warehouse, at("2025-06-21")), source)
+    for _ in range(2):
+        daily.extract_and_load(Run(warehouse, AS_OF), source, catch_up=True)
     assert_rows(warehouse.table(layers.LANDING).read().select("id"), [("old",), ("in outage",), ("new",)])
 
 

@@ -3,6 +3,7 @@ from datetime import datetime
 
 import pytest
 
+from rosterlake import layers
 from rosterlake.plans import extract
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.extract_audit import recover_missed_accounts
@@ -42,13 +43,13 @@ class Outage:
 
 def test_a_rerun_replaces_the_drop_of_its_clock(warehouse, source):
     for _ in range(2):
-        drop = extract.extract_last_day(source, warehouse.drops, AS_OF)
+        drop = extract.extract_last_day(source, warehouse, AS_OF)
     assert drop.folder.path.endswith("landing/players/dwh_player_20250701_000000") and drop.row_count == 1
     assert_rows(drop.read().select("id"), [("at start",)])
 
 
 def test_an_empty_window_writes_nothing(warehouse, source):
-    drop = extract.extract_last_day(source, warehouse.drops, at("2025-01-01"))
+    drop = extract.extract_window(source, warehouse.drops, None, at("2025-01-01"))
     assert drop.row_count == 0 and drop.read().isEmpty() and not warehouse.root.exists()
 
 
@@ -59,10 +60,8 @@ def test_only_a_successful_run_moves_the_start(warehouse, source):
         extract.extract_from_last_success(Outage(source, april), warehouse, at("2025-06-30"))
     assert extract.extract_from_last_success(source, warehouse, AS_OF).row_count == 3
     assert extract.extract_from_last_success(source, warehouse, AS_OF).row_count == 0
-    assert_rows(
-        warehouse.table(extract.EXTRACT_RUNS).read().select("run_id", "run_status", "window_start"),
-        [(1, "SUCCEEDED", datetime.min), (2, "FAILED", april), (3, "SUCCEEDED", april)],
-    )
+    runs = warehouse.table(layers.EXTRACT_RUNS).read().orderBy("run_id").select("run_status", "window_start")
+    assert runs.collect() == [("SUCCEEDED", datetime.min), ("FAILED", april), ("SUCCEEDED", april)]
 
 
 def test_a_backfill_resumes_without_writing_finished_months_again(spark, warehouse, source, monkeypatch):

@@ -1,9 +1,9 @@
 import pytest
 
-from rosterlake import schemas
+from rosterlake import layers, schemas
 from rosterlake.functions.paths import stamp
 from rosterlake.operators import scd2
-from rosterlake.plans import history, layers, models
+from rosterlake.plans import history, models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.history_reports import FIRST_DAY, LAST_DAY, daily_population, integrity_issues
 from rosterlake.plans.reloads import without_reloads

@@ -1,4 +1,5 @@
-from rosterlake.plans import layers, merges
+from rosterlake import layers
+from rosterlake.plans import merges
 from rosterlake.plans.monitoring import distinct_player_estimates, sketch_days
 from tests.support import assert_rows, landing_rows, load
 

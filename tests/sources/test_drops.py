@@ -5,8 +5,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from rosterlake import schemas
-from rosterlake.plans import layers, models
+from rosterlake import layers, schemas
+from rosterlake.plans import models
 from rosterlake.sources.drops import write_drop
 from rosterlake.streaming.ingest import load_new_files
 from tests.support import assert_rows, frame

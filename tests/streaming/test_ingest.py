@@ -8,10 +8,10 @@ from random import Random
 
 import pytest
 
-from rosterlake.plans import layers
+from rosterlake import layers
 from rosterlake.sources import landing
-from rosterlake.streaming.ingest import REJECTED_RECORDS, load_new_files
-from tests.support import assert_rows, at, failing_after_write, table
+from rosterlake.streaming.ingest import REJECTED_RECORDS, ingest_csv_to_raw, load_new_files
+from tests.support import assert_rows, at, failing_after_write, table, write_inputs
 
 HEADER = "the header is skipped, whatever it says\n"
 
@@ -96,3 +96,9 @@ def test_restoring_files_neither_overwrites_one_nor_leaves_the_root(spark, wareh
     assert existing.read_text() == "as it was"
     with pytest.raises(Exception, match="outside the landing area"):
         restore(("../a.csv", 1, "text"))
+
+
+def test_file_names_are_relative_to_a_root_of_any_spelling(spark, tmp_path):
+    lines = [{"file_name": "landing/players/a.csv", "line_no": n, "line_text": "," * 23} for n in (1, 2)]
+    inputs, root = write_inputs(tmp_path / "inputs", landing_lines=lines), f"file://{tmp_path}/_año 1+😀/"
+    assert_rows(ingest_csv_to_raw(spark, inputs, root=root).select("_file_name"), [("landing/players/a.csv",)])

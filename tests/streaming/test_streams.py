@@ -4,8 +4,7 @@ from datetime import timedelta
 
 import pytest
 
-from rosterlake import schemas
-from rosterlake.plans import layers
+from rosterlake import layers, schemas
 from rosterlake.plans.live_mart import LIVE_MART, MART_SHARES
 from rosterlake.sources.tables import TableSpec
 from rosterlake.streaming import loads, players

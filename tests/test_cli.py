@@ -2,9 +2,9 @@ from pathlib import Path
 
 import pytest
 
+from rosterlake import layers
 from rosterlake.cli import main
 from rosterlake.jobs import JOBS
-from rosterlake.plans import layers
 from rosterlake.streaming.players import ALERTS
 from tests.support import account, assert_rows, landing_rows, load, write_inputs
 
@@ -20,6 +20,10 @@ def test_the_steps_of_a_day_can_be_run_one_by_one(warehouse, tmp_path, capsys):
     assert capsys.readouterr().out.endswith("1 rows\n")
     assert warehouse.table(ALERTS).read().count() == 1
 
+    arrivals = JOBS["file_arrival_check"](warehouse.spark, warehouse.root.path)
+    assert_rows(arrivals.select("files_loaded", "rows_loaded", "arrived"), [(1, 1, True)])
+    assert JOBS["history_integrity_audit"](warehouse.spark, warehouse.root.path).isEmpty()
+
 
 def test_a_failed_data_test_gives_exit_status_one(spark, warehouse, tmp_path):
     warehouse.table(layers.LANDING).append(landing_rows(spark, load(None, "2025-07-01")))
