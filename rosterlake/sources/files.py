@@ -7,6 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+# A stream takes no more files into one micro-batch; the rest follow in the next ones.
+MAX_FILES_PER_BATCH = 20_000
+
 
 class Folder:
     """A folder, existing or not, seen through the session's Hadoop configuration."""
@@ -47,6 +50,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
 
+    def file_count(self, pattern: str) -> int:
+        """How many names directly inside match a glob; 0 if this is no folder."""
+        return len(self._file_system.globStatus((self / pattern)._location) or ())
+
     def create(self) -> Folder:
         """Make the folder and its parents unless they exist."""
         self._file_system.mkdirs(self._location)

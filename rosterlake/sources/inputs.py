@@ -1,8 +1,12 @@
 """The input tables of the jobs, read with their declared schemas."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake import layers, schemas
+from rosterlake.sources.files import MAX_FILES_PER_BATCH, Folder
+from rosterlake.sources.tables import Table
 from rosterlake.sources.warehouse import Warehouse
 
 INPUT_SCHEMAS = {
@@ -25,11 +29,28 @@ _IN_WAREHOUSE = {
 }
 
 
+def _kept_table(spark: SparkSession, data_dir: str, name: str) -> Table | None:
+    table = Warehouse(spark, data_dir).table(_IN_WAREHOUSE[name]) if name in _IN_WAREHOUSE else None
+    return table if table and table.exists() else None
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder of files.
 
     If ``data_dir`` is the root of a warehouse that keeps this table, the warehouse's current rows are read instead.
     """
-    if name in _IN_WAREHOUSE and (kept := Warehouse(spark, data_dir).table(_IN_WAREHOUSE[name])).exists():
+    if kept := _kept_table(spark, data_dir, name):
         return kept.read()
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame | None:
+    """Stream an append-only input from where it lies, or give None if it has too few files for so many ``batches``."""
+    if kept := _kept_table(spark, data_dir, name):
+        return kept.read_stream()
+    folder = Folder(spark, data_dir) / f"{name}.parquet"
+    files = folder.file_count("*.parquet")
+    if files < batches:
+        return None
+    reader = spark.readStream.option("maxFilesPerTrigger", min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
+    return reader.schema(INPUT_SCHEMAS[name]).parquet(folder.path)

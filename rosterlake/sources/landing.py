@@ -16,7 +16,7 @@ from rosterlake import schemas
 from rosterlake.functions.csv_records import DIALECT, ends_inside_quotes, field_count, reject_reason, split_records
 from rosterlake.functions.paths import LANDING_PREFIX, LANDING_SUFFIX
 from rosterlake.operators.sequences import Ordering, Previous, TotalBefore, scan
-from rosterlake.sources.files import Folder
+from rosterlake.sources.files import MAX_FILES_PER_BATCH, Folder
 from rosterlake.sources.scratch import materialize
 
 # Session setting: a file of up to this many bytes is split into records inside one task, without a shuffle.
@@ -24,7 +24,7 @@ WHOLE_FILE_BYTES_SETTING = "spark.rosterlake.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
 
 
-def stream_text(root: Folder, max_files_per_batch: int) -> DataFrame:
+def stream_text(root: Folder) -> DataFrame:
     """The text of every loadable file below ``root``, as a stream that hands out each file once and whole.
 
     Columns: ``file_name``, relative to the root; ``line_no``, from 1; ``line_text``; and ``block``. A file of usual
@@ -35,7 +35,7 @@ def stream_text(root: Folder, max_files_per_batch: int) -> DataFrame:
     options = {
         "recursiveFileLookup": True,
         "pathGlobFilter": "*" + LANDING_SUFFIX,
-        "maxFilesPerTrigger": max_files_per_batch,
+        "maxFilesPerTrigger": MAX_FILES_PER_BATCH,
         # By default Spark ignores a file that is a week older than the newest one it has seen.
         "maxFileAge": "36500d",
     }

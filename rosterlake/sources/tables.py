@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from rosterlake.sources.files import Folder, parquet_writer
+from rosterlake.sources.files import MAX_FILES_PER_BATCH, Folder, parquet_writer
 
 # After this many upserts the table is written whole again, which keeps reading it cheap.
 MAX_CHANGE_VERSIONS = 12
@@ -104,8 +104,8 @@ class Table:
 
     def read_stream(self) -> DataFrame:
         """The rows of an append-only table as a stream."""
-        reader = self.spark.readStream.schema(self.spec.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.folder.create().path)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
+        return reader.schema(self.spec.schema).parquet(self.folder.create().path)
 
     def written_as(self, label: str) -> DataFrame | None:
         """The rows that were written with this label, or None if no such write has finished."""

@@ -16,8 +16,6 @@ from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
 from rosterlake.streaming.runner import start_stream
 
-MAX_FILES_PER_BATCH = 20_000
-
 REJECTED_RECORDS = TableSpec(
     layers.AUDIT,
     "rejected_records",
@@ -49,7 +47,7 @@ def follow_landing_area(
         finally:
             batch.unpersist()
 
-    return start_stream(landing.stream_text(warehouse.root, MAX_FILES_PER_BATCH), warehouse, "ingest", load, every)
+    return start_stream(landing.stream_text(warehouse.root), warehouse, "ingest", load, every)
 
 
 def load_new_files(warehouse: Warehouse, loaded_at: datetime | None = None) -> None:

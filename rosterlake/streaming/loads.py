@@ -19,7 +19,6 @@ from rosterlake.operators.merge import unseen_rows, with_key_in
 from rosterlake.plans import models
 from rosterlake.plans.arrivals import announces_drop_file
 from rosterlake.schemas import BIGINT, BOOLEAN, TIME, schema_of
-from rosterlake.sources.inputs import read_input
 from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
 from rosterlake.streaming.runner import replay, start_stream
@@ -69,8 +68,6 @@ DISTINCT_RECORDS = TableSpec(
     StructType([*schemas.LANDING, *(StructField(name, BIGINT) for name in FINGERPRINT_FIELDS)]),
 )
 
-_WINDOW_INPUT = ["id", "email", "national_id", "_loaded_at"]
-
 
 def follow_load_windows(warehouse: Warehouse, loads: DataFrame, every: timedelta | None = None) -> StreamingQuery:
     """Keep volume and defect counts over sliding windows. The state grows by one small row every five minutes."""
@@ -166,28 +163,27 @@ def follow_bursts(warehouse: Warehouse, loads: DataFrame, every: timedelta | Non
 def stream_load_windows(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table into volume and defect counts over sliding ten-minute windows, and return them."""
     warehouse = Warehouse(spark, root)
-    replay(warehouse, follow_load_windows, read_input(spark, data_dir, "player_raw").select(*_WINDOW_INPUT))
+    replay(warehouse, follow_load_windows, data_dir, player_raw=["id", "email", "national_id", "_loaded_at"])
     return warehouse.table(LOAD_WINDOWS).read()
 
 
 def stream_drop_reloads(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table, pass each CSV record on once, and return all that was passed on."""
     warehouse = Warehouse(spark, root)
-    replay(warehouse, follow_distinct_records, read_input(spark, data_dir, "player_raw"))
+    replay(warehouse, follow_distinct_records, data_dir, player_raw=schemas.LANDING.names)
     return warehouse.table(DISTINCT_RECORDS).read().drop(*FINGERPRINT_FIELDS)
 
 
 def stream_notice_load_match(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the file notices beside the landing table, and return for each notice whether its file came in time."""
     warehouse = Warehouse(spark, root)
-    loads = read_input(spark, data_dir, "player_raw").select(*schemas.PROVENANCE_COLUMNS)
-    replay(warehouse, follow_notices, read_input(spark, data_dir, "file_notices"), loads)
+    inputs = {"file_notices": schemas.FILE_NOTICES.names, "player_raw": schemas.PROVENANCE_COLUMNS}
+    replay(warehouse, follow_notices, data_dir, **inputs)
     return warehouse.table(NOTICE_OUTCOMES).read()
 
 
 def stream_load_bursts(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table, and return the bursts in which a player was loaded at several times within hours."""
     warehouse = Warehouse(spark, root)
-    loads = read_input(spark, data_dir, "player_raw").select("id", *schemas.PROVENANCE_COLUMNS)
-    replay(warehouse, follow_bursts, loads)
+    replay(warehouse, follow_bursts, data_dir, player_raw=["id", *schemas.PROVENANCE_COLUMNS])
     return warehouse.table(LOAD_BURSTS).read().where("first_loaded_at < last_loaded_at")

@@ -20,7 +20,6 @@ from rosterlake.plans import models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.live_mart import LIVE_MART, refresh_mart
 from rosterlake.schemas import PROVENANCE_COLUMNS, TRACKED_COLUMNS
-from rosterlake.sources.inputs import read_input
 from rosterlake.sources.scratch import materialize
 from rosterlake.sources.tables import Table, TableSpec
 from rosterlake.sources.warehouse import Warehouse
@@ -104,26 +103,26 @@ def follow_alerts(warehouse: Warehouse, loads: DataFrame, every: timedelta | Non
 def stream_staging_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table into the live staging table, and return that."""
     warehouse = Warehouse(spark, root)
-    replay(warehouse, follow_staging, read_input(spark, data_dir, "player_raw"))
+    replay(warehouse, follow_staging, data_dir, player_raw=schemas.LANDING.names)
     return warehouse.table(LIVE_STAGING).read()
 
 
 def stream_status_history(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table into a history with a version for every load, and return that."""
     warehouse = Warehouse(spark, root)
-    replay(warehouse, follow_history, read_input(spark, data_dir, "player_raw").select(*_HISTORY_INPUT))
+    replay(warehouse, follow_history, data_dir, player_raw=_HISTORY_INPUT)
     return warehouse.table(LIVE_HISTORY).read().drop("_file_name", "_file_row")
 
 
 def stream_city_mart(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table into the live city mart, and return that."""
     warehouse = Warehouse(spark, root)
-    replay(warehouse, follow_mart, read_input(spark, data_dir, "player_raw").select(*_MART_INPUT))
+    replay(warehouse, follow_mart, data_dir, player_raw=_MART_INPUT)
     return warehouse.table(LIVE_MART).read().to(schemas.CITY_MART)
 
 
 def stream_compliance_alerts(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table through the compliance rules, and return all alerts raised."""
     warehouse = Warehouse(spark, root)
-    replay(warehouse, follow_alerts, read_input(spark, data_dir, "player_raw").select(*_ALERT_INPUT))
+    replay(warehouse, follow_alerts, data_dir, player_raw=_ALERT_INPUT)
     return warehouse.table(ALERTS).read()

@@ -1,17 +1,16 @@
 """Starting streams, and feeding a stored table through one."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
-from functools import partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake.plans.steps import side_by_side
 from rosterlake.sources.files import Folder, parquet_writer
+from rosterlake.sources.inputs import read_input, stream_input
 from rosterlake.sources.scratch import scratch_scope
 from rosterlake.sources.warehouse import Warehouse
 
@@ -66,30 +65,32 @@ def start_stream(
         return writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).start()
 
 
-def replay(
-    warehouse: Warehouse, follow: Callable[..., StreamingQuery], *tables: DataFrame, deliveries: int = DELIVERIES
-) -> None:
+def replay(warehouse: Warehouse, follow: Callable[..., StreamingQuery], data_dir: str, **inputs: Sequence[str]) -> None:
     """Build a stream's tables from rows that are stored already: ``follow(warehouse, *streams)`` gets every row once.
 
-    The rows are dealt into deliveries by their hash, so they arrive in no order of time. The stream is stopped
+    Each keyword names an input table and the columns to stream. Tables of several files are streamed from where they
+    lie. Spark cannot spread one file over batches, so any other is first dealt into deliveries. The stream is stopped
     after each delivery and restarted from its checkpoint for the next, and so can the replay itself be.
     """
-    feeds = [warehouse.root / "replay" / follow.__name__ / str(number) for number in range(len(tables))]
-    deals = (partial(_deal, rows, feed, deliveries) for rows, feed in zip(tables, feeds, strict=True))
-    side_by_side(warehouse.spark, *deals)
-    streams = [
-        warehouse.spark.readStream.schema(rows.schema).parquet((feed / "inbox").create().path, recursiveFileLookup=True)
-        for rows, feed in zip(tables, feeds, strict=True)
-    ]
-    for delivery in range(deliveries):
+    spark, streams, feeds = warehouse.spark, [], []
+    for name, columns in inputs.items():
+        stream = stream_input(spark, data_dir, name, DELIVERIES)
+        if stream is None:
+            feeds.append(warehouse.root / "replay" / follow.__name__ / name)
+            stream = _deal(read_input(spark, data_dir, name).select(*columns), feeds[-1])
+        streams.append(stream.select(*columns))
+    for delivery in range(DELIVERIES if feeds else 1):
         for feed in feeds:
             if (waiting := feed / "waiting" / f"delivery={delivery}").exists():
                 waiting.move_to(feed / "inbox" / str(delivery))
         follow(warehouse, *streams).awaitTermination()
 
 
-def _deal(rows: DataFrame, feed: Folder, deliveries: int) -> None:
+def _deal(rows: DataFrame, feed: Folder) -> DataFrame:
+    """Divide rows by their hash, and so in no order of time, and return the stream that deliveries will reach."""
     if not (feed / "waiting").exists():
-        dealt, delivery = feed.unpublished(), F.pmod(F.xxhash64("*"), deliveries)
+        dealt, delivery = feed.unpublished(), F.pmod(F.xxhash64("*"), DELIVERIES)
         parquet_writer(rows.withColumn("delivery", delivery)).partitionBy("delivery").save(dealt.path)
         dealt.move_to(feed / "waiting")
+    reader = rows.sparkSession.readStream.schema(rows.schema)
+    return reader.parquet((feed / "inbox").create().path, recursiveFileLookup=True)
