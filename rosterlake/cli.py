@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from rosterlake import layers
 from rosterlake.functions.times import utc_now
 from rosterlake.jobs import JOBS
-from rosterlake.plans import daily, extract
+from rosterlake.plans import arrivals, daily, extract
 from rosterlake.plans.build import build_models
 from rosterlake.plans.history import take_snapshot
 from rosterlake.plans.model_checks import TEST_RESULTS, check_models
@@ -71,6 +71,12 @@ def _load(options: Namespace) -> None:
     ingest.follow_landing_area(Warehouse(_spark(), options.root), every=options.every).awaitTermination()
 
 
+def _gate(options: Namespace) -> bool:
+    """Tell whether any row was loaded in the ten minutes before the clock, or since."""
+    gate = arrivals.drop_is_loaded if options.own_drop else arrivals.gate_is_open
+    return gate(_run(options).warehouse.table(layers.LANDING).read(), options.clock)
+
+
 def _build(options: Namespace) -> None:
     """Build all models from the landing table."""
     run = _run(options)
@@ -173,6 +179,9 @@ def _parser() -> ArgumentParser:
     )
     command(_extract, root, clock, source).add_argument("--span", choices=SPANS, default="last-day")
     command(_load, root, every)
+    command(_gate, root, clock).add_argument(
+        "--own-drop", action="store_true", help="ask instead whether the drop of this clock was loaded"
+    )
     command(_build, root, clock)
     command(_test, root)
     command(_snapshot, root, clock)

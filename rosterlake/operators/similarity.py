@@ -60,11 +60,16 @@ def close_texts(texts: DataFrame, block: Sequence[str], crowd: int, segments: in
     """
     as_shorter = _remainders(texts, block, segments, _GROWTHS[:1])
     as_longer = _remainders(texts, block, segments, _GROWTHS)
-    refinable = as_shorter.where(F.length("_text") > segments)
+    refinable = as_longer.where(F.length("_text") > segments)
     crowded = materialize(refinable.groupBy("_remainder").count().where(F.col("count") > crowd))
+    is_last_pass = crowded.isEmpty()
+
+    def sparse(remainders: DataFrame) -> DataFrame:
+        return remainders if is_last_pass else remainders.join(crowded, "_remainder", "left_anti")
+
     pairs = (
-        as_shorter.join(crowded, "_remainder", "left_anti")
-        .join(as_longer.withColumnRenamed("_text", "_other"), ["_remainder", *block])
+        sparse(as_shorter)
+        .join(sparse(as_longer).withColumnRenamed("_text", "_other"), ["_remainder", *block])
         .where("_text != _other")
         .select(
             *block,
@@ -74,7 +79,7 @@ def close_texts(texts: DataFrame, block: Sequence[str], crowd: int, segments: in
         )
         .where("edit_distance > 0")
     )
-    if crowded.isEmpty():
+    if is_last_pass:
         return pairs
     in_crowds = materialize(as_longer.join(crowded, "_remainder", "left_semi").drop("_remainder").distinct())
     return pairs.union(close_texts(in_crowds, block, crowd, 2 * segments))

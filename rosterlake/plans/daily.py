@@ -17,6 +17,7 @@ from rosterlake.functions.paths import drop_name
 from rosterlake.functions.times import instant
 from rosterlake.operators import scd2
 from rosterlake.operators.checks import CheckReport
+from rosterlake.operators.merge import high_watermark
 from rosterlake.plans import models
 from rosterlake.plans.arrivals import drop_is_loaded, gate_is_open
 from rosterlake.plans.build import build_models
@@ -25,15 +26,18 @@ from rosterlake.plans.extract import extract_from_last_success, extract_last_day
 from rosterlake.plans.history import take_snapshot
 from rosterlake.plans.model_checks import check_models
 from rosterlake.plans.steps import Run, side_by_side
-from rosterlake.schemas import TRACKED_COLUMNS
+from rosterlake.schemas import TIME, TRACKED_COLUMNS, schema_of
 from rosterlake.sources.accounts import AccountSource, ExportedAccounts
 from rosterlake.sources.inputs import read_input
+from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
 from rosterlake.streaming.ingest import load_new_files
 
 # How long after its clock the drop of a replayed day counts as loaded.
 LOAD_LAG = timedelta(minutes=5)
 
+RELEASE_LOG = TableSpec(layers.CONTROL, "releases", schema_of(["run_clock"], run_clock=TIME))
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -95,7 +99,10 @@ def run_day(run: Run, source: AccountSource, loaded_at: datetime | None = None,
 
 def release(dev: Run, prod: Run, landing: DataFrame) -> bool:
     """Build and test in ``dev``; only after a pass build, test and snapshot in ``prod``. Tell whether that happened."""
-    return build_and_test(dev, landing).passed and transform(prod, landing).snapshot_ran
+    passed = build_and_test(dev, landing).passed and transform(prod, landing).snapshot_ran
+    if passed:
+        prod.warehouse.table(RELEASE_LOG).append_records([(prod.clock,)])
+    return passed
 
 
 def daily_run_end_to_end(
@@ -165,8 +172,7 @@ def validate_then_promote(
     """Make a release at each clock through ``dev`` to ``prod``, and return the mart that production ends up with."""
     environments, loads = Warehouse(spark, root), read_input(spark, data_dir, "player_raw")
     dev, prod = environments.environment("dev"), environments.environment("prod")
-    published_clock = None
     for clock in clocks:
-        if release(Run(dev, clock), Run(prod, clock), models.loaded_before(loads, clock, untimed=False)):
-            published_clock = clock
+        release(Run(dev, clock), Run(prod, clock), models.loaded_before(loads, clock, untimed=False))
+    published_clock = high_watermark(prod.table(RELEASE_LOG).read(), "run_clock")
     return prod.table(layers.CITY_MART).read().withColumn("published_clock", instant(published_clock))

@@ -28,7 +28,7 @@ class CodeTable(NamedTuple):
     default: int
 
 
-# The regulator's numeric codes. An open account's code depends on whether the holder's identity was verified.
+# The source's category values and their numeric codes. An open account's code depends on whether it is verified.
 OPEN, SUSPENDED, BLOCKED = "ABIERTO", "SUSPENDIDO", "BLOQUEADO"
 DOCUMENT_TYPES = CodeTable({"PASAPORTE": 1, "EXTRANJERIA": 2, "DNI": 3}, default=1)
 CURRENCIES = CodeTable({"USD": 4, "PEN": 14}, default=14)

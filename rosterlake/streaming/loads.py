@@ -21,7 +21,7 @@ from rosterlake.plans.arrivals import announces_drop_file
 from rosterlake.schemas import BIGINT, BOOLEAN, TIME, schema_of
 from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
-from rosterlake.streaming.runner import replay, start_stream
+from rosterlake.streaming.runner import replay, small_state, start_stream
 
 WINDOW_LENGTH, WINDOW_SLIDE = "10 minutes", "5 minutes"
 
@@ -78,9 +78,9 @@ def follow_load_windows(warehouse: Warehouse, loads: DataFrame, every: timedelta
         F.count_if(is_blank("national_id")).alias("no_document_rows"),
     )
     changed = figures.selectExpr("*", "window.start AS window_start", "window.end AS window_end")
-    table = warehouse.table(LOAD_WINDOWS)
+    table, settings = warehouse.table(LOAD_WINDOWS), small_state()
     # No label: a replayed batch must run again to commit its state, and then upserts the same rows.
-    return start_stream(changed, warehouse, LOAD_WINDOWS.name, lambda batch, _: table.upsert(batch), every)
+    return start_stream(changed, warehouse, LOAD_WINDOWS.name, lambda batch, _: table.upsert(batch), every, settings)
 
 
 def follow_distinct_records(warehouse: Warehouse, loads: DataFrame, every: timedelta | None = None) -> StreamingQuery:

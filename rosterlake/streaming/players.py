@@ -23,7 +23,7 @@ from rosterlake.schemas import PROVENANCE_COLUMNS, TRACKED_COLUMNS
 from rosterlake.sources.scratch import materialize
 from rosterlake.sources.tables import Table, TableSpec
 from rosterlake.sources.warehouse import Warehouse
-from rosterlake.streaming.runner import replay, start_stream
+from rosterlake.streaming.runner import large_state, replay, start_stream
 
 LIVE_STAGING = TableSpec("silver", "stg_player_data_live", schemas.STAGING, key=("player_id",), nulls_match=True)
 LIVE_HISTORY = TableSpec(
@@ -48,8 +48,9 @@ def follow_staging(
     """Keep the staging model current. The state holds each id's latest row, so a batch costs only its own rows."""
     latest = loads.groupBy("id").agg(F.max_by(F.struct("*"), models.load_order()).alias("row")).select("row.*")
     changed, table = models.staged(models.typed(latest), clock), warehouse.table(LIVE_STAGING)
+    settings = large_state(warehouse.spark)
     # No label: a replayed batch must run again to commit its state, and then upserts the same rows.
-    return start_stream(changed, warehouse, LIVE_STAGING.name, lambda batch, _: table.upsert(batch), every)
+    return start_stream(changed, warehouse, LIVE_STAGING.name, lambda batch, _: table.upsert(batch), every, settings)
 
 
 def _add_versions(history: Table, loads: DataFrame, label: str) -> None:

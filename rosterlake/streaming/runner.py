@@ -1,6 +1,6 @@
 """Starting streams, and feeding a stored table through one."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import timedelta
 from threading import Lock
@@ -16,29 +16,40 @@ from rosterlake.sources.warehouse import Warehouse
 
 DELIVERIES = 3
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _starting = Lock()
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings when it starts. Within, those that the session leaves open are these."""
+def small_state() -> dict[str, str]:
+    """Settings for a state that does not grow with the data. Every partition of a state costs a commit per batch."""
+    return {"spark.sql.shuffle.partitions": "4"}
+
+
+def large_state(spark: SparkSession) -> dict[str, str]:
+    """Settings that keep a state in RocksDB instead of the heap, unless the session has chosen for itself."""
     defaults = {
-        # State grows with the players, so it is kept on disk instead of the heap.
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
-        # Spark would otherwise start one task for each file of a batch, just to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
+    return {name: spark.conf.get(name, default) for name, default in defaults.items()}
+
+
+@contextmanager
+def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """A stream has no settings of its own, but keeps those that the session has when it starts."""
     with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in unset:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def start_stream(
@@ -47,6 +58,7 @@ def start_stream(
     name: str,
     apply_batch: Callable[[DataFrame, str], object],
     every: timedelta | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Hand each micro-batch to ``apply_batch``, with a label that stays the same if the batch is replayed.
 
@@ -61,7 +73,10 @@ def start_stream(
 
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
     writer = stream.writeStream.outputMode("update").foreachBatch(labelled).trigger(**trigger)
-    with _stream_defaults(stream.sparkSession):
+    # By default Spark starts one task for each file of a batch, just to look up its size.
+    cores = str(warehouse.spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    with _changed_settings(warehouse.spark, {**listing, **(settings or {})}):
         return writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).start()
 
 

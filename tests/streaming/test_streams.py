@@ -104,3 +104,10 @@ def test_a_stream_that_keeps_running_picks_up_new_rows(spark, warehouse):
     finally:
         stream.stop()
     assert_rows(warehouse.table(players.ALERTS).read().select("player_id"), [("1",), ("2",)])
+
+
+@pytest.mark.parametrize("follow", [loads.follow_load_windows, players.follow_staging])
+def test_starting_a_stream_leaves_the_session_as_it_was(spark, warehouse, follow):
+    before = spark.conf.getAll
+    follow(warehouse, warehouse.table(layers.LANDING).read_stream()).awaitTermination()
+    assert spark.conf.getAll == before

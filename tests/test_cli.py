@@ -14,7 +14,9 @@ def test_the_steps_of_a_day_can_be_run_one_by_one(warehouse, tmp_path, capsys):
     root, clock = ["--root", warehouse.root.path], ["--clock", "2025-06-30T19:00-05:00"]
     assert main(["extract", *root, *clock, "--data", inputs]) == 0
     assert warehouse.drops.names() == ["dwh_player_20250701_000000"]
-    for command in (["load"], ["build", *clock], ["test"], ["snapshot", *clock], ["follow", "alerts"]):
+    gates = [["gate"], ["gate", "--own-drop", *clock]]
+    assert [main([*gate, *root]) for gate in gates] == [1, 1]
+    for command in (["load"], *gates, ["build", *clock], ["test"], ["snapshot", *clock], ["follow", "alerts"]):
         assert main([*command, *root]) == 0
     assert main(["show", layers.HISTORY.name, *root]) == 0
     assert capsys.readouterr().out.endswith("1 rows\n")
