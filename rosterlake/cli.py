@@ -118,7 +118,7 @@ def _follow(options: Namespace) -> None:
 def _show(options: Namespace) -> None:
     """Print the size and the first rows of a table."""
     rows = Warehouse(_spark(), options.root).table(TABLES[options.table]).read()
-    rows.show()
+    rows.show(truncate=60)
     print(f"{rows.count()} rows")
 
 
@@ -138,7 +138,7 @@ def _job(options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
-        result.show()
+        result.show(truncate=60)
 
 
 def _clock(text: str) -> datetime:

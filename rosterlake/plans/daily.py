@@ -4,6 +4,7 @@ Every step is safe to repeat and keeps its state in the warehouse. So a run that
 starting it again with the same clock.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
@@ -33,6 +34,8 @@ from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
 from rosterlake.streaming.ingest import load_new_files
 
+log = logging.getLogger(__name__)
+
 # How long after its clock the drop of a replayed day counts as loaded.
 LOAD_LAG = timedelta(minutes=5)
 
@@ -68,6 +71,7 @@ def build_and_test(run: Run, landing: DataFrame) -> CheckReport:
     """Publish all models, then test them. A failed test leaves them published and files a failure notice."""
     run.step("build", lambda: build_models(run.warehouse, landing, run.clock))
     tests = run.step("test", lambda: check_models(run.warehouse))
+    log.info("data tests %s", tests.verdict)
     if not tests.passed:
         run.report_failure("test", tests.verdict)
     return tests

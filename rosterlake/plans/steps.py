@@ -6,6 +6,7 @@ from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import count
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -49,17 +50,16 @@ class Run:
 
     def step[Result](self, name: str, action: Callable[[], Result]) -> Result:
         """Run an action that is safe to repeat. If its last retry fails too, report that once and raise."""
-        for attempt in range(1, self.policy.retries + 1):
+        for attempt in count(1):
+            log.info("run at %s: %s, attempt %d", self.clock, name, attempt)
             try:
                 return action()
             except Exception as error:
-                log.warning("attempt %d of step %s failed: %s", attempt, name, error)
-                time.sleep(self.policy.delay.total_seconds())
-        try:
-            return action()
-        except Exception as error:
-            self.report_failure(name, f"{type(error).__name__}: {error}")
-            raise
+                if attempt > self.policy.retries:
+                    self.report_failure(name, f"{type(error).__name__}: {error}")
+                    raise
+                log.warning("%s failed and will be tried again: %s", name, error)
+            time.sleep(self.policy.delay.total_seconds())
 
     def report_failure(self, step: str, error: str) -> None:
         """Pass a notice to the policy's listener and add it to the table of failure notices."""
