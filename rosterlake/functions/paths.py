@@ -33,7 +33,7 @@ def is_loadable(path: Column) -> Column:
 
 def parent_folder(path: Column | str) -> Column:
     """The path up to but without its last slash; empty if it has none."""
-    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
 
 
 def extraction_stamp(path: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""All entry points that run on a folder of input tables, by name."""
+"""All jobs by name. A job is any function of these modules whose first parameters are ``spark`` and ``data_dir``."""
 
 import inspect
 from collections.abc import Callable

@@ -36,12 +36,15 @@ def coverage_segments(windows: DataFrame, start: str, end: str, until: datetime)
     )
 
 
-def with_segment(points: DataFrame, time: str, segments: DataFrame) -> DataFrame:
-    """Attach to each row the disjoint segment that holds its ``time``, or nulls, by an equi-join on the day."""
-    start, end, moment = F.col("segment_start"), F.col("segment_end"), F.col(time)
-    by_day = segments.withColumn("_day", F.explode(F.sequence(day_number(start), day_number(end))))
-    holds_point = [day_number(moment) == F.col("_day"), moment >= start, moment < end]
-    return points.join(by_day, holds_point, "left").drop("_day")
+def join_windows(points: DataFrame, time: str, windows: DataFrame, start: str, end: str, how: str) -> DataFrame:
+    """Join each row to the half-open windows that hold its ``time``, by an equi-join on the day.
+
+    The work per row is the number of windows that touch its day, which suits the windows of scheduled runs.
+    """
+    start_at, end_at, moment = F.col(start), F.col(end), F.col(time)
+    days = F.explode(F.sequence(day_number(start_at), day_number(end_at)))
+    holds_point = [day_number(moment) == F.col("_day"), moment >= start_at, moment < end_at]
+    return points.join(windows.where(start_at < end_at).withColumn("_day", days), holds_point, how).drop("_day")
 
 
 def sum_points_in_intervals(intervals: DataFrame, points: DataFrame, key: str) -> DataFrame:
@@ -73,4 +76,5 @@ def sum_points_in_intervals(intervals: DataFrame, points: DataFrame, key: str) -
             )
         )
 
-    return per_sequence(events, key, ["time", "side"], sweep).select("interval.*", "weight", "first_time")
+    swept = per_sequence(events, key, ["time", "side", "interval"], sweep)
+    return swept.select("interval.*", "weight", "first_time")

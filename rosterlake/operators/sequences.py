@@ -34,26 +34,36 @@ class Ordering:
 
 
 @dataclass(frozen=True)
-class Previous:
-    """The nearest non-null ``value`` before a row; null if there is none."""
+class Look(ABC):
+    """What a row learns about the ``value`` of the rows on one side of it."""
 
     value: Column
 
+    @abstractmethod
     def within_slice(self, column: str, window: WindowSpec) -> Column:
-        return F.expr(f"lag({column}) IGNORE NULLS").over(window)
+        """The answer as far as the row's own slice gives it."""
 
+    @abstractmethod
     def of_slice(self, column: str, position: Column) -> Column:
-        return F.max_by(column, F.when(F.col(column).isNotNull(), position))
+        """The aggregate that stands for a whole slice when other slices look at it."""
 
     def combine(self, within_slice: Column, from_other_slices: Column) -> Column:
+        """The whole answer. By default other slices count only if the row's own has none."""
         return F.coalesce(within_slice, from_other_slices)
 
 
-@dataclass(frozen=True)
-class Following:
-    """The nearest non-null ``value`` after a row; null if there is none."""
+class Previous(Look):
+    """The nearest non-null ``value`` before a row; null if there is none."""
 
-    value: Column
+    def within_slice(self, column: str, window: WindowSpec) -> Column:
+        return F.expr(f"lag({column}) IGNORE NULLS").over(window)
+
+    def of_slice(self, column: str, position: Column) -> Column:
+        return F.max_by(column, F.when(F.col(column).isNotNull(), position))
+
+
+class Following(Look):
+    """The nearest non-null ``value`` after a row; null if there is none."""
 
     def within_slice(self, column: str, window: WindowSpec) -> Column:
         return F.expr(f"lead({column}) IGNORE NULLS").over(window)
@@ -61,16 +71,10 @@ class Following:
     def of_slice(self, column: str, position: Column) -> Column:
         return F.min_by(column, F.when(F.col(column).isNotNull(), position))
 
-    def combine(self, within_slice: Column, from_other_slices: Column) -> Column:
-        return F.coalesce(within_slice, from_other_slices)
-
 
-@dataclass(frozen=True)
-class TotalBefore:
+class TotalBefore(Look):
     """The sum of ``value`` over the rows before a row; 0 if there are none."""
 
-    value: Column
-
     def within_slice(self, column: str, window: WindowSpec) -> Column:
         return F.zeroifnull(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
@@ -110,7 +114,7 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).count()
 
 
-def scan(rows: DataFrame, ordering: Ordering, **looks: Previous | Following | TotalBefore) -> DataFrame:
+def scan(rows: DataFrame, ordering: Ordering, **looks: Look) -> DataFrame:
     """Add one column per keyword: ``scan(rows, ordering, valid_to=Following(col("valid_from")))``."""
     values = {f"_value_{name}": look.value for name, look in looks.items()}
     prepared = rows.withColumns(values)

@@ -16,7 +16,9 @@ _SIGHTINGS = 200
 
 def shuffle_width(rows: DataFrame) -> int:
     """The number of partitions that a shuffle of ``rows`` starts with."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    adaptive_width = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive_width or settings.get("spark.sql.shuffle.partitions"))
 
 
 def hot_key_filter(rows: DataFrame, key: str) -> Column | None:

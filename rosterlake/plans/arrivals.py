@@ -123,9 +123,15 @@ def reconcile_files(notices: DataFrame, loads: DataFrame) -> DataFrame:
         .groupBy(F.col("object_key").alias("file_name"))
         .agg(F.count_distinct("notice_id").alias("notices"), F.min("event_time").alias("first_notice_at"))
     )
-    loaded = loads.groupBy(F.col("_file_name").alias("file_name")).agg(
-        F.count("*").alias("loaded_rows"),
-        F.count_distinct("_file_row").alias("distinct_lines"),
+    # A file's row numbers are dense, so they are shuffled as bits, 64 to a word, and not one by one.
+    words = loads.groupBy("_file_name", F.shiftright("_file_row", 6)).agg(
+        F.count("*").alias("rows"),
+        F.expr("bit_or(shiftleft(1L, int(_file_row & 63))) AS lines"),
+        F.min("_loaded_at").alias("_loaded_at"),
+    )
+    loaded = words.groupBy(F.col("_file_name").alias("file_name")).agg(
+        F.sum("rows").alias("loaded_rows"),
+        F.sum(F.bit_count("lines")).alias("distinct_lines"),
         F.min("_loaded_at").alias("first_loaded_at"),
     )
     rows = F.col("loaded_rows")

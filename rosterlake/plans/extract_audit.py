@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake import layers, schemas
-from rosterlake.functions.paths import drop_name
+from rosterlake.functions.paths import drop_name, parent_folder
 from rosterlake.functions.text import empty_to_null
-from rosterlake.operators.intervals import coverage_segments, with_segment
+from rosterlake.operators.intervals import coverage_segments, join_windows
 from rosterlake.plans import models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.extract import successful, wanted_accounts
@@ -25,10 +25,14 @@ def _extracted_segments(runs: DataFrame, clock: datetime) -> DataFrame:
     return coverage_segments(successful(runs), "window_start", "window_end", clock)
 
 
+def _with_segment(accounts: DataFrame, segments: DataFrame) -> DataFrame:
+    return join_windows(accounts, "created_date", segments, "segment_start", "segment_end", "left")
+
+
 def coverage(runs: DataFrame, accounts: DataFrame, clock: datetime) -> DataFrame:
     """The stretches of sign-up time that equally many successful runs covered, with the accounts created in each."""
     segments = _extracted_segments(runs, clock)
-    placed = with_segment(accounts.select("created_date"), "created_date", segments)
+    placed = _with_segment(accounts.select("created_date"), segments)
     return segments.join(placed.groupBy("segment_start").count(), "segment_start", "left").selectExpr(
         "segment_start", "segment_end", "covering AS runs_covering", "zeroifnull(count) AS accounts"
     )
@@ -39,10 +43,28 @@ def missed_accounts(accounts: DataFrame, known_ids: DataFrame, runs: DataFrame,
     missed = accounts.join(known_ids.toDF("id").distinct(), "id", "left_anti")
     covering = F.zeroifnull("covering")
     reason = F.when(covering == 0, "never_extracted").otherwise("not_loaded")
-    placed = with_segment(missed, "created_date", _extracted_segments(runs, clock))
+    placed = _with_segment(missed, _extracted_segments(runs, clock))
     return placed.select(*accounts.columns, covering.alias("covering_runs"), reason.alias("reason"))
 
 
+def completeness_by_run(runs: DataFrame, accounts: DataFrame, loads: DataFrame) -> DataFrame:
+    """For each successful run, how many accounts of its window did and did not arrive in a file of its own drop."""
+    windows = successful(runs).select("run_id", "output_path", "window_start", "window_end")
+    due = join_windows(accounts, "created_date", windows, "window_start", "window_end", "inner")
+    arrived = loads.select(parent_folder("_file_name").alias("output_path"), "id", F.lit(True).alias("arrived"))
+    counts = (
+        due.join(arrived.distinct(), ["output_path", "id"], "left")
+        .groupBy("run_id")
+        .agg(F.count("*").alias("due_accounts"), F.count("arrived").alias("loaded_accounts"))
+    )
+    return (
+        windows.join(counts, "run_id", "left")
+        .fillna(0, ["due_accounts", "loaded_accounts"])
+        .select("run_id", "output_path", "due_accounts", "loaded_accounts")
+        .withColumn("missing_accounts", F.col("due_accounts") - F.col("loaded_accounts"))
+    )
+
+
 def drifted_values(users: DataFrame, loads: DataFrame) -> DataFrame:
     """One row per player and value that differs between the latest load and the source. Empty text counts as null."""
     in_warehouse = (empty_to_null(F.col(name).cast("string")) for name in DRIFT_COLUMNS)
@@ -76,6 +98,12 @@ def recover_missed_accounts(
     return missed.selectExpr("id AS player_id", "created_date", "covering_runs", "reason")
 
 
+def drop_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each drop against the source, account by account, which shows the loads that stopped halfway."""
+    accounts, loads = read_input(spark, data_dir, "source_users"), read_input(spark, data_dir, "player_raw")
+    return completeness_by_run(read_input(spark, data_dir, "extract_runs"), wanted_accounts(accounts), loads)
+
+
 def source_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the values that changed in the source after their last extraction."""
     return drifted_values(read_input(spark, data_dir, "source_users"), read_input(spark, data_dir, "player_raw"))

@@ -6,7 +6,7 @@ import pytest
 from rosterlake import layers
 from rosterlake.plans import extract
 from rosterlake.plans.clocks import AS_OF
-from rosterlake.plans.extract_audit import recover_missed_accounts
+from rosterlake.plans.extract_audit import drop_completeness, recover_missed_accounts
 from rosterlake.sources.accounts import AccountSource, ExportedAccounts
 from rosterlake.sources.drops import read_drops
 from tests.support import account, assert_rows, at, files_below, load, write_inputs
@@ -88,3 +88,12 @@ def test_a_catch_up_drop_holds_the_missed_accounts_if_there_are_any(spark, wareh
     folders = [warehouse.drops / name for name in warehouse.drops.names()]
     assert len(folders) == len(missed)
     assert_rows(read_drops(spark, folders).select("id"), zip(missed))
+
+
+def test_a_load_that_stopped_halfway_shows_though_a_later_drop_made_up_for_it(spark, tmp_path):
+    window = {"window_start": at("2025-03-01"), "window_end": at("2025-05-01"), "run_status": "SUCCEEDED"}
+    runs = [window | {"run_id": number, "output_path": path} for number, path in enumerate(["cut", "whole", None])]
+    loads = [load(id, _file_name=f"{drop}/a.csv") for drop in ("cut", "whole") for id in ("march", "march", "stranger")]
+    loads.append(load("april", _file_name="whole/b.csv"))
+    inputs = write_inputs(tmp_path, source_users=ACCOUNTS, extract_runs=runs, player_raw=loads)
+    assert_rows(drop_completeness(spark, inputs), [(0, "cut", 2, 1, 1), (1, "whole", 2, 2, 0), (2, None, 2, 0, 2)])
