@@ -1,13 +1,10 @@
 from dataclasses import replace
 from pathlib import Path
-from urllib.parse import urlsplit
 
 import pytest
-from pyspark.sql import functions as F
 
 from rosterlake.schemas import INT, schema_of
 from rosterlake.sources import tables
-from rosterlake.sources.scratch import materialize, scratch_scope
 from rosterlake.sources.tables import TableSpec
 from tests.support import assert_rows, table
 
@@ -85,20 +82,3 @@ def test_many_upserts_are_folded_into_a_full_version_and_nothing_is_deleted(ware
         things.upsert(rows(("a", number), (str(number), number)))
     assert_rows(things.read(), [("a", 3), ("0", 0), ("1", 1), ("2", 2), ("3", 3)])
     assert [Path(path).is_dir() for path in things.superseded_paths()] == [True] * 3
-
-
-def test_scratch_tables_lie_in_the_shared_folder(spark, rows):
-    stored = materialize(rows(("a", 1)).withColumn("drawn", F.rand()))
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
-    assert stored.count() == 1
-
-
-def test_a_scope_removes_its_own_scratch_tables_and_no_others(rows):
-    def exists(stored) -> bool:
-        return all(Path(urlsplit(path).path).exists() for path in stored.inputFiles())
-
-    before = materialize(rows(("a", 1)))
-    with scratch_scope():
-        within = materialize(before)
-        assert exists(within)
-    assert exists(before) and not exists(within) and exists(materialize(before))

@@ -47,3 +47,11 @@ def test_any_job_can_be_listed_and_run_by_name(spark, tmp_path, capsys):
 def test_every_job_is_documented():
     listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     assert [name for name in JOBS if f"| `{name}`" not in listing] == []
+
+
+def test_a_release_goes_through_the_development_warehouse(spark, warehouse):
+    dev = warehouse.environment("dev")
+    warehouse.table(layers.LANDING).append(landing_rows(spark, load("1")))
+    assert main(["release", "--root", warehouse.root.path, "--dev-root", dev.root.path]) == 0
+    assert [environment.table(layers.DIMENSION).read().count() for environment in (dev, warehouse)] == [1, 1]
+    assert [environment.table(layers.HISTORY).exists() for environment in (dev, warehouse)] == [False, True]
