@@ -71,8 +71,9 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
             leaves = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch({"node": nodes.take(leaves), "parent": nodes.take(root[leaves])})
 
+    # All edges of a node must meet for the passes to end. It has few parents, however many children it has.
     pairs = edges.select("node", "parent")
-    return pairs.hint("rebalance", "node").mapInArrow(contract, pairs.schema.toNullable())
+    return pairs.repartition("node").mapInArrow(contract, pairs.schema.toNullable())
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -29,7 +29,9 @@ def distances(links: list[tuple[str, str]], start: str) -> dict[str, int]:
             return found
 
 
-def test_components_span_long_chains_and_many_partitions(spark, configure):
+@pytest.mark.parametrize("adaptive", [True, False])
+def test_components_span_long_chains_and_many_partitions(spark, configure, adaptive):
+    configure("spark.sql.adaptive.enabled", adaptive)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     links, expected = memberships(chain=200), {}
     for member, _ in links:
