@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterlake.operators.skew import join_lookup, with_group_totals
-from rosterlake.sources.scratch import materialize
+from rosterlake.sources.scratch import materialize, release
 
 # How many Arrow batches (10,000 edges each by default) a task contracts at a time.
 _BATCHES_PER_CONTRACTION = 200
@@ -35,7 +35,14 @@ def star_edges(memberships: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each node of the edges (``node``, ``parent``) its ``component``, named by its smallest node, and ``size``.
+    """Give each node of the edges (``node``, ``parent``) its ``component``, a smallest node, and its ``size``."""
+    forest = star_forest(edges)
+    roots = forest.select("parent").distinct().select("parent", "parent")
+    return with_group_totals(forest.union(roots).toDF("node", "component"), "component", size=F.count("*"))
+
+
+def star_forest(edges: DataFrame) -> DataFrame:
+    """One edge from each ``node`` to the smallest node that it is connected with, its ``parent``, unless it is that.
 
     This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
     whose passes grow with the logarithm of a component's size, not with its diameter. Its small-star step is
@@ -43,9 +50,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     forest = materialize(_contract_partitions(edges))
     while not _is_star_forest(forest):
-        forest = materialize(_contract_partitions(_large_star(forest)))
-    roots = forest.select("parent").distinct().select("parent", "parent")
-    return with_group_totals(forest.union(roots).toDF("node", "component"), "component", size=F.count("*"))
+        finished, forest = forest, materialize(_contract_partitions(_large_star(forest)))
+        release(finished)
+    return forest
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 from functools import cached_property
+from urllib.parse import quote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -40,6 +42,23 @@ class Folder:
         """The path from the top of its file system, without scheme and host."""
         return self._file_system.makeQualified(self._location).toUri().getPath()
 
+    def arrow_address(self) -> str:
+        """The folder as ``pyarrow.fs.FileSystem.from_uri`` takes it, for tasks that name their own files."""
+        address = urlsplit(self.qualified_path())
+        return f"{address.scheme.replace('s3a', 's3')}://{address.netloc}{quote(self.absolute_path())}"
+
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        with closing(self._file_system.open(self._location)) as stream:
+            return bytes(stream.readAllBytes())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at this path, which must be free. The file appears whole or not at all."""
+        draft = Folder(self.spark, self.path.rpartition("/")[0]).unpublished()
+        with closing(self._file_system.create(draft._location)) as stream:
+            stream.write(content)
+        draft.move_to(self)
+
     def exists(self) -> bool:
         """Whether a folder or file has this path."""
         return self._file_system.exists(self._location)

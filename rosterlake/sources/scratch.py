@@ -1,15 +1,17 @@
 """Working space on storage that all executors share, so that losing an executor loses no result."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.sources.files import Folder, TemporaryFolder, parquet_writer
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_folders: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -36,7 +38,9 @@ def materialize(rows: DataFrame) -> DataFrame:
         scope.callback(folder.discard)
     path = (folder / "rows").path
     parquet_writer(rows).save(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folders[table] = folder
+    return table
 
 
 @contextmanager
@@ -45,3 +49,15 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
+
+
+def distill(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the tables that it materialized on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build())
+
+
+def release(table: DataFrame) -> None:
+    """Remove a table that ``materialize`` or ``distill`` returned, once nothing will read it again."""
+    _folders.pop(table).discard()
