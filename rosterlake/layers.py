@@ -7,6 +7,7 @@ from rosterlake.sources.tables import TableSpec
 AUDIT = "audit"
 CONTROL = "control"
 LEARNED = "learned"
+LAYERS = ("raw", "bronze", "silver", "gold", AUDIT, CONTROL, LEARNED)
 
 EXTRACT_RUNS = TableSpec(CONTROL, "extract_runs", schemas.EXTRACT_RUNS)
 LANDING = TableSpec("raw", "player_data", schemas.LANDING)
@@ -20,4 +21,5 @@ DIMENSION = TableSpec("gold", "dim_players", schemas.DIMENSION)
 EXCEPTIONS = TableSpec("gold", "player_compliance_exceptions", schemas.EXCEPTIONS)
 CITY_MART = TableSpec("gold", "mart_players_por_ciudad", schemas.CITY_MART)
 
-CORE_TABLES = (EXTRACT_RUNS, LANDING, BRONZE, STAGING, INCREMENTAL, HISTORY, DIMENSION, EXCEPTIONS, CITY_MART)
+MODEL_TABLES = (BRONZE, STAGING, INCREMENTAL, DIMENSION, EXCEPTIONS, CITY_MART)
+CORE_TABLES = (EXTRACT_RUNS, LANDING, *MODEL_TABLES, HISTORY)

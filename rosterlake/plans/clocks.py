@@ -1,4 +1,4 @@
-"""The default clocks of the entry points. No job reads the time by itself, so every run can be repeated."""
+"""The default clocks of the entry points. Only live streams read the time, so every run can be repeated."""
 
 from datetime import datetime
 
@@ -12,3 +12,4 @@ PREVIOUS_BUILD = datetime(2025, 6, 1)
 PERIODIC_RUNS = (datetime(2025, 4, 1), datetime(2025, 5, 1), datetime(2025, 6, 1), datetime(2025, 6, 16), AS_OF)
 RELEASES = (datetime(2025, 5, 1), datetime(2025, 6, 1), AS_OF)
 DAILY_RUNS = (datetime(2025, 6, 29), datetime(2025, 6, 30), datetime(2025, 6, 30, 15), AS_OF)
+LIVE_REFRESHES = (*RELEASES, datetime(2025, 7, 2))

@@ -32,6 +32,7 @@ MART_SHARES = TableSpec(
     schemas.typed_schema(["id", *schemas.PROVENANCE_COLUMNS, "share", "withdrawn"], share=_SHARE, withdrawn=_SHARE),
     key=("id",),
     nulls_match=True,
+    sorted_by="id",
 )
 LIVE_MART = TableSpec(
     "gold",
@@ -62,7 +63,7 @@ def refresh_mart(warehouse: Warehouse, loads: DataFrame, clock: datetime, label:
     repeated, or that stopped between the two, counts nothing twice.
     """
     shares, mart = warehouse.table(MART_SHARES), warehouse.table(LIVE_MART)
-    changes = shares.upsert(_share_changes(shares.read(), loads, clock), label)
+    changes = shares.upsert(_share_changes(shares.read_near(loads), loads, clock), label)
     signed = changes.selectExpr("stack(2, share, 1, withdrawn, -1) AS (share, sign)").where("share IS NOT NULL")
     dated = F.col("dated_players")
     mean_tenure = F.try_divide(day_number(instant(clock)) * dated - F.col("sign_up_day_sum"), dated)

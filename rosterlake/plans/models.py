@@ -3,7 +3,7 @@
 Every job, batch or streaming, takes its idea of "latest row", "minor" or "reportable player" from here.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import MAXYEAR, datetime
 from functools import cache
 from typing import NamedTuple
@@ -97,6 +97,21 @@ def loaded_before(loads: DataFrame, clock: datetime, *, untimed: bool) -> DataFr
     return loads.where(earlier | F.col("_loaded_at").isNull() if untimed else earlier)
 
 
+def load_period(clocks: Sequence[datetime]) -> Column:
+    """The number, from 0, of the first clock after a load. Untimed loads go to the first, and late ones to the last."""
+    return sum((is_true(F.col("_loaded_at") >= instant(clock)).cast("int") for clock in clocks[:-1]), F.lit(0))
+
+
+def status_code() -> Column:
+    """The numeric code of a typed row's status."""
+    return _codes()["status_code"]
+
+
+def signs_up_after(clock: datetime) -> Column:
+    """Whether a typed row's sign-up lies in the future. Never null."""
+    return is_true(F.col("created_date") > instant(clock))
+
+
 @cache
 def _codes() -> dict[str, Column]:
     status, verified = F.col("regulatory_status"), F.col("verified")
@@ -139,7 +154,7 @@ def with_staging_columns(players: DataFrame, clock: datetime) -> DataFrame:
         "player_id": F.col("id"),
         "email": folded(email),
         "flag_email_invalido": lacks_at_sign(email),
-        "flag_fecha_futura": is_true(F.col("created_date") > instant(clock)),
+        "flag_fecha_futura": signs_up_after(clock),
     }
     return with_compliance_flags(players).withColumns(_codes() | cleaned)
 

@@ -124,3 +124,7 @@ CHECK_RULES = schema_of(
     min_value=BIGINT,
     max_value=BIGINT,
 )
+MODEL_RULES = StructType([StructField("model", TEXT), *CHECK_RULES])
+FILE_MANIFEST = schema_of(
+    "entry_id file_name written_at record_count".split(), entry_id=BIGINT, written_at=TIME, record_count=BIGINT
+)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from functools import cached_property
+from typing import NamedTuple
 from urllib.parse import quote, urlsplit
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -13,6 +15,16 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 MAX_FILES_PER_BATCH = 20_000
 
 
+class Size(NamedTuple):
+    """How much a folder holds."""
+
+    files: int
+    bytes: int
+
+    def __str__(self) -> str:
+        return f"{self.files} files, {self.bytes} bytes"
+
+
 class Folder:
     """A folder, existing or not, seen through the session's Hadoop configuration."""
 
@@ -21,19 +33,29 @@ class Folder:
         self.path = str(path).rstrip("/")
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        inside = Folder(self.spark, f"{self.path}/{name}")
+        inside._file_system = self._file_system
+        return inside
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        return Folder(self.spark, self.path.rpartition("/")[0])
+
     def qualified_path(self) -> str:
         """The path with its scheme and host."""
         return self._file_system.makeQualified(self._location).toString()
@@ -54,7 +76,7 @@ class Folder:
 
     def write_bytes(self, content: bytes) -> None:
         """Make a small file at this path, which must be free. The file appears whole or not at all."""
-        draft = Folder(self.spark, self.path.rpartition("/")[0]).unpublished()
+        draft = self.parent.unpublished()
         with closing(self._file_system.create(draft._location)) as stream:
             stream.write(content)
         draft.move_to(self)
@@ -63,15 +85,30 @@ class Folder:
         """Whether a folder or file has this path."""
         return self._file_system.exists(self._location)
 
+    def is_file(self) -> bool:
+        """Whether a file has this path."""
+        return self._file_system.isFile(self._location)
+
+    def size(self) -> Size:
+        """The files at or below this path, which must exist."""
+        summary = self._file_system.getContentSummary(self._location)
+        return Size(summary.getFileCount(), summary.getLength())
+
     def names(self) -> list[str]:
         """The sorted names directly inside; none if the folder does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._location))
+        return sorted(self._entries()) if self.exists() else []
 
-    def file_count(self, pattern: str) -> int:
-        """How many names directly inside match a glob; 0 if this is no folder."""
-        return len(self._file_system.globStatus((self / pattern)._location) or ())
+    def walk(self) -> Iterator[str]:
+        """The relative paths of all files below, hidden ones included."""
+        for name, is_folder in self._entries().items():
+            yield from (f"{name}/{path}" for path in (self / name).walk()) if is_folder else [name]
+
+    def _entries(self) -> dict[str, bool]:
+        """Whether each name inside is a folder. The listing leaves the JVM as text, not by several calls per entry."""
+        statuses, wrap = self._file_system.listStatus(self._location), self._java("scala.collection.immutable.ArraySeq")
+        arrays = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses), statuses
+        paths, descriptions = (filter(None, wrap.unsafeWrapArray(array).mkString("\0").split("\0")) for array in arrays)
+        return {path.rpartition("/")[2]: "; isDirectory=true;" in text for path, text in zip(paths, descriptions)}
 
     def create(self) -> Folder:
         """Make the folder and its parents unless they exist."""
@@ -91,13 +128,13 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
 
-class TemporaryFolder(Folder):
-    """A folder that is made on the spot under a random name, and removed at the latest when the application ends."""
+class OwnFolder(Folder):
+    """A folder that does not exist yet and that this run is about to make. No other kind of folder can be removed."""
 
-    def __init__(self, parent: Folder):
-        super().__init__(parent.spark, f"{parent.path}/scratch_{uuid.uuid4().hex}")
-        self.create()
-        self._file_system.deleteOnExit(self._location)
+    def __init__(self, parent: Folder, name: str):
+        super().__init__(parent.spark, f"{parent.path}/{name}")
+        if self.exists():
+            raise FileExistsError(self.path)
 
     def discard(self) -> None:
         """Remove the folder now."""
@@ -105,6 +142,15 @@ class TemporaryFolder(Folder):
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+class TemporaryFolder(OwnFolder):
+    """A folder that is made on the spot under a random name, and removed at the latest when the application ends."""
+
+    def __init__(self, parent: Folder):
+        super().__init__(parent, f"scratch_{uuid.uuid4().hex}")
+        self.create()
+        self._file_system.deleteOnExit(self._location)
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A Parquet writer that marks its success.
 

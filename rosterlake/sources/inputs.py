@@ -18,6 +18,7 @@ INPUT_SCHEMAS = {
     "player_stored": schemas.STORED_PLAYERS,
     "status_history": schemas.STATUS_HISTORY,
     "check_rules": schemas.CHECK_RULES,
+    "file_manifest": schemas.FILE_MANIFEST,
 }
 
 # The inputs that a warehouse keeps itself.
@@ -44,13 +45,17 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame | None:
-    """Stream an append-only input from where it lies, or give None if it has too few files for so many ``batches``."""
+def input_location(spark: SparkSession, data_dir: str, name: str) -> Folder:
+    """The file or folder that ``read_input`` reads."""
+    kept = _kept_table(spark, data_dir, name)
+    return kept.folder if kept else Folder(spark, data_dir) / f"{name}.parquet"
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str, batches: int) -> DataFrame:
+    """Stream an append-only folder from where it lies, with its present files spread over about so many ``batches``."""
     if kept := _kept_table(spark, data_dir, name):
         return kept.read_stream()
-    folder = Folder(spark, data_dir) / f"{name}.parquet"
-    files = folder.file_count("*.parquet")
-    if files < batches:
-        return None
-    reader = spark.readStream.option("maxFilesPerTrigger", min(math.ceil(files / batches), MAX_FILES_PER_BATCH))
+    folder = input_location(spark, data_dir, name)
+    files = sum(not entry.startswith(("_", ".")) for entry in folder.names())
+    reader = spark.readStream.option("maxFilesPerTrigger", min(math.ceil(files / batches) or 1, MAX_FILES_PER_BATCH))
     return reader.schema(INPUT_SCHEMAS[name]).parquet(folder.path)

@@ -1,19 +1,17 @@
 """Parquet tables that can be replaced, appended to and upserted while others read them.
 
 Plain Parquet takes no MERGE, and overwriting a folder destroys it before the new rows are safe. So every
-write here is one Spark job into a new numbered folder, and counts once Spark has marked it successful::
+write here is one Spark job into a new numbered folder, and a manifest names the folders that make up the table::
 
     gold/dim_players/table_version=00000007-full/
     silver/player_data_incremental/table_version=00000001-full/
     silver/player_data_incremental/table_version=00000002-changes/
 
-The table is its newest full version with the later ones applied. An upsert therefore writes only the keys
-it changes. A table takes one writer at a time, and no version is ever deleted by this library.
+An upsert therefore writes only the keys it changes. A table takes one writer at a time, and no write deletes anything.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -23,13 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
+from rosterlake.operators.key_ranges import near_keys_of
 from rosterlake.sources.files import MAX_FILES_PER_BATCH, Folder, parquet_writer
+from rosterlake.sources.versions import ADDED, CHANGES, FULL, MERGED, SETTLED, VERSION_COLUMN, Version, VersionLog
 
-# After this many upserts the table is written whole again, which keeps reading it cheap.
+# After this many upserts the rows that may still change are written whole again, which keeps reading them cheap.
 MAX_CHANGE_VERSIONS = 12
 
-_VERSION = "table_version"
-_VERSION_NAME = re.compile(rf"{_VERSION}=(\d+)-(full|added|changes)(?:-(\w+))?")
+# This many appends are merged into one version, as are this many such versions in turn.
+APPENDS_PER_MERGE = 32
+
+# Small pages let a reader of a sorted table skip all but a few thousand rows of each file.
+_SORTED_PAGE_ROWS = 2_000
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,7 @@ class TableSpec:
 
     ``key`` is needed for upserts only. As in SQL, a null key matches nothing unless ``nulls_match`` is set.
     If ``replaceable`` is given, an upsert replaces only stored rows that meet this SQL condition, which is never null.
+    ``sorted_by`` names the text column by which files are sorted for ``Table.read_near``.
     Without a ``schema`` the table takes that of the rows written to it.
     """
 
@@ -47,21 +51,15 @@ class TableSpec:
     key: tuple[str, ...] = ()
     nulls_match: bool = False
     replaceable: str | None = None
+    sorted_by: str | None = None
 
 
-@dataclass(frozen=True)
-class _Version:
-    folder: Folder
-    number: int
-    kind: str
-    label: str | None
-
-    def is_complete(self) -> bool:
-        return (self.folder / "_SUCCESS").exists()
+def _of_kind(kind: str, versions: list[Version]) -> list[Version]:
+    return [version for version in versions if version.kind == kind]
 
 
-def _changes_among(versions: list[_Version]) -> list[_Version]:
-    return [version for version in versions if version.kind == "changes"]
+def _unsettled(versions: list[Version]) -> list[Version]:
+    return [version for version in versions if version.kind != SETTLED]
 
 
 def from_records(spark: SparkSession, records: Iterable[tuple], schema: StructType) -> DataFrame:
@@ -82,45 +80,75 @@ class Table:
         self.spark = folder.spark
         self.folder = folder
         self.spec = spec
+        self.log = VersionLog(folder)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return any(version.is_complete() for version in reversed(self._versions()))
+        return bool(self.log.current())
 
     def read(self) -> DataFrame:
         """The rows as of now; later writes do not affect the result. Empty before the first write."""
-        versions, replaceable = self._current_versions(), self.spec.replaceable
-        if not replaceable or not _changes_among(versions):
+        versions, replaceable = self.log.current(), self.spec.replaceable
+        if not replaceable or not _of_kind(CHANGES, versions):
             return self._merged(versions)
-        return self._merged(versions).where(replaceable).union(self._rows_of(versions).where(f"NOT ({replaceable})"))
+        lasting = self._rows_of(versions).where(f"NOT ({replaceable})")
+        return self._merged(_unsettled(versions)).where(replaceable).union(lasting)
 
     def read_replaceable(self) -> DataFrame:
         """The current rows that an upsert may still replace."""
-        return self._merged(self._current_versions()).where(self.spec.replaceable or "true")
+        return self._merged(_unsettled(self.log.current())).where(self.spec.replaceable or "true")
 
     def read_with_replaced(self) -> DataFrame:
         """The current rows and some that they replaced. This needs no join, so it is the cheaper way to a maximum."""
-        return self._rows_of(self._current_versions())
+        return self._rows_of(self.log.current())
+
+    def read_near(self, batch: DataFrame) -> DataFrame:
+        """The current rows whose ``sorted_by`` value occurs in ``batch``, and few others. The rest is not read."""
+        return self.read().where(near_keys_of(batch, self.spec.sorted_by)) if self.exists() else self.read()
 
     def read_stream(self) -> DataFrame:
-        """The rows of an append-only table as a stream."""
+        """The rows of an append-only table as a stream: each committed row once, however its files are merged later."""
         reader = self.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=MAX_FILES_PER_BATCH)
-        return reader.schema(self.spec.schema).parquet(self.folder.create().path)
+        is_fed = self.log.follow(F.col("_metadata.file_path"))
+        return reader.schema(self.spec.schema).parquet(self.folder.path).where(is_fed)
+
+    def as_sql(self) -> str:
+        """A query that gives the rows of ``read`` to any Spark session, without this library."""
+        versions, columns = self.log.current(), ", ".join(f"`{name}`" for name in self.spec.schema.names)
+
+        def numbered(chosen: list[Version]) -> str:
+            paths = [(version.number, version.folder.qualified_path().replace("`", "``")) for version in chosen]
+            return " UNION ALL ".join(f"SELECT *, {number} AS _number FROM parquet.`{path}`" for number, path in paths)
+
+        query = f"SELECT {columns} FROM ({numbered(versions)}) AS older"
+        if changes := _of_kind(CHANGES, versions):
+            keys, equals = ", ".join(self.spec.key), "<=>" if self.spec.nulls_match else "="
+            newest = f"SELECT {keys}, max(_number) AS _replaced_in FROM ({numbered(changes)}) GROUP BY {keys}"
+            conditions = [f"older.{name} {equals} newest.{name}" for name in self.spec.key]
+            conditions += ["_number < _replaced_in", f"({self.spec.replaceable or 'true'})"]
+            query += f" ANTI JOIN ({newest}) AS newest ON {' AND '.join(conditions)}"
+        return query
+
+    def builds(self) -> list[tuple[str | None, DataFrame]]:
+        """The label and the rows of each full version that is still stored, oldest first."""
+        return [(version.label, self._rows_of([version])) for version in self.log.builds()]
 
     def written_as(self, label: str) -> DataFrame | None:
-        """The rows that were written with this label, or None if no such write has finished."""
-        for version in reversed(self._versions()):
-            if version.label == label and version.is_complete():
-                return self._rows_of([version])
-        return None
+        """The rows that were written with this label, none if they have expired, or None if there was no such write."""
+        version = self.log.labelled(label)
+        return version and self._rows_of([version] if version.folder.exists() else [])
 
     def replace(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table. If the write fails, the table stays as it was."""
-        return self._write(rows, "full", label)
+        return self._write(rows, FULL, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add ``rows`` to the table."""
-        return self._write(rows, "added", label)
+        while len(last := self.log.current()[-APPENDS_PER_MERGE:]) == APPENDS_PER_MERGE:
+            if len({(version.kind, version.writes) for version in last}) > 1 or last[0].kind not in (ADDED, MERGED):
+                break
+            self._merge(last)
+        return self._write(rows, ADDED, label)
 
     def replace_with_records(self, records: Iterable[tuple]) -> DataFrame:
         """``replace`` for a few rows of bookkeeping, given as tuples in the order of the table's schema."""
@@ -134,10 +162,14 @@ class Table:
         """Put ``rows`` in place of all replaceable rows that have one of their keys; new keys are added."""
         if not self.spec.key:
             raise ValueError(f"{self.spec.name} has no key to upsert on")
-        versions = self._current_versions()
-        if len(_changes_among(versions)) >= MAX_CHANGE_VERSIONS:
-            self.replace(self.read())
-        return self._write(rows, "changes" if versions else "full", label)
+        versions = self.log.current()
+        if len(_of_kind(CHANGES, versions)) >= MAX_CHANGE_VERSIONS:
+            settled = _of_kind(SETTLED, versions)
+            if self.spec.replaceable:
+                lasting = self._rows_of(_unsettled(versions)).where(f"NOT ({self.spec.replaceable})")
+                settled.append(self._store(lasting, SETTLED))
+            self.log.commit([*settled, self._store(self.read_replaceable(), FULL)])
+        return self._write(rows, CHANGES if versions else FULL, label)
 
     def seed(self, rows: DataFrame) -> Table:
         """Start the table from rows kept elsewhere, unless it has been started already."""
@@ -145,59 +177,57 @@ class Table:
             self.replace(rows)
         return self
 
-    def superseded_paths(self) -> list[str]:
-        """The folders older than the newest full version, which a retention policy may expire."""
-        current = self._current_versions()
-        return [version.folder.path for version in self._versions() if current and version.number < current[0].number]
-
-    def _versions(self) -> list[_Version]:
-        found = filter(None, map(_VERSION_NAME.fullmatch, self.folder.names()))
-        return [_Version(self.folder / name[0], int(name[1]), name[2], name[3]) for name in found]
+    def merge_small_files(self, small_bytes: int) -> None:
+        """Rewrite as one version the appended ones whose files are smaller than this on average. No row changes."""
+        versions = self.log.current()
+        sizes = {version: version.folder.size() for version in versions if version.kind in (ADDED, MERGED)}
+        small = [version for version, size in sizes.items() if size.bytes < small_bytes * (size.files - 1)]
+        if len(small) > 1 and not _of_kind(CHANGES, versions):
+            self._merge(small)
 
-    def _current_versions(self) -> list[_Version]:
-        current = []
-        for version in filter(_Version.is_complete, reversed(self._versions())):
-            current.append(version)
-            if version.kind == "full":
-                break
-        return current[::-1]
+    def _merge(self, appends: list[Version]) -> None:
+        tasks = sum(version.folder.size().bytes for version in appends) // 2**27 + 1
+        kept, writes = [v for v in self.log.current() if v not in appends], sum(v.writes for v in appends)
+        self.log.commit([*kept, self._store(self._rows_of(appends).coalesce(tasks), MERGED, writes=writes)])
 
     def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
         if label and (written := self.written_as(label)) is not None:
             return written
-        number = max((version.number for version in self._versions()), default=0) + 1
-        name = "-".join(filter(None, [f"{_VERSION}={number:08d}", kind, label]))
-        if not _VERSION_NAME.fullmatch(name):
-            raise ValueError(f"a label holds only letters, digits and underscores, not {label!r}")
         if self.spec.schema:
             rows = rows.to(self.spec.schema)
-        path = (self.folder / name).path
-        parquet_writer(rows).save(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        kept, version = [] if kind == FULL else self.log.current(), self._store(rows, kind, label)
+        self.log.commit([*kept, version])
+        return self.spark.read.schema(rows.schema).parquet(version.folder.path)
+
+    def _store(self, rows: DataFrame, kind: str, label: str | None = None, writes: int = 1) -> Version:
+        version, order = self.log.new_version(kind, label, writes), self.spec.sorted_by
+        options = {"parquet.page.row.count.limit": _SORTED_PAGE_ROWS} if order else {}
+        parquet_writer(rows.sortWithinPartitions(order) if order else rows).options(**options).save(version.draft.path)
+        return version
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
+    def _scan(self, versions: list[Version]) -> DataFrame:
         reader = self.spark.read.option("basePath", self.folder.path)
         if self.spec.schema:
-            reader = reader.schema(StructType([*self.spec.schema, StructField(_VERSION, StringType())]))
+            reader = reader.schema(StructType([*self.spec.schema, StructField(VERSION_COLUMN, StringType())]))
         return reader.parquet(*(version.folder.path for version in versions))
 
-    def _rows_of(self, versions: list[_Version]) -> DataFrame:
+    def _rows_of(self, versions: list[Version]) -> DataFrame:
         if versions:
-            return self._scan(versions).drop(_VERSION)
+            return self._scan(versions).drop(VERSION_COLUMN)
         if not self.spec.schema:
             raise FileNotFoundError(f"no table at {self.folder.path}")
         return self.spark.read.schema(self.spec.schema).parquet().where("false")
 
-    def _merged(self, versions: list[_Version]) -> DataFrame:
+    def _merged(self, versions: list[Version]) -> DataFrame:
         """The rows of the versions without those whose key a later upsert wrote again."""
-        changes = _changes_among(versions)
+        changes = _of_kind(CHANGES, versions)
         if not changes:
             return self._rows_of(versions)
-        number, last_change = F.substring_index(_VERSION, "-", 1).cast("int"), versions.index(changes[-1])
+        number, last_change = F.substring_index(VERSION_COLUMN, "-", 1).cast("int"), versions.index(changes[-1])
         newest = self._scan(changes).groupBy(*self.spec.key).agg(F.max(number).alias("replaced_in"))
         if not self.spec.nulls_match:
             newest = newest.dropna()
         same_key = [F.col(f"older.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in self.spec.key]
         older = self._scan(versions[:last_change]).alias("older")
         kept = older.join(newest.alias("newest"), [*same_key, number < F.col("replaced_in")], "left_anti")
-        return kept.drop(_VERSION).union(self._rows_of(versions[last_change:]))
+        return kept.drop(VERSION_COLUMN).union(self._rows_of(versions[last_change:]))

@@ -7,6 +7,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.functions.paths import LANDING_PREFIX
+from rosterlake.layers import LAYERS
 from rosterlake.sources.files import Folder
 from rosterlake.sources.scratch import scratch_folder
 from rosterlake.sources.tables import Table, TableSpec
@@ -35,6 +36,10 @@ class Warehouse:
         """The table ``<root>/<layer>/<name>``."""
         return Table(self.root / spec.layer / spec.name, spec)
 
+    def tables(self) -> list[Table]:
+        """Every table under the root, known by its place alone."""
+        return [self.table(TableSpec(layer, name)) for layer in LAYERS for name in (self.root / layer).names()]
+
     def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a report table with ``rows`` and return them as stored."""
         return self.table(TableSpec(layer, name)).replace(rows)

@@ -32,8 +32,8 @@ LOAD_DEADLINE = timedelta(minutes=10)
 BURST_GAP = timedelta(hours=6)
 
 
-def _table(name: str, key: tuple[str, ...] = (), **columns) -> TableSpec:
-    return TableSpec(AUDIT, name, schema_of(columns, **columns), key)
+def _table(name: str, key: tuple[str, ...] = (), sorted_by: str | None = None, **columns) -> TableSpec:
+    return TableSpec(AUDIT, name, schema_of(columns, **columns), key, sorted_by=sorted_by)
 
 
 LOAD_WINDOWS = _table(
@@ -43,10 +43,11 @@ LOAD_WINDOWS = _table(
     window_end=TIME,
     **dict.fromkeys(["loaded_rows", "null_id_rows", "invalid_email_rows", "no_document_rows"], BIGINT),
 )
-FILE_LOADS = _table("file_loads", object_key=schemas.TEXT, time=TIME, weight=BIGINT)
+FILE_LOADS = _table("file_loads", sorted_by="object_key", object_key=schemas.TEXT, time=TIME, weight=BIGINT)
 NOTICE_OUTCOMES = _table(
     "notice_outcomes",
-    key=("notice_id",),
+    key=("object_key", "notice_id"),
+    sorted_by="object_key",
     notice_id=BIGINT,
     object_key=schemas.TEXT,
     event_time=TIME,
@@ -57,6 +58,7 @@ NOTICE_OUTCOMES = _table(
 LOAD_BURSTS = _table(
     "load_bursts",
     key=("player_id",),
+    sorted_by="player_id",
     player_id=schemas.TEXT,
     first_loaded_at=TIME,
     last_loaded_at=TIME,
@@ -66,6 +68,7 @@ DISTINCT_RECORDS = TableSpec(
     "raw",
     "player_data_distinct",
     StructType([*schemas.LANDING, *(StructField(name, BIGINT) for name in FINGERPRINT_FIELDS)]),
+    sorted_by="_file_name",
 )
 
 
@@ -87,17 +90,14 @@ def follow_distinct_records(warehouse: Warehouse, loads: DataFrame, every: timed
     """Pass on each record once: rows that differ only in their load time are one record, however far apart.
 
     What was passed on is remembered by a fingerprint in the output table, not in a state store that would hold
-    every record for ever. A record can recur only in its own file, and file names start with the time of their
-    extract, so the batch's range of names lets Parquet statistics skip nearly all of that table.
+    every record for ever. A record can recur only in its own file, so only the rows of the batch's files are read.
     """
     passed_on = warehouse.table(DISTINCT_RECORDS)
     record = fingerprint(name for name in schemas.LANDING.names if name != "_loaded_at")
 
     def pass_on(batch: DataFrame, label: str) -> None:
-        first_file, last_file = batch.agg(F.min("_file_name"), F.max("_file_name")).first()
-        comparable = passed_on.read().where(F.col("_file_name").between(first_file, last_file))
         marked = batch.withColumn("record", record).select(*batch.columns, "record.*")
-        passed_on.append(unseen_rows(marked, comparable, FINGERPRINT_FIELDS), label)
+        passed_on.append(unseen_rows(marked, passed_on.read_near(batch), FINGERPRINT_FIELDS), label)
 
     return start_stream(loads, warehouse, DISTINCT_RECORDS.name, pass_on, every)
 
@@ -118,12 +118,13 @@ def follow_notices(
         counts = batch.where("notice_id IS NULL").groupBy("object_key", "time").agg(F.count("*").alias("weight"))
         arrived = batch.where("notice_id IS NOT NULL")
         files = file_loads.append(counts, label).select("object_key").union(arrived.select("object_key"))
-        known = with_key_in(outcomes.read(), files, "object_key").select("object_key", "event_time", "notice_id")
+        stored = with_key_in(outcomes.read_near(files), files, "object_key")
+        known = stored.select("object_key", "event_time", "notice_id")
         start = F.col("time")
         deadlines = arrived.union(known).distinct().select(
             "object_key", "notice_id", start.alias("start"), (start + interval(LOAD_DEADLINE)).alias("end")
         )
-        points = with_key_in(file_loads.read(), files, "object_key")
+        points = with_key_in(file_loads.read_near(files), files, "object_key")
         judged = sum_points_in_intervals(deadlines, points, "object_key").withColumn("overdue", F.col("weight") == 0)
         names = {"start": "event_time", "weight": "rows_in_time", "first_time": "first_loaded_at"}
         outcomes.upsert(judged.withColumnsRenamed(names), label)
@@ -150,7 +151,7 @@ def follow_bursts(warehouse: Warehouse, loads: DataFrame, every: timedelta | Non
 
     def extend(batch: DataFrame, label: str) -> None:
         arrived = batch.groupBy("player_id", time_slot(first, BURST_GAP).alias("slot")).agg(*span).drop("slot")
-        spans = arrived.unionByName(with_key_in(bursts.read(), batch, "player_id"))
+        spans = arrived.unionByName(with_key_in(bursts.read_near(batch), batch, "player_id"))
         numbered = spans.withColumn("starts", after_pause).withColumn("burst", F.count_if("starts").over(timeline))
         bursts.upsert(numbered.groupBy("player_id", "burst").agg(*span), label)
 
@@ -163,14 +164,14 @@ def follow_bursts(warehouse: Warehouse, loads: DataFrame, every: timedelta | Non
 def stream_load_windows(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table into volume and defect counts over sliding ten-minute windows, and return them."""
     warehouse = Warehouse(spark, root)
-    replay(warehouse, follow_load_windows, data_dir, player_raw=["id", "email", "national_id", "_loaded_at"])
+    replay(warehouse, follow_load_windows, data_dir, {"player_raw": ["id", "email", "national_id", "_loaded_at"]})
     return warehouse.table(LOAD_WINDOWS).read()
 
 
 def stream_drop_reloads(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table, pass each CSV record on once, and return all that was passed on."""
     warehouse = Warehouse(spark, root)
-    replay(warehouse, follow_distinct_records, data_dir, player_raw=schemas.LANDING.names)
+    replay(warehouse, follow_distinct_records, data_dir, {"player_raw": schemas.LANDING.names})
     return warehouse.table(DISTINCT_RECORDS).read().drop(*FINGERPRINT_FIELDS)
 
 
@@ -178,12 +179,12 @@ def stream_notice_load_match(spark: SparkSession, data_dir: str, *, root: str |
     """Stream the file notices beside the landing table, and return for each notice whether its file came in time."""
     warehouse = Warehouse(spark, root)
     inputs = {"file_notices": schemas.FILE_NOTICES.names, "player_raw": schemas.PROVENANCE_COLUMNS}
-    replay(warehouse, follow_notices, data_dir, **inputs)
+    replay(warehouse, follow_notices, data_dir, inputs)
     return warehouse.table(NOTICE_OUTCOMES).read()
 
 
 def stream_load_bursts(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table, and return the bursts in which a player was loaded at several times within hours."""
     warehouse = Warehouse(spark, root)
-    replay(warehouse, follow_bursts, data_dir, player_raw=["id", *schemas.PROVENANCE_COLUMNS])
+    replay(warehouse, follow_bursts, data_dir, {"player_raw": ["id", *schemas.PROVENANCE_COLUMNS]})
     return warehouse.table(LOAD_BURSTS).read().where("first_loaded_at < last_loaded_at")

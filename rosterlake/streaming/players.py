@@ -1,6 +1,7 @@
 """Streams that keep the player tables current while landing rows arrive, in any order and any number of times.
 
-Each ``follow_`` function takes a streaming DataFrame of landing rows, such as ``Table.read_stream`` gives.
+Each ``follow_`` function takes a streaming DataFrame of landing rows, such as ``Table.read_stream`` gives. One that
+takes a ``clock`` reads the time anew for each batch unless it is given one.
 """
 
 from datetime import datetime, timedelta
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rosterlake import layers, schemas
 from rosterlake.functions.rules import names_that_hold
+from rosterlake.functions.times import utc_now
 from rosterlake.operators.latest import first_per_key
 from rosterlake.operators.merge import unseen_rows
 from rosterlake.operators.sequences import Following, per_sequence, scan
@@ -31,9 +33,13 @@ LIVE_HISTORY = TableSpec(
     "player_status_live",
     schemas.typed_schema(["player_id", "valid_from", "valid_to", *TRACKED_COLUMNS, "_file_name", "_file_row"]),
     key=("player_id", "valid_from"),
+    sorted_by="player_id",
 )
 ALERTS = TableSpec(
-    layers.AUDIT, "compliance_alerts", schemas.typed_schema(["player_id", "reason", "_file_name", "_file_row"])
+    layers.AUDIT,
+    "compliance_alerts",
+    schemas.typed_schema(["player_id", "reason", "_file_name", "_file_row"]),
+    sorted_by="player_id",
 )
 
 # The landing columns that each stream needs. A micro-batch is not pruned by what is later done with it.
@@ -43,21 +49,23 @@ _MART_INPUT = _ALERT_INPUT + "email city currency verified gender regulatory_sta
 
 
 def follow_staging(
-    warehouse: Warehouse, loads: DataFrame, clock: datetime = AS_OF, every: timedelta | None = None
+    warehouse: Warehouse, loads: DataFrame, clock: datetime | None = None, every: timedelta | None = None
 ) -> StreamingQuery:
     """Keep the staging model current. The state holds each id's latest row, so a batch costs only its own rows."""
     latest = loads.groupBy("id").agg(F.max_by(F.struct("*"), models.load_order()).alias("row")).select("row.*")
-    changed, table = models.staged(models.typed(latest), clock), warehouse.table(LIVE_STAGING)
-    settings = large_state(warehouse.spark)
-    # No label: a replayed batch must run again to commit its state, and then upserts the same rows.
-    return start_stream(changed, warehouse, LIVE_STAGING.name, lambda batch, _: table.upsert(batch), every, settings)
+
+    def stage(changed: DataFrame, _: str) -> None:
+        # No label: a replayed batch must run again to commit its state, and then upserts the same players.
+        warehouse.table(LIVE_STAGING).upsert(models.staged(models.typed(changed), clock or utc_now()))
+
+    return start_stream(latest, warehouse, LIVE_STAGING.name, stage, every, large_state(warehouse.spark))
 
 
 def _add_versions(history: Table, loads: DataFrame, label: str) -> None:
     """Fit a batch's versions among the stored ones of its players; write only those that are new or end anew."""
     arrived = models.typed(loads).withColumnsRenamed({"id": "player_id", "_loaded_at": "valid_from"})
     earliest = arrived.groupBy("player_id").agg(F.min("valid_from").alias("earliest"))
-    stored = join_lookup(history.read(), earliest, "player_id", "inner")
+    stored = join_lookup(history.read_near(arrived), earliest, "player_id", "inner")
     affected = stored.where("valid_to IS NULL OR valid_to > earliest").drop("earliest")
     candidates = materialize(affected.unionByName(arrived.withColumn("is_new", F.lit(True)), allowMissingColumns=True))
 
@@ -77,12 +85,12 @@ def follow_history(warehouse: Warehouse, loads: DataFrame, every: timedelta | No
 
 
 def follow_mart(
-    warehouse: Warehouse, loads: DataFrame, clock: datetime = AS_OF, every: timedelta | None = None
+    warehouse: Warehouse, loads: DataFrame, clock: datetime | None = None, every: timedelta | None = None
 ) -> StreamingQuery:
     """Publish the city mart after each batch, taking back what a changed player counted for before."""
 
     def refresh(batch: DataFrame, label: str) -> None:
-        refresh_mart(warehouse, batch, clock, label)
+        refresh_mart(warehouse, batch, clock or utc_now(), label)
 
     return start_stream(loads.select(*_MART_INPUT), warehouse, LIVE_MART.name, refresh, every)
 
@@ -96,7 +104,7 @@ def follow_alerts(warehouse: Warehouse, loads: DataFrame, every: timedelta | Non
     )
 
     def raise_new(batch: DataFrame, label: str) -> None:
-        alerts.append(unseen_rows(batch, alerts.read(), ["player_id", "reason"]), label)
+        alerts.append(unseen_rows(batch, alerts.read_near(batch), ["player_id", "reason"]), label)
 
     return start_stream(triggers, warehouse, ALERTS.name, raise_new, every)
 
@@ -104,26 +112,26 @@ def follow_alerts(warehouse: Warehouse, loads: DataFrame, every: timedelta | Non
 def stream_staging_upsert(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table into the live staging table, and return that."""
     warehouse = Warehouse(spark, root)
-    replay(warehouse, follow_staging, data_dir, player_raw=schemas.LANDING.names)
+    replay(warehouse, follow_staging, data_dir, {"player_raw": schemas.LANDING.names}, clock=AS_OF)
     return warehouse.table(LIVE_STAGING).read()
 
 
 def stream_status_history(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table into a history with a version for every load, and return that."""
     warehouse = Warehouse(spark, root)
-    replay(warehouse, follow_history, data_dir, player_raw=_HISTORY_INPUT)
+    replay(warehouse, follow_history, data_dir, {"player_raw": _HISTORY_INPUT})
     return warehouse.table(LIVE_HISTORY).read().drop("_file_name", "_file_row")
 
 
 def stream_city_mart(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table into the live city mart, and return that."""
     warehouse = Warehouse(spark, root)
-    replay(warehouse, follow_mart, data_dir, player_raw=_MART_INPUT)
+    replay(warehouse, follow_mart, data_dir, {"player_raw": _MART_INPUT}, clock=AS_OF)
     return warehouse.table(LIVE_MART).read().to(schemas.CITY_MART)
 
 
 def stream_compliance_alerts(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Stream the landing table through the compliance rules, and return all alerts raised."""
     warehouse = Warehouse(spark, root)
-    replay(warehouse, follow_alerts, data_dir, player_raw=_ALERT_INPUT)
+    replay(warehouse, follow_alerts, data_dir, {"player_raw": _ALERT_INPUT})
     return warehouse.table(ALERTS).read()

@@ -1,23 +1,20 @@
 """Starting streams, and feeding a stored table through one."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from rosterlake.sources.files import Folder, parquet_writer
-from rosterlake.sources.inputs import read_input, stream_input
+from rosterlake.sources.files import parquet_writer
+from rosterlake.sources.inputs import input_location, read_input, stream_input
 from rosterlake.sources.scratch import scratch_scope
 from rosterlake.sources.warehouse import Warehouse
 
 DELIVERIES = 3
 
-_starting = Lock()
-
 
 def small_state() -> dict[str, str]:
     """Settings for a state that does not grow with the data. Every partition of a state costs a commit per batch."""
@@ -35,21 +32,16 @@ def large_state(spark: SparkSession) -> dict[str, str]:
     return {name: spark.conf.get(name, default) for name, default in defaults.items()}
 
 
-@contextmanager
-def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream has no settings of its own, but keeps those that the session has when it starts."""
-    with _starting:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """A stream takes its settings from its session. It gets a copy, so that other jobs never see them."""
+    shared, own, view = stream.sparkSession, stream.sparkSession.newSession(), f"stream_{uuid.uuid4().hex}"
+    for name, value in (shared.conf.getAll | dict(settings)).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        own.catalog.dropGlobalTempView(view)
 
 
 def start_stream(
@@ -71,41 +63,67 @@ def start_stream(
         with scratch_scope():
             apply_batch(batch, f"{stream_id.partition('-')[0]}_{number}")
 
-    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
-    writer = stream.writeStream.outputMode("update").foreachBatch(labelled).trigger(**trigger)
     # By default Spark starts one task for each file of a batch, just to look up its size.
     cores = str(warehouse.spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
-    with _changed_settings(warehouse.spark, {**listing, **(settings or {})}):
-        return writer.option("checkpointLocation", warehouse.stream_checkpoint(name)).start()
+    writer = _in_own_session(stream, {**listing, **(settings or {})}).writeStream.outputMode("update")
+    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds()} seconds"}
+    return writer.foreachBatch(labelled).trigger(**trigger).start(checkpointLocation=warehouse.stream_checkpoint(name))
+
+
+class Deliveries:
+    """A copy of an input table, dealt into numbered parts that reach the stream of one ``job`` one after another."""
 
+    def __init__(self, warehouse: Warehouse, job: str, data_dir: str, name: str):
+        self._spark, self._data_dir, self._name = warehouse.spark, data_dir, name
+        self._folder = warehouse.root / "replay" / job / name
 
-def replay(warehouse: Warehouse, follow: Callable[..., StreamingQuery], data_dir: str, **inputs: Sequence[str]) -> None:
-    """Build a stream's tables from rows that are stored already: ``follow(warehouse, *streams)`` gets every row once.
+    def exist(self) -> bool:
+        """Whether an earlier call has dealt the table."""
+        return (self._folder / "waiting").exists()
 
-    Each keyword names an input table and the columns to stream. Tables of several files are streamed from where they
-    lie. Spark cannot spread one file over batches, so any other is first dealt into deliveries. The stream is stopped
-    after each delivery and restarted from its checkpoint for the next, and so can the replay itself be.
+    def deal(self, columns: Sequence[str], delivery: Column) -> DataFrame:
+        """Deal the table unless that was done before, and return the stream. It must not have changed since."""
+        rows, waiting = read_input(self._spark, self._data_dir, self._name).select(*columns), self._folder / "waiting"
+        origin = str(input_location(self._spark, self._data_dir, self._name).size()).encode()
+        if not self.exist():
+            dealt = self._folder.unpublished()
+            parquet_writer(rows.withColumn("delivery", delivery)).partitionBy("delivery").save(dealt.path)
+            (dealt / "_origin").write_bytes(origin)
+            dealt.move_to(waiting)
+        if (waiting / "_origin").read_bytes() != origin:
+            raise ValueError(f"{self._name} has changed since it was replayed into this root; use a new root")
+        reader = self._spark.readStream.schema(rows.schema)
+        return reader.parquet((self._folder / "inbox").create().path, recursiveFileLookup=True)
+
+    def deliver(self, number: int) -> None:
+        """Let the stream see one part, unless it is empty or was delivered before."""
+        if (waiting := self._folder / "waiting" / f"delivery={number}").exists():
+            waiting.move_to(self._folder / "inbox" / str(number))
+
+
+def replay(
+    warehouse: Warehouse,
+    follow: Callable[..., StreamingQuery],
+    data_dir: str,
+    inputs: Mapping[str, Sequence[str]],
+    **options,
+) -> None:
+    """Build a stream's tables from stored rows: ``follow(warehouse, *streams, **options)`` gets every row once.
+
+    ``inputs`` names the tables and their columns. A folder, of any number of files, is streamed file by file where it
+    lies, and a later call takes up the files that were added. A table that is no folder but a file cannot grow, and
+    Spark cannot spread it over batches, so it is dealt by a hash of its rows and the stream is restarted for each part.
     """
-    spark, streams, feeds = warehouse.spark, [], []
+    spark, streams, dealt = warehouse.spark, [], []
     for name, columns in inputs.items():
-        stream = stream_input(spark, data_dir, name, DELIVERIES)
-        if stream is None:
-            feeds.append(warehouse.root / "replay" / follow.__name__ / name)
-            stream = _deal(read_input(spark, data_dir, name).select(*columns), feeds[-1])
-        streams.append(stream.select(*columns))
-    for delivery in range(DELIVERIES if feeds else 1):
-        for feed in feeds:
-            if (waiting := feed / "waiting" / f"delivery={delivery}").exists():
-                waiting.move_to(feed / "inbox" / str(delivery))
-        follow(warehouse, *streams).awaitTermination()
-
-
-def _deal(rows: DataFrame, feed: Folder) -> DataFrame:
-    """Divide rows by their hash, and so in no order of time, and return the stream that deliveries will reach."""
-    if not (feed / "waiting").exists():
-        dealt, delivery = feed.unpublished(), F.pmod(F.xxhash64("*"), DELIVERIES)
-        parquet_writer(rows.withColumn("delivery", delivery)).partitionBy("delivery").save(dealt.path)
-        dealt.move_to(feed / "waiting")
-    reader = rows.sparkSession.readStream.schema(rows.schema)
-    return reader.parquet((feed / "inbox").create().path, recursiveFileLookup=True)
+        deliveries = Deliveries(warehouse, follow.__name__, data_dir, name)
+        if deliveries.exist() or input_location(spark, data_dir, name).is_file():
+            streams.append(deliveries.deal(columns, F.pmod(F.xxhash64("*"), DELIVERIES)))
+            dealt.append(deliveries)
+        else:
+            streams.append(stream_input(spark, data_dir, name, DELIVERIES).select(*columns))
+    for number in range(DELIVERIES if dealt else 1):
+        for deliveries in dealt:
+            deliveries.deliver(number)
+        follow(warehouse, *streams, **options).awaitTermination()

@@ -5,6 +5,7 @@ import pytest
 
 from rosterlake.schemas import INT, schema_of
 from rosterlake.sources import tables
+from rosterlake.sources.files import Folder
 from rosterlake.sources.tables import TableSpec
 from tests.support import assert_rows, table
 
@@ -65,6 +66,7 @@ def test_an_upsert_replaces_all_earlier_rows_of_its_keys(warehouse, rows, nulls_
     things.append(rows(("a", 3), ("c", 3)))
     things.upsert(rows(("c", 4), ("c", 4)))
     assert_rows(things.read(), [("a", 2), ("a", 3), ("b", 1), ("", 1), ("c", 4), ("c", 4), *null_rows])
+    assert_rows(warehouse.spark.sql(things.as_sql()), things.read())
 
 
 def test_rows_that_are_not_replaceable_outlive_upserts(warehouse, rows):
@@ -81,4 +83,34 @@ def test_many_upserts_are_folded_into_a_full_version_and_nothing_is_deleted(ware
     for number in range(4):
         things.upsert(rows(("a", number), (str(number), number)))
     assert_rows(things.read(), [("a", 3), ("0", 0), ("1", 1), ("2", 2), ("3", 3)])
-    assert [Path(path).is_dir() for path in things.superseded_paths()] == [True] * 3
+    assert [Path(version.folder.path).is_dir() for version in things.log.expired()] == [True] * 3
+
+
+def test_folding_upserts_writes_a_row_that_cannot_change_only_once_more(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGE_VERSIONS", 1)
+    things = warehouse.table(replace(SPEC, replaceable="value > 0"))
+    for number in range(1, 5):
+        things.upsert(rows(("a", -number), ("a", number)))
+    assert_rows(things.read(), [("a", value) for value in (-1, -2, -3, -4, 4)])
+    assert_rows(warehouse.spark.sql(things.as_sql()), things.read())
+    assert_rows(warehouse.spark.read.parquet(f"{things.folder.path}/*-settled").select("value"), zip([-1, -2, -3]))
+
+
+def test_opening_a_table_takes_neither_a_listing_nor_a_folder_for_each_past_append(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_MERGE", 3)
+    things = warehouse.table(SPEC)
+    things.append(rows(("a", 0)), "batch_0")
+    monkeypatch.delattr(Folder, "names")
+    for number in [*range(10), 0, 4]:
+        things.append(rows(("a", number)), f"batch_{number}")
+    assert [version.writes for version in things.log.current()] == [9, 1]
+    assert_rows(things.read(), [("a", number) for number in range(10)])
+
+
+def test_a_table_that_has_versions_but_no_manifest_is_carried_on(warehouse, rows):
+    things = warehouse.table(SPEC)
+    for name, cell in {"1-full": ("gone", 0), "2-full": ("a", 1), "3-added-run": ("b", 1)}.items():
+        rows(cell).write.parquet((things.folder / f"table_version=0000000{name}").path)
+    things.append(rows(("again", 1)), "run")
+    things.upsert(rows(("a", 2)))
+    assert_rows(things.read(), [("a", 2), ("b", 1)])

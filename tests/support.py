@@ -15,6 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -122,6 +123,21 @@ def failing_after_write(spec: TableSpec) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def failing_rename(part_of_target: str) -> Iterator[None]:
+    """Within, a rename to a path that holds this text raises instead, and the error must come out."""
+    move = Folder.move_to
+
+    def move_or_crash(source: Folder, target: Folder) -> None:
+        if part_of_target in target.path:
+            raise RuntimeError("made to crash")
+        move(source, target)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError, match="made to crash"):
+        patch.setattr(Folder, "move_to", move_or_crash)
+        yield
+
+
 def write_inputs(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a folder of input tables; those not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -159,3 +175,18 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     for left, right in zip(found, wanted):
         assert len(left) == len(right) and all(map(_is_same, left, right)), f"found {left}, expected {right}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def newest_stage() -> int:
+        number = spark.sparkContext.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).collect()[0]
+        context.listenerBus().waitUntilEmpty()
+        return number
+
+    before = newest_stage()
+    action()
+    stages = filter(tracker.getStageInfo, range(before, newest_stage()))
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
