@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rosterlake import schemas
 from rosterlake.functions.paths import LANDING_PREFIX, drop_name
 from rosterlake.functions.times import utc_now
-from rosterlake.layers import CONTROL, EXTRACT_RUNS
+from rosterlake.layers import EXTRACT_RUNS
 from rosterlake.operators.merge import high_watermark
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.sources import drops
@@ -19,7 +19,6 @@ from rosterlake.sources.accounts import AccountSource, ExportedAccounts
 from rosterlake.sources.drops import Drop
 from rosterlake.sources.files import Folder
 from rosterlake.sources.inputs import read_input
-from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -34,9 +33,8 @@ SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
 # A backfill reads the source once per pass, and a stop costs at most the pass under way.
 MONTHS_PER_PASS = 36
 
-BACKFILLED_MONTHS = TableSpec(
-    CONTROL, "backfilled_months", schemas.schema_of(["month", "until"], month=schemas.DATE, until=schemas.TIME)
-)
+# The name by which a month's folder records up to when it holds the accounts.
+_UNTIL_FORMAT = "until_%Y%m%d_%H%M%S_%f"
 
 
 def _is_exactly(column: str, values: Sequence[str]) -> Column:
@@ -99,10 +97,9 @@ def extract_from_last_success(source: AccountSource, warehouse: Warehouse, clock
 def backfill(source: AccountSource, warehouse: Warehouse, until: datetime) -> list[Folder]:
     """Land all accounts created before ``until``, one folder per month of sign-up, and return those folders.
 
-    Finished months are recorded and never written again, so a stopped backfill is resumed by starting it again.
-    A month that an earlier ``until`` cut short is written anew.
+    A month's folder carries the record that it is finished, so one rename publishes and records it, and a stopped
+    backfill is resumed by starting it again. A month that an earlier ``until`` cut short gets the rest in a subfolder.
     """
-    finished = warehouse.table(BACKFILLED_MONTHS)
     sign_up_month = F.trunc(F.col("created_date").cast("date"), "month").alias("month")
 
     def folder_of(month: date) -> Folder:
@@ -111,21 +108,29 @@ def backfill(source: AccountSource, warehouse: Warehouse, until: datetime) -> li
     def end_of(month: date) -> datetime:
         return min(until, datetime.combine((month + timedelta(days=31)).replace(day=1), time.min))
 
-    def write(months: Sequence[date]) -> None:
-        accounts = wanted_accounts(source.created_between(datetime.combine(months[0], time.min), end_of(months[-1])))
+    def done_until(month: date) -> datetime:
+        records = (name.removeprefix("_") for name in folder_of(month).names() if name.startswith(("_until", "until")))
+        return max((datetime.strptime(record, _UNTIL_FORMAT) for record in records), default=until)
+
+    def write(start: datetime, months: Sequence[date]) -> None:
+        accounts = wanted_accounts(source.created_between(start, end_of(months[-1])))
         by_month = accounts.select("*", sign_up_month).where(F.col("month").isin(*months))
-        written = warehouse.drops.unpublished()
-        drops.csv_writer(by_month).partitionBy("month").save(written.path)
+        draft, record = drops.draft_folder(warehouse.drops), until.strftime(_UNTIL_FORMAT)
+        drops.csv_writer(by_month).partitionBy("month").save(draft.path)
         for month in months:
-            drops.publish(written / f"month={month}", folder_of(month), warehouse.drops)
-        finished.append_records((month, end_of(month)) for month in months)
+            if (written := draft / f"month={month}").exists():
+                (written / f"_{record}").write_bytes(b"")
+                written.move_to(folder_of(month) / record if folder_of(month).exists() else folder_of(month))
 
-    # Both lists hold one row per calendar month.
+    # One row per calendar month is collected.
     occupied = wanted_accounts(source.created_between(None, until)).select(sign_up_month).distinct()
     months = sorted(row.month for row in occupied.collect())
-    done_until = dict(finished.read().groupBy("month").agg(F.max("until")).collect())
-    for next_months in batched((m for m in months if done_until.get(m, datetime.min) < end_of(m)), MONTHS_PER_PASS):
-        write(next_months)
+    begun = {month: done_until(month) for month in months if folder_of(month).exists()}
+    for month, reached in begun.items():
+        if reached < end_of(month):
+            write(reached, [month])
+    for next_months in batched((month for month in months if month not in begun), MONTHS_PER_PASS):
+        write(datetime.combine(next_months[0], time.min), next_months)
     return [folder_of(month) for month in months]
 
 

@@ -41,26 +41,26 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 def read_drops(spark: SparkSession, folders: list[Folder]) -> DataFrame:
     """The accounts in drops that this library wrote. Null and empty text both come back null."""
     reader = spark.read.schema(schemas.EXTRACT).options(**_FORMAT, multiLine=True, mode="FAILFAST")
-    return reader.csv([folder.path for folder in folders])
+    return reader.csv([folder.path for folder in folders], recursiveFileLookup=True)
 
 
-def publish(written: Folder, target: Folder, landing_root: Folder) -> None:
-    """Move a finished folder into place. An earlier drop of that name is kept out of sight in ``_superseded``."""
-    if target.exists():
-        target.move_to(landing_root / "_superseded" / uuid.uuid4().hex)
-    written.move_to(target)
+def draft_folder(landing_root: Folder) -> Folder:
+    """A new path to write a drop to. It lies beside the landing area, since every CSV file inside is loaded."""
+    return landing_root.parent.unpublished()
 
 
 def write_drop(rows: DataFrame, landing_root: Folder, name: str) -> Drop:
     """Land ``rows`` as the folder ``name``, replacing an earlier drop of that name; write nothing if there are none.
 
-    The folder appears only when it is complete. The rows are counted while they are written, not in a pass of
-    their own.
+    The folder appears only when it is complete, and the earlier drop is kept in ``_superseded`` beside the landing
+    area. The rows are counted while they are written, not in a pass of their own.
     """
     target = landing_root / name
     if rows.isEmpty():
         return Drop(target, 0)
-    written, size = landing_root.unpublished(), Observation()
+    written, size = draft_folder(landing_root), Observation()
     csv_writer(rows.observe(size, F.count("*").alias("rows"))).save(written.path)
-    publish(written, target, landing_root)
+    if target.exists():
+        target.move_to(landing_root.parent / "_superseded" / uuid.uuid4().hex)
+    written.move_to(target)
     return Drop(target, size.get["rows"])

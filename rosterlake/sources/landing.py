@@ -1,10 +1,10 @@
 """CSV files in the landing area, from whatever writer: splitting them into records and judging those."""
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
-from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rosterlake import schemas
 from rosterlake.functions.csv_records import DIALECT, ends_inside_quotes, field_count, reject_reason, split_records
 from rosterlake.functions.paths import LANDING_PREFIX, LANDING_SUFFIX
-from rosterlake.operators.sequences import Ordering, Previous, TotalBefore, scan
+from rosterlake.operators.sequences import Following, Ordering, Previous, TotalBefore, scan
 from rosterlake.sources.files import MAX_FILES_PER_BATCH, Folder
 from rosterlake.sources.scratch import materialize
 
@@ -23,15 +23,50 @@ from rosterlake.sources.scratch import materialize
 WHOLE_FILE_BYTES_SETTING = "spark.rosterlake.wholeFileBytes"
 DEFAULT_WHOLE_FILE_BYTES = 32 * 2**20
 
+# Spark does not list a file with such a path, or cannot open it. It reads a copy in this folder instead.
+_UNREADABLE_PATH = r"/[_.]|:|\._COPYING_/"
+_ESCAPED = "landing/escaped/"
+
+# The reason for each further line after a quote that a large file never closes.
+AFTER_UNCLOSED_QUOTE = "after_unclosed_quote"
+
+
+def expose_unreadable_files(root: Folder) -> None:
+    """Copy each loadable file whose name Spark cannot handle to an escaped name, once. The original stays."""
+    copies = set((root / _ESCAPED).create().walk())
+    paths = (path for path in (root / LANDING_PREFIX).create().walk() if path.endswith(LANDING_SUFFIX))
+    escaped = {path: _escape(path) for path in paths if re.search(_UNREADABLE_PATH, f"/{path}")}
+    due = {LANDING_PREFIX + path: _ESCAPED + name for path, name in escaped.items() if name not in copies}
+    address = root.arrow_address()
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, base = FileSystem.from_uri(address)
+        for batch in batches:
+            for source, target in zip(batch["source"].to_pylist(), batch["target"].to_pylist(), strict=True):
+                hidden = f"{base}/{_ESCAPED}.{uuid.uuid4().hex}"
+                file_system.copy_file(f"{base}/{source}", hidden)
+                file_system.create_dir(posixpath.dirname(f"{base}/{target}"))
+                file_system.move(hidden, f"{base}/{target}")
+            yield batch
+
+    if due:
+        files = root.spark.createDataFrame(list(due.items()), "source string, target string")
+        files.mapInArrow(copy, files.schema).write.format("noop").mode("append").save()
+
+
+def _escape(path: str) -> str:
+    """Percent-encode what makes a path unreadable, and the signs of that encoding, and add the suffix once more."""
+    return re.sub(r"(?<![^/])[_.]|\.(?=_)|[:%+]", lambda sign: f"%{ord(sign[0]):02X}", path) + LANDING_SUFFIX
+
 
 def stream_text(root: Folder) -> DataFrame:
     """The text of every loadable file below ``root``, as a stream that hands out each file once and whole.
 
-    Columns: ``file_name``, relative to the root; ``line_no``, from 1; ``line_text``; and ``block``. A file of usual
-    size comes as records. A larger one is read by many tasks and comes as physical lines, with no ``line_no`` but
-    the offset of the ``block`` that they stand in. ``records_of`` evens this out.
+    A file of usual size comes as judged records without its header. A larger one is read by many tasks and comes as
+    physical lines, with the offset of the ``block`` that they stand in. ``records_of`` evens this out. ``file_name``
+    is relative to the root, and is the original name of a file that ``expose_unreadable_files`` copied.
     """
-    folder = (root / LANDING_PREFIX).create().path
+    folders = f"{root.path}/{{{LANDING_PREFIX.rstrip('/')},{_ESCAPED.rstrip('/')}}}"
     options = {
         "recursiveFileLookup": True,
         "pathGlobFilter": "*" + LANDING_SUFFIX,
@@ -40,37 +75,53 @@ def stream_text(root: Folder) -> DataFrame:
         "maxFileAge": "36500d",
     }
     encoded_path = F.regexp_replace("_metadata.file_path", r"\A[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
-    file_name = F.substr(path, F.lit(len(root.absolute_path().rstrip("/")) + 2)).alias("file_name")
+    absolute_path = F.url_decode(F.replace(encoded_path, F.lit("+"), F.lit("%2B")))
+    path = F.substr(absolute_path, F.lit(len(root.absolute_path().rstrip("/")) + 2))
+    escaped = F.substr(F.left(path, F.length(path) - len(LANDING_SUFFIX)), F.lit(len(_ESCAPED) + 1))
+    original = F.concat(F.lit(LANDING_PREFIX), F.try_url_decode(escaped))
+    file_name = F.when(path.startswith(_ESCAPED), original).otherwise(path).alias("file_name")
 
     # Spark applies a condition on a file's metadata before it opens the file, so each file is read by one branch.
     limit = int(root.spark.conf.get(WHOLE_FILE_BYTES_SETTING, str(DEFAULT_WHOLE_FILE_BYTES)))
-    is_large = F.col("_metadata.file_size") > limit
-    files = root.spark.readStream.options(**options).text(folder, wholetext=True).where(~is_large)
-    lines = root.spark.readStream.options(**options).text(folder, lineSep="\n").where(is_large)
+    is_large, is_readable = F.col("_metadata.file_size") > limit, ~path.rlike(_UNREADABLE_PATH)
+    files = root.spark.readStream.options(**options).text(folders, wholetext=True).where(is_readable & ~is_large)
+    lines = root.spark.readStream.options(**options).text(folders, lineSep="\n").where(is_readable & is_large)
     records = (
         files.select(file_name, split_records(F.col("value")).alias("records"))
-        .selectExpr("file_name", "posexplode_outer(records) AS (place, line_text)")
-        .selectExpr("file_name", "bigint(place + 1) AS line_no", "line_text")
+        .withColumn("has_crlf", F.get("records", 0).endswith("\r\n"))
+        .selectExpr("file_name", "has_crlf", "posexplode_outer(records) AS (place, line_text)")
+        .withColumns({"line_no": F.expr("bigint(place + 1)"), "line_text": _without_last("\n")})
     )
     pieces = lines.select(file_name, F.expr("value AS line_text"), F.expr("_metadata.file_block_start AS block"))
-    return records.unionByName(pieces, allowMissingColumns=True)
+    return _judged_after_header(records).unionByName(pieces, allowMissingColumns=True)
 
 
 def records_of(batch: DataFrame) -> DataFrame:
-    """The records in a batch of ``stream_text``, without line ends and without each file's header."""
+    """The judged records in a batch of ``stream_text``, without line ends and without each file's header."""
     records, lines = batch.where("block IS NULL").drop("block"), batch.where("block IS NOT NULL")
     if lines.count():
-        records = records.unionByName(materialize(_join_lines(lines)))
-    return records.where("line_no > 1").withColumn("line_text", F.rtrim("line_text", F.lit("\r\n")))
+        records = records.unionByName(materialize(_join_lines(lines.select("file_name", "block", "line_text"))))
+    return records
+
+
+def _without_last(character: str) -> Column:
+    text = F.col("line_text")
+    return F.when(text.endswith(character), F.left(text, F.length(text) - 1)).otherwise(text)
+
+
+def _judged_after_header(records: DataFrame) -> DataFrame:
+    """A carriage return belongs to the line end only in a file whose header ``has_crlf``. Elsewhere it is data."""
+    text = F.when(F.col("has_crlf"), _without_last("\r")).otherwise(F.col("line_text"))
+    return judge_records(records.where("line_no > 1").withColumn("line_text", text))
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Put physical lines together into numbered records.
+    """Put physical lines together into numbered and judged records.
 
     Whether a line ends inside quotes may depend on whether it starts inside them. So each line either fixes that
     state, keeps it or flips it, and the state before a line is the last fixed one, flipped as often as the lines
     in between say. These are running totals, so a large file needs no single task to read it from the top.
+    The lines from a quote that is never closed are rejected one by one, since they may be most of the file.
     """
     in_file_order = Ordering(["file_name"], ["block", "place"], sliced_by="block")
     line = F.col("line_text")
@@ -80,12 +131,22 @@ def _join_lines(lines: DataFrame) -> DataFrame:
 
     counted = scan(materialize(judged), in_file_order, flips=TotalBefore((opens & ~stays).cast("int")))
     anchored = scan(counted, in_file_order, anchor=Previous(F.when(opens == stays, opens.cast("int") + flips)))
-    ends_inside = F.when((F.zeroifnull("anchor") + flips) % 2 == 1, stays).otherwise(opens)
-    numbered = scan(anchored, in_file_order, records_before=TotalBefore((~ends_inside).cast("int")))
+    starts_inside = (F.zeroifnull("anchor") + flips) % 2 == 1
+    ends_inside = F.when(starts_inside, stays).otherwise(opens)
+    looks = {"records_before": TotalBefore((~ends_inside).cast("int")), "ends": Following(F.when(~ends_inside, True))}
+    numbered = scan(anchored, in_file_order, **looks).withColumns(
+        {"line_no": F.col("records_before") + 1, "is_closed": ~ends_inside | F.col("ends").isNotNull()}
+    )
+    reason = F.when(starts_inside, AFTER_UNCLOSED_QUOTE).otherwise("bad_quoting").alias("reason")
+    numbered = materialize(numbered.select("file_name", "line_no", "block", "place", line, "is_closed", reason))
 
     pieces = F.sort_array(F.collect_list(F.struct("block", "place", line)))
-    by_record = numbered.groupBy("file_name", (F.col("records_before") + 1).alias("line_no"))
-    return by_record.agg(F.array_join(pieces["line_text"], "\n").alias("line_text"))
+    by_record = numbered.where("is_closed").groupBy("file_name", "line_no")
+    records = by_record.agg(F.array_join(pieces["line_text"], "\n").alias("line_text"))
+    # A batch has at most MAX_FILES_PER_BATCH headers.
+    headers = F.broadcast(records.where("line_no = 1").select("file_name", line.endswith("\r").alias("has_crlf")))
+    unclosed = numbered.where("NOT is_closed").select("file_name", "line_no", "reason", line)
+    return _judged_after_header(records.join(headers, "file_name")).unionByName(unclosed, allowMissingColumns=True)
 
 
 def judge_records(records: DataFrame) -> DataFrame:
@@ -117,8 +178,7 @@ def restore_files(records: DataFrame, root: Folder) -> None:
     files under a hidden name and renames them when complete, which makes a retried task harmless. A file that
     exists already is left as it is.
     """
-    address = urlsplit(root.qualified_path())
-    storage, top = f"{address.scheme.replace('s3a', 's3')}://{address.netloc}/", root.absolute_path()
+    address = root.arrow_address()
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
         for batch in batches:
@@ -128,11 +188,11 @@ def restore_files(records: DataFrame, root: Folder) -> None:
                 start = end
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(storage)
+        file_system, base = FileSystem.from_uri(address)
         for name, parts in groupby(stretches(batches), key=lambda stretch: stretch[0]):
             if name.startswith("/") or ".." in name.split("/"):
                 raise ValueError(f"the file name {name!r} points outside the landing area")
-            target = f"{base.rstrip('/')}{top}/{name}"
+            target = f"{base}/{name}"
             if file_system.get_file_info(target).type != FileType.NotFound:
                 continue
             hidden = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}")

@@ -1,6 +1,9 @@
 """Loading each CSV file of the landing area into the all-text landing table exactly once."""
 
+import logging
+import time
 from datetime import datetime, timedelta
+from threading import Thread
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +19,8 @@ from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
 from rosterlake.streaming.runner import start_stream
 
+log = logging.getLogger(__name__)
+
 REJECTED_RECORDS = TableSpec(
     layers.AUDIT,
     "rejected_records",
@@ -36,7 +41,7 @@ def follow_landing_area(
 
     def load(batch: DataFrame, label: str) -> None:
         try:
-            records = landing.judge_records(landing.records_of(batch.persist()))
+            records = landing.records_of(batch.persist())
             rows = landing.parse_records(records.where(landing.is_accepted()))
             stamped = rows.withColumn("_loaded_at", instant(loaded_at or utc_now()))
             side_by_side(
@@ -47,7 +52,21 @@ def follow_landing_area(
         finally:
             batch.unpersist()
 
-    return start_stream(landing.stream_text(warehouse.root), warehouse, "ingest", load, every)
+    landing.expose_unreadable_files(warehouse.root)
+    stream = start_stream(landing.stream_text(warehouse.root), warehouse, "ingest", load, every)
+    if every is not None:
+        Thread(target=_keep_exposing, args=(warehouse, stream, every), daemon=True).start()
+    return stream
+
+
+def _keep_exposing(warehouse: Warehouse, stream: StreamingQuery, every: timedelta) -> None:
+    """A file that Spark cannot list starts no batch, so it has to be looked for beside the running stream."""
+    while stream.isActive:
+        try:
+            landing.expose_unreadable_files(warehouse.root)
+        except Exception:
+            log.exception("could not look for files with unreadable names; trying again in %s", every)
+        time.sleep(every.total_seconds())
 
 
 def load_new_files(warehouse: Warehouse, loaded_at: datetime | None = None) -> None:

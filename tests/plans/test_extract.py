@@ -9,7 +9,8 @@ from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.extract_audit import drop_completeness, recover_missed_accounts
 from rosterlake.sources.accounts import AccountSource, ExportedAccounts
 from rosterlake.sources.drops import read_drops
-from tests.support import account, assert_rows, at, files_below, load, write_inputs
+from rosterlake.streaming.ingest import load_new_files
+from tests.support import account, assert_rows, at, failing_rename, files_below, load, write_inputs
 
 ACCOUNTS = [
     account("march", "2025-03-31 23:59:59.999999"),
@@ -77,8 +78,20 @@ def test_a_backfill_resumes_without_writing_finished_months_again(spark, warehou
 
 
 def test_a_month_that_an_earlier_backfill_cut_short_is_completed(spark, warehouse, source):
-    extract.backfill(source, warehouse, at("2025-06-30"))
-    assert read_drops(spark, extract.backfill(source, warehouse, AS_OF)).count() == 4
+    for until in (at("2025-06-30"), AS_OF, AS_OF):
+        folders = extract.backfill(source, warehouse, until)
+        load_new_files(warehouse)
+    assert read_drops(spark, folders).count() == warehouse.table(layers.LANDING).read().count() == 4
+
+
+@pytest.mark.parametrize("failing_month", ["2025-04", "2025-06"])
+def test_a_backfill_that_stops_after_any_month_lands_each_account_once(warehouse, source, monkeypatch, failing_month):
+    with failing_rename(f"backfill_{failing_month}"):
+        extract.backfill(source, warehouse, AS_OF)
+    load_new_files(warehouse)
+    extract.backfill(source, warehouse, AS_OF)
+    load_new_files(warehouse)
+    assert_rows(warehouse.table(layers.LANDING).read().select("id"), zip(["march", "april", "just before", "at start"]))
 
 
 @pytest.mark.parametrize(("loaded", "missed"), [("march", ["april"]), ("april march", [])])

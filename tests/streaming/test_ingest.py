@@ -3,6 +3,8 @@
 import csv
 import io
 import os
+import time
+from datetime import timedelta
 from pathlib import Path
 from random import Random
 
@@ -10,7 +12,7 @@ import pytest
 
 from rosterlake import layers
 from rosterlake.sources import landing
-from rosterlake.streaming.ingest import REJECTED_RECORDS, ingest_csv_to_raw, load_new_files
+from rosterlake.streaming.ingest import REJECTED_RECORDS, follow_landing_area, ingest_csv_to_raw, load_new_files
 from tests.support import assert_rows, at, failing_after_write, table, write_inputs
 
 HEADER = "the header is skipped, whatever it says\n"
@@ -73,7 +75,51 @@ def test_records_keep_their_line_breaks_and_bad_ones_spoil_no_other(warehouse, c
     expected = [(str(number), value, 2 * number + 1) for number, value in enumerate(values)]
     assert_rows(loaded(warehouse, "id", "national_id_type", "_file_row"), [*expected, ("small", "x", 1)])
     reasons = warehouse.table(REJECTED_RECORDS).read().groupBy("reason").count()
-    assert_rows(reasons, [("too_few_fields", 50), ("bad_quoting", 51), ("too_many_fields", 50)])
+    rest_of_large_file = [(landing.AFTER_UNCLOSED_QUOTE, 1)] if whole_file_bytes == 1000 else []
+    assert_rows(reasons, [("too_few_fields", 50), ("bad_quoting", 51), ("too_many_fields", 50), *rest_of_large_file])
+
+
+def test_a_quote_that_a_large_file_never_closes_builds_no_giant_row(warehouse, configure):
+    configure(landing.WHOLE_FILE_BYTES_SETTING, 1000)
+    configure("spark.sql.files.maxPartitionBytes", 3000)
+    deliver(warehouse, "landing/players/large.csv", HEADER + record("1") + ',"never closed\n' + record("lost") * 500)
+    load_new_files(warehouse)
+    assert_rows(loaded(warehouse, "id"), [("1",)])
+    rejected = warehouse.table(REJECTED_RECORDS).read().groupBy("line_no", "reason", "line_text").count()
+    rest = (3, landing.AFTER_UNCLOSED_QUOTE, record("lost").rstrip(), 500)
+    assert_rows(rejected, [(3, "bad_quoting", ',"never closed', 1), rest])
+
+
+@pytest.mark.parametrize("whole_file_bytes", [landing.DEFAULT_WHOLE_FILE_BYTES, 10], ids=["whole", "in blocks"])
+def test_a_carriage_return_is_a_line_end_only_once_and_only_where_the_header_has_one(
+    warehouse, configure, whole_file_bytes
+):
+    configure(landing.WHOLE_FILE_BYTES_SETTING, whole_file_bytes)
+    for name, line_end in {"unix": "\n", "windows": "\r\n"}.items():
+        deliver(warehouse, f"landing/players/{name}.csv", f"header{line_end}{',' * 23}x\r{line_end}")
+    load_new_files(warehouse)
+    assert_rows(loaded(warehouse, "national_id_type"), [("x\r",), ("x\r",)])
+
+
+def test_files_that_spark_cannot_list_or_open_are_loaded_once_under_their_own_names(warehouse):
+    names = "_manual _fix/b .c export_10:30 10:30/a _day=1/a _metadata a._COPYING_/b _%5F+ñ %5Fmanual plain".split()
+    names = [f"landing/players/{name}.csv" for name in [*names, ""]]
+    files = [deliver(warehouse, name, HEADER + record(name)) for name in names]
+    for _ in range(2):
+        load_new_files(warehouse)
+    assert_rows(loaded(warehouse, "id", "_file_name"), zip(names, names))
+    assert all(file.exists() for file in files)
+
+
+def test_a_running_load_notices_a_hidden_file(warehouse):
+    stream, deadline = follow_landing_area(warehouse, every=timedelta(milliseconds=300)), time.monotonic() + 120
+    try:
+        deliver(warehouse, "draft", HEADER + record("1")).rename(f"{warehouse.drops.path}/_late.csv")
+        while not warehouse.table(layers.LANDING).exists() and time.monotonic() < deadline:
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(loaded(warehouse, "_file_name"), [("landing/players/_late.csv",)])
 
 
 def test_a_crash_after_the_rows_were_written_does_not_load_them_again(warehouse):
