@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.operators.skew import join_lookup
+from rosterlake.sources.scratch import materialize
 
 
 def high_watermark(rows: DataFrame, time: str) -> datetime | None:
@@ -18,9 +19,10 @@ def overwrite_matches(target: DataFrame, batch: DataFrame, key: str) -> DataFram
     """SQL MERGE with update-all and insert-all, for a batch with one row per key.
 
     A null key is always inserted. A key that the target holds several times is overwritten as many times, and only
-    such a target makes the batch go through a join.
+    such a key makes the batch go through a join. The batch's keys are stored first: their size is then known, so a
+    small batch picks its keys out of the target during the scan, and the target's other keys are never shuffled.
     """
-    keys = target.select(key).dropna()
+    keys = target.select(key).join(materialize(batch.select(key)), key, "left_semi")
     has_repeats = keys.groupBy(key).count().where("count > 1").count() > 0
     return join_lookup(keys, batch, key, "right") if has_repeats else batch
 

@@ -24,16 +24,17 @@ from rosterlake.sources.warehouse import Warehouse
 def take_snapshot(history: Table, staging: DataFrame, clock: datetime) -> None:
     """Open a version for every staged player who was loaded after their open version began, and close that one.
 
-    Closing and opening are one write. A run is known by its clock, so repeating it changes nothing.
+    Closing and opening are one write, and repeating it adds only what was loaded in between. The row of the null id
+    matches no version, so it is added once per clock.
     """
-    current = staging.select("player_id", *TRACKED_COLUMNS, "_loaded_at")
-    if history.written_as(stamp(clock)) is not None:
-        return
+    current, label = staging.select("player_id", *TRACKED_COLUMNS, "_loaded_at"), stamp(clock)
+    if history.written_as(label) is not None:
+        current, label = models.identified(current), None
     if history.exists():
         changes = scd2.snapshot_changes(history.read_replaceable(), current, "player_id", "_loaded_at")
     else:
         changes = scd2.new_versions(current, "player_id", "_loaded_at")
-    history.upsert(changes, label=stamp(clock))
+    history.upsert(changes, label)
 
 
 def close_deleted(history: Table, user_ids: DataFrame, clock: datetime) -> DataFrame:

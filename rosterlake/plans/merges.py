@@ -14,6 +14,7 @@ from rosterlake.plans import models
 from rosterlake.plans.clocks import PERIODIC_RUNS
 from rosterlake.plans.steps import side_by_side
 from rosterlake.sources.inputs import read_input
+from rosterlake.sources.scratch import scratch_scope
 from rosterlake.sources.tables import Table, TableSpec
 from rosterlake.sources.warehouse import Warehouse
 
@@ -33,6 +34,7 @@ def _one_row_per_player(loads: DataFrame) -> DataFrame:
     return models.typed(models.latest_loads(loads)).withColumnRenamed("id", "player_id")
 
 
+@scratch_scope()
 def merge_since_watermark(target: Table, loads: DataFrame) -> None:
     """Merge the landing or bronze rows that were loaded strictly after the target's newest one.
 

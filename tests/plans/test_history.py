@@ -33,6 +33,15 @@ def test_a_reload_makes_a_version_a_rerun_does_not_and_absent_players_stay_open(
     assert integrity_issues(snapshots.read()).isEmpty()
 
 
+def test_a_snapshot_at_a_clock_that_it_has_seen_records_newer_loads_and_nothing_else(spark, snapshots):
+    first = [load("1", "2025-05-01"), load(None, "2025-05-01")]
+    late = [*first, load("1", "2025-06-01", regulatory_status="BLOQUEADO"), load("2", "2025-06-01")]
+    for loads in (first, late, late):
+        history.take_snapshot(snapshots, models.current_players(landing_rows(spark, *loads)), AS_OF)
+    intervals = [("1", MAY, JUNE), ("1", JUNE, None), ("2", JUNE, None), (None, MAY, None)]
+    assert_rows(snapshots.read().select("player_id", "valid_from", "valid_to"), intervals)
+
+
 def test_a_snapshot_does_not_rewrite_closed_versions(spark, snapshots):
     closed = [version("1", f"2025-04-{day:02}", f"2025-04-{day + 1:02}") for day in range(1, 30)]
     snapshots.seed(frame(spark, schemas.STATUS_HISTORY, [*closed, version("1", "2025-05-01")]))
