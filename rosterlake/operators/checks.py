@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from enum import Enum
 from functools import reduce
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.text import whole_text_pattern
 
+log = logging.getLogger(__name__)
+
 PASS, WARN, ERROR = "pass", "warn", "error"
 
 
@@ -68,10 +71,10 @@ def unique(column: str) -> Check:
     return Check("unique", column, F.col(column).isNotNull(), Counts.REPEATED_VALUES)
 
 
-def accepted_values(column: str, values: Sequence) -> Check:
-    """Fails once per distinct non-null value outside ``values``."""
-    known = [value for value in values if value is not None]
-    return Check("accepted_values", column, F.col(column).isNotNull() & ~F.col(column).isin(known), Counts.VALUES)
+def accepted_values(column: str, values: Sequence, value: Column | None = None) -> Check:
+    """Fails once per distinct non-null value outside ``values``. ``value`` reads the column as their type."""
+    value, known = F.col(column) if value is None else value, [accepted for accepted in values if accepted is not None]
+    return Check("accepted_values", column, value.isNotNull() & ~value.isin(known), Counts.VALUES)
 
 
 def accepted_range(column: str, low: int | None = None, high: int | None = None, value: Column | None = None) -> Check:
@@ -82,7 +85,7 @@ def accepted_range(column: str, low: int | None = None, high: int | None = None,
 
 def match_regex(column: str, pattern: str) -> Check:
     """Fails once per row whose whole text does not match a Java regular expression."""
-    return Check("match_regex", column, ~F.col(column).rlike(whole_text_pattern(pattern)))
+    return Check("match_regex", column, ~F.col(column).cast("string").rlike(whole_text_pattern(pattern)))
 
 
 def failing_rows(rows: DataFrame, check: Check) -> DataFrame:
@@ -164,3 +167,13 @@ class CheckReport:
         """The outcome in one line, for logs and notices."""
         errors, warnings = (", ".join(names) or "none" for names in (self.errors, self.warnings))
         return f"{'passed' if self.passed else 'failed'}; errors: {errors}; warnings: {warnings}"
+
+    def deliver(self, listener: VerdictListener | None) -> DataFrame:
+        """Log the verdict, hand the report to the caller's listener, and return its rows whether it passed or not."""
+        log.info("checks %s", self.verdict)
+        if listener:
+            listener(self)
+        return self.rows
+
+
+type VerdictListener = Callable[[CheckReport], object]

@@ -1,30 +1,22 @@
 """Checks of the stored input tables: what the models would hide by deduplicating, defaulting or nulling it."""
 
-import logging
 from functools import reduce
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake import layers, schemas
 from rosterlake.functions.rules import code_map
-from rosterlake.functions.text import is_blank, whole_text_pattern
+from rosterlake.functions.text import is_blank
 from rosterlake.operators import checks
-from rosterlake.operators.checks import Check, CheckReport
+from rosterlake.operators.checks import CheckReport, VerdictListener
+from rosterlake.operators.declared_checks import rules_in, run_rules, statuses_of
 from rosterlake.plans import models
 from rosterlake.plans.model_checks import store_findings
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-INVALID = "invalid"
-
-# Rules are configuration and become expressions of one query, so their number is limited.
-MAX_RULES = 2_000
-
 RULE_RESULTS = TableSpec(
     layers.AUDIT,
     "declared_checks",
@@ -46,63 +38,15 @@ PLAYER_COLUMNS = {
 PARENT_TABLES = {"player_raw": "source_users", "player_stored": "source_users", "status_history": "player_stored"}
 
 
-def _is_usable_pattern(spark: SparkSession, pattern: str | None) -> bool:
-    """Ask the JVM, whose dialect of regular expressions is the one that will run."""
-    if pattern is None:
-        return False
-    try:
-        for text in (pattern, whole_text_pattern(pattern)):
-            spark._jvm.java.util.regex.Pattern.compile(text)
-    except IllegalArgumentException:
-        return False
-    return True
-
-
-def _check_of(rule: Row, rows: DataFrame) -> Check | None:
-    """The check that a rule declares, or None if it cannot be run on ``rows``."""
-    text_columns = {column.name for column in rows.schema if column.dataType == schemas.TEXT}
-    column = rule.column_name
-    if column not in text_columns or rule.where_column not in {None, *text_columns}:
-        return None
-    match rule.rule_kind:
-        case "not_null":
-            check = checks.not_null(column)
-        case "unique":
-            check = checks.unique(column)
-        case "accepted_values" if rule.accepted is not None:
-            check = checks.accepted_values(column, rule.accepted)
-        case "accepted_range":
-            number = F.when(F.col(column).rlike(whole_text_pattern(r"\d{1,18}")), F.col(column).try_cast("long"))
-            check = checks.accepted_range(column, rule.min_value, rule.max_value, number)
-        case "match_regex" if _is_usable_pattern(rows.sparkSession, rule.pattern):
-            check = checks.match_regex(column, rule.pattern)
-        case _:
-            return None
-    return check if rule.where_column is None else check.only_where(F.col(rule.where_column) == F.lit(rule.where_value))
-
-
 def check_by_rules(warehouse: Warehouse, rows: DataFrame, rules: DataFrame) -> CheckReport:
-    """Run the checks that a table of ``schemas.CHECK_RULES`` declares on the text columns of ``rows``.
+    """Run the checks, however many, that a table of ``schemas.CHECK_RULES`` declares on the text columns of ``rows``.
 
-    However many rules there are, ``rows`` is scanned twice. A rule that cannot be run is reported as ``invalid``,
-    with null counts, and neither stops the others nor decides the verdict.
+    A rule that cannot be run is reported as ``invalid``, and neither stops the others nor decides the verdict.
     """
-    declared = rules.limit(MAX_RULES + 1).collect()
-    if len(declared) > MAX_RULES:
-        raise ValueError(f"a suite holds at most {MAX_RULES} rules; run the rule table in parts")
-    runnable = {rule.rule_id: check for rule in declared if (check := _check_of(rule, rows))}
-    checked = checks.count_checked_rows(rows, runnable) if runnable else {}
-    failures = checks.count_failures((rows, runnable)) if runnable else {}
-
-    def result(rule: Row) -> tuple:
-        number, severity = rule.rule_id, checks.WARN if rule.severity == checks.WARN else checks.ERROR
-        if number not in runnable:
-            return number, severity, None, None, INVALID
-        return number, severity, checked[number], failures[number], severity if failures[number] else checks.PASS
-
-    results = [result(rule) for rule in declared]
-    statuses = {f"rule {number}": status for number, *_, status in results}
-    return CheckReport(warehouse.table(RULE_RESULTS).replace_with_records(results), statuses)
+    texts = rows.select(*(column.name for column in rows.schema if column.dataType == schemas.TEXT))
+    results = list(run_rules({"input": texts}, rules_in(rules.withColumn("model", F.lit("input")))))
+    records = [tuple(getattr(result, name) for name in RULE_RESULTS.schema.names) for result in results]
+    return CheckReport(warehouse.table(RULE_RESULTS).replace_with_records(records), statuses_of(results))
 
 
 def key_violations(rows: DataFrame, column: str) -> DataFrame:
@@ -143,12 +87,12 @@ def unreadable_values(loads: DataFrame) -> DataFrame:
     return cells.where("column_name IS NOT NULL").distinct()
 
 
-def run_declared_checks(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
+def run_declared_checks(
+    spark: SparkSession, data_dir: str, *, root: str | None = None, on_verdict: VerdictListener | None = None
+) -> DataFrame:
     """Run the checks declared in ``check_rules`` on the landing table, and return one result per rule."""
     loads, rules = read_input(spark, data_dir, "player_raw"), read_input(spark, data_dir, "check_rules")
-    report = check_by_rules(Warehouse(spark, root), loads, rules)
-    log.info("declared checks %s", report.verdict)
-    return report.rows
+    return check_by_rules(Warehouse(spark, root), loads, rules).deliver(on_verdict)
 
 
 def check_key_columns(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:

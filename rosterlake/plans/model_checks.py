@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from rosterlake import layers
 from rosterlake.operators import checks
-from rosterlake.operators.checks import Check, CheckReport
+from rosterlake.operators.checks import Check, CheckReport, VerdictListener
+from rosterlake.operators.declared_checks import Rule, RuleResult, check_of, rules_in, run_rules, statuses_of
 from rosterlake.plans import models
 from rosterlake.plans.build import MODELS, build_models
 from rosterlake.plans.clocks import AS_OF, PREVIOUS_BUILD
-from rosterlake.schemas import BIGINT, schema_of
+from rosterlake.schemas import BIGINT, MODEL_RULES, schema_of
 from rosterlake.sources.inputs import read_input
-from rosterlake.sources.tables import TableSpec
+from rosterlake.sources.tables import TableSpec, from_records
 from rosterlake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -27,16 +28,42 @@ TEST_RESULTS = TableSpec(
     "data_tests",
     schema_of(["model", "column_name", "test_kind", "severity", "failures", "status"], failures=BIGINT),
 )
+MODEL_RULE_RESULTS = TableSpec(
+    layers.AUDIT,
+    "declared_model_checks",
+    schema_of(RuleResult._fields, rule_id=BIGINT, rows_checked=BIGINT, failures=BIGINT),
+)
+
+# What rules call the models.
+CHECKED_MODELS = {
+    "staging": layers.STAGING,
+    "dimension": layers.DIMENSION,
+    "mart": layers.CITY_MART,
+    "exceptions": layers.EXCEPTIONS,
+}
 
 
-def email_check() -> Check:
-    """Warn of emails that have an at sign but not the form of an address."""
-    return checks.match_regex("email", EMAIL_PATTERN).only_where(~F.col("flag_email_invalido")).as_warning()
+def _known_codes(column: str, table: models.CodeTable) -> Rule:
+    return Rule("staging", None, column, "accepted_values", [str(code) for code in table.codes.values()])
 
 
-def age_check() -> Check:
-    """Warn of ages at sign-up that only a wrong date can explain."""
-    return checks.accepted_range("edad_al_registro", 0, models.OLDEST_PLAUSIBLE_AGE).as_warning()
+# Emails that have an at sign but not the form of an address, and ages that only a wrong date can explain, only warn.
+EMAIL_RULE = Rule("staging", None, "email", "match_regex", pattern=EMAIL_PATTERN, severity=checks.WARN)._replace(
+    where_column="flag_email_invalido", where_value="false"
+)
+AGE_RULE = Rule("staging", None, "edad_al_registro", "accepted_range", severity=checks.WARN)._replace(
+    min_value=0, max_value=models.OLDEST_PLAUSIBLE_AGE
+)
+GENERIC_TESTS = (
+    *(Rule(model, None, "player_id", "unique") for model in ("staging", "dimension")),
+    *(Rule(model, None, "player_id", "not_null") for model in ("staging", "dimension", "exceptions")),
+    _known_codes("national_id_type_code", models.DOCUMENT_TYPES),
+    _known_codes("currency_code", models.CURRENCIES),
+    _known_codes("gender_code", models.GENDERS),
+    EMAIL_RULE,
+    AGE_RULE,
+    Rule("mart", None, "total_jugadores", "accepted_range", min_value=0),
+)
 
 
 def minors_in_dimension(dimension: DataFrame, staging: DataFrame) -> DataFrame:
@@ -45,22 +72,18 @@ def minors_in_dimension(dimension: DataFrame, staging: DataFrame) -> DataFrame:
     return dimension.select("player_id").join(minors.dropDuplicates(["player_id"]), "player_id")
 
 
+def _published_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    return {model: warehouse.table(spec).read() for model, spec in CHECKED_MODELS.items()}
+
+
 def _declared_tests(warehouse: Warehouse) -> list[tuple[str, DataFrame, list[Check]]]:
-    staging, dimension = warehouse.table(layers.STAGING).read(), warehouse.table(layers.DIMENSION).read()
-    has_key, key_is_unique = checks.not_null("player_id"), checks.unique("player_id")
-    coded = {
-        "national_id_type_code": models.DOCUMENT_TYPES,
-        "currency_code": models.CURRENCIES,
-        "gender_code": models.GENDERS,
-    }
-    codes_are_known = [checks.accepted_values(column, list(table.codes.values())) for column, table in coded.items()]
-    return [
-        ("staging", staging, [key_is_unique, has_key, *codes_are_known, email_check(), age_check()]),
-        ("dimension", dimension, [key_is_unique, has_key]),
-        ("dimension", minors_in_dimension(dimension, staging), [Check("no_minors", "player_id", F.lit(True))]),
-        ("mart", warehouse.table(layers.CITY_MART).read(), [checks.accepted_range("total_jugadores", low=0)]),
-        ("exceptions", warehouse.table(layers.EXCEPTIONS).read(), [has_key]),
+    tables = _published_models(warehouse)
+    generic = [
+        (model, rows, [check_of(rule, rows) for rule in GENERIC_TESTS if rule.model == model])
+        for model, rows in tables.items()
     ]
+    minors = minors_in_dimension(tables["dimension"], tables["staging"])
+    return [*generic, ("dimension", minors, [Check("no_minors", "player_id", F.lit(True))])]
 
 
 def check_models(warehouse: Warehouse) -> CheckReport:
@@ -79,6 +102,16 @@ def check_models(warehouse: Warehouse) -> CheckReport:
     return CheckReport(warehouse.table(TEST_RESULTS).replace_with_records(results), statuses)
 
 
+def check_models_by_rules(warehouse: Warehouse, rules: DataFrame) -> CheckReport:
+    """Run a table of ``schemas.MODEL_RULES``, of any length, on the published models, and store the report.
+
+    Each rule names one of ``CHECKED_MODELS`` and a column of any type. A rule that cannot be run is reported as
+    ``invalid``, and neither stops the others nor decides the verdict.
+    """
+    results = list(run_rules(_published_models(warehouse), rules_in(rules)))
+    return CheckReport(warehouse.table(MODEL_RULE_RESULTS).replace_with_records(results), statuses_of(results))
+
+
 def store_findings(warehouse: Warehouse, name: str, findings: DataFrame, severity: str) -> CheckReport:
     """Store the rows that fail a check for review. Any row gives the check its severity, in the report and the log."""
     stored = warehouse.store(layers.AUDIT, name, findings)
@@ -87,38 +120,71 @@ def store_findings(warehouse: Warehouse, name: str, findings: DataFrame, severit
     return CheckReport(stored, {name: severity if count else checks.PASS})
 
 
+def _with_checked_models(warehouse: Warehouse, data_dir: str, clock: datetime) -> Warehouse:
+    loads = read_input(warehouse.spark, data_dir, "player_raw")
+    warehouse.table(layers.STAGING).replace(models.current_players(loads, clock))
+    build_models(warehouse, loads, clock, [model for model in MODELS if model.spec.layer == "gold"])
+    return warehouse
+
+
 def run_data_tests(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, clock: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    clock: datetime = AS_OF,
+    on_verdict: VerdictListener | None = None,
 ) -> DataFrame:
     """Publish staging and the gold tables, test them, and return the report whether they pass or not."""
-    warehouse, loads = Warehouse(spark, root), read_input(spark, data_dir, "player_raw")
-    warehouse.table(layers.STAGING).replace(models.current_players(loads, clock))
-    build_models(warehouse, loads, clock, [model for model in MODELS if model.spec.layer == "gold"])
-    report = check_models(warehouse)
-    log.info("data tests %s", report.verdict)
-    return report.rows
+    return check_models(_with_checked_models(Warehouse(spark, root), data_dir, clock)).deliver(on_verdict)
+
+
+def run_declared_model_checks(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    clock: datetime = AS_OF,
+    rules: DataFrame | None = None,
+    on_verdict: VerdictListener | None = None,
+) -> DataFrame:
+    """Publish staging and the gold tables, and check them by a rule table; return one result per rule.
+
+    By default the rules are the eleven generic data tests, and those of ``check_rules`` aimed at staging.
+    """
+    if rules is None:
+        declared = read_input(spark, data_dir, "check_rules").select(F.lit("staging"), "*")
+        for_staging = declared.replace("id", "player_id", ["column_name", "where_column"])
+        rules = from_records(spark, GENERIC_TESTS, MODEL_RULES).union(for_staging)
+    warehouse = _with_checked_models(Warehouse(spark, root), data_dir, clock)
+    return check_models_by_rules(warehouse, rules).deliver(on_verdict)
 
 
 def check_age_range(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """List the players whose age at sign-up is below 0 or above 120."""
-    check = age_check()
-    bound = F.when(F.col(check.column) < 0, "min").otherwise("max").alias("broken_bound")
-    failing = checks.failing_rows(models.read_players(spark, data_dir), check)
-    findings = failing.select("player_id", "birth_date", "created_date", check.column, bound)
-    return store_findings(Warehouse(spark, root), "implausible_ages", findings, check.severity).rows
+    players, age = models.read_players(spark, data_dir), F.col(AGE_RULE.column_name)
+    bound = F.when(age < 0, "min").otherwise("max").alias("broken_bound")
+    failing = checks.failing_rows(players, check_of(AGE_RULE, players))
+    findings = failing.select("player_id", "birth_date", "created_date", age, bound)
+    return store_findings(Warehouse(spark, root), "implausible_ages", findings, AGE_RULE.severity).rows
 
 
 def check_email_pattern(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """List the players whose email has an at sign but not the form of an address."""
-    check = email_check()
-    findings = checks.failing_rows(models.read_players(spark, data_dir), check).select("player_id", "email")
-    return store_findings(Warehouse(spark, root), "malformed_emails", findings, check.severity).rows
+    players = models.read_players(spark, data_dir)
+    findings = checks.failing_rows(players, check_of(EMAIL_RULE, players)).select("player_id", "email")
+    return store_findings(Warehouse(spark, root), "malformed_emails", findings, EMAIL_RULE.severity).rows
 
 
 def check_no_minor_in_dimension(
-    spark: SparkSession, data_dir: str, *, root: str | None = None, published_at: datetime = PREVIOUS_BUILD
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    root: str | None = None,
+    published_at: datetime = PREVIOUS_BUILD,
+    on_verdict: VerdictListener | None = None,
 ) -> DataFrame:
     """List the players of an earlier dimension whom later loads show to have been minors."""
     loads = read_input(spark, data_dir, "player_raw")
     findings = minors_in_dimension(models.earlier_dimension(loads, published_at), models.current_players(loads))
-    return store_findings(Warehouse(spark, root), "minors_in_dimension", findings, checks.ERROR).rows
+    return store_findings(Warehouse(spark, root), "minors_in_dimension", findings, checks.ERROR).deliver(on_verdict)

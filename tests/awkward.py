@@ -27,6 +27,7 @@ DROPS = [f"landing/players/dwh_player_{clock:%Y%m%d_%H%M%S}" for clock in PERIOD
 FILES = [f"{drop}/part-{number}.csv" for drop in DROPS for number in range(2)]
 FILES += ["landing/players/by hand/fix 100%+ñ.csv", "landing/players/dwh_player_20251301_000000/a.csv", "loose.csv"]
 OTHER_OBJECTS = ["landing/players/a.CSV", "landing/players/a.csv.tmp", "landing/players_old/a.csv"]
+HIDDEN_FILES = ["landing/players/_manual.csv", "landing/players/.fix/at 10:30.csv"]
 
 TEXTS = {
     "db": ["core_a", "core_a", None],
@@ -70,6 +71,11 @@ RULES = [
     {"rule_kind": "not_null", "column_name": "_loaded_at"},
     {"rule_kind": "not_null", "column_name": "ID"},
     {"rule_kind": "sorted", "column_name": "id"},
+    {"rule_kind": "accepted_range", "column_name": "edad_al_registro", "min_value": -1, "max_value": 30},
+    {"rule_kind": "accepted_values", "column_name": "verified", "accepted": ["true", "no"]},
+    {"rule_kind": "match_regex", "column_name": "birth_date", "pattern": "19..-..-.."},
+    {"rule_kind": "unique", "column_name": "status_code", "where_column": "currency_code", "where_value": "4"},
+    {"rule_kind": "not_null", "column_name": "city", "where_column": "id", "where_value": "7"},
 ]
 
 
@@ -171,6 +177,17 @@ class _Maker(Random):
         ]
         return self.with_copies(rows)
 
+    def manifest(self) -> list[dict]:
+        return [
+            {
+                "entry_id": number,
+                "file_name": self.choice([*FILES[1:], "landing/players/lost.csv"]),
+                "written_at": self.choice(PERIODIC_RUNS[:2]),
+                "record_count": self.choice([None, -1, 0, 1, 3, 20, 29, 64, 200]),
+            }
+            for number in range(70)
+        ]
+
     def record(self) -> str:
         values, text = self.values(TEXTS | UNTYPED) | {"id": self.player()}, io.StringIO()
         quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
@@ -179,7 +196,7 @@ class _Maker(Random):
 
     def landing_lines(self) -> list[dict]:
         rows = []
-        for name in FILES + OTHER_OBJECTS:
+        for name in FILES + OTHER_OBJECTS + HIDDEN_FILES:
             good = self.record()
             spoilt = ["", "a,b", good + ",", 'stray"' + "," * 23, '"after"quote' + "," * 23]
             body = self.sample([good, good, *(self.record() for _ in range(6)), *spoilt], self.choice([0, 6, 13]))
@@ -201,4 +218,5 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "file_notices": make.notices(),
         "landing_lines": make.landing_lines(),
         "check_rules": [rule | {"rule_id": number} for number, rule in enumerate(RULES)],
+        "file_manifest": make.manifest(),
     }

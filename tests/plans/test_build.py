@@ -7,7 +7,7 @@ from rosterlake import layers, schemas
 from rosterlake.plans.build import MODELS, BuildError, build_models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.input_checks import check_by_rules
-from rosterlake.plans.model_checks import check_models
+from rosterlake.plans.model_checks import check_models, check_models_by_rules
 from tests.support import assert_rows, frame, landing_rows, load
 
 
@@ -57,3 +57,33 @@ def test_a_pattern_that_does_not_compile_spoils_only_its_own_rule(spark, warehou
     assert_rows(report.rows, [(1, "error", None, None, "invalid"), (2, "warn", 2, 1, "warn")])
     assert report.passed
     assert check_by_rules(warehouse, loads, rules.withColumn("severity", F.lit("error"))).errors == ["rule 2"]
+
+
+def test_thousands_of_rules_give_a_result_each(spark, warehouse):
+    declared = [{"rule_id": n, "rule_kind": "not_null", "column_name": ["id", "alias"][n % 2]} for n in range(2500)]
+    report = check_by_rules(warehouse, landing_rows(spark, load("1")), frame(spark, schemas.CHECK_RULES, declared))
+    assert_rows(report.rows.select("rule_id", "failures"), [(n, n % 2) for n in range(2500)])
+
+
+def test_rules_compare_typed_columns_by_value_or_as_text(spark, warehouse):
+    players = [load("1", created_date="2025-07-04 00:00:00"), load("2", verified="no", currency="USD")]
+    build_models(warehouse, landing_rows(spark, *players), AS_OF)
+    cases = [
+        ("dimension", "dias_como_jugador", "accepted_range", {"min_value": -3}, 2, 0),
+        ("dimension", "dias_como_jugador", "accepted_range", {"min_value": -2}, 2, 1),
+        ("mart", "promedio_dias_como_jugador", "accepted_range", {"max_value": 180}, 2, 1),
+        ("staging", "currency_code", "accepted_values", {"accepted": ["14", "04", "four"]}, 2, 1),
+        ("staging", "birth_date", "match_regex", {"pattern": "1990-05-12"}, 2, 0),
+        ("staging", "alias", "not_null", {"where_column": "verified", "where_value": "false"}, 1, 1),
+        ("exceptions", "player_id", "unique", {}, 0, 0),
+        ("mart", "player_id", "unique", {}, None, None),
+        ("bronze", "id", "unique", {}, None, None),
+    ]
+    declared = [
+        {"rule_id": number, "model": model, "column_name": column, "rule_kind": kind} | details
+        for number, (model, column, kind, details, *_) in enumerate(cases)
+    ]
+    report = check_models_by_rules(warehouse, frame(spark, schemas.MODEL_RULES, declared))
+    expected = [(number, *case[-2:]) for number, case in enumerate(cases)]
+    assert_rows(report.rows.select("rule_id", "rows_checked", "failures"), expected)
+    assert report.errors == ["rule 1", "rule 2", "rule 3", "rule 5"]
