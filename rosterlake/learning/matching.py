@@ -7,6 +7,7 @@ strangers agree is measured on random pairs, and expectation-maximisation learns
 candidates. Likely pairs are finally chained into persons.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -17,18 +18,23 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.functions.rules import first_match
-from rosterlake.functions.text import document_key, email_key, empty_to_null, phone_key
+from rosterlake.functions.text import document_key, email_key, empty_to_null, fingerprint, phone_key
 from rosterlake.layers import LEARNED
 from rosterlake.operators import graph
-from rosterlake.operators.skew import join_lookup, shuffle_width, with_group_totals
+from rosterlake.operators.skew import join_lookup, with_group_totals
 from rosterlake.plans import models
 from rosterlake.schemas import DOUBLE, schema_of
-from rosterlake.sources.scratch import materialize
+from rosterlake.sources.scratch import distill, materialize
 from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
 
 MATCH_THRESHOLD = 0.9
 
+# All pairs of a block of up to so many accounts are compared. A larger block is a crowd, and is divided further.
+MAX_BLOCK = 20
+
+_STRANGERS_PER_GROUP = 1_000
+
 KINDS = ("same_person", "same_household", "strangers")
 LEVELS = ("different", "close", "equal")
 DIFFERENT, CLOSE, EQUAL, MISSING = range(4)
@@ -114,25 +120,52 @@ def _blocks(accounts: DataFrame) -> DataFrame:
     return complete.select(F.col("player_id").alias("member"), "fields", token.alias("token"))
 
 
-def candidate_pairs(accounts: DataFrame) -> DataFrame:
-    """The pairs ``player_a < player_b`` that are worth comparing.
+def _sized(blocks: DataFrame) -> DataFrame:
+    """The blocks with several members, each row with its block's ``size`` and smallest member, ``parent``."""
+    return materialize(with_group_totals(blocks, "token", parent=F.min("member"), size=F.count("*")).where("size > 1"))
 
-    The accounts that agree on some fields form a block, and each is paired with the block's first, so a block of any
-    size gives as many pairs as it has members. Blocks start from every two fields, and one with more than two members
-    is divided by every choice of the later fields. Hence two accounts that agree on two or more fields are either
-    paired, or are both paired with a third that agrees with them on all those fields.
-    """
-    two_fields = [2**low + 2**high for low, high in combinations(range(len(FIELDS)), 2)]
-    coarse = _blocks(accounts.withColumn("fields", F.explode(F.lit(two_fields))))
-    sized = with_group_totals(coarse, "token", parent=F.min("member"), size=F.count("*"))
-    shared = materialize(sized.where("size > 1"))
 
+def _by_later_fields(crowds: DataFrame) -> DataFrame:
+    """Divide blocks of two fields by every choice of the fields after those, which reaches each larger set once."""
     fields, all_fields = F.col("fields"), F.lit(2 ** len(FIELDS) - 1)
     with_later_fields = F.sequence(fields, all_fields, F.expr("shiftleft(1, length(bin(fields)))"))
-    crowded = shared.where("size > 2").join(accounts, F.col("member") == F.col("player_id"))
-    fine = materialize(_blocks(crowded.withColumn("fields", F.explode(F.array_remove(with_later_fields, fields)))))
-    edges = shared.where("member != parent").select("member", "parent").union(graph.star_edges(fine))
-    return edges.toDF("player_b", "player_a").distinct()
+    return _blocks(crowds.withColumn("fields", F.explode(F.array_remove(with_later_fields, fields))))
+
+
+def _by_spellings(crowds: DataFrame) -> DataFrame:
+    """Divide blocks by each other field less any one character. Values that a typo sets apart share such a spelling."""
+    others = crowds.select("member", "token", "fields", F.posexplode(F.array(*FIELDS)).alias("field", "value"))
+    spellings = (
+        others.where("bit_get(fields, field) = 0 AND value IS NOT NULL")
+        .selectExpr("*", "explode(sequence(0, length(value))) AS kept")
+        .selectExpr("member", "xxhash64(token, field, left(value, kept) || substr(value, kept + 2)) AS token")
+    )
+    return materialize(spellings.distinct())
+
+
+def candidate_pairs(accounts: DataFrame, max_block: int = MAX_BLOCK) -> DataFrame:
+    """The pairs ``player_a < player_b`` that are worth comparing. Their number is linear in the accounts.
+
+    Accounts that are alike in every field are represented by their first. Two others that agree on two or more fields
+    are paired directly if at most ``max_block`` accounts share all those values, or if a typo sets them apart in a
+    further field and at most that many of the sharers spell it so. The members of what is still a crowd are paired
+    with its first, which joins the many accounts of one person.
+    """
+    marked = accounts.withColumn("profile", fingerprint(FIELDS).cast("string"))
+    accounts = materialize(with_group_totals(marked, "profile", first=F.min("player_id")).drop("profile"))
+    distinct, is_member = accounts.where("player_id = first"), F.col("member") == F.col("player_id")
+    two_fields = [2**low + 2**high for low, high in combinations(range(len(FIELDS)), 2)]
+    blocks = _sized(_blocks(distinct.withColumn("fields", F.explode(F.lit(two_fields)))))
+    is_crowd = F.col("size") > max_block
+    if not blocks.where(is_crowd).isEmpty():
+        for divide in (_by_later_fields, _by_spellings):
+            crowds = materialize(blocks.where(is_crowd).join(distinct, is_member))
+            blocks = blocks.unionByName(_sized(divide(crowds)), allowMissingColumns=True)
+
+    rare = blocks.where(~is_crowd).select("token", "member")
+    pairs = rare.toDF("token", "player_a").join(rare.toDF("token", "player_b"), "token").drop("token")
+    stars = blocks.where(is_crowd).select("parent", "member").union(accounts.select("first", "player_id"))
+    return pairs.union(stars).where("player_a < player_b").distinct()
 
 
 def compared_candidates(accounts: DataFrame) -> DataFrame:
@@ -144,15 +177,15 @@ def compared_candidates(accounts: DataFrame) -> DataFrame:
 
 def compared_strangers(accounts: DataFrame) -> DataFrame:
     """The levels of agreement of random pairs: each account and its neighbour in the order of a hash."""
-    ticket = F.xxhash64("player_id")
-    shuffled = Window.partitionBy(F.pmod(ticket, 8 * shuffle_width(accounts))).orderBy(ticket)
+    ticket, groups = F.xxhash64("player_id"), math.ceil(accounts.count() / _STRANGERS_PER_GROUP) or 1
+    shuffled = Window.partitionBy(F.pmod(ticket, groups)).orderBy(ticket, "player_id")
     pairs = accounts.select(F.struct(*FIELDS).alias("a"), F.lag(F.struct(*FIELDS)).over(shuffled).alias("b"))
     return pairs.select(*map(_agreement, FIELDS))
 
 
 def _pattern_counts(compared: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Which level each field shows in each pattern, and the pattern's count. There are at most 4**7 patterns."""
-    patterns = np.array(compared.groupBy(*FIELDS).count().collect(), dtype="int64").reshape(-1, len(FIELDS) + 1)
+    patterns = np.array(sorted(compared.groupBy(*FIELDS).count().collect()), "int64").reshape(-1, len(FIELDS) + 1)
     return patterns[:, :-1, None] == np.arange(len(LEVELS)), patterns[:, -1].astype(float)
 
 
@@ -189,7 +222,7 @@ def resolve_persons(warehouse: Warehouse, staging: DataFrame, threshold: float =
     are stored, so that a decision can be explained.
     """
     accounts = materialize(profiles(staging))
-    candidates = materialize(compared_candidates(accounts))
+    candidates = distill(lambda: compared_candidates(accounts))
     model = fit_match_model(candidates, compared_strangers(accounts))
     warehouse.table(MATCH_MODEL).replace_with_records(model.rows())
     scored = candidates.withColumn("match_probability", model.match_probability())

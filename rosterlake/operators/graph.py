@@ -7,8 +7,8 @@ that run in Python workers are nested so that they travel with the job, and exec
 
 import math
 from collections.abc import Iterator
-from functools import reduce
-from itertools import batched, count, islice
+from functools import partial, reduce
+from itertools import batched, count
 
 import numpy as np
 import pandas as pd
@@ -18,14 +18,14 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rosterlake.operators.skew import join_lookup, with_group_totals
-from rosterlake.sources.scratch import materialize, release
+from rosterlake.sources.scratch import distill, materialize, release
 
 # How many Arrow batches (10,000 edges each by default) a task contracts at a time.
 _BATCHES_PER_CONTRACTION = 200
 
-# A component with more members than this is searched by joins instead of inside one task, for so many hops at a time.
+# A component with more members than this is searched by joins instead of inside one task, at first for so many hops.
 MAX_MEMBERS_PER_TASK = 50_000
-HOPS_PER_SPLIT = 4
+FIRST_HOPS = 4
 
 
 def star_edges(memberships: DataFrame) -> DataFrame:
@@ -50,14 +50,14 @@ def star_forest(edges: DataFrame) -> DataFrame:
     """
     forest = materialize(_contract_partitions(edges))
     while not _is_star_forest(forest):
-        finished, forest = forest, materialize(_contract_partitions(_large_star(forest)))
+        finished, forest = forest, distill(lambda: _contract_partitions(_large_star(forest)))
         release(finished)
     return forest
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node from the smallest neighbour of its parent. Edges point from larger to smaller nodes."""
-    smallest = edges.groupBy("node").agg(F.min("parent")).toDF("parent", "_grandparent")
+    smallest = materialize(edges.groupBy("node").agg(F.min("parent")).toDF("parent", "_grandparent"))
     hung = join_lookup(edges, smallest, "parent", "left")
     return hung.select("node", F.coalesce("_grandparent", "parent").alias("parent"))
 
@@ -96,32 +96,33 @@ def nearest_sources(
     """For each ``member`` that reaches one of ``sources``: the least ``hops`` and the smallest ``source`` that near.
 
     A breadth-first search by joins needs Spark jobs for every hop. So the graph is first split into components, and
-    the small ones, of any diameter, are searched together in one pass. Only the large ones go hop by hop, and after a
-    few hops what is left of them is split again, which disposes of their long tails.
+    the small ones, of any diameter, are searched together in one pass. Only the large ones go hop by hop. What is left
+    of them is split again after 4 hops, then after 8 more, and so on, which disposes of their long tails.
     Both inputs are read several times and should be stored tables.
     """
-    frontier = sources.select("member", F.col("member").alias("source"))
-    found = [frontier.withColumn("hops", F.lit(0))]
-    for hops in count(0, HOPS_PER_SPLIT):
-        components = connected_components(star_edges(memberships)).withColumnRenamed("node", "member")
+    frontier = sources.select("member", F.lit(0).alias("hops"), F.col("member").alias("source"))
+    found, behind = [frontier], 0
+    for reach in (FIRST_HOPS * 2**split for split in count()):
         is_small, sizes = F.col("size") <= max_members_per_task, Observation()
-        linked = materialize(
-            memberships.join(components, "member")
-            .join(frontier, "member", "left")
+        linked = distill(
+            lambda: memberships.join(connected_components(star_edges(memberships)), F.col("member") == F.col("node"))
+            .join(frontier.drop("hops"), "member", "left")
             .observe(sizes, F.count_if(is_small).alias("small"), F.count_if(~is_small).alias("large"))
         )
+        from_start = {"hops": F.col("hops") + behind}
         if sizes.get["small"]:
             near = _search_in_tasks(linked.where(is_small), math.ceil(sizes.get["small"] / max_members_per_task))
-            found.append(near.withColumn("hops", F.col("hops") + hops))
-
-        large = linked.where(~is_small)
-        levels = list(islice(_search_by_joins(large), HOPS_PER_SPLIT)) if sizes.get["large"] else []
-        found += [level.withColumn("hops", F.lit(distance)) for distance, level in enumerate(levels, start=hops + 1)]
-        if len(levels) < HOPS_PER_SPLIT:
-            return reduce(DataFrame.unionByName, found).select("member", "hops", "source")
-        *passed, frontier = levels
-        remaining = large.where("source IS NULL").join(reduce(DataFrame.union, passed), "member", "left_anti")
-        memberships = materialize(remaining.select("member", "token"))
+            found.append(near.withColumns(from_start))
+        if not sizes.get["large"]:
+            break
+        reached = distill(partial(_search_by_joins, linked.where(~is_small), reach))
+        found.append(reached.withColumns(from_start))
+        frontier, passed = reached.where(F.col("hops") == reach), reached.where(F.col("hops") < reach)
+        if frontier.isEmpty():
+            break
+        remaining = linked.where(~is_small & F.col("source").isNull()).join(passed, "member", "left_anti")
+        memberships, behind = materialize(remaining.select("member", "token")), behind + reach
+    return reduce(DataFrame.unionByName, found)
 
 
 def _search_in_tasks(linked: DataFrame, buckets: int) -> DataFrame:
@@ -152,16 +153,18 @@ def _search_in_tasks(linked: DataFrame, buckets: int) -> DataFrame:
     return bucketed.groupBy("bucket").applyInPandas(search, schema)
 
 
-def _search_by_joins(linked: DataFrame) -> Iterator[DataFrame]:
-    """Yield the members one hop from those that have a ``source``, then two hops, and so on until none is new."""
+def _search_by_joins(linked: DataFrame, reach: int) -> DataFrame:
+    """The members that are 1 to ``reach`` hops from those that have a ``source``."""
     links = linked.select("member", "token")
     frontier = linked.where("source IS NOT NULL").select("member", "source").distinct()
-    behind, nearest = frontier, F.min("source").alias("source")
-    while True:
+    behind, nearest, levels = frontier, F.min("source").alias("source"), []
+    for hops in range(1, reach + 1):
         offers = materialize(links.join(frontier, "member").groupBy("token").agg(nearest))
         neighbours = join_lookup(links, offers, "token", "inner").groupBy("member").agg(nearest)
         # Links run both ways, so a neighbour of the frontier that is not new lies in the last two levels.
         behind, frontier = frontier, materialize(neighbours.join(frontier.union(behind), "member", "left_anti"))
+        release(offers)
+        levels.append(frontier.withColumn("hops", F.lit(hops)))
         if frontier.isEmpty():
-            return
-        yield frontier
+            break
+    return reduce(DataFrame.union, levels)

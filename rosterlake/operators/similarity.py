@@ -7,10 +7,10 @@ Where very many share one, those texts are joined again with finer segments, whi
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.operators.skew import shuffle_width
+from rosterlake.operators.skew import join_lookup, shuffle_width
 from rosterlake.sources.scratch import materialize
 
 MAX_EDITS = 2
@@ -19,7 +19,7 @@ MAX_EDITS = 2
 FIRST_SEGMENTS = 4
 MAX_TEXTS_PER_REMAINDER = 100
 
-# The rows of one text are paired in tiles of this many by this many.
+# The rows of one text are dealt by a hash of their key, and paired in tiles of about this many by this many.
 _TILE_SIDE = 500
 
 # By how much each of the two damaged segments can be longer than in a partner that is not longer as a whole.
@@ -93,16 +93,14 @@ def close_pairs(
     Returns ``key_a < key_b``, the block's columns and ``edit_distance``, counted in code points. Equal texts are
     joined once, and the pairs of their rows are then written in tiles that are spread over all tasks.
     """
-    place = F.row_number().over(Window.partitionBy(*block, "_text").orderBy("_key")) - 1
-    holders = materialize(
-        rows.select(*block, F.col(text).alias("_text"), F.col(key).alias("_key"))
-        .dropna()
-        .withColumn("_part", F.floor(place / _TILE_SIDE))
-        .groupBy(*block, "_text", "_part")
-        .agg(F.collect_list("_key").alias("_keys"))
-    )
-    texts = holders.where("_part = 0")
-    repeated = texts.where("size(_keys) > 1").select(*block, "_text", "_text", F.lit(0))
+    named = rows.select(*block, F.col(text).alias("_text"), F.col(key).alias("_key")).dropna()
+    named = materialize(named.withColumn("_name", F.xxhash64(*block, "_text")))
+    texts = materialize(named.groupBy(*block, "_text", "_name").count())
+    common = texts.where(F.col("count") > _TILE_SIDE).groupBy("_name").agg(F.max("count").alias("_holders"))
+    part = F.pmod(F.xxhash64("_key"), F.ceil(F.coalesce("_holders", F.lit(1)) / _TILE_SIDE))
+    dealt = join_lookup(named, common, "_name", "left").groupBy(*block, "_text", part.alias("_part"))
+    holders = materialize(dealt.agg(F.collect_list("_key").alias("_keys")))
+    repeated = texts.where("count > 1").select(*block, "_text", "_text", F.lit(0))
     tiles = close_texts(texts.select(*block, "_text"), block, crowd).distinct().union(repeated)
     for side in "ab":
         parts = holders.selectExpr(*block, f"_text AS _text_{side}", f"_keys AS _keys_{side}")

@@ -7,7 +7,7 @@ from random import Random
 
 from rosterlake.learning import matching
 from rosterlake.plans import models
-from tests.support import landing_rows, load, table
+from tests.support import assert_rows, landing_rows, load, table
 
 
 def population(size: int) -> list[dict]:
@@ -55,18 +55,45 @@ def test_second_accounts_are_found_despite_typos_and_relatives_are_kept_apart(sp
     assert len(found & true) / len(true) >= 0.95
 
 
-def test_accounts_that_agree_on_two_fields_always_meet_directly_or_through_one_that_agrees_as_much(spark):
-    random = Random(11)
-    values = {str(number): [random.choice(["a", "a", "b", "c", None]) for _ in matching.FIELDS] for number in range(70)}
+def profile_table(spark, values: dict[str, list]):
     columns = ", ".join(f"{name} string" for name in ["player_id", *matching.FIELDS])
-    accounts = table(spark, columns, [(id, *row) for id, row in values.items()])
-    partners = {id: {id} for id in values}
-    for pair in matching.candidate_pairs(accounts).collect():
-        partners[pair.player_b].add(pair.player_a)
+    return table(spark, columns, [(id, *row) for id, row in values.items()])
+
+
+def test_accounts_are_compared_directly_whenever_few_share_all_that_they_agree_on(spark):
+    random = Random(11)
+    rows = {tuple(random.choice(["a", "a", "b", "c", None]) for _ in matching.FIELDS): None for _ in range(70)}
+    values = {f"{number:02}": row for number, row in enumerate(rows)}
+    pairs = set(matching.candidate_pairs(profile_table(spark, values), max_block=4).collect())
 
     def agreement(one: str, other: str) -> set[int]:
         return {field for field, value in enumerate(values[one]) if value and value == values[other][field]}
 
     for one, other in combinations(values, 2):
-        if len(common := agreement(one, other)) >= 2:
-            assert any(common <= agreement(one, third) for third in partners[one] & partners[other])
+        common = agreement(one, other)
+        if len(common) >= 2 and sum(common <= agreement(one, third) for third in values) <= 4:
+            assert (one, other) in pairs
+
+
+def test_a_crowd_with_one_phone_and_address_costs_linear_work_and_hides_no_typo(spark):
+    random = Random(12)
+    values = {f"{number:04}": [f"{random.getrandbits(48):x}" for _ in matching.FIELDS] for number in range(3000)}
+    for row in list(values.values())[::3]:
+        row[2:4] = ["999111111", "callcentre"]
+    values["typos"] = [value if field in (2, 3) else value[1:] for field, value in enumerate(values["2997"])]
+    pairs = set(matching.candidate_pairs(profile_table(spark, values)).collect())
+    assert ("2997", "typos") in pairs and len(pairs) < 1100
+
+
+def test_a_relative_with_a_smaller_id_hides_no_match_and_the_shuffle_width_changes_none(spark, warehouse, configure):
+    home = {"last_name": "Quispe Mamani", "address": "Av. del Sol 1234", "phone": "987654321"}
+    person = {"first_name": "Rosario", "birth_date": "1988-03-14", "national_id": "45871236", "email": "rq@m.example"}
+    typos = {"first_name": "Rosaria", "birth_date": "1988-03-15", "national_id": "45871237", "email": "rqq@m.example"}
+    relative = {"first_name": "Hugo", "birth_date": "1960-11-02", "national_id": "10293847", "email": "hugo@pe.example"}
+    family = [load(id, **home, **details) for id, details in {"a": relative, "b": person, "c": typos}.items()]
+    staging, results = models.current_players(landing_rows(spark, *population(400), *family)), []
+    for width in (2, 150):
+        configure("spark.sql.shuffle.partitions", width)
+        results.append(matching.resolve_persons(warehouse, staging).collect())
+    assert_rows(*results)
+    assert {("a", "a"), ("b", "b"), ("c", "b")} <= {row[:2] for row in results[0]}

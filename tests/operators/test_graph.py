@@ -58,3 +58,13 @@ def test_the_nearest_source_is_the_smallest_among_ties(spark, max_members_per_ta
     starts = table(spark, "member string", zip(sources))
     found = graph.nearest_sources(table(spark, "member string, token string", links), starts, max_members_per_task)
     assert_rows(found, [(member, *min(paths)) for member, paths in nearest.items()])
+
+
+def test_a_long_chain_is_split_anew_only_each_time_that_the_hops_have_doubled(spark, monkeypatch):
+    split, splits = graph.connected_components, []
+    monkeypatch.setattr(graph, "connected_components", lambda edges: splits.append(edges) or split(edges))
+    monkeypatch.setattr(graph, "FIRST_HOPS", 1)
+    links = table(spark, "member int, token int", [(place, place + step) for place in range(14) for step in (0, 1)])
+    found = graph.nearest_sources(links, table(spark, "member int", [(0,)]), max_members_per_task=1)
+    assert_rows(found, [(place, place, 0) for place in range(14)])
+    assert len(splits) == 4
