@@ -2,6 +2,7 @@
 
 import inspect
 import logging
+import time
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime, timedelta
@@ -11,15 +12,16 @@ from pyspark.sql import SparkSession
 from rosterlake import layers
 from rosterlake.functions.times import utc_now
 from rosterlake.jobs import JOBS
-from rosterlake.plans import arrivals, daily, extract
+from rosterlake.plans import arrivals, daily, extract, maintenance
 from rosterlake.plans.build import build_models
 from rosterlake.plans.history import take_snapshot
-from rosterlake.plans.model_checks import TEST_RESULTS, check_models
+from rosterlake.plans.model_checks import TEST_RESULTS, check_models, check_models_by_rules
 from rosterlake.plans.steps import FAILURE_NOTICES, FailurePolicy, Run
+from rosterlake.schemas import MODEL_RULES
 from rosterlake.session import session_builder
-from rosterlake.sources import accounts
+from rosterlake.sources import accounts, catalog
 from rosterlake.sources.warehouse import Warehouse
-from rosterlake.streaming import ingest, loads, players
+from rosterlake.streaming import gold, ingest, loads, players
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +87,11 @@ def _build(options: Namespace) -> None:
 
 def _test(options: Namespace) -> bool:
     """Run the data tests on the published models."""
-    report = check_models(Warehouse(_spark(), options.root))
+    warehouse = Warehouse(_spark(), options.root)
+    if options.rules:
+        report = check_models_by_rules(warehouse, _spark().read.json(options.rules, MODEL_RULES, mode="FAILFAST"))
+    else:
+        report = check_models(warehouse)
     report.rows.show(truncate=False)
     log.info("data tests %s", report.verdict)
     return report.passed
@@ -115,6 +121,31 @@ def _follow(options: Namespace) -> None:
     follow(warehouse, warehouse.table(layers.LANDING).read_stream(), every=options.every, **clock).awaitTermination()
 
 
+def _refresh(options: Namespace) -> None:
+    """Publish staging and gold from the newly loaded rows alone, with tenure and flags as of now."""
+    warehouse = Warehouse(_spark(), options.root)
+    while True:
+        gold.refresh_gold(warehouse, warehouse.table(layers.LANDING).read_stream())
+        if options.every is None:
+            return
+        for spec in gold.PUBLISHED_TABLES:
+            maintenance.expire(warehouse, warehouse.table(spec), options.keep_builds)
+        time.sleep(options.every.total_seconds())
+
+
+def _publish(options: Namespace) -> None:
+    """Give the models SQL names such as prod_gold.dim_players, which later builds keep current."""
+    warehouse = Warehouse(_spark(), options.root)
+    names = catalog.publish_names(warehouse, options.name) if options.name else catalog.restore_names(warehouse)
+    print(*names, sep="\n")
+
+
+def _maintain(options: Namespace) -> None:
+    """Merge small appends, and print the folders that no table, name or stream needs any more."""
+    for path in maintenance.maintain(Warehouse(_spark(), options.root), options.keep_builds).expired_paths:
+        print(path)
+
+
 def _show(options: Namespace) -> None:
     """Print the size and the first rows of a table."""
     rows = Warehouse(_spark(), options.root).table(TABLES[options.table]).read()
@@ -128,17 +159,21 @@ def _jobs(options: Namespace) -> None:
         print(f"{name:32} {inspect.getdoc(job).splitlines()[0]}")
 
 
-def _job(options: Namespace) -> None:
+def _job(options: Namespace) -> bool:
     """Run one job on a folder of input tables or on a warehouse, and print or write its result."""
     job = JOBS[options.name]
     given = {name: value for name in ("root", "clock") if (value := getattr(options, name))}
     if unknown := [f"--{name}" for name in given if not _takes(job, name)]:
         raise SystemExit(f"{options.name} takes no {' or '.join(unknown)}")
+    reports = []
+    if _takes(job, "on_verdict"):
+        given["on_verdict"] = reports.append
     result = job(_spark(), options.data, **given)
     if options.output:
         result.write.parquet(options.output)
     else:
         result.show(truncate=60)
+    return all(report.passed for report in reports)
 
 
 def _clock(text: str) -> datetime:
@@ -151,7 +186,7 @@ def _seconds(text: str) -> timedelta:
 
 
 def _parser() -> ArgumentParser:
-    root, clock, source, retries, every = (ArgumentParser(add_help=False) for _ in range(5))
+    root, clock, source, retries, every, keep = (ArgumentParser(add_help=False) for _ in range(6))
     root.add_argument("--root", required=True, help="the warehouse's folder, on any Hadoop file system")
     now = utc_now().replace(microsecond=0)
     clock.add_argument("--clock", type=_clock, default=now, help="the run's UTC time (default: now)")
@@ -164,6 +199,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--connections", type=int, default=8, help="parallel queries (default: 8)")
     retries.add_argument("--retry-delay", type=_seconds, default="120", metavar="SECONDS", help="pause before a retry")
     every.add_argument("--every", type=_seconds, metavar="SECONDS", help="keep running, and look for input this often")
+    keep.add_argument("--keep-builds", type=int, default=2, metavar="N", help="builds to keep of a table (default: 2)")
 
     parser = ArgumentParser(prog="rosterlake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -183,10 +219,15 @@ def _parser() -> ArgumentParser:
         "--own-drop", action="store_true", help="ask instead whether the drop of this clock was loaded"
     )
     command(_build, root, clock)
-    command(_test, root)
+    command(_test, root).add_argument("--rules", help="a JSON Lines file of rules to run instead of the twelve tests")
     command(_snapshot, root, clock)
     command(_release, root, clock, retries).add_argument("--dev-root", required=True)
-    command(_follow, root, clock, every).add_argument("stream", choices=STREAMS)
+    follow = command(_follow, root, every)
+    follow.add_argument("stream", choices=STREAMS)
+    follow.add_argument("--clock", type=_clock, help="a fixed UTC time (default: the time of each batch)")
+    command(_refresh, root, every, keep)
+    command(_publish, root).add_argument("--name", help="the environment's name (default: restore the published names)")
+    command(_maintain, root, keep)
     command(_show, root).add_argument("table", choices=TABLES)
     command(_jobs)
     job = command(_job)

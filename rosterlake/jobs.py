@@ -18,18 +18,21 @@ from rosterlake.plans import (
     identity,
     input_checks,
     live_mart,
+    maintenance,
     merges,
     model_checks,
     monitoring,
+    publishing,
     reloads,
     reporting,
+    resync,
 )
-from rosterlake.streaming import ingest, loads, players
+from rosterlake.streaming import gold, ingest, loads, players
 
 _MODULES = (
-    (extract, extract_audit, ingest, arrivals, reloads)
-    + (build, merges, live_mart, history, history_reports, model_checks, input_checks, daily)
-    + (compliance, identity, reporting, monitoring, players, loads, propensity, segments, matching)
+    (extract, extract_audit, resync, ingest, arrivals, reloads)
+    + (build, merges, live_mart, history, history_reports, model_checks, input_checks, daily, publishing, maintenance)
+    + (compliance, identity, reporting, monitoring, players, gold, loads, propensity, segments, matching)
 )
 
 JOBS: dict[str, Callable[..., DataFrame]] = {

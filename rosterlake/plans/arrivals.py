@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from rosterlake.functions.paths import LANDING_PREFIX, drop_name, extraction_time, is_loadable, parent_folder
 from rosterlake.functions.rules import first_match
 from rosterlake.functions.times import instant, interval, seconds_between, time_slot
+from rosterlake.operators.skew import join_lookup
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.extract import successful
 from rosterlake.sources.inputs import read_input
+from rosterlake.sources.scratch import materialize
 
 # The gate opens if any row was loaded this recently. After an extract it is asked at this pace, for this long.
 LOOK_BACK = timedelta(minutes=10)
@@ -144,6 +146,40 @@ def reconcile_files(notices: DataFrame, loads: DataFrame) -> DataFrame:
     return files.withColumn("outcome", first_match(outcomes, "ok"))
 
 
+def incomplete_files(manifest: DataFrame, loads: DataFrame) -> DataFrame:
+    """The files of which some record, by the newest count in the manifest, is in no row of the landing table.
+
+    A file's record numbers are shuffled as bits, 64 to a word, so a huge file is spread like any other. The first
+    missing record lies in the first word that is not full, or at the start of the first word that is absent.
+    """
+    entries = manifest.where("record_count IS NOT NULL").groupBy("file_name")
+    newest = entries.agg(F.max_by("record_count", F.struct("written_at", "entry_id")).alias("records_written"))
+    files = materialize(newest.where("records_written > 0"))
+    records = loads.where("_file_row > 0").selectExpr("_file_name AS file_name", "_file_row - 1 AS place", "_loaded_at")
+    words = (
+        join_lookup(records, files, "file_name", "inner")
+        .where("place < records_written")
+        .groupBy("file_name", F.shiftright("place", 6).alias("word"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(place & 63))) AS bits"), F.max("_loaded_at").alias("_loaded_at"))
+    )
+    with_successors = words.selectExpr("file_name", "stack(2, word, bits, word + 1, 0L) AS (word, bits)", "_loaded_at")
+    loaded = (
+        with_successors.unionByName(files.selectExpr("*", "0L AS word", "0L AS bits"), allowMissingColumns=True)
+        .groupBy("file_name", "word")
+        .agg(F.bit_or("bits").alias("bits"), *(F.max(name).alias(name) for name in ("records_written", "_loaded_at")))
+        .groupBy("file_name")
+        .agg(
+            F.max("records_written").alias("records_written"),
+            F.expr("sum(bit_count(bits)) AS records_loaded"),
+            F.expr("max(records_written) - sum(bit_count(bits)) AS records_missing"),
+            F.expr("min(64 * word + instr(reverse(bin(~bits)), '1')) FILTER (WHERE bits != -1) AS first_missing_row"),
+            F.max("_loaded_at").alias("last_loaded_at"),
+        )
+    )
+    outcome = F.when(F.col("records_loaded") == 0, "never_loaded").otherwise("partial")
+    return loaded.where("records_missing > 0").withColumn("outcome", outcome)
+
+
 def latency_by_day(loads: DataFrame) -> DataFrame:
     """Per day of extraction, how long files took from their extraction to their first load.
 
@@ -188,6 +224,11 @@ def file_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_files(read_input(spark, data_dir, "file_notices"), read_input(spark, data_dir, "player_raw"))
 
 
+def incomplete_file_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files whose load stopped halfway or never began, by the number of records that were written."""
+    return incomplete_files(read_input(spark, data_dir, "file_manifest"), read_input(spark, data_dir, "player_raw"))
+
+
 def load_latency_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how long each day's files took to be loaded, which shows how long the gate ought to wait."""
     return latency_by_day(read_input(spark, data_dir, "player_raw"))

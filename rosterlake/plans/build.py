@@ -14,6 +14,7 @@ from rosterlake.plans import models
 from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.merges import merge_since_watermark
 from rosterlake.plans.steps import submit
+from rosterlake.sources.catalog import refresh_names
 from rosterlake.sources.inputs import read_input
 from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
@@ -70,6 +71,7 @@ def build_models(warehouse: Warehouse, landing: DataFrame, clock: datetime, want
     """Build each model as soon as the one it reads is published; independent models run side by side.
 
     A failure stops only the models downstream of it, and is raised as ``BuildError`` once the others are done.
+    The environment's SQL names move on only when all models are built.
     """
     was_built: dict[str, Future[bool]] = {}
 
@@ -87,6 +89,7 @@ def build_models(warehouse: Warehouse, landing: DataFrame, clock: datetime, want
     if failed := {name: error for name, outcome in was_built.items() if (error := outcome.exception())}:
         skipped = [name for name, outcome in was_built.items() if name not in failed and not outcome.result()]
         raise BuildError(failed, skipped) from next(iter(failed.values()))
+    refresh_names(warehouse)
 
 
 def model_summary(warehouse: Warehouse) -> DataFrame:

@@ -3,7 +3,7 @@ import pytest
 from rosterlake import schemas
 from rosterlake.plans import arrivals
 from rosterlake.plans.clocks import AS_OF
-from tests.support import assert_rows, frame, landing_rows, load
+from tests.support import assert_rows, at, frame, landing_rows, load
 
 
 @pytest.mark.parametrize(
@@ -21,3 +21,38 @@ def test_distinct_lines_are_exact_for_any_row_numbers(spark):
     loads = landing_rows(spark, *(load("1", _file_row=number) for number in [*numbers, 63]))
     files = arrivals.reconcile_files(frame(spark, schemas.FILE_NOTICES, []), loads)
     assert_rows(files.select("loaded_rows", "distinct_lines"), [(len(numbers) + 1, len(numbers))])
+
+
+def test_a_file_is_complete_when_its_loads_together_cover_its_newest_count(spark):
+    counts = [("halves", 128), ("same half", 128), ("hole", 200), ("lost", 3), ("empty", 0), ("recounted", 9)]
+    counts += [("recounted", 2), ("recounted", None), ("strays", 2)]
+    entries = [
+        {"entry_id": number, "file_name": name, "written_at": AS_OF, "record_count": count}
+        for number, (name, count) in enumerate(counts)
+    ]
+    rows = {
+        "halves": range(1, 129),
+        "same half": [*range(1, 65)] * 2,
+        "hole": [*range(1, 128), *range(129, 201)],
+        "recounted": [1, 2, 3],
+        "strays": [-(2**63), 0, 3],
+        "unlisted": [2],
+    }
+    loads = landing_rows(spark, *(load(None, _file_name=name, _file_row=row) for name in rows for row in rows[name]))
+    assert_rows(
+        arrivals.incomplete_files(frame(spark, schemas.FILE_MANIFEST, entries), loads),
+        [
+            ("same half", 128, 64, 64, 65, at("2025-06-01"), "partial"),
+            ("hole", 200, 199, 1, 128, at("2025-06-01"), "partial"),
+            ("lost", 3, 0, 3, 1, None, "never_loaded"),
+            ("strays", 2, 0, 2, 1, None, "never_loaded"),
+        ],
+    )
+
+
+def test_latency_runs_from_the_stamp_in_a_name_to_the_first_load_of_that_file(spark):
+    drop = "landing/players/dwh_player_20250601_235500"
+    times = [("a", "2025-06-02 00:05"), ("a", "2025-06-20"), ("untimed", None), *[("b", "2025-06-02 00:05:02")] * 3]
+    loads = [load("1", time, _file_name=f"{drop}/{name}.csv") for name, time in times] + [load("1", _file_name="x.csv")]
+    latencies = arrivals.latency_by_day(landing_rows(spark, *loads))
+    assert_rows(latencies, [(at("2025-06-01").date(), 2, 1, 3, 601.0, 602.0)])

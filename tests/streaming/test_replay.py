@@ -1,10 +1,13 @@
+from pathlib import Path
+
 import pytest
 
 from rosterlake import cross_checks, layers
 from rosterlake.jobs import JOBS
+from rosterlake.plans.maintenance import maintain
 from rosterlake.sources.inputs import read_input
 from tests.awkward import awkward_tables
-from tests.support import assert_rows, landing_rows, load, run_sql, write_inputs
+from tests.support import assert_rows, failing_rename, landing_rows, load, run_sql, write_inputs
 
 
 @pytest.mark.parametrize("job", ["stream_city_mart", "stream_notice_load_match"])
@@ -32,3 +35,41 @@ def test_on_a_warehouse_a_stream_job_takes_up_what_was_loaded_since(spark, wareh
         warehouse.table(layers.LANDING).append(landing_rows(spark, load("1")))
         windows = JOBS["stream_load_windows"](spark, warehouse.root.path, root=warehouse.root.path)
         assert_rows(windows.select("loaded_rows"), [(loaded,), (loaded,)])
+
+
+def streamed_rows(spark, data_dir: str, warehouse) -> int:
+    return JOBS["stream_load_windows"](spark, data_dir, root=warehouse.root.path).first().loaded_rows
+
+
+def test_a_folder_that_grows_file_by_file_is_counted_in_full_each_time(spark, warehouse, tmp_path):
+    for new_files, total in [(1, 10), (1, 20), (2, 40)]:
+        rows = landing_rows(spark, *(load(str(number)) for number in range(10 * new_files)))
+        rows.repartition(new_files).write.parquet(f"{tmp_path}/inputs/player_raw.parquet", mode="append")
+        assert streamed_rows(spark, f"{tmp_path}/inputs", warehouse) == total
+
+
+def test_a_single_file_that_was_rewritten_is_refused_instead_of_ignored(spark, warehouse, tmp_path):
+    assert streamed_rows(spark, write_inputs(tmp_path / "inputs", player_raw=[load("1")]), warehouse) == 1
+    with pytest.raises(ValueError, match="has changed"):
+        streamed_rows(spark, write_inputs(tmp_path / "inputs", player_raw=[load("1"), load("2")]), warehouse)
+
+
+def test_an_append_that_died_before_its_commit_reaches_no_stream(spark, warehouse, monkeypatch):
+    landing, row = warehouse.table(layers.LANDING), landing_rows(spark, load("1"))
+    with failing_rename("-added-"):
+        landing.append(row, "batch")
+    unmarked = row.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked.parquet((landing.folder / "table_version=00000002-added-batch").path)
+    assert len(list(Path(landing.folder.path).glob("*/*.parquet"))) == 2 and not landing.exists()
+
+    landing.append(row, "batch")
+    assert streamed_rows(spark, warehouse.root.path, warehouse) == landing.read().count() == 1
+
+
+def test_merging_and_expiring_appends_neither_repeats_nor_hides_a_row_from_old_or_new_streams(spark, warehouse):
+    for total in (2, 4):
+        for id in "12":
+            warehouse.table(layers.LANDING).append(landing_rows(spark, load(id)))
+        maintain(warehouse)
+        assert streamed_rows(spark, warehouse.root.path, warehouse) == total
+    assert streamed_rows(spark, warehouse.root.path, warehouse.environment("later")) == 4

@@ -1,14 +1,19 @@
 """Each stream gets a first batch, then late rows, and crashes after it has stored those but before it has noted so."""
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from rosterlake import layers, schemas
+from rosterlake.plans import models
+from rosterlake.plans.clocks import AS_OF
 from rosterlake.plans.live_mart import LIVE_MART, MART_SHARES
 from rosterlake.sources.tables import TableSpec
-from rosterlake.streaming import loads, players
-from tests.support import assert_rows, at, failing_after_write, frame, landing_rows, load
+from rosterlake.streaming import gold, loads, players
+from tests.support import assert_rows, at, failing_after_write, frame, landing_rows, load, rows_scanned
 
 
 @pytest.fixture
@@ -46,7 +51,7 @@ def test_a_late_row_takes_its_place_in_the_history(survive):
 def test_the_mart_takes_back_what_a_changed_player_counted_for(warehouse, survive):
     first = [load("moves", city="Ica"), load("leaves"), load("stays", "2025-06-03")]
     late = [load("moves", "2025-06-02", verified="no"), load("leaves", None, email=None), load("stays", city="Ica")]
-    survive(players.follow_mart, MART_SHARES, first, late)
+    survive(partial(players.follow_mart, clock=AS_OF), MART_SHARES, first, late)
     assert_rows(warehouse.table(LIVE_MART).read().to(schemas.CITY_MART), [("Alba", 14, 2, 1, 181.0)])
 
 
@@ -107,7 +112,66 @@ def test_a_stream_that_keeps_running_picks_up_new_rows(spark, warehouse):
 
 
 @pytest.mark.parametrize("follow", [loads.follow_load_windows, players.follow_staging])
-def test_starting_a_stream_leaves_the_session_as_it_was(spark, warehouse, follow):
-    before = spark.conf.getAll
+def test_starting_a_stream_never_changes_the_shared_session(spark, warehouse, follow, monkeypatch):
+    before, meanwhile, start = spark.conf.getAll, [], DataStreamWriter.start
+
+    def watched_start(*arguments, **options):
+        meanwhile.append(spark.conf.getAll)
+        return start(*arguments, **options)
+
+    monkeypatch.setattr(DataStreamWriter, "start", watched_start)
     follow(warehouse, warehouse.table(layers.LANDING).read_stream()).awaitTermination()
-    assert spark.conf.getAll == before
+    assert meanwhile == [before] == [spark.conf.getAll]
+
+
+def test_a_running_stream_reads_the_clock_for_each_batch(spark, warehouse, monkeypatch):
+    landing, often = warehouse.table(layers.LANDING), timedelta(milliseconds=200)
+    followers = (players.follow_staging, players.follow_mart)
+    streams = [follow(warehouse, landing.read_stream(), every=often) for follow in followers]
+    try:
+        for id, day in [("1", "2031-01-01"), ("2", "2031-01-11")]:
+            monkeypatch.setattr(players, "utc_now", partial(at, f"{day} 12:00"))
+            landing.append(landing_rows(spark, load(id, created_date=f"{day} 10:00:00")))
+            for stream in streams:
+                stream.processAllAvailable()
+    finally:
+        for stream in streams:
+            stream.stop()
+    assert_rows(warehouse.table(players.LIVE_STAGING).read().select("flag_fecha_futura"), [(False,), (False,)])
+    assert_rows(warehouse.table(LIVE_MART).read().select("promedio_dias_como_jugador"), [(5.0,)])
+
+
+def test_a_refresh_without_rows_still_moves_every_published_table(spark, warehouse):
+    landing = warehouse.table(layers.LANDING)
+    landing.append(landing_rows(spark, load("1", created_date="2025-06-20 10:00:00", national_id=None), load("2")))
+    for clock in (at("2025-06-10"), AS_OF):
+        gold.refresh_gold(warehouse, landing.read_stream(), clock)
+        staging = models.current_players(landing.read(), clock)
+        dimension = models.dimension(staging, clock)
+        expected = [staging, dimension, models.compliance_exceptions(staging), models.city_mart(dimension)]
+        for spec, rows in zip(gold.PUBLISHED_TABLES, expected, strict=True):
+            assert_rows(warehouse.table(spec).read(), rows)
+
+
+def follow_notices_of_loads(warehouse, rows):
+    announced = ["_file_row AS notice_id", "_loaded_at AS event_time", "_file_name AS object_key"]
+    return loads.follow_notices(warehouse, rows.selectExpr(*announced, "'ObjectCreated:Put' AS event_name"), rows)
+
+
+@pytest.mark.parametrize(
+    "follow",
+    [players.follow_history, players.follow_mart, players.follow_alerts]
+    + [loads.follow_bursts, loads.follow_distinct_records, follow_notices_of_loads],
+)
+def test_a_batch_of_an_old_and_a_new_player_reads_little_of_a_large_state(spark, warehouse, follow, configure):
+    configure("spark.sql.shuffle.partitions", 1)
+    landing, stored = warehouse.table(layers.LANDING), 200_000
+
+    def arrive(numbers: str) -> None:
+        rows = landing_rows(spark, load("", national_id=None)).withColumn("_file_row", F.expr(f"explode({numbers})"))
+        names = {"id": "%07d", "_file_name": "landing/players/%07d.csv"}
+        landing.append(rows.withColumns({name: F.format_string(form, "_file_row") for name, form in names.items()}))
+        follow(warehouse, landing.read_stream()).awaitTermination()
+
+    arrive(f"sequence(1L, {stored})")
+    assert 0 < rows_scanned(spark, lambda: arrive(f"array(7L, {stored + 1})")) < stored / 10

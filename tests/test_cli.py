@@ -1,3 +1,4 @@
+import json
 from pathlib import Path
 
 import pytest
@@ -33,6 +34,30 @@ def test_a_failed_data_test_gives_exit_status_one(spark, warehouse, tmp_path):
     assert main(["daily", "--root", warehouse.root.path, "--clock", "2025-07-01", "--data", inputs]) == 1
 
 
+@pytest.mark.parametrize(
+    "job", ["run_declared_checks", "run_declared_model_checks", "run_data_tests", "check_no_minor_in_dimension"]
+)
+def test_a_job_that_checks_exits_with_its_verdict(spark, tmp_path, job):
+    rules = [{"rule_id": 1, "rule_kind": "not_null", "column_name": "id"}]
+    sound = [load("1", "2025-05-01", email="only@warning")]
+    for status, loads in enumerate([sound, [*sound, load(None), load("1", birth_date="2015-01-01")]]):
+        inputs = write_inputs(tmp_path / str(status), player_raw=loads, check_rules=rules)
+        assert main(["job", job, "--data", inputs]) == status
+
+
+def test_live_tables_can_be_refreshed_named_checked_by_own_rules_and_maintained(spark, warehouse, tmp_path, capsys):
+    root, rules = ["--root", warehouse.root.path], tmp_path / "rules.json"
+    rule = {"model": "mart", "column_name": "total_jugadores", "rule_kind": "accepted_range", "max_value": 1}
+    rules.write_text(json.dumps(rule))
+    for status, id in enumerate("12"):
+        warehouse.table(layers.LANDING).append(landing_rows(spark, load(id)))
+        main(["refresh", *root])
+        main(["publish", *root, *([] if status else ["--name", "live"])])
+        assert main(["test", *root, "--rules", str(rules)]) == status
+    assert main(["maintain", *root, "--keep-builds", "1"]) == 0
+    assert "live_gold.dim_players" in capsys.readouterr().out and spark.table("live_gold.dim_players").count() == 2
+
+
 def test_any_job_can_be_listed_and_run_by_name(spark, tmp_path, capsys):
     main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(JOBS)
