@@ -63,7 +63,8 @@ def _cuts(values: np.ndarray) -> np.ndarray:
 
 def _gains(slots: np.ndarray, derivatives: tuple[np.ndarray, np.ndarray], nodes: int) -> np.ndarray:
     """How well each cut of one feature fits, summed over the nodes of a level."""
-    slope, curvature = (np.bincount(slots, values, nodes * _BINS).reshape(nodes, -1).cumsum(1) for values in derivatives)
+    histograms = np.array([np.bincount(slots, values, nodes * _BINS) for values in derivatives])
+    slope, curvature = histograms.reshape(2, nodes, _BINS).cumsum(axis=2)
     left = slope**2 / (curvature + LEAF_PENALTY)
     right = (slope[:, -1:] - slope) ** 2 / (curvature[:, -1:] - curvature + LEAF_PENALTY)
     return (left + right).sum(axis=0)

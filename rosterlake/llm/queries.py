@@ -39,7 +39,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(documents: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
     """A model of these documents and their labels, of which a quarter is held out."""
-    return toxicity.fit_toxicity(documents, read_table(documents.sparkSession, data_dir, "labels").where(~in_fold(2, 4)))
+    labels = read_table(documents.sparkSession, data_dir, "labels")
+    return toxicity.fit_toxicity(documents, labels.where(~in_fold(2, 4)))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -104,7 +104,8 @@ def read_token_store(spark: SparkSession, path: str, wanted: Column | None = Non
     little-endian unsigned 32-bit integers. A wrong dictionary or a damaged frame is an error.
     """
     folder = Folder(spark, path)
-    manifest, dictionary = json.loads((folder / "manifest.json").read_bytes()), (folder / "dictionary.zstd").read_bytes()
+    manifest = json.loads((folder / "manifest.json").read_bytes())
+    dictionary = (folder / "dictionary.zstd").read_bytes()
     if sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
         raise ValueError(f"the dictionary of {path} is not the one that its manifest names")
     address, header, id_type = folder.arrow_address(), _header(dictionary), np.dtype(manifest["id_type"])

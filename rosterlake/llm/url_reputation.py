@@ -153,9 +153,9 @@ def _domain_and_suffix(suffixes: Collection[str]) -> dict[str, Column]:
     is_address = name.rlike(r"\A(\[.*\]|[0-9.]+)\z")
     domain, suffix = F.when(is_address, name), F.when(is_address, "")
     for labels in sorted({known.count(".") + 1 for known in suffixes}, reverse=True):
-        ending = F.substring_index(name, ".", -labels)
+        ending, one_longer = (F.substring_index(name, ".", -count) for count in (labels, labels + 1))
         is_public = ending.isin(list(suffixes))
-        domain, suffix = domain.when(is_public, F.substring_index(name, ".", -labels - 1)), suffix.when(is_public, ending)
+        domain, suffix = domain.when(is_public, one_longer), suffix.when(is_public, ending)
     last_two, last = F.substring_index(name, ".", -2), F.substring_index(name, ".", -1)
     return {"domain": domain.otherwise(last_two), "suffix": suffix.otherwise(last)}
 
