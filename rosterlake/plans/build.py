@@ -16,6 +16,7 @@ from rosterlake.plans.merges import merge_since_watermark
 from rosterlake.plans.steps import submit
 from rosterlake.sources.catalog import refresh_names
 from rosterlake.sources.inputs import read_input
+from rosterlake.sources.scratch import scratch_scope, shared_once
 from rosterlake.sources.tables import TableSpec
 from rosterlake.sources.warehouse import Warehouse
 
@@ -28,13 +29,14 @@ class Model:
 
     A ``table`` is replaced whole and an ``incremental`` one is merged into. A ``view`` gets a name in SQL; its rows
     are computed once per build and stored, because every model and test that reads it would otherwise repeat its
-    shuffle.
+    shuffle. A model that ``takes_latest`` is derived from the latest row of each id in the table that it reads.
     """
 
     spec: TableSpec
     materialization: str
     reads: TableSpec
     derive: Callable[[DataFrame, datetime], DataFrame]
+    takes_latest: bool = False
 
     def publish(self, warehouse: Warehouse, source: DataFrame, clock: datetime) -> None:
         """Derive the model from the rows of the table that it reads, and store it."""
@@ -50,13 +52,18 @@ class Model:
 # Each model comes after the one it reads.
 MODELS = (
     Model(layers.BRONZE, TABLE, layers.LANDING, lambda rows, clock: models.typed(rows)),
-    Model(layers.STAGING, VIEW, layers.BRONZE, lambda rows, clock: models.staged(models.latest_loads(rows), clock)),
+    Model(layers.STAGING, VIEW, layers.BRONZE, models.staged, takes_latest=True),
     Model(layers.INCREMENTAL, INCREMENTAL, layers.BRONZE, lambda rows, clock: rows),
     Model(layers.DIMENSION, TABLE, layers.STAGING, models.dimension),
     Model(layers.EXCEPTIONS, TABLE, layers.STAGING, lambda rows, clock: models.compliance_exceptions(rows)),
     Model(layers.CITY_MART, TABLE, layers.DIMENSION, lambda rows, clock: models.city_mart(rows)),
 )
 
+# The first run of the incremental model has no watermark, and so needs the same rows as staging.
+_FIRST_MERGE = Model(
+    layers.INCREMENTAL, TABLE, layers.BRONZE, lambda rows, clock: rows.withColumnRenamed("id", "player_id"), True
+)
+
 
 class BuildError(RuntimeError):
     """Some models failed. Those that read them were skipped, and all of these keep their previous rows."""
@@ -67,6 +74,7 @@ class BuildError(RuntimeError):
         self.failed, self.skipped = failed, skipped
 
 
+@scratch_scope()
 def build_models(warehouse: Warehouse, landing: DataFrame, clock: datetime, wanted: Sequence[Model] = MODELS) -> None:
     """Build each model as soon as the one it reads is published; independent models run side by side.
 
@@ -74,13 +82,18 @@ def build_models(warehouse: Warehouse, landing: DataFrame, clock: datetime, want
     The environment's SQL names move on only when all models are built.
     """
     was_built: dict[str, Future[bool]] = {}
+    if not warehouse.table(layers.INCREMENTAL).exists():
+        wanted = [_FIRST_MERGE if model.materialization == INCREMENTAL else model for model in wanted]
+    latest = models.latest_loads
+    if sum(model.takes_latest for model in wanted) > 1:
+        latest = shared_once(latest)
 
     def build(model: Model) -> bool:
         upstream = was_built.get(model.reads.name)
         if upstream and (upstream.exception() or not upstream.result()):
             return False
         source = landing if model.reads is layers.LANDING else warehouse.table(model.reads).read()
-        model.publish(warehouse, source, clock)
+        model.publish(warehouse, latest(source) if model.takes_latest else source, clock)
         return True
 
     with ThreadPoolExecutor(len(wanted)) as pool:

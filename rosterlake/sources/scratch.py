@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
+from threading import Lock
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,6 +59,19 @@ def distill(build: Callable[[], DataFrame]) -> DataFrame:
         return outside.run(materialize, build())
 
 
+def shared_once(derive: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:
+    """For threads that all need ``derive`` of the same rows: the first materializes it, in the caller's scope."""
+    caller, lock, results = copy_context(), Lock(), []
+
+    def shared(rows: DataFrame) -> DataFrame:
+        with lock:
+            if not results:
+                results.append(caller.run(materialize, derive(rows)))
+        return results[0]
+
+    return shared
+
+
 def release(table: DataFrame) -> None:
     """Remove a table that ``materialize`` or ``distill`` returned, once nothing will read it again."""
     _folders.pop(table).discard()
