@@ -4,8 +4,9 @@ Candidates are distinct texts with the columns ``id``, ``text``, ``probes``, ``e
 must be compared if a probe of one is an entry of the other. The cell is a signature that near copies tend to share;
 it decides only how much work there is.
 
-Signatures are joined between cells, not between texts, so a million near copies collide as a handful of cells.
-Cells are cut into tiles of bounded size, and one task compares two tiles by a matrix product over their shingles.
+Signatures are joined between cells, not between texts, so a million near copies collide as a handful of cells. Of
+two cells that collide, the smaller is copied to the larger as its *guest*. A cell's own texts and its guests are cut
+into tiles of bounded size, and one task compares two tiles by a matrix product over their shingles.
 """
 
 from collections.abc import Iterator
@@ -15,20 +16,45 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rosterlake.llm.corpus import stored
 from rosterlake.operators.graph import star_forest
-from rosterlake.operators.skew import join_lookup, with_group_totals
+from rosterlake.operators.skew import join_lookup
 
 # A tile holds about this much text, and about this many texts at most.
 TILE_BYTES = 512 * 2**10
 TILE_TEXTS = 512
 
-# A tile that is needed in many comparisons is first copied to so many tasks, which then make the other copies.
-_RELAYS = 128
+# A cell's tiles are numbered through four parts: its own texts, those of them that are known to be connected, its
+# guests, and those of them that are. Each name is the column that holds where the part ends.
+_PART_ENDS = {
+    "own_end": "NOT is_guest AND NOT is_known",
+    "known_end": "NOT is_guest AND is_known",
+    "guest_end": "is_guest AND NOT is_known",
+    "tiles": "is_guest AND is_known",
+}
+
+# The tiles that a tile meets at first: own tiles meet themselves and their neighbours in a binary tree, and each
+# tile of guests meets one own tile. In a cell with one own tile, that is every pair.
+_FIRST_PARTNERS = """
+    if(tile >= own_end, array(tile % own_end), array_union(
+        filter(array(tile DIV 2, 2 * tile, 2 * tile + 1), other -> other < own_end),
+        sequence(tile, tiles - 1, own_end)))
+"""
+
+# All tiles that a tile has to meet: guests need not meet each other, and neither do texts known to be connected.
+_ALL_PARTNERS = """
+    CASE
+        WHEN tile < own_end THEN sequence(0, tiles - 1)
+        WHEN tile < known_end THEN array_remove(sequence(0, own_end), own_end)
+            || array_remove(sequence(known_end, guest_end), guest_end)
+        WHEN tile < guest_end THEN sequence(0, known_end - 1)
+        ELSE array_remove(sequence(0, own_end), own_end)
+    END
+"""
 
 _SHINGLES_PER_PRODUCT = 4096
 
@@ -57,21 +83,19 @@ class Similarity:
 def linked_components(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component``, the smallest id that it reaches by links, of each ``id`` that reaches a smaller one.
 
-    A first pass compares the first tiles of all colliding cells, which settles the cells of one tile, and chains up
-    the tiles of the others. A second pass compares what is left of the large cells, except texts that are connected
-    already. A group of near copies thus costs in proportion to its size, not to its pairs.
+    A first pass, whose work is linear, settles the cells of one tile and connects most of any larger one. A second
+    pass compares what is left of those. A group of near copies thus costs in proportion to its size; only texts that
+    collide with a large group and do not link with it have to meet all its tiles.
     """
-    placed = stored(_in_tiles(candidates.withColumn("known", F.when(F.lit(False), F.col("id")))))
-    collisions = stored(_colliding_cells(placed))
-    forest = star_forest(_compare(placed, _first_comparisons(placed, collisions), similarity).dropna())
+    seats = stored(_seats(candidates.withColumn("copies", F.lit(1))))
+    placed = _in_tiles(seats)
+    forest = star_forest(_compare(placed, _FIRST_PARTNERS, similarity).dropna())
 
-    large = placed.where("tiles > 1").selectExpr("cell AS left", "cell AS right").distinct()
-    unfinished = stored(collisions.where("is_large").select("left", "right").union(large))
+    large = placed.where("own_end > 1").join(forest, F.col("id") == F.col("node"), "left")
+    unfinished = stored(large.select(*seats.columns, F.coalesce("parent", "id").alias("component")))
     if not unfinished.isEmpty():
-        cells = unfinished.selectExpr("explode(array(left, right)) AS cell").distinct()
-        rest = stored(_in_tiles(_with_known_component(candidates.join(cells, "cell", "left_semi"), forest)))
-        links = _compare(rest, _all_comparisons(rest, unfinished), similarity).dropna()
-        forest = star_forest(links.select("node", "parent").union(forest))
+        links = _compare(_in_tiles(_with_known(unfinished)).repartition("id"), _ALL_PARTNERS, similarity)
+        forest = star_forest(links.dropna().select("node", "parent").union(forest))
     return forest.toDF("id", "component")
 
 
@@ -80,86 +104,61 @@ def counted_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
 
     No comparison can be skipped here, so the work grows with the square of a group of near copies.
     """
-    placed = stored(_in_tiles(candidates.withColumn("known", F.when(F.lit(False), F.col("id")))))
-    within = placed.selectExpr("cell AS left", "cell AS right").distinct()
-    comparisons = _all_comparisons(placed, _colliding_cells(placed).select("left", "right").union(within))
-    links = _compare(placed, comparisons, similarity, F.col("copies"))
+    links = _compare(_in_tiles(stored(_seats(candidates))).repartition("id"), _ALL_PARTNERS, similarity)
     return links.groupBy(F.col("node").alias("id")).agg(F.sum("links").alias("n_links"))
 
 
-def _in_tiles(candidates: DataFrame) -> DataFrame:
-    """Divide each cell into a ``part`` with a ``known`` component and one without, and deal each into ``tiles``."""
-    parted = candidates.withColumn("part", F.xxhash64("cell", "known"))
-    weight = F.greatest(F.octet_length("text") / TILE_BYTES, F.lit(1 / TILE_TEXTS)).cast("decimal(18, 8)")
-    sized = with_group_totals(parted, "part", tiles=F.sum(weight), members=F.count("*"))
-    return sized.withColumn("tiles", F.ceil("tiles").cast("long")).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles"))
-
-
-def _colliding_cells(placed: DataFrame) -> DataFrame:
-    """The pairs of different cells, ``left`` < ``right``, in which a probe of one is an entry of the other."""
+def _seats(candidates: DataFrame) -> DataFrame:
+    """Each candidate in its own ``cell``, and as a guest in each larger cell that its own collides with."""
     probes, entries = (
-        placed.select(F.explode(side).alias("signature"), "cell", "tiles").distinct().alias(side)
+        candidates.select(F.explode(side).alias("signature"), "cell").groupBy("signature", "cell").count().alias(side)
         for side in ("probes", "entries")
     )
-    pairs = probes.join(entries, "signature").where("probes.cell != entries.cell")
-    return pairs.selectExpr(
-        "least(probes.cell, entries.cell) AS left",
-        "greatest(probes.cell, entries.cell) AS right",
-        "probes.tiles > 1 OR entries.tiles > 1 AS is_large",
-    ).distinct()
-
-
-def _with_known_component(candidates: DataFrame, forest: DataFrame) -> DataFrame:
-    """Name as ``known`` the component of those candidates that lie in the commonest component of their cell."""
-    joined = candidates.join(forest, F.col("id") == F.col("node"), "left")
-    labelled = stored(joined.select("id", "text", "cell", F.coalesce("parent", "id").alias("component")))
-    sizes = labelled.groupBy("cell", "component").count()
-    commonest = stored(sizes.groupBy("cell").agg(F.max(F.struct("count", "component"))["component"].alias("known")))
-    known = F.when(F.col("component") == F.col("known"), F.col("known"))
-    return stored(join_lookup(labelled, commonest, "cell", "inner").withColumn("known", known))
-
-
-def _first_comparisons(placed: DataFrame, collisions: DataFrame) -> DataFrame:
-    """The first tiles of colliding cells, and each tile with itself and with its parent in a binary tree."""
-    between = collisions.selectExpr("xxhash64(left)", "0L", "xxhash64(right)", "0L")
-    tiles = placed.where("members > 1").select("part", "tile").distinct()
-    within = tiles.selectExpr("part", "tile", "part", "explode(array_distinct(array(tile, tile DIV 2)))")
-    return between.union(within).toDF("left_part", "left_tile", "right_part", "right_tile")
-
-
-def _all_comparisons(placed: DataFrame, cell_pairs: DataFrame) -> DataFrame:
-    """Each pair of tiles from the pairs of cells once, unless both tiles are known to lie in one component."""
-    parts = stored(placed.select("cell", "part", "known", "tiles").distinct())
-    for side in ("left", "right"):
-        cell_pairs = cell_pairs.join(parts.toDF(side, f"{side}_part", f"{side}_known", f"{side}_tiles"), side)
-    return (
-        cell_pairs.where("(left < right OR left_part <= right_part) AND (left_known = right_known) IS NOT TRUE")
-        .selectExpr("left_part", "explode(sequence(0, left_tiles - 1)) AS left_tile", "right_part", "right_tiles")
-        .repartition("left_part", "left_tile", "right_part")
-        .selectExpr("*", "explode(sequence(if(left_part = right_part, left_tile, 0), right_tiles - 1)) AS right_tile")
-        .drop("right_tiles")
+    sides = [F.struct(f"{side}.cell", f"{side}.count") for side in ("probes", "entries")]
+    collisions = probes.join(entries, "signature").where("probes.cell != entries.cell")
+    invitations = (
+        collisions.select(F.least(*sides).alias("low"), F.greatest(*sides).alias("high"))
+        .groupBy(F.col("low.cell").alias("one"), F.col("high.cell").alias("other"))
+        .agg((F.max("low.count") >= F.max("high.count")).alias("is_larger"))
+        .selectExpr("if(is_larger, one, other) AS host", "if(is_larger, other, one) AS cell")
+    )
+    own = candidates.selectExpr("id", "text", "copies", "cell", "false AS is_guest", "false AS is_known")
+    return own.union(own.join(invitations, "cell").selectExpr("id", "text", "copies", "host", "true", "false"))
+
+
+def _with_known(seats: DataFrame) -> DataFrame:
+    """Mark the seats whose ``component`` is the commonest one of their cell."""
+    sizes = seats.groupBy("cell", "component").count()
+    commonest = stored(sizes.groupBy("cell").agg(F.max(F.struct("count", "component")).alias("commonest")))
+    marked = join_lookup(seats, commonest, "cell", "inner")
+    return stored(marked.withColumn("is_known", F.col("component") == F.col("commonest.component")))
+
+
+def _in_tiles(seats: DataFrame) -> DataFrame:
+    """Deal the seats of each cell that has several to a ``tile`` of their part, and add the ``_PART_ENDS``."""
+    weight = f"greatest(octet_length(text), {TILE_BYTES // TILE_TEXTS})"
+    tiles = [f"ceil(sum(if({is_in}, {weight}, 0)) / {TILE_BYTES})" for is_in in _PART_ENDS.values()]
+    ends = [F.expr(" + ".join(tiles[: part + 1])).alias(end) for part, end in enumerate(_PART_ENDS)]
+    layouts = stored(seats.groupBy("cell").agg(F.count("*").alias("seats"), *ends).where("seats > 1"))
+    choices = (
+        f"WHEN {is_in} THEN {start} + pmod(xxhash64(id), {end} - {start})"
+        for start, (end, is_in) in zip([0, *_PART_ENDS], _PART_ENDS.items())
     )
+    return join_lookup(seats, layouts, "cell", "inner").withColumn("tile", F.expr(f"CASE {' '.join(choices)} END"))
 
 
-def _compare(
-    placed: DataFrame, comparisons: DataFrame, similarity: Similarity, weight: Column | None = None
-) -> DataFrame:
-    """One row for each text (``node``) that has a link in a comparison.
+def _compare(placed: DataFrame, partners: str, similarity: Similarity) -> DataFrame:
+    """Compare each tile with its ``partners``, and give one row for each text (``node``) with a link in a comparison.
 
-    ``parent`` is the smallest id that it reaches there, or null if that is its own. ``links`` sums the ``weight``
+    ``parent`` is the smallest id that it reaches there, or null if that is its own. ``links`` sums the ``copies``
     of the texts that it links with there.
     """
-    sides = comparisons.selectExpr(
-        "concat_ws(' ', *) AS comparison",
-        "inline(array_distinct(array((left_part AS part, left_tile AS tile), (right_part AS part, right_tile AS tile))))",
-    )
-    relays = sides.groupBy("part", "tile", F.pmod(F.xxhash64("comparison"), _RELAYS).alias("relay"))
-    texts = placed.select("part", "tile", "id", "text", (F.lit(1) if weight is None else weight).alias("weight"))
-    delivered = (
-        relays.agg(F.collect_list("comparison").alias("comparisons"))
-        .join(texts, ["part", "tile"])
-        .repartition("id", "relay")
-        .selectExpr("explode(comparisons) AS comparison", "id", "part", "tile", "binary(text) AS text", "weight")
+    delivered = placed.selectExpr("*", f"explode({partners}) AS partner").selectExpr(
+        "concat_ws(' ', cell, least(tile, partner), greatest(tile, partner)) AS comparison",
+        "id",
+        "tile - partner AS side",
+        "binary(text) AS text",
+        "copies",
     )
     schema = placed.selectExpr("id AS node", "id AS parent", "0L AS links").schema.toNullable()
     arrow_schema = to_arrow_schema(schema)
@@ -175,16 +174,17 @@ def _compare(
 
 
 def _links_among(rows: list[tuple], similarity: Similarity) -> list[tuple]:
-    """The result of one comparison, from its rows in the order of their ids."""
-    _, ids, parts, tiles, texts, weights = zip(*rows)
-    on_left = np.array([(part, tile) == (parts[0], tiles[0]) for part, tile in zip(parts, tiles)])
-    left, right = np.flatnonzero(on_left), np.flatnonzero(on_left if on_left.all() else ~on_left)
+    """The result of one comparison, from its rows in the order of their ids. Side 0 is a tile that meets itself."""
+    _, ids, sides, texts, weights = zip(*rows)
+    left, right = np.flatnonzero(np.array(sides) <= 0), np.flatnonzero(np.array(sides) >= 0)
+    if len(rows) == 1 or not (len(left) and len(right)):
+        return []
     sets = [similarity.shingles(text) for text in texts]
     sizes, weights = np.array([len(shingles) for shingles in sets]), np.array(weights)
 
     common = _intersection_sizes([sets[index] for index in left], [sets[index] for index in right])
     linked = 100 * common >= similarity.percent * np.maximum(sizes[left, None] + sizes[right] - common, 1)
-    row, column = np.nonzero(np.triu(linked, 1) if on_left.all() else linked)
+    row, column = np.nonzero(linked if sides[0] else np.triu(linked, 1))
     one, other = np.concatenate([left[row], right[column]]), np.concatenate([right[column], left[row]])
 
     root = np.arange(len(ids))

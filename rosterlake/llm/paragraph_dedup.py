@@ -23,7 +23,7 @@ from rosterlake.llm.census import take_census
 from rosterlake.llm.corpus import row_key, stored, whole_text
 from rosterlake.llm.linking import Similarity, linked_components
 from rosterlake.llm.words import bounds_of, mix, plain_words, runs
-from rosterlake.operators.skew import join_lookup, with_group_totals
+from rosterlake.operators.skew import join_lookup
 from rosterlake.sources.scratch import distill
 
 _REPORT = """
@@ -100,7 +100,8 @@ def _removals(documents: DataFrame, rules: RepeatRules) -> DataFrame:
     candidates = paragraphs.selectExpr("id", "text", "cell", "bands AS probes", "bands AS entries")
     linked = paragraphs.join(linked_components(candidates, rules.similarity), "id", "left")
     clustered = stored(linked.select("id", "doc_id", F.coalesce("component", "id").alias("component")))
-    keepers = with_group_totals(clustered, "component", kept_in=F.min("doc_id")).select("id", "kept_in")
+    earliest = stored(clustered.groupBy("component").agg(F.min("doc_id").alias("kept_in")))
+    keepers = join_lookup(clustered, earliest, "component", "inner").select("id", "kept_in")
     excerpts = units.where("cell IS NULL").groupBy("id").agg(F.min("row_key.doc_id"))
 
     judged = join_lookup(units.select("id", "row_key", "start", "end"), keepers.union(excerpts), "id", "inner")
