@@ -4,7 +4,7 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from rosterlake.sources.scratch import materialize, scratch_scope, shared_folder
+from rosterlake.sources.scratch import distill, materialize, release, scratch_scope, shared_folder, shared_once
 
 
 def exists(stored) -> bool:
@@ -29,3 +29,18 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
         within = materialize(before)
         assert exists(within)
     assert exists(before) and not exists(within) and exists(materialize(before))
+
+
+def test_a_distilled_table_outlives_its_steps_until_it_is_released(spark):
+    steps = []
+    result = distill(lambda: steps.append(materialize(spark.range(3))) or steps[0].where("id > 0"))
+    assert not exists(steps[0]) and result.count() == 2
+    release(result)
+    assert not exists(result)
+    with pytest.raises(KeyError):
+        release(spark.range(1))
+
+
+def test_a_shared_result_is_computed_once(spark):
+    shared = shared_once(lambda rows: rows.selectExpr("uuid() AS id"))
+    assert shared(spark.range(1)).collect() == shared(spark.range(1)).collect()
