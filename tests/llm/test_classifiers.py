@@ -1,3 +1,5 @@
+"""The insults and the spoilt texts here are made up for the tests."""
+
 import pickle
 
 import numpy as np

@@ -1,3 +1,5 @@
+"""The documents here, abusive ones included, are made up for the tests."""
+
 import pytest
 
 import corpus_pipeline

@@ -1,3 +1,5 @@
+"""The hosts and their reputations here are made up for the tests."""
+
 import math
 
 import numpy as np
