@@ -2,8 +2,9 @@
 
 import json
 import os
-from collections.abc import Callable, Iterator
-from itertools import chain
+import string
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched, chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -11,18 +12,22 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rosterlake.llm.words import WHITESPACE, bounds_of, byte_table, cut_bytes, raw_bytes, runs
 
 BATCH_BYTES = 4 * 2**20
 
-# An encoder forgets the later half of the pieces that it knows when they take more than this.
-MEMORY_BYTES = 16 * 2**20
+# An encoder forgets the later half of the pieces that it knows when they take more memory than this.
+MEMORY_BYTES = 128 * 2**20
 
-_PIECES_PER_CALL = 2048
+_OVERHEAD_PER_PIECE = 140
+_PIECES_PER_CALL = 256
 
 # In UTF-8, the last byte but one of every white-space character beyond ASCII is one of these.
 _BEFORE_END_OF_WIDE_SPACE = byte_table(b"\xc2\x9a\xa0\x80\x81")
+_LETTER_OR_DIGIT = byte_table((string.ascii_letters + string.digits).encode())
+_PUNCTUATION = byte_table(b'.,;:!?")#$%&*')
 
 
 def default_tokenizer() -> str:
@@ -33,75 +38,84 @@ def default_tokenizer() -> str:
 class Encoder:
     """A ``tokenizers`` file (.json) or ``sentencepiece`` file (.model), without added tokens, truncation or padding.
 
-    A byte-level tokenizer never joins white space to the character before it, so there texts are cut into pieces
-    at each such place. That lets a batch end inside a long text, and each distinct piece is encoded only once.
+    A byte-level tokenizer never joins white space or punctuation to the word before it, so there texts are cut into
+    pieces at each such place. That lets a batch end inside a long text, and each distinct piece is encoded only once.
     For other tokenizers no cut is known to be safe, and each text is one piece.
     """
 
     def __init__(self, suffix: str, definition: bytes, batch_bytes: int = BATCH_BYTES):
+        self._batch_bytes, self._known, self._memory, self._token_bytes = batch_bytes, {}, 0, None
         if suffix == ".json":
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             tokenizer = Tokenizer.from_buffer(definition)
             tokenizer.no_truncation()
             tokenizer.no_padding()
             self._encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            self._may_cut, self.vocabulary_size = _splits_at_spaces(json.loads(definition)), tokenizer.get_vocab_size()
+            self.vocabulary_size, self._token_bytes = tokenizer.get_vocab_size(), _token_bytes(json.loads(definition))
         elif suffix == ".model":
             processor = SentencePieceProcessor(model_proto=definition)
             self._encode = lambda texts: processor.encode(texts, num_threads=1)
-            self._may_cut, self.vocabulary_size = False, processor.vocab_size()
+            self.vocabulary_size = processor.vocab_size()
         else:
             raise ValueError(f"a tokenizer file ends in .json or .model, not {suffix!r}")
-        self._batch_bytes = batch_bytes
-        self._pieces, self._bounds, self._ids = pa.array([], pa.binary()), np.zeros(1, np.int64), np.zeros(0, "<u4")
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """How many tokens each text has."""
         totals = np.zeros(len(texts), np.int64)
-        for _, lengths, text_bounds in self._batches(texts):
+        for pieces, text_bounds in self._batches(texts):
+            lengths = np.diff(self._ids_of(pieces.dictionary)[1])[pieces.indices]
             totals += np.diff(bounds_of(lengths)[text_bounds])
         return totals
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts laid end to end, and the bounds of each text among them."""
-        found, bounds = [self._ids[:0]], np.zeros(len(texts) + 1, np.int64)
-        for starts, lengths, text_bounds in self._batches(texts):
-            found.append(self._ids[runs(starts, lengths)])
+        found, bounds = [np.zeros(0, "<u4")], np.zeros(len(texts) + 1, np.int64)
+        for pieces, text_bounds in self._batches(texts):
+            ids, id_bounds = self._ids_of(pieces.dictionary)
+            lengths = np.diff(id_bounds)[pieces.indices]
+            found.append(ids[runs(id_bounds[pieces.indices], lengths)])
             bounds += bounds_of(lengths)[text_bounds]
         return np.concatenate(found), bounds
 
-    def _batches(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per batch: where its pieces' ids start in ``_ids``, how many they are, and the texts' bounds among them."""
+    def _batches(self, texts: pa.Array) -> Iterator[tuple[pa.DictionaryArray, np.ndarray]]:
+        """The pieces of about ``batch_bytes`` of text at a time, and the bounds of all texts among those pieces."""
         (data, bounds), start, reach = raw_bytes(texts), 0, self._batch_bytes
         while start < len(data):
             is_cut = np.zeros(min(reach, len(data) - start) + 1, bool)
-            if self._may_cut:
+            if self._token_bytes is not None:
                 is_cut[_safe_cuts(data[start : start + len(is_cut)])] = True
             is_cut[np.maximum(bounds[bounds < start + len(is_cut)] - start, 0)] = True
             cuts = np.flatnonzero(is_cut)
             if len(cuts) == 1:
                 reach *= 2
                 continue
-            known = self._learn(cut_bytes(data[start:], cuts))
-            first = self._bounds[known]
-            yield first, self._bounds[known + 1] - first, np.searchsorted(cuts[:-1], bounds - start)
+            yield cut_bytes(data[start:], cuts).dictionary_encode(), np.searchsorted(cuts[:-1], bounds - start)
             start, reach = start + cuts[-1], self._batch_bytes
 
-    def _learn(self, pieces: pa.Array) -> np.ndarray:
-        """The place of each piece among the known ones, after encoding those that are new."""
-        if self._pieces.nbytes > MEMORY_BYTES:
-            kept = len(self._pieces) // 2
-            self._pieces, self._bounds = self._pieces[:kept], self._bounds[: kept + 1]
-        known = len(self._pieces)
-        numbered = pa.concat_arrays([self._pieces, pieces]).dictionary_encode()
-        self._pieces, ids, lengths = numbered.dictionary, [self._ids[: self._bounds[-1]]], [np.diff(self._bounds)]
-        for start in range(known, len(self._pieces), _PIECES_PER_CALL):
-            new = self._pieces[start : start + _PIECES_PER_CALL].view(pa.string())
-            encoded = self._encode(new.to_numpy(zero_copy_only=False).tolist())
-            ids.append(np.fromiter(chain.from_iterable(encoded), "<u4"))
-            lengths.append(np.fromiter(map(len, encoded), np.int64))
-        self._ids, self._bounds = np.concatenate(ids), bounds_of(np.concatenate(lengths))
-        return numbered.indices.to_numpy()[known:]
+    def _ids_of(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these pieces laid end to end, and their bounds. Only pieces that are not known are encoded."""
+        if self._memory > MEMORY_BYTES:
+            self._known, self._memory = dict(islice(self._known.items(), len(self._known) // 2)), self._memory // 2
+        known, pieces = self._known, distinct.to_numpy(zero_copy_only=False).tolist()
+        for new in batched([piece for piece in pieces if piece not in known], _PIECES_PER_CALL):
+            ids, bounds = self._encode_apart(new) if self._token_bytes is None else self._encode_joined(new)
+            packed = ids.tobytes()
+            known.update(zip(new, [packed[start:end] for start, end in pairwise((4 * bounds).tolist())]))
+            self._memory += len(packed) + sum(map(len, new)) + _OVERHEAD_PER_PIECE * len(new)
+        packed, bounds = raw_bytes(pa.array([known[piece] for piece in pieces], pa.binary()))
+        return packed.view("<u4"), bounds // 4
+
+    def _encode_apart(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encoded = self._encode([piece.decode() for piece in pieces])
+        return np.fromiter(chain.from_iterable(encoded), "<u4"), bounds_of([len(ids) for ids in encoded])
+
+    def _encode_joined(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """A call per piece is slow. So pieces are joined where that is safe, and told apart by their tokens' bytes."""
+        joined, bounds = b"".join(pieces), bounds_of(list(map(len, pieces)))
+        is_joint = np.zeros(len(joined) + 1, bool)
+        is_joint[_safe_cuts(np.frombuffer(joined, np.uint8))] = True
+        ids, _ = self._encode_apart([joined[start:end] for start, end in pairwise(bounds[~is_joint[bounds]].tolist())])
+        return ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
 
 
 def shared_encoder(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> Callable[[], Encoder]:
@@ -110,18 +124,26 @@ def shared_encoder(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTE
     return lambda: Encoder(suffix, definition.value, batch_bytes)
 
 
-def _splits_at_spaces(definition: dict) -> bool:
-    splitter = definition["pre_tokenizer"] or {}
-    is_plain = [
-        not (token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])))
-        for token in definition["added_tokens"]
-    ]
-    settings = splitter.get("type"), splitter.get("use_regex", True), splitter.get("add_prefix_space")
-    return definition["normalizer"] is None and settings == ("ByteLevel", True, False) and all(is_plain)
+def _token_bytes(definition: dict) -> np.ndarray | None:
+    """How many bytes of text each id stands for, if the tokenizer is byte-level in the plain way that allows cuts."""
+    model, splitter, added = definition["model"], definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    if (model.get("type"), splitter.get("type"), splitter.get("use_regex", True)) != ("BPE", "ByteLevel", True):
+        return None
+    missing_bytes = set(ByteLevel.alphabet()).difference(model["vocab"])
+    extras = [missing_bytes, definition["normalizer"], splitter.get("add_prefix_space")]
+    extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    extras += [token[name] for token in added for name in ("lstrip", "rstrip", "single_word")]
+    extras += [len(_safe_cuts(np.frombuffer(f"  {token['content']}".encode(), np.uint8))) for token in added]
+    if any(extras):
+        return None
+    lengths = {id: len(token) for token, id in model["vocab"].items()}
+    lengths |= {token["id"]: len(token["content"].encode()) for token in added}
+    return np.bincount(list(lengths), list(lengths.values())).astype(np.int64)
 
 
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """The places of ASCII white space whose preceding character is certainly none."""
-    spaces = np.flatnonzero(data[2:] <= ord(" ")) + 2
-    last, before = data[spaces - 1], data[spaces - 2]
-    return spaces[WHITESPACE[data[spaces]] & (last > ord(" ")) & ((last < 0x80) | ~_BEFORE_END_OF_WIDE_SPACE[before])]
+    """The places of ASCII white space after a character that is certainly none, and of punctuation after a word."""
+    places = np.flatnonzero(data[2:] <= ord("?")) + 2
+    here, last, before = data[places], data[places - 1], data[places - 2]
+    follows_no_space = (last > ord(" ")) & ((last < 0x80) | ~_BEFORE_END_OF_WIDE_SPACE[before])
+    return places[(WHITESPACE[here] & follows_no_space) | (_PUNCTUATION[here] & _LETTER_OR_DIGIT[last])]

@@ -19,8 +19,9 @@ from rosterlake.llm.tokenizer import Encoder, default_tokenizer
 from tests.llm.support import ODD_TEXTS, Prose, documents
 from tests.support import assert_rows
 
-# Everything at which a cut could change the tokens: all kinds of white space, contractions and a special token.
-FRAGMENTS = [*filter(str.isspace, map(chr, range(0x3001))), *"    \n\n", *"aé7.'😀\u180e語", "'s", "the", "<|endoftext|>"]
+# Everything at which a cut could change the tokens: white space, punctuation, contractions and a special token.
+FRAGMENTS = [*filter(str.isspace, map(chr, range(0x3001))), *"    \n\n", *"aaé7..,!*)'😀\u180e語"]
+FRAGMENTS += ["'s", "the", "<|endoftext|>"]
 
 
 def tricky_texts() -> list[str]:
@@ -86,6 +87,7 @@ def test_an_empty_store_is_valid(spark, tmp_path):
 def test_a_damaged_shard_is_an_error(spark, tmp_path, place, complaint):
     write_token_store(documents(spark, [(1, "some text")]), str(tmp_path), default_tokenizer(), 0)
     (shard,) = tmp_path.glob("shard-*.bin")
+    # The damage is made up for the test: one flipped bit in the header or in the last frame.
     damaged = bytearray(shard.read_bytes())
     damaged[place] ^= 1
     shard.write_bytes(damaged)
