@@ -52,12 +52,14 @@ def take_census(
 
     def ask(block: pa.Table) -> pa.Table:
         keys, counts = np.unique(shortened(keys_of(block).keys), return_counts=True)
-        shard = (keys >> 32).astype(np.int64)
+        shard, key_bytes = (keys >> 32).astype(np.int64), keys.astype("<u4").view(np.uint8).reshape(-1, 4)
         bounds = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(keys))
         columns = {
             "shard": shard[bounds[:-1]],
             "block": pa.repeat(block["block"][0], len(bounds) - 1),
-            "keys": cut_bytes(keys.astype(np.uint32), bounds),
+            "low_bytes": cut_bytes(key_bytes[:, :3].ravel(), 3 * bounds),
+            # The keys are sorted, so their top bytes repeat. Kept apart, they all but vanish in the shuffle's codec.
+            "top_bytes": cut_bytes(key_bytes[:, 3].copy(), bounds),
             "counts": cut_bytes(_levels(counts), bounds),
         }
         return pa.table(columns)
@@ -69,7 +71,7 @@ def take_census(
         return held.report(*counts).cast(arrow_schema)
 
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("row_key"), blocks)).repartition("block").groupBy("block")
-    questions = dealt.applyInArrow(ask, "shard long, block long, keys binary, counts binary")
+    questions = dealt.applyInArrow(ask, "shard long, block long, low_bytes binary, top_bytes binary, counts binary")
     answers = questions.groupBy("shard").applyInArrow(_answer, "shard long, block long, counts binary, twins binary")
     return dealt.cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
 
@@ -81,7 +83,8 @@ def _levels(counts: np.ndarray) -> np.ndarray:
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    keys, (levels, bounds) = raw_bytes(questions["keys"])[0].view(np.uint32), raw_bytes(questions["counts"])
+    (low, _), (top, _), (levels, bounds) = (raw_bytes(questions[name]) for name in ("low_bytes", "top_bytes", "counts"))
+    keys = np.column_stack([low.reshape(-1, 3), top]).view("<u4").ravel()
     twin_pairs, pair = np.unique(keys >> 1, return_inverse=True)
     slot = 2 * pair + (keys & 1)
     totals = _levels(np.bincount(slot, _COUNT_OF_LEVEL[levels], 2 * len(twin_pairs)))
