@@ -85,8 +85,12 @@ def _levels(counts: np.ndarray) -> np.ndarray:
 def _answer(questions: pa.Table) -> pa.Table:
     (low, _), (top, _), (levels, bounds) = (raw_bytes(questions[name]) for name in ("low_bytes", "top_bytes", "counts"))
     keys = np.column_stack([low.reshape(-1, 3), top]).view("<u4").ravel()
-    twin_pairs, pair = np.unique(keys >> 1, return_inverse=True)
-    slot = 2 * pair + (keys & 1)
-    totals = _levels(np.bincount(slot, _COUNT_OF_LEVEL[levels], 2 * len(twin_pairs)))
-    answers = {"counts": cut_bytes(totals[slot], bounds), "twins": cut_bytes(totals[slot ^ 1], bounds)}
+    counts, twins = np.empty_like(levels), np.empty_like(levels)
+    # An eighth of the keys at a time, which keeps the work arrays small.
+    for at in (np.flatnonzero(top >> 5 == eighth) for eighth in range(8)):
+        twin_pairs, pair = np.unique(keys[at] >> 1, return_inverse=True)
+        slot = 2 * pair + (keys[at] & 1)
+        totals = _levels(np.bincount(slot, _COUNT_OF_LEVEL[levels[at]], 2 * len(twin_pairs)))
+        counts[at], twins[at] = totals[slot], totals[slot ^ 1]
+    answers = {"counts": cut_bytes(counts, bounds), "twins": cut_bytes(twins, bounds)}
     return pa.table({"shard": questions["shard"], "block": questions["block"], **answers})
