@@ -111,16 +111,16 @@ def counted_links(candidates: DataFrame, similarity: Similarity) -> DataFrame:
 def _seats(candidates: DataFrame) -> DataFrame:
     """Each candidate in its own ``cell``, and as a guest in each larger cell that its own collides with."""
     probes, entries = (
-        candidates.select(F.explode(side).alias("signature"), "cell").groupBy("signature", "cell").count().alias(side)
+        candidates.select(F.explode(side).alias("signature"), F.col("cell").alias(side)).distinct()
         for side in ("probes", "entries")
     )
-    sides = [F.struct(f"{side}.cell", f"{side}.count") for side in ("probes", "entries")]
-    collisions = probes.join(entries, "signature").where("probes.cell != entries.cell")
-    invitations = (
-        collisions.select(F.least(*sides).alias("low"), F.greatest(*sides).alias("high"))
-        .groupBy(F.col("low.cell").alias("one"), F.col("high.cell").alias("other"))
-        .agg((F.max("low.count") >= F.max("high.count")).alias("is_larger"))
-        .selectExpr("if(is_larger, one, other) AS host", "if(is_larger, other, one) AS cell")
+    collisions = probes.join(entries, "signature").where("probes != entries")
+    pairs = collisions.selectExpr("least(probes, entries) AS one", "greatest(probes, entries) AS other").distinct()
+    sizes = stored(candidates.groupBy("cell").count())
+    for side in ("one", "other"):
+        pairs = pairs.join(sizes.toDF(side, f"{side}_size"), side)
+    invitations = pairs.selectExpr(
+        "if(one_size >= other_size, one, other) AS host", "if(one_size >= other_size, other, one) AS cell"
     )
     own = candidates.selectExpr("id", "text", "copies", "cell", "false AS is_guest", "false AS is_known")
     return own.union(own.join(invitations, "cell").selectExpr("id", "text", "copies", "host", "true", "false"))

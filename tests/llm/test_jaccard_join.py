@@ -8,7 +8,7 @@ from rosterlake.llm import census, linking, queries
 from rosterlake.llm.jaccard_join import allocate, drop_near_duplicates, near_duplicate_groups
 from rosterlake.llm.linking import Similarity
 from tests.llm.support import ODD_TEXTS, Prose, all_links, components_of, documents, shingles_of, stated_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, table
 
 
 def hard_corpus() -> list[str | None]:
@@ -59,6 +59,14 @@ def test_a_crowd_of_near_copies_takes_comparisons_in_proportion_to_its_size(spar
     assert sum(meetings) < 5 * 1500
 
 
+def test_a_crowd_is_never_copied_to_the_small_cells_that_touch_it(spark):
+    crowd = [(id, "text", 1, 50, [id], [id]) for id in range(100)]
+    neighbours = [(100 + id, "text", 1, id, [id], [id]) for id in range(100) if id != 50]
+    columns = "id long, text string, copies long, cell long, probes array<long>, entries array<long>"
+    guests = linking._seats(table(spark, columns, crowd + neighbours)).where("is_guest")
+    assert_rows(guests.select("id", "cell"), [(row[0], 50) for row in neighbours])
+
+
 def test_null_ids_repeated_rows_and_very_long_texts(spark):
     prose = Prose(3)
     text, long = prose.text(30), prose.text(120_000)
