@@ -33,7 +33,7 @@ _SPARE_SEGMENTS = 8
 
 _REPORT = """
     row_key struct<doc_id: long, text_hash: long>, n_shingles long,
-    text string, cell long, probes array<long>, entries array<long>
+    text string, cell long, centrality double, probes array<long>, entries array<long>
 """
 
 
@@ -63,7 +63,7 @@ def _grouped(documents: DataFrame, similarity: Similarity, count_links: bool) ->
     reports = stored(reports.withColumn("digest", F.unhex(F.sha2("text", 256))))
 
     # Identical texts are compared once, under their smallest id.
-    first = F.min_by(F.struct(F.col("row_key.doc_id").alias("id"), "text", "cell", "probes", "entries"), "row_key")
+    first = F.expr("min_by(struct(row_key.doc_id AS id, text, cell, centrality, probes, entries), row_key)")
     distinct = reports.where("digest IS NOT NULL").groupBy("digest").agg(first.alias("first"), F.count("*").alias("n"))
     candidates = stored(distinct.selectExpr("first.*", "digest", "n AS copies"))
 
@@ -138,7 +138,7 @@ class _Signatures:
         self.keys = np.concatenate([mix(sums) << 1, mix(sums[self.segment] - shingles) << 1 | 1])
 
     def report(self, counts: np.ndarray, twin_counts: np.ndarray) -> pa.Table:
-        """One row per document. Only one that may have a partner has its text, a cell, probes and entries."""
+        """One row per document. Only one that may have a partner has the columns of a candidate."""
         split = [self.segment_bounds[-1]]
         subsets, deletions = np.split(self.keys.view(np.int64), split)
         equal, (longer, shorter) = np.split(counts, split)[0] - 1, np.split(twin_counts, split)
@@ -146,7 +146,7 @@ class _Signatures:
         is_filled = np.bincount(self.segment, minlength=len(subsets)) > 0
         free_units = np.diff(bounds_of((equal == 0) * (1 + (near == 0)))[self.segment_bounds])
 
-        cells, probes, entries = ([None] * len(self.sizes) for _ in range(3))
+        cells, centralities, probes, entries = ([None] * len(self.sizes) for _ in range(4))
         for visit in np.flatnonzero(free_units < np.maximum(self.probing_units, self.hiding_units)):
             own, cut = slice(*self.segment_bounds[visit : visit + 2]), slice(*self.deletion_bounds[visit : visit + 2])
             document, units = self.visitor[visit], allocate(equal[own], near[own], self.probing_units[visit])
@@ -159,7 +159,9 @@ class _Signatures:
             if free_units[visit] < self.hiding_units[visit]:
                 findable = [subsets[own][equal[own] + longer[own] > 0], deletions[cut][shorter[cut] > 0]]
                 entries[document] = np.concatenate(findable)
-            cells[document] = _typical_subset(subsets[own][is_filled[own]], equal[own][is_filled[own]])
+            other_holders = equal[own][is_filled[own]]
+            cells[document] = _typical_subset(subsets[own][is_filled[own]], other_holders)
+            centralities[document] = np.log1p(other_holders).mean()
 
         suspects = pa.array([None if cell is None else row for row, cell in enumerate(cells)], pa.int64())
         columns = {
@@ -167,6 +169,7 @@ class _Signatures:
             "n_shingles": self.sizes,
             "text": self.block["text"].take(suspects),
             "cell": pa.array(cells, pa.int64()),
+            "centrality": pa.array(centralities, pa.float64()),
             "probes": pa.array(probes, pa.list_(pa.int64())),
             "entries": pa.array(entries, pa.list_(pa.int64())),
         }

@@ -1,8 +1,8 @@
 """From colliding signatures to exactly verified links and their components, without a row per pair of texts.
 
-Candidates are distinct texts with the columns ``id``, ``text``, ``probes``, ``entries`` and ``cell``. Two of them
-must be compared if a probe of one is an entry of the other. The cell is a signature that near copies tend to share;
-it decides only how much work there is.
+Candidates are distinct texts with an ``id``, ``text``, ``probes``, ``entries``, ``cell`` and ``centrality``. Two of
+them must be compared if a probe of one is an entry of the other. The cell is a signature that near copies tend to
+share, and the centrality is greatest for the text that they were likely made from. These two decide only the work.
 
 Signatures are joined between cells, not between texts, so a million near copies collide as a handful of cells. Of
 two cells that collide, the smaller is copied to the larger as its *guest*. A cell's own texts and its guests are cut
@@ -83,13 +83,15 @@ class Similarity:
 def linked_components(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``component``, the smallest id that it reaches by links, of each ``id`` that reaches a smaller one.
 
-    A first pass, whose work is linear, settles the cells of one tile and connects most of any larger one. A second
-    pass compares what is left of those. A group of near copies thus costs in proportion to its size; only texts that
+    A first pass, whose work is linear, settles the cells of one tile and connects most of any larger one. There the
+    most central text sits in every tile, since copies often link with their original but not with each other. A
+    second pass compares what is left. A group of near copies thus costs in proportion to its size; only texts that
     collide with a large group and do not link with it have to meet all its tiles.
     """
     seats = stored(_seats(candidates.withColumn("copies", F.lit(1))))
     placed = _in_tiles(seats)
-    forest = star_forest(_compare(placed, _FIRST_PARTNERS, similarity).dropna())
+    with_centres = placed.withColumn("tile", F.expr("explode(if(is_centre, sequence(0, own_end - 1), array(tile)))"))
+    forest = star_forest(_compare(with_centres, _FIRST_PARTNERS, similarity).dropna())
 
     large = placed.where("own_end > 1").join(forest, F.col("id") == F.col("node"), "left")
     unfinished = stored(large.select(*seats.columns, F.coalesce("parent", "id").alias("component")))
@@ -122,8 +124,9 @@ def _seats(candidates: DataFrame) -> DataFrame:
     invitations = pairs.selectExpr(
         "if(one_size >= other_size, one, other) AS host", "if(one_size >= other_size, other, one) AS cell"
     )
-    own = candidates.selectExpr("id", "text", "copies", "cell", "false AS is_guest", "false AS is_known")
-    return own.union(own.join(invitations, "cell").selectExpr("id", "text", "copies", "host", "true", "false"))
+    own = candidates.selectExpr("id", "text", "copies", "centrality", "cell", "false AS is_guest", "false AS is_known")
+    guests = own.join(invitations, "cell").withColumns({"cell": F.col("host"), "is_guest": F.lit(True)})
+    return own.unionByName(guests.drop("host"))
 
 
 def _with_known(seats: DataFrame) -> DataFrame:
@@ -135,16 +138,19 @@ def _with_known(seats: DataFrame) -> DataFrame:
 
 
 def _in_tiles(seats: DataFrame) -> DataFrame:
-    """Deal the seats of each cell that has several to a ``tile`` of their part, and add the ``_PART_ENDS``."""
+    """Deal the seats of cells with several to a ``tile`` of their part. Adds ``is_centre`` and the ``_PART_ENDS``."""
     weight = f"greatest(octet_length(text), {TILE_BYTES // TILE_TEXTS})"
     tiles = [f"ceil(sum(if({is_in}, {weight}, 0)) / {TILE_BYTES})" for is_in in _PART_ENDS.values()]
     ends = [F.expr(" + ".join(tiles[: part + 1])).alias(end) for part, end in enumerate(_PART_ENDS)]
-    layouts = stored(seats.groupBy("cell").agg(F.count("*").alias("seats"), *ends).where("seats > 1"))
+    standing = F.struct((~F.col("is_guest")).alias("is_own"), "centrality", "id")
+    layouts = seats.groupBy("cell").agg(F.count("*").alias("seats"), F.max(standing).alias("centre"), *ends)
     choices = (
         f"WHEN {is_in} THEN {start} + pmod(xxhash64(id), {end} - {start})"
         for start, (end, is_in) in zip([0, *_PART_ENDS], _PART_ENDS.items())
     )
-    return join_lookup(seats, layouts, "cell", "inner").withColumn("tile", F.expr(f"CASE {' '.join(choices)} END"))
+    laid_out = join_lookup(seats, stored(layouts.where("seats > 1")), "cell", "inner")
+    tile = F.expr(f"CASE {' '.join(choices)} END")
+    return laid_out.withColumns({"tile": tile, "is_centre": standing == F.col("centre")})
 
 
 def _compare(placed: DataFrame, partners: str, similarity: Similarity) -> DataFrame:

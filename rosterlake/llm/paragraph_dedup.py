@@ -28,7 +28,7 @@ from rosterlake.sources.scratch import distill
 
 _REPORT = """
     row_key struct<doc_id: long, text_hash: long>, start long, end long,
-    id binary, text binary, cell long, bands array<long>
+    id binary, text binary, cell long, centrality double, bands array<long>
 """
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kept_in", pa.int64())])
 
@@ -94,10 +94,10 @@ def _removals(documents: DataFrame, rules: RepeatRules) -> DataFrame:
     """For each ``row_key`` that loses something, its sorted ``spans``, which may overlap."""
     texts = documents.where("doc_id IS NOT NULL").select(row_key(), whole_text())
     units = stored(take_census(texts, partial(_Units, rules), _REPORT, keys_per_byte=0.06))
-    first = F.min_by(F.struct("row_key.doc_id", "text", "cell", "bands"), "row_key").alias("first")
+    first = F.min_by(F.struct("row_key.doc_id", "text", "cell", "centrality", "bands"), "row_key").alias("first")
     paragraphs = stored(units.where("cell IS NOT NULL").groupBy("id").agg(first).select("id", "first.*"))
 
-    candidates = paragraphs.selectExpr("id", "text", "cell", "bands AS probes", "bands AS entries")
+    candidates = paragraphs.selectExpr("id", "text", "cell", "centrality", "bands AS probes", "bands AS entries")
     linked = paragraphs.join(linked_components(candidates, rules.similarity), "id", "left")
     clustered = stored(linked.select("id", "doc_id", F.coalesce("component", "id").alias("component")))
     earliest = stored(clustered.groupBy("component").agg(F.min("doc_id").alias("kept_in")))
@@ -175,6 +175,7 @@ class _Units:
             "id": pa.array(ids, pa.binary()),
             "text": pa.array(texts[: len(bands)], pa.binary()).take(paragraph),
             "cell": pa.array(bands[np.arange(len(bands)), holders.argmax(axis=1)]).take(paragraph),
+            "centrality": pa.array(np.log(holders).mean(axis=1)).take(paragraph),
             "bands": shared.take(paragraph),
         }
         return pa.table(columns)

@@ -44,7 +44,8 @@ def test_components_and_link_counts_are_those_of_comparing_all_pairs(spark, monk
     assert_rows(groups, [(id, len(sets[id]), components[id], degrees[id]) for id in sets])
 
 
-def test_a_crowd_of_near_copies_takes_comparisons_in_proportion_to_its_size(spark, monkeypatch):
+@pytest.mark.parametrize("edits", [1, 2], ids=["all linked", "linked only through their original"])
+def test_a_crowd_of_near_copies_takes_comparisons_in_proportion_to_its_size(spark, monkeypatch, edits):
     monkeypatch.setattr(linking, "TILE_TEXTS", 10)
     compare, meetings = linking._compare, []
 
@@ -53,17 +54,20 @@ def test_a_crowd_of_near_copies_takes_comparisons_in_proportion_to_its_size(spar
         return compare(placed, partners, similarity)
 
     monkeypatch.setattr(linking, "_compare", counted_compare)
-    base = Prose(2).text(80)
-    groups = near_duplicate_groups(documents(spark, [(id, f"{base} copy{id}") for id in range(1500)]))
+    prose = Prose(2)
+    original = prose.text(80)
+    texts = [prose.edited(original, edits) for _ in range(1499)] + [original]
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
     assert_rows(groups.groupBy("component_id").count(), [(0, 1500)])
-    assert sum(meetings) < 5 * 1500
+    assert sum(meetings) < 6 * 1500
 
 
 def test_a_crowd_is_never_copied_to_the_small_cells_that_touch_it(spark):
     crowd = [(id, "text", 1, 50, [id], [id]) for id in range(100)]
     neighbours = [(100 + id, "text", 1, id, [id], [id]) for id in range(100) if id != 50]
     columns = "id long, text string, copies long, cell long, probes array<long>, entries array<long>"
-    guests = linking._seats(table(spark, columns, crowd + neighbours)).where("is_guest")
+    candidates = table(spark, columns, crowd + neighbours).selectExpr("*", "0D AS centrality")
+    guests = linking._seats(candidates).where("is_guest")
     assert_rows(guests.select("id", "cell"), [(row[0], 50) for row in neighbours])
 
 
