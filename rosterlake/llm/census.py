@@ -4,12 +4,18 @@ Signature methods make about one key per word, and nearly all keys are unique. S
 each block sends its distinct keys to shards as packed arrays of four bytes a key, and each shard answers with the
 totals in the same order. A key that a third of all documents hold costs one entry per block.
 
+With millions of shards, a block would have less than one key for each, and a shard would hear of a common key from
+every block. So keys travel in as many hops as it takes for no sender to address more than ``MAX_FAN_OUT`` receivers.
+A relay takes the keys that some senders have for a range of shards, sums their counts and asks in their place. Its
+answers go back the way they came. Arrays and groups thus have the same size at any size of corpus.
+
 Keys are shortened for the journey, which can make a count too high but never too low. A count of one is therefore
 proof that no other document holds the key.
 """
 
 import math
 from collections.abc import Callable
+from itertools import count
 from typing import Protocol
 
 import numpy as np
@@ -23,6 +29,13 @@ from rosterlake.llm.words import BATCH_BYTES, cut_bytes, raw_bytes
 
 KEYS_PER_SHARD = 2_000_000
 
+# At one key per word, one hop serves some 30 GB of text, and two serve over 100 TB.
+MAX_FAN_OUT = 4096
+
+# ``shard`` is the first shard of the range that the keys are for.
+_QUESTIONS = "shard long, sender long, low_bytes binary, top_bytes binary, counts binary"
+_ANSWERS = "shard long, sender long, counts binary, twins binary"
+
 # A count travels back as one byte: exactly up to about a dozen, and rounded up by at most a tenth beyond.
 _COUNT_OF_LEVEL = np.maximum(np.arange(256), np.floor(12 * 1.09 ** np.arange(-12.0, 244)) * (np.arange(256) > 12))
 
@@ -45,24 +58,14 @@ def take_census(
     """
     total_bytes = texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 1
     blocks, shards = math.ceil(total_bytes / BATCH_BYTES), math.ceil(total_bytes * keys_per_byte / KEYS_PER_SHARD)
-    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    spans, arrow_schema = route(shards), to_arrow_schema(StructType.fromDDL(schema))
 
     def shortened(keys: np.ndarray) -> np.ndarray:
         return (((keys >> 32) * shards) & 0xFFFFFFFF00000000) | (keys & 0xFFFFFFFF)
 
     def ask(block: pa.Table) -> pa.Table:
         keys, counts = np.unique(shortened(keys_of(block).keys), return_counts=True)
-        shard, key_bytes = (keys >> 32).astype(np.int64), keys.astype("<u4").view(np.uint8).reshape(-1, 4)
-        bounds = np.append(np.flatnonzero(np.diff(shard, prepend=-1)), len(keys))
-        columns = {
-            "shard": shard[bounds[:-1]],
-            "block": pa.repeat(block["block"][0], len(bounds) - 1),
-            "low_bytes": cut_bytes(key_bytes[:, :3].ravel(), 3 * bounds),
-            # The keys are sorted, so their top bytes repeat. Kept apart, they all but vanish in the shuffle's codec.
-            "top_bytes": cut_bytes(key_bytes[:, 3].copy(), bounds),
-            "counts": cut_bytes(_levels(counts), bounds),
-        }
-        return pa.table(columns)
+        return _questions(block["block"][0], keys, counts, spans[0])
 
     def conclude(block: pa.Table, answers: pa.Table) -> pa.Table:
         held, answers = keys_of(block), answers.sort_by("shard")
@@ -71,9 +74,70 @@ def take_census(
         return held.report(*counts).cast(arrow_schema)
 
     dealt = texts.withColumn("block", F.pmod(F.xxhash64("row_key"), blocks)).repartition("block").groupBy("block")
-    questions = dealt.applyInArrow(ask, "shard long, block long, low_bytes binary, top_bytes binary, counts binary")
-    answers = questions.groupBy("shard").applyInArrow(_answer, "shard long, block long, counts binary, twins binary")
-    return dealt.cogroup(answers.groupBy("block")).applyInArrow(conclude, schema)
+    answers = _answers(dealt.applyInArrow(ask, _QUESTIONS), spans)
+    return dealt.cogroup(answers.groupBy("sender")).applyInArrow(conclude, schema)
+
+
+def route(shards: int) -> list[int]:
+    """For each hop, how many shards the range of one receiver spans. The last hop reaches single shards."""
+    hops = next(hops for hops in count(1) if MAX_FAN_OUT**hops >= shards)
+    fan_out = next(fan_out for fan_out in count(1) if fan_out**hops >= shards)
+    return [fan_out**hop for hop in reversed(range(hops))]
+
+
+def _answers(questions: DataFrame, spans: list[int]) -> DataFrame:
+    """An answer to each of the questions, which are addressed to ranges of ``spans[0]`` shards."""
+    span, *narrower = spans
+    if not narrower:
+        return questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        keys, place = np.unique(_keys_in(asked), return_inverse=True)
+        totals = np.bincount(place, _COUNT_OF_LEVEL[raw_bytes(asked["counts"])[0]])
+        return _questions(asked["relay"][0], keys, totals, narrower[0])
+
+    def pass_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+        place, answers = np.unique(_keys_in(asked), return_inverse=True)[1], answers.sort_by("shard")
+        return _replies(asked, *(raw_bytes(answers[name])[0][place] for name in ("counts", "twins")))
+
+    # A range has as many relays as shards, so a relay gets as many keys as a shard would.
+    relayed = questions.withColumn("relay", F.col("sender") % span)
+    relays = relayed.repartition("shard", "relay").groupBy("shard", "relay")
+    answers = _answers(relays.applyInArrow(pass_on, _QUESTIONS), narrower)
+    returning = answers.withColumn("range", F.col("shard") - F.col("shard") % span).groupBy("range", "sender")
+    return relays.cogroup(returning).applyInArrow(pass_back, _ANSWERS)
+
+
+def _questions(sender: pa.Scalar, keys: np.ndarray, counts: np.ndarray, span: int) -> pa.Table:
+    """Pack sorted, shortened keys into one row for each range of ``span`` shards, counted from the range's start."""
+    shard = (keys >> 32) // span * span
+    key_bytes = (keys - (shard << 32)).astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)
+    top_width = 1 + math.ceil((span - 1).bit_length() / 8)
+    bounds = np.append(np.flatnonzero(np.diff(shard.view(np.int64), prepend=-1)), len(keys))
+    columns = {
+        "shard": shard.view(np.int64)[bounds[:-1]],
+        "sender": pa.repeat(sender, len(bounds) - 1),
+        "low_bytes": cut_bytes(key_bytes[:, :3].ravel(), 3 * bounds),
+        # The keys are sorted, so their top bytes repeat. Kept apart, they all but vanish in the shuffle's codec.
+        "top_bytes": cut_bytes(key_bytes[:, 3 : 3 + top_width].ravel(), top_width * bounds),
+        "counts": cut_bytes(_levels(counts), bounds),
+    }
+    return pa.table(columns)
+
+
+def _keys_in(questions: pa.Table) -> np.ndarray:
+    """The shortened keys of the questions to one range, laid end to end."""
+    low = raw_bytes(questions["low_bytes"])[0].reshape(-1, 3)
+    top = raw_bytes(questions["top_bytes"])[0].reshape(len(low), -1)
+    key_bytes = np.column_stack([low, top, np.zeros((len(low), 5 - top.shape[1]), np.uint8)])
+    return key_bytes.view("<u8").ravel() + (questions["shard"][0].as_py() << 32)
+
+
+def _replies(questions: pa.Table, counts: np.ndarray, twins: np.ndarray) -> pa.Table:
+    """One row for each question, from the levels of all their keys laid end to end."""
+    bounds = raw_bytes(questions["counts"])[1]
+    levels = {"counts": cut_bytes(counts, bounds), "twins": cut_bytes(twins, bounds)}
+    return pa.table({"shard": questions["shard"], "sender": questions["sender"], **levels})
 
 
 def _levels(counts: np.ndarray) -> np.ndarray:
@@ -83,7 +147,7 @@ def _levels(counts: np.ndarray) -> np.ndarray:
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    (low, _), (top, _), (levels, bounds) = (raw_bytes(questions[name]) for name in ("low_bytes", "top_bytes", "counts"))
+    low, top, levels = (raw_bytes(questions[name])[0] for name in ("low_bytes", "top_bytes", "counts"))
     keys = np.column_stack([low.reshape(-1, 3), top]).view("<u4").ravel()
     counts, twins = np.empty_like(levels), np.empty_like(levels)
     # An eighth of the keys at a time, which keeps the work arrays small.
@@ -92,5 +156,4 @@ def _answer(questions: pa.Table) -> pa.Table:
         slot = 2 * pair + (keys[at] & 1)
         totals = _levels(np.bincount(slot, _COUNT_OF_LEVEL[levels[at]], 2 * len(twin_pairs)))
         counts[at], twins[at] = totals[slot], totals[slot ^ 1]
-    answers = {"counts": cut_bytes(counts, bounds), "twins": cut_bytes(twins, bounds)}
-    return pa.table({"shard": questions["shard"], "block": questions["block"], **answers})
+    return _replies(questions, counts, twins)

@@ -2,10 +2,11 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from rosterlake.llm import census
 from rosterlake.llm.corpus import row_key, whole_text
-from rosterlake.llm.words import hash_spans, plain_words
+from rosterlake.llm.words import hash_spans, mix, plain_words
 from tests.llm.support import Prose, documents
 
 
@@ -29,6 +30,50 @@ def test_counts_are_exact_when_small_and_never_too_low(spark, monkeypatch):
     assert all(1 <= count / true[word] <= (1 if true[word] <= 12 else 1.25) for word, count in reported)
 
 
+@pytest.mark.parametrize(("fan_out", "hops"), [(8, 2), (4, 3)])
+def test_relays_keep_counts_and_twins_right_and_no_receiver_hears_from_every_block(spark, monkeypatch, fan_out, hops):
+    class NumberKeys:
+        def __init__(self, block: pa.Table):
+            self.numbers = np.array(" ".join(block["text"].to_pylist()).split(), np.uint64)
+            self.keys = mix(self.numbers >> 1) << 1 | self.numbers & 1
+
+        def report(self, counts: np.ndarray, twin_counts: np.ndarray) -> pa.Table:
+            return pa.table({"number": self.numbers, "own": counts, "twin": twin_counts})
+
+    answers, most_senders = census._answers, []
+
+    def watched_answers(questions, spans):
+        heard = questions.groupBy("shard", questions.sender % spans[0]).count()
+        most_senders.append(heard.agg({"count": "max"}).first()[0])
+        return answers(questions, spans)
+
+    monkeypatch.setattr(census, "_answers", watched_answers)
+    monkeypatch.setattr(census, "MAX_FAN_OUT", fan_out)
+    monkeypatch.setattr(census, "BATCH_BYTES", 1000)
+    monkeypatch.setattr(census, "KEYS_PER_SHARD", 100)
+    numbers = np.random.default_rng(27).zipf(1.2, (300, 30)) % 3000
+    true, texts = Counter(numbers.ravel().tolist()), [None, "", *(" ".join(map(str, row)) for row in numbers)]
+    rows = documents(spark, enumerate(texts)).select(row_key(), whole_text())
+    reported = census.take_census(rows, NumberKeys, "number long, own double, twin double", 0.1).collect()
+
+    assert len(reported) == true.total() and len(most_senders) == hops and max(most_senders) <= fan_out
+    for number, own, twin in reported:
+        for found, expected in ((own, true[number]), (twin, true[number ^ 1])):
+            assert expected <= found <= expected * (1 if expected <= 12 else 1.1 ** (hops + 1))
+
+
+@pytest.mark.parametrize("span", [1, 2, 256, 257, 70_000])
+def test_packed_keys_arrive_as_they_were_sent(span):
+    keys = np.unique(np.random.default_rng(28).integers(0, 5 * span << 32, 1000, np.uint64))
+    questions = census._questions(pa.scalar(7), keys, np.ones(len(keys)), span)
+    assert questions["shard"].to_pylist() == list(range(0, 5 * span, span))
+    assert np.concatenate([census._keys_in(questions.slice(row, 1)) for row in range(5)]).tolist() == keys.tolist()
+
+
+def test_a_route_has_as_few_hops_as_the_fan_out_allows():
+    assert [census.route(shards) for shards in (1, 4096, 4097, 12_500_000)] == [[1], [1], [65, 1], [3536, 1]]
+
+
 def test_every_byte_and_the_length_of_a_word_count_in_its_hash():
     words = [bytes(length) for length in range(40)] + [bytes(place) + b"x" + bytes(39 - place) for place in range(40)]
     ends = np.cumsum([len(word) for word in words * 2])

@@ -44,6 +44,16 @@ def test_components_and_link_counts_are_those_of_comparing_all_pairs(spark, monk
     assert_rows(groups, [(id, len(sets[id]), components[id], degrees[id]) for id in sets])
 
 
+def test_no_link_is_lost_when_signatures_are_counted_through_relays(spark, monkeypatch):
+    monkeypatch.setattr(census, "BATCH_BYTES", 10_000)
+    monkeypatch.setattr(census, "KEYS_PER_SHARD", 2_000)
+    monkeypatch.setattr(census, "MAX_FAN_OUT", 8)
+    texts = hard_corpus()
+    sets = {id: shingles_of(text) for id, text in enumerate(texts)}
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)))
+    assert_rows(groups.select("doc_id", "component_id"), components_of(sets, all_links(sets)).items())
+
+
 @pytest.mark.parametrize("edits", [1, 2], ids=["all linked", "linked only through their original"])
 def test_a_crowd_of_near_copies_takes_comparisons_in_proportion_to_its_size(spark, monkeypatch, edits):
     monkeypatch.setattr(linking, "TILE_TEXTS", 10)
