@@ -13,6 +13,9 @@ DEPTH = 3
 LEARNING_RATE = 0.15
 LEAF_PENALTY = 2.0
 
+# A level asks nothing unless a question gains this much, which is about two standard errors, squared.
+MIN_GAIN = 4.0
+
 _BINS = 32
 
 
@@ -62,9 +65,9 @@ def _cuts(values: np.ndarray) -> np.ndarray:
 
 
 def _gains(slots: np.ndarray, derivatives: tuple[np.ndarray, np.ndarray], nodes: int) -> np.ndarray:
-    """How well each cut of one feature fits, summed over the nodes of a level."""
+    """How well each cut of one feature fits, summed over the nodes of a level. Only the last, no cut, is free."""
     histograms = np.array([np.bincount(slots, values, nodes * _BINS) for values in derivatives])
     slope, curvature = histograms.reshape(2, nodes, _BINS).cumsum(axis=2)
     left = slope**2 / (curvature + LEAF_PENALTY)
     right = (slope[:, -1:] - slope) ** 2 / (curvature[:, -1:] - curvature + LEAF_PENALTY)
-    return (left + right).sum(axis=0)
+    return (left + right).sum(axis=0) - MIN_GAIN * (np.arange(_BINS) < _BINS - 1)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rosterlake.llm.words import Words, byte_table, count_per_text, hash_spans, lines_of
+from rosterlake.llm.words import Words, byte_table, count_per_text, lines_of
 
 # Common insults in English, German, Spanish and French. The words that labels single out are learned besides.
 INSULTS = """
@@ -22,8 +22,8 @@ SECOND_PERSON = """
     you your yours yourself u ur du dich dir dein deine euch tú tu tus usted ustedes vosotros toi vous votre
 """
 
-# Words of more bytes than this also count by their beginning, which catches unseen forms of a known word.
-STEM_BYTES = 6
+# A word also counts by its beginnings of these lengths, which catches unseen forms of a known word.
+STEM_BYTES = range(4, 9)
 
 # A hit so many words from a second-person pronoun, or fewer, addresses the reader.
 NEARBY_WORDS = 4
@@ -81,8 +81,7 @@ class Speech:
         bounds = bounds - np.searchsorted(drawn_out, bounds)
         self.words = words = Words(np.delete(data, drawn_out), bounds, np.delete(inside, drawn_out))
 
-        self.stemmed = np.flatnonzero(words.ends - words.starts > STEM_BYTES)
-        self.stems = ~hash_spans(words.data, words.starts[self.stemmed], words.starts[self.stemmed] + STEM_BYTES)
+        self.stemmed, self.stems = words.beginnings(STEM_BYTES)
 
     def terms(self) -> tuple[np.ndarray, np.ndarray]:
         """The hashes of all words and stems, and the text that each stands in."""
@@ -99,10 +98,15 @@ class Speech:
         def per_text(places: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
             return np.bincount(words.owners[places], weights, len(size))
 
-        insults, (stems, stem_weights) = _listed(INSULTS).find(words.hashes)[0], learned.find(self.stems)
+        # Pooled, the listed and the learned words give one signal for all languages, which few labels can teach.
+        insults, pooled = _listed(INSULTS).find(words.hashes)[0], np.zeros(len(words.owners))
+        (known, known_weights), (stems, stem_weights) = learned.find(words.hashes), learned.find(self.stems)
+        for hits, weights in ((insults, 1.0), (known, known_weights), (self.stemmed[stems], stem_weights)):
+            np.maximum.at(pooled, hits, weights)
+
         columns = [np.log(size), per_text(pronouns) / size]
         columns += [per_text(insults), per_text(insults) / size, per_text(insults, np.isin(insults, addressed))]
-        for hits, weights in (learned.find(words.hashes), (self.stemmed[stems], stem_weights)):
+        for hits, weights in ((known, known_weights), (np.flatnonzero(pooled), pooled[pooled > 0])):
             strongest = np.zeros(len(size))
             np.maximum.at(strongest, words.owners[hits], weights)
             columns += [strongest, per_text(hits, weights * np.isin(hits, addressed))]

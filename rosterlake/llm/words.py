@@ -1,6 +1,6 @@
 """The words and shingles of a batch of texts, as NumPy arrays of byte offsets and 64-bit hashes."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -72,10 +72,14 @@ def count_per_text(marks: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.searchsorted(np.flatnonzero(marks), bounds))
 
 
+def _eights(data: np.ndarray) -> np.ndarray:
+    """For each place, the eight bytes from there on as one number."""
+    return np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A hash of all the bytes of each span, read eight at a time."""
-    eights = np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
-    lengths = ends - starts
+    eights, lengths = _eights(data), ends - starts
     hashes = mix(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.astype(np.uint64)
     longer = np.flatnonzero(lengths > 8)
     further = (lengths[longer] - 1) // 8
@@ -105,6 +109,13 @@ class Words:
         """For each word, how many words its text has from there on."""
         return self.bounds[1:][self.owners] - np.arange(len(self.owners))
 
+    def beginnings(self, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """For each length of up to eight bytes in turn, the words that are longer and hashes of how they begin."""
+        first_bytes, sizes = _eights(self.data)[self.starts], self.ends - self.starts
+        longer = [np.flatnonzero(sizes > length) for length in lengths]
+        hashes = [mix(first_bytes[words] & _LOW_BYTES[length]) for words, length in zip(longer, lengths)]
+        return np.concatenate(longer), np.concatenate(hashes)
+
     def shingles(self, width: int) -> np.ndarray:
         """For each word, a hash of the ``width`` words from there on, or of as many as its text still has."""
         remaining, padded = self.remaining(), np.concatenate([self.hashes, np.zeros(width, np.uint64)])

@@ -40,6 +40,13 @@ def test_trees_learn_an_interaction():
     assert ((fit_trees(rows[:2000], marks[:2000]).margins(rows[2000:]) > 0) == marks[2000:]).mean() > 0.94
 
 
+def test_trees_do_not_chase_noise_in_few_rows():
+    rows = np.random.default_rng(29).random((2060, 20))
+    marks = (rows[:, 0] > 0.7).astype(int)
+    margins = fit_trees(rows[:60], marks[:60]).margins(rows[60:])
+    assert margins[rows[60:, 0] < 0.6].max() < 0 < margins[rows[60:, 0] > 0.8].min()
+
+
 def test_fourier_features_approximate_the_gaussian_kernel():
     points, bandwidths = np.random.default_rng(19).normal(size=(30, 3)), np.array([1.0, 2.0, 3.0])
     expanded = draw_features(np.zeros(3), bandwidths, 8000)(points)[:, :-1]
@@ -84,6 +91,16 @@ def test_toxicity_learns_new_words_and_that_an_insult_must_address_someone(spark
     assert_rows(kept.select("doc_id"), [(id,) for id in range(500, 600) if id % 5 > 1])
 
 
+@pytest.mark.parametrize(("rude", "harmless"), [("zwyq", "zwyx"), ("zwyqxhjv", "zwyqxhjc")])
+def test_toxicity_knows_unseen_forms_of_short_and_long_stems(spark, rude, harmless):
+    prose = Prose(30)
+    stems = [harmless if id % 4 else rude for id in range(200)]
+    rows = list(enumerate(f"{prose.text(20)} {stem}{prose.text(20)}" for stem in stems))
+    model = fit_toxicity(documents(spark, rows), labels(spark, [(id, int(id % 4 == 0)) for id in range(120)]))
+    kept = drop_toxic(documents(spark, rows[120:]), model)
+    assert_rows(kept.select("doc_id"), [(id,) for id in range(120, 200) if id % 4])
+
+
 @pytest.mark.parametrize(("fit", "score"), CLASSIFIERS)
 def test_odd_rows_and_labels_give_probabilities_that_depend_on_the_text_alone(spark, fit, score):
     prose = Prose(23)
