@@ -21,6 +21,7 @@ from rosterlake.functions.rules import first_match
 from rosterlake.functions.text import document_key, email_key, empty_to_null, fingerprint, phone_key
 from rosterlake.layers import LEARNED
 from rosterlake.operators import graph
+from rosterlake.operators.similarity import close_pairs
 from rosterlake.operators.skew import join_lookup, with_group_totals
 from rosterlake.plans import models
 from rosterlake.schemas import DOUBLE, schema_of
@@ -132,24 +133,34 @@ def _by_later_fields(crowds: DataFrame) -> DataFrame:
     return _blocks(crowds.withColumn("fields", F.explode(F.array_remove(with_later_fields, fields))))
 
 
-def _by_spellings(crowds: DataFrame) -> DataFrame:
-    """Divide blocks by each other field less any one character. Values that a typo sets apart share such a spelling."""
-    others = crowds.select("member", "token", "fields", F.posexplode(F.array(*FIELDS)).alias("field", "value"))
-    spellings = (
-        others.where("bit_get(fields, field) = 0 AND value IS NOT NULL")
-        .selectExpr("*", "explode(sequence(0, length(value))) AS kept")
-        .selectExpr("member", "xxhash64(token, field, left(value, kept) || substr(value, kept + 2)) AS token")
-    )
-    return materialize(spellings.distinct())
+def _close_in_a_field(crowds: DataFrame) -> DataFrame:
+    """Every pair of a block's members that are close, but not equal, in a field that the block does not fix."""
+    values = [F.struct(F.lit(edits).alias("edits"), F.col(name).alias("value")) for name, (edits, _) in FIELDS.items()]
+    others = crowds.select("member", "token", "fields", F.posexplode(F.array(*values)).alias("field", "other"))
+    others = others.where("bit_get(fields, field) = 0").select("member", "token", "field", "other.*")
+    pairs = close_pairs(others, "member", "value", ["token", "field", "edits"], with_equal=False)
+    return pairs.where("edit_distance <= edits").select("key_a", "key_b")
+
+
+def _with_firsts(crowds: DataFrame) -> DataFrame:
+    """Pair each member of a block with the block's first for every set of missing fields, 32 at most.
+
+    A gap is no evidence against a match while a different value is, so only one with the same gaps can stand in.
+    """
+    gaps = sum(F.col(field).isNull().cast("int") * 2**bit for bit, field in enumerate(FIELDS))
+    firsts = crowds.groupBy("token", gaps.alias("gaps")).agg(F.min("member").alias("first"))
+    firsts = firsts.groupBy("token").agg(F.collect_list("first").alias("firsts"))
+    met = join_lookup(crowds.select("token", "member"), firsts, "token", "inner")
+    return met.withColumn("first", F.explode("firsts")).selectExpr("least(first, member)", "greatest(first, member)")
 
 
 def candidate_pairs(accounts: DataFrame, max_block: int = MAX_BLOCK) -> DataFrame:
-    """The pairs ``player_a < player_b`` that are worth comparing. Their number is linear in the accounts.
+    """The pairs ``player_a < player_b`` that are worth comparing.
 
     Accounts that are alike in every field are represented by their first. Two others that agree on two or more fields
-    are paired directly if at most ``max_block`` accounts share all those values, or if a typo sets them apart in a
-    further field and at most that many of the sharers spell it so. The members of what is still a crowd are paired
-    with its first, which joins the many accounts of one person.
+    are always paired if they are close in a further one, however many are so, or if at most ``max_block`` accounts
+    share all that they agree on. Any other two have nothing in common but what a whole crowd has. Each of them meets
+    the crowd's first with the other's gaps, with which it agrees at least as well in every field.
     """
     marked = accounts.withColumn("profile", fingerprint(FIELDS).cast("string"))
     accounts = materialize(with_group_totals(marked, "profile", first=F.min("player_id")).drop("profile"))
@@ -157,15 +168,16 @@ def candidate_pairs(accounts: DataFrame, max_block: int = MAX_BLOCK) -> DataFram
     two_fields = [2**low + 2**high for low, high in combinations(range(len(FIELDS)), 2)]
     blocks = _sized(_blocks(distinct.withColumn("fields", F.explode(F.lit(two_fields)))))
     is_crowd = F.col("size") > max_block
+    pairs = accounts.select("first", "player_id").toDF("player_a", "player_b")
     if not blocks.where(is_crowd).isEmpty():
-        for divide in (_by_later_fields, _by_spellings):
-            crowds = materialize(blocks.where(is_crowd).join(distinct, is_member))
-            blocks = blocks.unionByName(_sized(divide(crowds)), allowMissingColumns=True)
+        crowds = materialize(blocks.where(is_crowd).join(distinct, is_member))
+        blocks = blocks.unionByName(_sized(_by_later_fields(crowds)))
+        all_crowds = materialize(blocks.where(is_crowd).join(distinct, is_member))
+        pairs = pairs.union(_close_in_a_field(crowds)).union(_with_firsts(all_crowds))
 
     rare = blocks.where(~is_crowd).select("token", "member")
-    pairs = rare.toDF("token", "player_a").join(rare.toDF("token", "player_b"), "token").drop("token")
-    stars = blocks.where(is_crowd).select("parent", "member").union(accounts.select("first", "player_id"))
-    return pairs.union(stars).where("player_a < player_b").distinct()
+    direct = rare.toDF("token", "player_a").join(rare.toDF("token", "player_b"), "token").drop("token")
+    return pairs.union(direct).where("player_a < player_b").distinct()
 
 
 def compared_candidates(accounts: DataFrame) -> DataFrame:

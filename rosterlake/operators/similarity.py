@@ -86,12 +86,18 @@ def close_texts(texts: DataFrame, block: Sequence[str], crowd: int, segments: in
 
 
 def close_pairs(
-    rows: DataFrame, key: str, text: str, block: Sequence[str], crowd: int = MAX_TEXTS_PER_REMAINDER
+    rows: DataFrame,
+    key: str,
+    text: str,
+    block: Sequence[str],
+    crowd: int = MAX_TEXTS_PER_REMAINDER,
+    with_equal: bool = True,
 ) -> DataFrame:
     """Every pair of rows of one block whose texts are at most two edits apart, once.
 
     Returns ``key_a < key_b``, the block's columns and ``edit_distance``, counted in code points. Equal texts are
-    joined once, and the pairs of their rows are then written in tiles that are spread over all tasks.
+    joined once, and the pairs of their rows are then written in tiles that are spread over all tasks. Without
+    ``with_equal``, rows with the same text are not paired.
     """
     named = rows.select(*block, F.col(text).alias("_text"), F.col(key).alias("_key")).dropna()
     named = materialize(named.withColumn("_name", F.xxhash64(*block, "_text")))
@@ -101,7 +107,9 @@ def close_pairs(
     dealt = join_lookup(named, common, "_name", "left").groupBy(*block, "_text", part.alias("_part"))
     holders = materialize(dealt.agg(F.collect_list("_key").alias("_keys")))
     repeated = texts.where("count > 1").select(*block, "_text", "_text", F.lit(0))
-    tiles = close_texts(texts.select(*block, "_text"), block, crowd).distinct().union(repeated)
+    tiles = close_texts(texts.select(*block, "_text"), block, crowd).distinct()
+    if with_equal:
+        tiles = tiles.union(repeated)
     for side in "ab":
         parts = holders.selectExpr(*block, f"_text AS _text_{side}", f"_keys AS _keys_{side}")
         tiles = tiles.join(parts, [*block, f"_text_{side}"])

@@ -85,6 +85,40 @@ def test_a_crowd_with_one_phone_and_address_costs_linear_work_and_hides_no_typo(
     assert ("2997", "typos") in pairs and len(pairs) < 1100
 
 
+def namesakes(size: int) -> dict[str, dict]:
+    """Strangers who share a first name and a birth date."""
+    random, shared = Random(13), {"first_name": "rosario", "birth_date": "1988-03-14"}
+    return {f"{n:03}": {name: f"{random.getrandbits(48):x}" for name in matching.FIELDS} | shared for n in range(size)}
+
+
+def candidates_among(spark, accounts: dict[str, dict]) -> set[tuple[str, str]]:
+    values = {id: [account[field] for field in matching.FIELDS] for id, account in accounts.items()}
+    return set(matching.candidate_pairs(profile_table(spark, values)).collect())
+
+
+def test_a_crowd_hides_no_close_pair_however_long_or_common_the_values(spark):
+    accounts, street = namesakes(80), "".join(Random(14).choices("abcdefgh", k=4000))
+    close = {
+        ("010", "011"): ("last_name", "quispemamani", "quizpemamany"),
+        ("012", "013"): ("email", "rq@m.example", "rq88@m.example"),
+        ("014", "015"): ("address", f"x{street}", f"{street}y"),
+    }
+    for (one, other), (field, *spellings) in close.items():
+        accounts[one][field], accounts[other][field] = spellings
+    for number in range(30, 80):
+        accounts[f"{number:03}"]["last_name"] = "gonzales" if number < 55 else "gonzalez"
+    pairs = candidates_among(spark, accounts)
+    assert close.keys() <= pairs and ("020", "021") not in pairs
+    assert {(f"{one:03}", f"{other:03}") for one in range(30, 55) for other in range(55, 80)} <= pairs
+
+
+def test_members_of_a_crowd_whose_gaps_leave_nothing_to_differ_in_are_compared(spark):
+    accounts = namesakes(30)
+    accounts["010"] |= dict.fromkeys(["document", "email"])
+    accounts["011"] |= dict.fromkeys(["phone", "address", "last_name"])
+    assert ("010", "011") in candidates_among(spark, accounts)
+
+
 def test_a_relative_with_a_smaller_id_hides_no_match_and_the_shuffle_width_changes_none(spark, warehouse, configure):
     home = {"last_name": "Quispe Mamani", "address": "Av. del Sol 1234", "phone": "987654321"}
     person = {"first_name": "Rosario", "birth_date": "1988-03-14", "national_id": "45871236", "email": "rq@m.example"}
