@@ -6,6 +6,7 @@ their exact Jaccard similarity, and each component of the links stays only in it
 A passage that was pasted into the middle of a line has no paragraph of its own, so banding cannot see it. For those,
 short excerpts start at places that the words themselves choose (winnowing; Schleimer et al., 2003). Two documents
 that share a long passage choose the same excerpts in it, and equal excerpts are a component like any other.
+Each then grows word by word into its flanks, the words on either side, for as long as an earlier document agrees.
 """
 
 import math
@@ -16,20 +17,23 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.census import take_census
 from rosterlake.llm.corpus import row_key, stored, whole_text
 from rosterlake.llm.linking import Similarity, linked_components
-from rosterlake.llm.words import bounds_of, mix, plain_words, runs
+from rosterlake.llm.words import WHITESPACE, bounds_of, mix, plain_words, runs
 from rosterlake.operators.skew import join_lookup
 from rosterlake.sources.scratch import distill
 
+# Places count the words of a text. A flank's ``reach`` is its number of words, negative before the excerpt.
 _REPORT = """
     row_key struct<doc_id: long, text_hash: long>, start long, end long,
-    id binary, text binary, cell long, centrality double, bands array<long>
+    id binary, text binary, cell long, centrality double, bands array<long>,
+    before struct<reach: int, text: binary>, after struct<reach: int, text: binary>
 """
+_JUDGED = ("row_key", "start", "end", "kept_in")
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kept_in", pa.int64())])
 
 
@@ -39,7 +43,7 @@ class RepeatRules:
 
     A paragraph of at least ``paragraph_words`` is repeated by any that it links with by ``similarity``. A pair at
     the very threshold is found with probability ``recall``, using at most ``max_hashes`` hash functions. A verbatim
-    passage of ``passage_words`` is always found, wherever it stands, and one of under ``excerpt_words`` never.
+    passage of ``passage_words`` is always cut whole, wherever it stands, and one of under ``excerpt_words`` never.
     """
 
     similarity: Similarity = Similarity()
@@ -68,8 +72,7 @@ def remove_repeated_paragraphs(documents: DataFrame, rules: RepeatRules = Repeat
     """One row per row: ``doc_id``, the remaining ``text``, ``n_removed`` spans, ``removed_bytes`` and ``spans``.
 
     A span has the UTF-8 offsets ``start`` and ``end`` in the original text, and ``kept_in``, the document in which
-    its beginning stays. Spans that overlap or have only white space between them are one. Up to ``passage_words``
-    less ``excerpt_words`` words may remain at either end of a passage that is no paragraph.
+    its beginning stays. Spans that overlap or have only white space between them are one.
 
     Repeats within one document, and so repeated rows, remove nothing. A null text stays null and an empty one empty.
     A row with a null id is left whole and takes nothing from others. Texts of any length are taken whole.
@@ -91,7 +94,7 @@ def remove_repeated_paragraphs(documents: DataFrame, rules: RepeatRules = Repeat
 
 
 def _removals(documents: DataFrame, rules: RepeatRules) -> DataFrame:
-    """For each ``row_key`` that loses something, its sorted ``spans``, which may overlap."""
+    """For each ``row_key`` that loses something, its sorted ``spans`` of words, which may overlap."""
     texts = documents.where("doc_id IS NOT NULL").select(row_key(), whole_text())
     units = stored(take_census(texts, partial(_Units, rules), _REPORT, keys_per_byte=0.06))
     first = F.min_by(F.struct("row_key.doc_id", "text", "cell", "centrality", "bands"), "row_key").alias("first")
@@ -102,13 +105,49 @@ def _removals(documents: DataFrame, rules: RepeatRules) -> DataFrame:
     clustered = stored(linked.select("id", "doc_id", F.coalesce("component", "id").alias("component")))
     earliest = stored(clustered.groupBy("component").agg(F.min("doc_id").alias("kept_in")))
     keepers = join_lookup(clustered, earliest, "component", "inner").select("id", "kept_in")
-    excerpts = units.where("cell IS NULL").groupBy("id").agg(F.min("row_key.doc_id"))
+    places = units.where("cell IS NOT NULL").select("id", "row_key", "start", "end")
 
-    judged = join_lookup(units.select("id", "row_key", "start", "end"), keepers.union(excerpts), "id", "inner")
+    judged = join_lookup(places, keepers, "id", "inner").select(*_JUDGED).union(_passages(units.where("cell IS NULL")))
     spans = F.sort_array(F.collect_set(F.struct("start", "end", "kept_in")))
     return judged.where("row_key.doc_id != kept_in").groupBy("row_key").agg(spans.alias("spans"))
 
 
+def _with_keepers(units: DataFrame, *totals: Column) -> DataFrame:
+    """Give each unit ``kept_in``, the first document that holds its ``id``, and further totals of that id."""
+    keepers = units.groupBy("id").agg(F.min("row_key.doc_id").alias("kept_in"), *totals)
+    return join_lookup(units, keepers, "id", "inner")
+
+
+def _passages(excerpts: DataFrame) -> DataFrame:
+    """The excerpts and what they grow into, each with the first document that holds all of it.
+
+    That need not be the excerpt's own first document, which may share less of a passage than a later one does. A flank
+    on which all holders agree is taken at once. Of the others, only the first holder of each is tried word by word.
+    """
+    sides = ("before", "after")
+    agreed = [(F.min(F.xxhash64(side)) == F.max(F.xxhash64(side))).alias(f"same_{side}") for side in sides]
+    widened = _with_keepers(excerpts.select("id", "row_key", "start", "end", *sides), *agreed).selectExpr(
+        "id AS excerpt",
+        "row_key",
+        "start + if(same_before, before.reach, 0) AS start",
+        "end + if(same_after, after.reach, 0) AS end",
+        "kept_in",
+        *(f"if(same_{side}, NULL, {side}) AS {side}" for side in sides),
+    )
+    widened = stored(widened)
+
+    def grown(flanks: DataFrame) -> DataFrame:
+        words = "binary(concat(reach, ' ', substring_index(string(text), ' ', reach)))"
+        return _with_keepers(flanks.drop("kept_in").withColumn("id", F.expr(f"unhex(md5(excerpt || {words}))")))
+
+    flanks = widened.select("*", F.inline(F.array(*sides))).drop(*sides).where("reach != 0")
+    whole = stored(grown(flanks))
+    each_word = F.expr("explode(sequence(int(sign(reach)), reach))")
+    parts = grown(whole.where("row_key.doc_id = kept_in").withColumn("reach", each_word))
+    ends = {"start": F.expr("start + least(reach, 0)"), "end": F.expr("end + greatest(reach, 0)")}
+    return widened.select(*_JUDGED).union(whole.unionByName(parts).withColumns(ends).select(*_JUDGED))
+
+
 def _band_keys(shingles: np.ndarray, starts: np.ndarray, bands: int, rows: int) -> np.ndarray:
     """A key per paragraph and band, from the shingles of paragraphs laid end to end."""
     values = (shingles >> 32).astype(np.uint32)
@@ -144,8 +183,8 @@ class _Units:
         sizes = lengths - width + 1
         self.bands = _band_keys(shingles[runs(ends - lengths, sizes)], bounds_of(sizes)[:-1], *rules.banding())
 
-        choices = rules.passage_words - rules.excerpt_words + 1
-        anchors = _winnowed(shingles, choices, self.words.remaining() >= rules.passage_words)
+        self.flank_words = rules.passage_words - rules.excerpt_words
+        anchors = _winnowed(shingles, self.flank_words + 1, self.words.remaining() >= rules.passage_words)
         totals = np.cumsum(shingles)
         excerpts = mix(totals[anchors + rules.excerpt_words - width] - totals[anchors] + shingles[anchors])
 
@@ -161,22 +200,36 @@ class _Units:
         units = np.flatnonzero(np.concatenate([is_suspect, counts[self.bands.size :] > 1]))
         paragraph = pa.array(np.arange(len(units)), mask=np.arange(len(units)) >= len(bands))
 
-        words, data = self.words, self.words.data.tobytes()
-        starts, ends = words.starts[self.first[units]], words.ends[self.last[units]]
-        texts = [b" ".join(data[start:end].split()) for start, end in zip(starts.tolist(), ends.tolist())]
+        words, starts, ends = self.words, self.first[units], self.last[units] + 1
+        sizes = words.ends - words.starts + 1
+        spaced, offsets = words.data[runs(words.starts, sizes)], bounds_of(sizes)
+        spaced[offsets[1:] - 1] = ord(" ")
+        data = spaced.tobytes()
+
+        def texts_between(starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+            return [data[start:end][:-1] for start, end in zip(offsets[starts].tolist(), offsets[ends].tolist())]
+
+        def flanks(edges: np.ndarray, side: int) -> pa.Array:
+            wanted = side * self.flank_words * (units >= len(self.bands))
+            outer = np.clip(edges + wanted, words.bounds[owners], words.bounds[owners + 1])
+            texts = pa.array(texts_between(np.minimum(edges, outer), np.maximum(edges, outer)), pa.binary())
+            return pa.StructArray.from_arrays([pa.array(outer - edges, pa.int32()), texts], ["reach", "text"])
+
+        texts, owners = texts_between(starts, ends), words.owners[starts]
         kinds = [b"paragraph"] * len(bands) + [b"excerpt"] * (len(units) - len(bands))
         ids = [blake2b(text, digest_size=16, person=kind).digest() for text, kind in zip(texts, kinds)]
-        owners = words.owners[self.first[units]]
         shared = pa.ListArray.from_arrays(bounds_of((holders > 1).sum(axis=1)), bands[holders > 1])
         columns = {
             "row_key": self.block["row_key"].take(owners),
-            "start": starts - words.byte_bounds[owners],
-            "end": ends - words.byte_bounds[owners],
+            "start": starts - words.bounds[owners],
+            "end": ends - words.bounds[owners],
             "id": pa.array(ids, pa.binary()),
             "text": pa.array(texts[: len(bands)], pa.binary()).take(paragraph),
             "cell": pa.array(bands[np.arange(len(bands)), holders.argmax(axis=1)]).take(paragraph),
             "centrality": pa.array(np.log(holders).mean(axis=1)).take(paragraph),
             "bands": shared.take(paragraph),
+            "before": flanks(starts, -1),
+            "after": flanks(ends, 1),
         }
         return pa.table(columns)
 
@@ -185,7 +238,11 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, merged = batch["text"].to_pylist(), [[] for _ in range(batch.num_rows)]
         rows, spans = batch["spans"].value_parent_indices(), batch["spans"].flatten().flatten()
-        for row, start, end, kept_in in zip(*(column.to_numpy().tolist() for column in (rows, *spans))):
+        for row, start_word, end_word, kept_in in zip(*(column.to_numpy().tolist() for column in (rows, *spans))):
+            if not merged[row]:
+                is_space = WHITESPACE[np.frombuffer(texts[row], np.uint8)]
+                edges = np.flatnonzero(np.diff(is_space, prepend=True, append=True))
+            start, end = edges.item(2 * start_word), edges.item(2 * end_word - 1)
             if merged[row] and not texts[row][merged[row][-1]["end"] : start].strip():
                 merged[row][-1]["end"] = max(merged[row][-1]["end"], end)
             else:

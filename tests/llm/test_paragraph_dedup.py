@@ -45,11 +45,26 @@ def test_a_passage_inside_a_line_is_always_cut_and_nothing_around_it(spark):
             assert (row.text, row.n_removed, row.removed_bytes) == (texts[row.doc_id], 0, 0)
         else:
             ((start, end, kept_in),) = row.spans
-            assert original[start:end].decode() in passage and kept_in == row.doc_id - 1
-            assert len(original[start:end].split()) >= max(32, len(passage.split()) - 36)
+            assert original[start:end].decode() == passage and kept_in == row.doc_id - 1
             assert row.text.encode() == original[:start] + original[end:] and row.removed_bytes == end - start
 
 
+def test_a_passage_is_cut_whole_although_earlier_documents_hold_only_parts_of_it(spark):
+    prose = Prose(12)
+    source = prose.words(400)
+    quotes = [range(start, start + prose.randint(50, 90)) for start in prose.choices(range(310), k=60)]
+    texts = [[*prose.words(60), *(source[at] for at in quote), *prose.words(prose.randrange(30))] for quote in quotes]
+    spaced = ["".join(word + prose.choice([" ", "  ", "\t"]) for word in text) for text in texts]
+
+    def repeated(id: int, least: int) -> set[str]:
+        overlaps = (set(quotes[id]) & set(earlier) for earlier in quotes[:id])
+        return {source[at] for overlap in overlaps if len(overlap) >= least for at in overlap}
+
+    for row in remove_repeated_paragraphs(documents(spark, enumerate(spaced))).collect():
+        cut = {word.decode() for start, end, _ in row.spans for word in spaced[row.doc_id].encode()[start:end].split()}
+        assert repeated(row.doc_id, 50) <= cut <= repeated(row.doc_id, 32)
+
+
 def test_odd_rows_are_left_alone_and_a_very_long_text_is_searched_to_its_end(spark):
     prose = Prose(7)
     paragraph, own, long = prose.text(30), prose.text(60), prose.text(150_000)
