@@ -1,7 +1,8 @@
 """Cutting out of each document the paragraphs and passages that a document with a smaller id has too.
 
-A paragraph is a line. Its MinHash signature is cut into bands, paragraphs that collide in a band are compared by
-their exact Jaccard similarity, and each component of the links stays only in its first document.
+A paragraph is a line, or a run of lines that are each too short to be one. Its MinHash signature is cut into bands,
+paragraphs that collide in a band are compared by their exact Jaccard similarity, and each component of the links
+stays only in its first document.
 
 A passage that was pasted into the middle of a line has no paragraph of its own, so banding cannot see it. For those,
 short excerpts start at places that the words themselves choose (winnowing; Schleimer et al., 2003). Two documents
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from rosterlake.llm.census import take_census
 from rosterlake.llm.corpus import row_key, stored, whole_text
 from rosterlake.llm.linking import Similarity, linked_components
-from rosterlake.llm.words import WHITESPACE, bounds_of, mix, plain_words, runs
+from rosterlake.llm.words import WHITESPACE, Words, bounds_of, mix, plain_words, runs
 from rosterlake.operators.skew import join_lookup
 from rosterlake.sources.scratch import distill
 
@@ -43,7 +44,8 @@ class RepeatRules:
 
     A paragraph of at least ``paragraph_words`` is repeated by any that it links with by ``similarity``. A pair at
     the very threshold is found with probability ``recall``, using at most ``max_hashes`` hash functions. A verbatim
-    passage of ``passage_words`` is always cut whole, wherever it stands, and one of under ``excerpt_words`` never.
+    passage of ``passage_words`` is always cut whole, wherever it stands, and so is a copied text of any length.
+    Nothing else of under ``excerpt_words`` is, so a lone line of boilerplate leaves a document alone.
     """
 
     similarity: Similarity = Similarity()
@@ -169,6 +171,16 @@ def _winnowed(hashes: np.ndarray, width: int, window_fits: np.ndarray) -> np.nda
     return places[np.diff(places, prepend=-1) > 0]
 
 
+def _paragraphs(words: Words, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ends and lengths of the lines, and of the runs of shorter lines within a text, that have ``least`` words."""
+    line_ends = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
+    lengths = np.diff(line_ends, prepend=0)
+    is_long = lengths >= least
+    edges = np.unique(np.concatenate([words.bounds, line_ends[is_long], (line_ends - lengths)[is_long]]))
+    ends, lengths = edges[1:], np.diff(edges)
+    return ends[lengths >= least], lengths[lengths >= least]
+
+
 class _Units:
     """The paragraphs of a block and then its excerpts, each from word ``first`` to word ``last``, with their keys."""
 
@@ -177,19 +189,21 @@ class _Units:
         width = rules.similarity.shingle_words
         shingles = self.words.shingles(width)
 
-        line_ends = np.searchsorted(self.words.starts, np.flatnonzero(self.words.data == ord("\n")))
-        lengths = np.diff(line_ends, prepend=0)
-        ends, lengths = line_ends[lengths >= rules.paragraph_words], lengths[lengths >= rules.paragraph_words]
+        ends, lengths = _paragraphs(self.words, rules.paragraph_words)
         sizes = lengths - width + 1
         self.bands = _band_keys(shingles[runs(ends - lengths, sizes)], bounds_of(sizes)[:-1], *rules.banding())
 
         self.flank_words = rules.passage_words - rules.excerpt_words
         anchors = _winnowed(shingles, self.flank_words + 1, self.words.remaining() >= rules.passage_words)
+        # A text that is too short to choose an excerpt is one as a whole.
+        short = np.flatnonzero((self.words.counts > 0) & (self.words.counts < rules.passage_words))
+        excerpt_ends = np.concatenate([anchors + rules.excerpt_words, self.words.bounds[short + 1]])
+        anchors = np.concatenate([anchors, self.words.bounds[short]])
         totals = np.cumsum(shingles)
-        excerpts = mix(totals[anchors + rules.excerpt_words - width] - totals[anchors] + shingles[anchors])
+        excerpts = mix(totals[np.maximum(excerpt_ends - width, anchors)] - totals[anchors] + shingles[anchors])
 
         self.first = np.concatenate([ends - lengths, anchors])
-        self.last = np.concatenate([ends, anchors + rules.excerpt_words]) - 1
+        self.last = np.concatenate([ends, excerpt_ends]) - 1
         self.keys = np.concatenate([self.bands.ravel(), excerpts])
 
     def report(self, counts: np.ndarray, _: np.ndarray) -> pa.Table:

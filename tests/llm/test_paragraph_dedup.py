@@ -1,3 +1,5 @@
+from itertools import groupby
+
 import pytest
 
 from rosterlake.llm import linking
@@ -22,9 +24,14 @@ def test_paragraphs_stay_only_in_the_first_document_of_their_component(spark, mo
         return prose.choice([prose.text(40), prose.edited(prose.choice(shared), prose.randrange(4))])
 
     texts = [[paragraph() for _ in range(4)] for _ in range(150)]
-    lines = {(id, place): line for id, text in enumerate(texts) for place, line in enumerate(text)}
-    sets = {key: shingles_of(line) for key, line in lines.items() if len(line.split()) >= 25}
-    removed = {key for key, first in components_of(sets, all_links(sets)).items() if first[0] != key[0]}
+    units = {}
+    for id, text in enumerate(texts):
+        for _, run in groupby(enumerate(text), lambda line: line[0] if len(line[1].split()) >= 25 else None):
+            places, lines = zip(*run)
+            units[id, places] = " ".join(lines)
+    sets = {key: shingles_of(unit) for key, unit in units.items() if len(unit.split()) >= 25}
+    firsts = components_of(sets, all_links(sets))
+    removed = {(id, place) for (id, places), first in firsts.items() if first[0] != id for place in places}
     assert len(removed) > 100
 
     corpus = documents(spark, enumerate(map("\n".join, texts)))
@@ -65,6 +72,16 @@ def test_a_passage_is_cut_whole_although_earlier_documents_hold_only_parts_of_it
         assert repeated(row.doc_id, 50) <= cut <= repeated(row.doc_id, 32)
 
 
+def test_runs_of_short_lines_and_short_copies_are_cut_but_no_lone_short_line(spark):
+    prose = Prose(13)
+    verse, footer, note = f"{prose.text(21)}\n\n{prose.text(16)}", prose.text(15), prose.text(3)
+    above, below = prose.text(30), prose.text(30)
+    untouched = [verse, note, *(f"{footer}\n{prose.text(30)}\n{footer}" for _ in range(6))]
+    cut = {verse: "", note: "", f"{verse} more": "", f"{above}\n{verse}\n{below}": f"{above}\n\n{below}"}
+    cleaned = remove_repeated_paragraphs(documents(spark, enumerate([*untouched, *cut])))
+    assert_rows(cleaned.select("doc_id", "text"), list(enumerate([*untouched, *cut.values()])))
+
+
 def test_odd_rows_are_left_alone_and_a_very_long_text_is_searched_to_its_end(spark):
     prose = Prose(7)
     paragraph, own, long = prose.text(30), prose.text(60), prose.text(150_000)
