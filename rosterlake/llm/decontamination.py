@@ -30,7 +30,7 @@ class SpacedSeeds:
     """A document overlaps an item if ``window`` tokens in a row agree in all but ``substitutions`` places.
 
     Tokens are runs of letters, marks and digits, in lower case. A place beyond the end of either text disagrees.
-    An item that is too short for that must agree in full, and one shorter than every mask is not looked for.
+    An item that is too short for that must agree in full. One that is shorter than every mask is its own seed.
     """
 
     masks: tuple[str, ...] = ("1111101", "1011000111")
@@ -94,12 +94,16 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, seeds: SpacedS
 
 
 def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    whole_seeds = _seeded(benchmark, F.col("item_id"), seeds).where("place + span <= size(tokens)")
+    lengths = benchmark.select(F.size(_words()).alias("length"))
+    too_short = lengths.where(F.col("length").between(1, min(map(len, seeds.masks)) - 1)).distinct().collect()
+    masks = [*seeds.masks, *sorted("1" * row.length for row in too_short)]
+    fits = f"if(mask < {len(seeds.masks)}, place + span <= size(tokens), place = 0 AND span = size(tokens))"
+    whole_seeds = _seeded(benchmark, F.col("item_id"), masks).where(fits)
     needed = F.least(F.size("tokens"), F.lit(seeds.window - seeds.substitutions)).alias("needed")
     item_columns = ["item_id", F.col("place").alias("item_place"), _around(seeds).alias("item_tokens"), needed]
     items = stored(whole_seeds.select("seed", *item_columns))
 
-    blocks, scanned = max(math.ceil(items.count() / SEEDS_PER_BROADCAST), 1), _seeded(documents, row_key(), seeds)
+    blocks, scanned = max(math.ceil(items.count() / SEEDS_PER_BROADCAST), 1), _seeded(documents, row_key(), masks)
     salt = F.pmod(F.xxhash64("row_key"), _SALTS).alias("salt")
     agreements = []
     for block in range(blocks):
@@ -117,18 +121,21 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) ->
     )
 
 
-def _seeded(texts: DataFrame, key: Column, seeds: SpacedSeeds) -> DataFrame:
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _seeded(texts: DataFrame, key: Column, masks: list[str]) -> DataFrame:
     """The ``seed`` of each mask at each ``place``. Within generated code, the array of ``tokens`` is not copied."""
-    words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    tokenized = texts.select(key, F.transform(words, lambda word: F.xxhash64(word)).alias("tokens"))
+    tokenized = texts.select(key, F.transform(_words(), lambda word: F.xxhash64(word)).alias("tokens"))
     # An inner explode would make the optimizer test for an empty array first, and so tokenize the text again.
     places = tokenized.select("*", F.posexplode_outer("tokens").alias("place", "token"))
     hashes = [
-        F.xxhash64(F.lit(number), *(F.get("tokens", F.col("place") + offset) for offset in seeds.places(mask)))
-        for number, mask in enumerate(seeds.masks)
+        F.xxhash64(F.lit(number), *(F.get("tokens", F.col("place") + offset) for offset in SpacedSeeds.places(mask)))
+        for number, mask in enumerate(masks)
     ]
     seeded = places.select("*", F.posexplode(F.array(*hashes)).alias("mask", "seed"))
-    return seeded.withColumn("span", F.get(F.lit([len(mask) for mask in seeds.masks]), "mask"))
+    return seeded.withColumn("span", F.get(F.lit([len(mask) for mask in masks]), "mask"))
 
 
 def _around(seeds: SpacedSeeds) -> Column:

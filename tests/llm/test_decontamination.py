@@ -19,7 +19,7 @@ def overlaps(text: str, item: str) -> bool:
     for shift in range(-len(theirs), len(ours)):
         agrees = [0 <= at + shift < len(ours) and ours[at + shift] == token for at, token in enumerate(theirs)]
         if any(sum(agrees[start : start + 13]) >= min(11, len(theirs)) for start in range(len(theirs))):
-            return len(theirs) >= 7
+            return True
     return False
 
 
@@ -48,18 +48,32 @@ def test_case_punctuation_odd_rows_and_the_end_of_a_very_long_text(spark):
     quoted = ",\n".join(item[3:]).upper()
     clean = [*enumerate(ODD_TEXTS), (None, "nameless"), (20, "the id is reused")]
     leaks = [(20, quoted), (20, quoted), (None, quoted), (21, f"{prose.text(100_000)} {quoted}")]
-    corpus = documents(spark, clean + leaks)
+    corpus, one = documents(spark, clean + leaks), ODD_TEXTS.index("one")
+    clean.remove((one, "one"))
     items = benchmark(spark, [(1, " ".join(item)), (1, " ".join(item)), (2, None), (3, ""), (None, "one")])
 
-    expected = [(20, 1, 0, 3, 17), (None, 1, 0, 3, 17), (21, 1, 100_000, 3, 17)]
+    expected = [(20, 1, 0, 3, 17), (None, 1, 0, 3, 17), (21, 1, 100_000, 3, 17), (one, None, 0, 0, 1)]
+    expected += [(21, None, at, 0, 1) for at, word in enumerate(leaks[-1][1].split()) if word == "one"]
     assert_rows(benchmark_overlaps(corpus, items), expected)
-    flagged = [(id, True, [1], 17) for id in (20, 20, None, 21)]
+    flagged = [(id, True, [1], 17) for id in (20, 20, None, 21)] + [(one, True, [], 1)]
     assert_rows(flag_contaminated(corpus, items), flagged + [(id, False, [], 0) for id, _ in clean])
     kept = drop_contaminated(corpus, items)
     assert kept.dtypes == corpus.dtypes
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_an_item_shorter_than_every_mask_is_found_where_it_is_quoted_in_full(spark):
+    prose, texts, expected = Prose(12), [], []
+    items = {length: prose.words(length) for length in range(1, 7)}
+    for length, item in items.items():
+        for before, after in [(0, 0), (0, 20), (20, 0), (3, 3)]:
+            expected.append((len(texts), length, before, 0, length))
+            for quote in (item, [*item[:-1], "x"], item[1:]):
+                texts.append(" ".join([*prose.words(before), *quote, *prose.words(after)]))
+    sought = benchmark(spark, [(length, " ".join(item)) for length, item in items.items()])
+    assert_rows(benchmark_overlaps(documents(spark, enumerate(texts)), sought), expected)
+
+
 def test_empty_tables_flag_nothing(spark):
     assert_rows(flag_contaminated(documents(spark, [(1, "text")]), benchmark(spark, [])), [(1, False, [], 0)])
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(1, Prose(11).text(20))])).isEmpty()
