@@ -8,6 +8,8 @@ A passage that was pasted into the middle of a line has no paragraph of its own,
 short excerpts start at places that the words themselves choose (winnowing; Schleimer et al., 2003). Two documents
 that share a long passage choose the same excerpts in it, and equal excerpts are a component like any other.
 Each then grows word by word into its flanks, the words on either side, for as long as an earlier document agrees.
+The holders of an excerpt meet in one task for that. A crowd of them that alone would fill a shuffle partition is
+grown by aggregates and joins instead, with the same result.
 """
 
 import math
@@ -18,6 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +28,7 @@ from rosterlake.llm.census import take_census
 from rosterlake.llm.corpus import row_key, stored, whole_text
 from rosterlake.llm.linking import Similarity, linked_components
 from rosterlake.llm.words import WHITESPACE, Words, bounds_of, mix, plain_words, runs
-from rosterlake.operators.skew import join_lookup
+from rosterlake.operators.skew import hot_key_filter, join_lookup
 from rosterlake.sources.scratch import distill
 
 # Places count the words of a text. A flank's ``reach`` is its number of words, negative before the excerpt.
@@ -34,6 +37,7 @@ _REPORT = """
     id binary, text binary, cell long, centrality double, bands array<long>,
     before struct<reach: int, text: binary>, after struct<reach: int, text: binary>
 """
+_SIDES = ("before", "after")
 _JUDGED = ("row_key", "start", "end", "kept_in")
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kept_in", pa.int64())])
 
@@ -120,21 +124,100 @@ def _with_keepers(units: DataFrame, *totals: Column) -> DataFrame:
     return join_lookup(units, keepers, "id", "inner")
 
 
-def _passages(excerpts: DataFrame) -> DataFrame:
+def _passages(units: DataFrame) -> DataFrame:
     """The excerpts and what they grow into, each with the first document that holds all of it.
 
-    That need not be the excerpt's own first document, which may share less of a passage than a later one does. A flank
-    on which all holders agree is taken at once. Of the others, only the first holder of each is tried word by word.
+    That need not be the excerpt's own first document, which may share less of a passage than a later one does.
     """
-    sides = ("before", "after")
-    agreed = [(F.min(F.xxhash64(side)) == F.max(F.xxhash64(side))).alias(f"same_{side}") for side in sides]
-    widened = _with_keepers(excerpts.select("id", "row_key", "start", "end", *sides), *agreed).selectExpr(
+    excerpts = units.select("id", "row_key", "start", "end", *_SIDES)
+    schema = excerpts.selectExpr("row_key", "start", "end", "row_key.doc_id AS kept_in").schema
+
+    def grown(rows: DataFrame) -> DataFrame:
+        return rows.repartition("id").sortWithinPartitions("id", "row_key.doc_id").mapInArrow(_grow, schema)
+
+    is_crowded = hot_key_filter(excerpts, "id")
+    if is_crowded is None:
+        return stored(grown(excerpts))
+    return stored(grown(excerpts.where(~is_crowded))).union(_crowded_passages(excerpts.where(is_crowded)))
+
+
+def _grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Spans for the later holders of excerpts, from rows in the order of ``id`` and document: one for each side."""
+    for holders in _whole_excerpts(batches):
+        doc_ids, starts, ends = (
+            column.to_numpy() for column in (holders["row_key"].field("doc_id"), holders["start"], holders["end"])
+        )
+        firsts = _first_equal(_codes(holders["id"]))
+        (before, kept_before, same_before), (after, kept_after, same_after) = (
+            _shared_reach(holders[side], firsts, doc_ids) for side in _SIDES
+        )
+        leftwards = [starts + before, ends + after * same_after, kept_before]
+        rightwards = [starts + before * same_before, ends + after, kept_after]
+        yield pa.record_batch([holders["row_key"], *leftwards], list(_JUDGED)).filter(kept_before != doc_ids)
+        yield pa.record_batch([holders["row_key"], *rightwards], list(_JUDGED)).filter((after > 0) & ~same_after)
+
+
+def _whole_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same sorted rows, in batches that never part the holders of an excerpt."""
+    waiting = []
+    for batch in filter(len, batches):
+        (rows,) = pa.Table.from_batches([*waiting, batch]).combine_chunks().to_batches()
+        last = rows["id"].index(rows["id"][-1]).as_py()
+        waiting = [rows[last:]]
+        if last:
+            yield rows[:last]
+    yield from waiting
+
+
+def _codes(values: pa.Array) -> np.ndarray:
+    """Numbers below ``len(values)`` that are equal exactly where the values are."""
+    return values.dictionary_encode().indices.to_numpy()
+
+
+def _first_equal(values: np.ndarray) -> np.ndarray:
+    """For each value, the first place that holds it."""
+    _, firsts, group = np.unique(values, return_index=True, return_inverse=True)
+    return firsts[group]
+
+
+def _shared_reach(flanks: pa.StructArray, firsts: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """How far an earlier document shares each flank, which one does, and whether all holders have the same flank.
+
+    ``firsts`` is the row of each excerpt's first holder. Only the first document with a flank tries it word by word.
+    """
+    reach, texts = flanks.field("reach").to_numpy(), flanks.field("text")
+    originals = _first_equal(firsts * len(texts) + _codes(texts))
+    is_same = ~np.isin(firsts, firsts[originals != firsts])
+    is_copy = doc_ids[originals] != doc_ids
+    shared = reach * is_copy
+    kept_in = doc_ids[np.where(shared, originals, firsts)]
+
+    rows = np.flatnonzero(~is_same & ~is_copy & (reach != 0))
+    words = pc.split_pattern(texts.take(rows), " ")
+    codes, bounds = _codes(words.values), words.offsets.to_numpy()
+    groups, places, length = firsts[rows], np.where(reach[rows] > 0, bounds[:-1], bounds[1:] - 1), 1
+    while len(rows):
+        groups, step = rows[_first_equal(groups * len(codes) + codes[places])], np.sign(reach[rows])
+        is_later = doc_ids[groups] != doc_ids[rows]
+        shared[rows[is_later]], kept_in[rows[is_later]] = length * step[is_later], doc_ids[groups[is_later]]
+        goes_on = np.isin(groups, groups[is_later]) & (np.abs(reach[rows]) > length)
+        rows, groups, places, length = rows[goes_on], groups[goes_on], (places + step)[goes_on], length + 1
+    return shared, kept_in, is_same
+
+
+def _crowded_passages(excerpts: DataFrame) -> DataFrame:
+    """``_passages`` for any number of holders, at the price of a shuffled row for each word that is tried.
+
+    A flank on which all holders agree is taken at once. Of the others, only the first holder of each is tried.
+    """
+    agreed = [(F.min(F.xxhash64(side)) == F.max(F.xxhash64(side))).alias(f"same_{side}") for side in _SIDES]
+    widened = _with_keepers(excerpts, *agreed).selectExpr(
         "id AS excerpt",
         "row_key",
         "start + if(same_before, before.reach, 0) AS start",
         "end + if(same_after, after.reach, 0) AS end",
         "kept_in",
-        *(f"if(same_{side}, NULL, {side}) AS {side}" for side in sides),
+        *(f"if(same_{side}, NULL, {side}) AS {side}" for side in _SIDES),
     )
     widened = stored(widened)
 
@@ -142,7 +225,7 @@ def _passages(excerpts: DataFrame) -> DataFrame:
         words = "binary(concat(reach, ' ', substring_index(string(text), ' ', reach)))"
         return _with_keepers(flanks.drop("kept_in").withColumn("id", F.expr(f"unhex(md5(excerpt || {words}))")))
 
-    flanks = widened.select("*", F.inline(F.array(*sides))).drop(*sides).where("reach != 0")
+    flanks = widened.select("*", F.inline(F.array(*_SIDES))).drop(*_SIDES).where("reach != 0")
     whole = stored(grown(flanks))
     each_word = F.expr("explode(sequence(int(sign(reach)), reach))")
     parts = grown(whole.where("row_key.doc_id = kept_in").withColumn("reach", each_word))

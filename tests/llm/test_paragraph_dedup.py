@@ -1,11 +1,12 @@
 from itertools import groupby
 
 import pytest
+from pyspark.sql import functions as F
 
-from rosterlake.llm import linking
+from rosterlake.llm import linking, paragraph_dedup
 from rosterlake.llm.paragraph_dedup import RepeatRules, remove_repeated_paragraphs
 from tests.llm.support import ODD_TEXTS, Prose, all_links, components_of, documents, shingles_of
-from tests.support import assert_rows
+from tests.support import assert_rows, stages_of
 
 
 def test_the_bands_reach_the_recall_with_as_many_rows_as_the_hashes_allow():
@@ -72,6 +73,30 @@ def test_a_passage_is_cut_whole_although_earlier_documents_hold_only_parts_of_it
         assert repeated(row.doc_id, 50) <= cut <= repeated(row.doc_id, 32)
 
 
+def test_growing_passages_shuffles_fewer_rows_than_the_texts_have_words(spark):
+    prose, cleaned = Prose(14), []
+    passages = [prose.text(50) for _ in range(40)] * 5
+    corpus = documents(spark, enumerate(f"{prose.text(20)} {passage} {prose.text(20)}" for passage in passages))
+    stages = stages_of(spark, lambda: cleaned.extend(remove_repeated_paragraphs(corpus).collect()))
+    expected = [(id, len(passage.encode()) if id >= 40 else 0) for id, passage in enumerate(passages)]
+    assert_rows([(row.doc_id, row.removed_bytes) for row in cleaned], expected)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 20 * len(passages)
+
+
+def test_passages_grow_alike_in_a_crowd_and_outside_one_and_across_batches(spark, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    prose = Prose(15)
+    source = prose.words(200)
+    quotes = [" ".join(source[at : at + prose.randint(45, 90)]) for at in prose.choices(range(0, 120, 5), k=90)]
+    texts = [f"{prose.text(prose.choice([0, 9]))} {prose.edited(quote, prose.randrange(2))}" for quote in quotes]
+    corpus, results = documents(spark, [(id % 80, text) for id, text in enumerate(texts)]), []
+    for crowd in (None, F.crc32("id") % 2 == 0, F.lit(True)):
+        monkeypatch.setattr(paragraph_dedup, "hot_key_filter", lambda *_, crowd=crowd: crowd)
+        results.append(remove_repeated_paragraphs(corpus).collect())
+        assert_rows(results[-1], results[0])
+    assert sum(row.n_removed for row in results[0]) > 60
+
+
 def test_runs_of_short_lines_and_short_copies_are_cut_but_no_lone_short_line(spark):
     prose = Prose(13)
     verse, footer, note = f"{prose.text(21)}\n\n{prose.text(16)}", prose.text(15), prose.text(3)

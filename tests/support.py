@@ -177,8 +177,8 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
-    """How many rows the tasks of an action read from files."""
+def stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's figures for each stage of an action."""
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def newest_stage() -> int:
@@ -189,4 +189,9 @@ def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
     before = newest_stage()
     action()
     stages = filter(tracker.getStageInfo, range(before, newest_stage()))
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_scanned(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the tasks of an action read from files."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
