@@ -16,20 +16,28 @@ def near_keys_of(batch: DataFrame, key: str) -> Column:
     The values are grouped by the longest beginning that gives at most ``MAX_RANGES`` groups, and each group is covered
     from its least value to its greatest. So a stray old id or file adds a narrow range and widens no other.
     """
-    lengths = F.explode(F.sequence(F.lit(0), F.least(F.length(key), F.lit(_LONGEST_PREFIX)))).alias("length")
-    prefixes = batch.where(F.col(key).isNotNull()).select(key, lengths).groupBy("length", F.left(key, "length"))
-    spans = prefixes.agg(F.min(key).alias("low"), F.max(key).alias("high"))
-
-    ranges, whole_values = [], []
-    for length, found in groupby(spans.orderBy("length").take((_LONGEST_PREFIX + 2) * MAX_RANGES), lambda row: row[0]):
-        level = [(span.low, span.high) for span in found]
-        if len(whole_values) + len(level) > MAX_RANGES:
+    spans = _narrow_spans(batch.select(F.col(key).alias("value")).dropna().distinct())
+    for length in range(_LONGEST_PREFIX, -1, -1):
+        groups = [list(group) for _, group in groupby(spans, lambda span, length=length: span[0][:length])]
+        if len(groups) <= MAX_RANGES:
             break
-        ranges = whole_values + level
-        whole_values += [(low, low) for low, _ in level if len(low) == length]
+    ranges = [(group[0][0], group[-1][1]) for group in groups]
 
     # A balanced tree, since a long chain of ORs is slow to plan and to hand to Parquet.
     tests = [F.col(key).isNull(), *(F.col(key).between(low, high) for low, high in ranges)]
     while len(tests) > 1:
         tests = [pair[0] | pair[1] if len(pair) > 1 else pair[0] for pair in batched(tests, 2)]
     return tests[0]
+
+
+def _narrow_spans(values: DataFrame) -> list[tuple[str, str]]:
+    """In order, the least and greatest ``value`` of each beginning, at a length that may give a few too many.
+
+    That length is chosen from one small sketch for each length, since grouping by the beginnings of all lengths
+    would sort a row for every character. The margin lets no error of a sketch pass over a length that fits.
+    """
+    lengths = F.explode(F.sequence(F.lit(0), F.least(F.length("value"), F.lit(_LONGEST_PREFIX)))).alias("length")
+    sizes = values.select("value", lengths).groupBy("length").agg(F.approx_count_distinct(F.left("value", "length")))
+    longest = min((length - 1 for length, size in sizes.collect() if size > 2 * MAX_RANGES), default=_LONGEST_PREFIX)
+    spans = values.groupBy(F.left("value", F.lit(longest))).agg(F.min("value"), F.max("value"))
+    return sorted((low, high) for _, low, high in spans.collect())

@@ -16,6 +16,7 @@ from rosterlake.functions.times import interval, time_slot
 from rosterlake.layers import AUDIT
 from rosterlake.operators.intervals import sum_points_in_intervals
 from rosterlake.operators.merge import unseen_rows, with_key_in
+from rosterlake.operators.skew import shuffle_width
 from rosterlake.plans import models
 from rosterlake.plans.arrivals import announces_drop_file
 from rosterlake.schemas import BIGINT, BOOLEAN, TIME, schema_of
@@ -31,6 +32,9 @@ LOAD_DEADLINE = timedelta(minutes=10)
 # A longer pause between two loads of a player ends a burst.
 BURST_GAP = timedelta(hours=6)
 
+# A task sorts about this many whole records at most. A larger batch gets more tasks.
+RECORDS_PER_TASK = 200_000
+
 
 def _table(name: str, key: tuple[str, ...] = (), sorted_by: str | None = None, **columns) -> TableSpec:
     return TableSpec(AUDIT, name, schema_of(columns, **columns), key, sorted_by=sorted_by)
@@ -97,7 +101,10 @@ def follow_distinct_records(warehouse: Warehouse, loads: DataFrame, every: timed
 
     def pass_on(batch: DataFrame, label: str) -> None:
         marked = batch.withColumn("record", record).select(*batch.columns, "record.*")
-        passed_on.append(unseen_rows(marked, passed_on.read_near(batch), FINGERPRINT_FIELDS), label)
+        tasks = max(shuffle_width(batch), batch.count() // RECORDS_PER_TASK + 1)
+        # Spark underrates the size of two columns of a wide table, and would broadcast millions of fingerprints.
+        stored = passed_on.read_near(batch).hint("merge")
+        passed_on.append(unseen_rows(marked.repartition(tasks, *FINGERPRINT_FIELDS), stored, FINGERPRINT_FIELDS), label)
 
     return start_stream(loads, warehouse, DISTINCT_RECORDS.name, pass_on, every)
 

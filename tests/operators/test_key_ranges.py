@@ -2,7 +2,7 @@ import pytest
 
 from rosterlake.operators import key_ranges
 from rosterlake.operators.key_ranges import near_keys_of
-from tests.support import table
+from tests.support import stages_of, table
 
 STORED = [None, "", "😀", "😀é", *("x" * 100 + end for end in "abc"), *map(str, range(3000))]
 
@@ -22,3 +22,11 @@ def test_many_keys_are_all_covered_and_a_stray_one_widens_nothing(spark, monkeyp
     batch = ["", "1", "1001", *map(str, range(2500, 2900, 3))]
     assert set(batch) <= near(spark, batch) and len(near(spark, batch)) < 450
     assert near(spark, STORED) == set(STORED)
+
+
+@pytest.mark.parametrize("files", [50, 100_000])
+def test_a_batch_of_long_keys_needs_little_memory(spark, files):
+    name = f"format_string('landing/players/dwh_player_20250601_060000/part-%06d.csv', id % {files}) AS key"
+    batch = spark.range(100_000, numPartitions=1).selectExpr(name)
+    stages = stages_of(spark, lambda: near_keys_of(batch, "key"))
+    assert 0 < max(stage.peakExecutionMemory() / stage.numTasks() for stage in stages) < 300 * 2**20

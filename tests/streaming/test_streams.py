@@ -78,6 +78,16 @@ def test_a_replayed_record_is_not_passed_on_again(survive):
     assert_rows(passed.select("_file_row", "alias"), [(1, None), (2, None), (1, "")])
 
 
+def test_a_large_batch_of_records_is_spread_over_more_tasks(survive, configure, monkeypatch):
+    configure("spark.sql.shuffle.partitions", 1)
+    monkeypatch.setattr(loads, "RECORDS_PER_TASK", 50)
+    records = [load("1", _file_row=row) for row in range(400)]
+    passed = survive(loads.follow_distinct_records, loads.DISTINCT_RECORDS, records[:200] * 2, records)
+    assert_rows(passed.select("_file_row"), zip(range(400)))
+    files = passed.select(F.input_file_name().alias("file")).groupBy("file").count()
+    assert max(rows for _, rows in files.collect()) < 75
+
+
 def test_a_late_row_joins_two_bursts(survive):
     first = [load("1", f"2025-06-01 {time}") for time in ("00:00", "12:00", "18:00:00.000001")]
     bursts = survive(loads.follow_bursts, loads.LOAD_BURSTS, first, [load("1", "2025-06-01 06:00")])
